@@ -1,0 +1,11 @@
+"""Shorthand for writing columns as SQL text."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*texts: str) -> list[Column]:
+    """Parse SQL expressions, so that ``agg`` can be written the way ``selectExpr`` is."""
+    return [F.expr(text) for text in texts]
