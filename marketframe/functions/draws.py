@@ -6,9 +6,12 @@ not depend on partitioning, row order or task retries, and any SQL engine can re
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections.abc import Iterable
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,11 +28,6 @@ def draw_digest(seed: int, *parts: Column | str) -> Column:
     return F.md5(F.concat_ws("|", F.lit(str(seed)), *parts))
 
 
-def draw_integer(seed: int, *parts: Column | str) -> Column:
-    """A uniform integer below 2^32: the first eight hex digits of the digest."""
-    return F.conv(F.substring(draw_digest(seed, *parts), 1, 8), 16, 10).cast("long")
-
-
 def poisson_weight(seed: int, replicate: Column | str, day: Column | str) -> Column:
     """How often a date occurs in one resample drawn with replacement: Poisson distributed with mean 1."""
 
@@ -43,3 +41,20 @@ def poisson_weight(seed: int, replicate: Column | str, day: Column | str) -> Col
 
     # The one-element array names the digest, so that it is hashed once and not once per threshold.
     return F.transform(F.array(draw_digest(seed, replicate, day)), thresholds_reached)[0]
+
+
+def draw_matrix(seed: int, rows: Iterable[object], columns: Iterable[object]) -> np.ndarray:
+    """The first 32 bits of ``draw_digest(seed, row, column)`` as integers, for a task that runs whole trials."""
+    endings = [str(column).encode() for column in columns]
+
+    def draw_row(row: object) -> np.ndarray:
+        beginning = f"{seed}|{row}|".encode()
+        digests = b"".join([hashlib.md5(beginning + ending).digest() for ending in endings])
+        return np.frombuffer(digests, dtype=">u4")[::4]
+
+    return np.array([draw_row(row) for row in rows], dtype=np.int64)
+
+
+def poisson_weight_matrix(seed: int, replicates: Iterable[int], days: Iterable[object]) -> np.ndarray:
+    """``poisson_weight`` for every replicate and date."""
+    return np.searchsorted(POISSON_THRESHOLDS, draw_matrix(seed, replicates, days), side="right")

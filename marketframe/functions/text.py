@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal in ASCII digits with optional sign, point, exponent and surrounding spaces.
-DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+# What a decimal number is written with: ASCII digits, signs, a point, an exponent and spaces around it.
+DECIMAL_CHARACTERS = r"\A[0-9+\-.eE ]*+\z"
 
 
 def split_fields(line_column: str) -> Column:
@@ -16,7 +16,7 @@ def split_fields(line_column: str) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """The double that ``text`` spells, or null. Stricter than a cast, which also takes ``NaN``, ``1d`` and hex."""
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(DECIMAL_CHARACTERS), text.try_cast("double"))
 
 
 def percent_decode(text: Column) -> Column:

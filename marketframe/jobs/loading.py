@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketframe.operators.quotes import is_invalid_line, parse_lines, to_bars
 from marketframe.sources.filesystem import require_paths
 from marketframe.sources.quote_files import read_quotes
-from marketframe.sources.scratch import checkpoint
+from marketframe.sources.scratch import materialize
 from marketframe.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ def read_bars(spark: SparkSession, input_path: str) -> DataFrame:
     require_paths(input_path=input_path)
     counted = Observation()
     parsed = parse_lines(read_quotes(spark, input_path).select("line")).drop("line", "fields")
-    bars = checkpoint(to_bars(parsed.observe(counted, F.count_if(is_invalid_line()).alias("invalid"))))
+    bars = materialize(to_bars(parsed.observe(counted, F.count_if(is_invalid_line()).alias("invalid"))))
     invalid = counted.get["invalid"]
     log.log(logging.WARNING if invalid else logging.INFO, "skipped %d invalid lines in %s", invalid, input_path)
     return bars

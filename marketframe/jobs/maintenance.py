@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Set
+from collections.abc import Callable, Set
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from marketframe.functions.dates import on_dates
 from marketframe.operators import updates as rules
 from marketframe.operators.backtest import next_day_ledger
 from marketframe.operators.calendar import distinct_dates
 from marketframe.sources.filesystem import require_paths
-from marketframe.sources.scratch import checkpoint
 from marketframe.sources.versioned_table import VersionedTable
 
 
@@ -54,25 +53,29 @@ def update_backtest_ledger(bars: DataFrame, updates: DataFrame, output_path: str
     require_paths(output_path=output_path)
     ledger = VersionedTable(bars.sparkSession, f"{output_path}/ledger", ["trade_date"])
     if not ledger.exists():
-        ledger.replace(next_day_ledger(checkpoint(rules.apply_updates(bars, updates.limit(0))), daily_limit))
-    touched = distinct_dates(updates.where(rules.is_applicable()))
-    refresh_ledger(ledger, rules.apply_updates(bars, updates), touched, daily_limit)
+        ledger.replace(next_day_ledger(rules.apply_updates(bars), daily_limit))
+
+    def bars_where(wanted: Column) -> DataFrame:
+        return rules.apply_updates(bars.where(wanted), updates.where(wanted))
+
+    refresh_ledger(ledger, bars_where, distinct_dates(updates.where(rules.is_applicable())), daily_limit)
     before = ledger.read_original().where("signal_date IS NOT NULL").selectExpr("trade_date", "gross_value AS gross_before")
     return ledger.read().where("signal_date IS NOT NULL").drop("signal_date").join(before, "trade_date", "left")
 
 
-def refresh_ledger(ledger: VersionedTable, bars: DataFrame, touched: Set[date], daily_limit: float) -> None:
+def refresh_ledger(ledger: VersionedTable, bars_where: Callable[[Column], DataFrame], touched: Set[date], daily_limit: float) -> None:
     """Recompute the rows of a ``next_day_ledger`` that a change of the ``touched`` dates' bars can affect.
 
     A row depends on the bars of its own date and of the date before. So only the touched dates and
     their nearest untouched neighbours are read, only they and the later neighbours are written, and
-    a touched date that has no bar left is removed.
+    a touched date that has no bar left is removed. ``bars_where`` gives the current bars that meet
+    a condition on their date.
     """
     known = distinct_dates(ledger.read()) if ledger.exists() else set()
     steps = list(pairwise(sorted(known | touched)))
     affected = touched | {later for earlier, later in steps if earlier in touched}
     needed = affected | {earlier for earlier, later in steps if later in touched}
 
-    nearby_bars = checkpoint(bars.where(on_dates("trade_date", needed)).select(*rules.BAR_KEY, "open_price", "adj_close"))
+    nearby_bars = bars_where(on_dates("trade_date", needed))
     is_affected = on_dates("trade_date", affected)
     ledger.replace_where(is_affected, next_day_ledger(nearby_bars, daily_limit).where(is_affected))

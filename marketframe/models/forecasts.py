@@ -10,21 +10,14 @@ from collections.abc import Mapping
 from datetime import date
 from statistics import NormalDist
 
-from pyspark.ml import Predictor
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.dates import parse_date
+from marketframe.models.regression import fit_linear, fit_logistic
 from marketframe.operators.bars import SYMBOL_HISTORY, daily_moves
 from marketframe.operators.holdings import PORTFOLIO_HISTORY, portfolio_means
-from marketframe.sources.scratch import checkpoint
-
-# A light ridge keeps a fit unique when features coincide, as they do in short histories.
-RIDGE = 1e-4
+from marketframe.sources.scratch import materialize
 
 # No series is taken to be calmer than this, so that dividing by its volatility is safe.
 MIN_VOLATILITY = 1e-4
@@ -34,13 +27,12 @@ def next_day_gain_model(bars: DataFrame, train_before: date | str) -> DataFrame:
     """The ``probability`` that a symbol closes above its open, by logistic regression on its earlier moves."""
     last_move = f"lag(move) OVER ({SYMBOL_HISTORY})"
     features = {
-        "last_move": last_move,
+        "last_percent": f"100 * {last_move}",
         "last_surprise": f"tanh({last_move} / (3 * greatest({_earlier_mean('abs(move)', SYMBOL_HISTORY)}, {MIN_VOLATILITY})))",
     }
     examples = _examples(daily_moves(bars).selectExpr("*", "double(move > 0) AS label"), features)
     train, test = _split(examples, train_before)
-    learner = LogisticRegression(regParam=RIDGE, tol=1e-9)
-    probability = _fit(learner, train, features, link=lambda score: 1 / (1 + F.exp(-score)), untrained=F.lit(0.5))
+    probability = fit_logistic(train, list(features), "label")
     return test.select("symbol", "trade_date", F.expr("label = 1 AS gained"), probability.alias("probability"))
 
 
@@ -50,8 +42,7 @@ def volatility_forecast(bars: DataFrame, train_before: date | str) -> DataFrame:
     features = {f"size_{days}": _recent_mean(days, SYMBOL_HISTORY) for days in (5, 20, 60)}
     features["size_ever"] = "try_divide(total_before, rows_before)"
     train, test = _split(_examples(sizes, features), train_before)
-    learner = LinearRegression(solver="normal", regParam=RIDGE**2)
-    forecast = _fit(learner, train, features, link=lambda score: F.greatest(score, F.lit(0.0)), untrained=F.col("size_20"))
+    forecast = F.greatest(fit_linear(train, list(features), "label"), F.lit(0.0))
     return test.select("symbol", "trade_date", F.expr("label AS move_size"), forecast.alias("forecast"))
 
 
@@ -65,7 +56,7 @@ def loss_quantile_model(
     """
     moves = portfolio_means(portfolios, daily_moves(bars), "move")
     variance = " + ".join(_recent_mean(days, PORTFOLIO_HISTORY) for days in (10, 20, 60))
-    days = checkpoint(
+    days = materialize(
         _with_running_total(moves, "move * move", PORTFOLIO_HISTORY)
         .selectExpr("*", f"greatest(sqrt(({variance}) / 3), {MIN_VOLATILITY}) AS volatility")
         .where(F.col("rows_before") >= warm_up)
@@ -104,24 +95,9 @@ def _examples(moves: DataFrame, features: Mapping[str, str]) -> DataFrame:
         f"row_number() OVER ({SYMBOL_HISTORY}) > 1 AS has_past",
         *(f"{text} AS {name}" for name, text in features.items()),
     )
-    return checkpoint(rows.where("has_past").drop("has_past"))
+    return materialize(rows.where("has_past").drop("has_past"))
 
 
 def _split(rows: DataFrame, train_before: date | str) -> tuple[DataFrame, DataFrame]:
     is_training = F.col("trade_date") < F.lit(parse_date(train_before))
     return rows.where(is_training), rows.where(~is_training)
-
-
-def _fit(learner: Predictor, train: DataFrame, features: Mapping[str, str], *, link, untrained: Column) -> Column:
-    """Fit a linear model and return its prediction as a plain column expression.
-
-    Without training rows the prediction is ``untrained``, and if all their labels agree it is that label.
-    """
-    lowest, highest = train.agg(*exprs("min(label)", "max(label)")).first()
-    if lowest is None:
-        return untrained
-    if lowest == highest:
-        return F.lit(lowest)
-    model = learner.fit(train.select("label", array_to_vector(F.array(*features)).alias("features")))
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return link(sum(terms, F.lit(model.intercept)))

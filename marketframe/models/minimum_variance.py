@@ -34,7 +34,7 @@ def minimum_variance_weights(portfolios: DataFrame, bars: DataFrame, members_per
     moves = daily_moves(bars).selectExpr("*", "unix_date(trade_date) AS day")
 
     def members_of(chosen: DataFrame) -> DataFrame:
-        members = member_histories(chosen, moves).where(f"size(history) >= {MIN_MOVES}")
+        members = member_histories(chosen, moves).where(f"day_count >= {MIN_MOVES}")
         return members.selectExpr(*MEMBER, "history.day AS days", "history.move AS moves", "1D AS concentration")
 
     result = _solve(members_of(portfolios.where(F.size("symbols") <= members_per_task)))

@@ -15,13 +15,17 @@ from marketframe.operators.calendar import join_calendar
 
 ALL_DATES = "(ORDER BY turbulence ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
+# Dates within this many standard deviations of the boundary do not change the regime.
+UNDECIDED_BAND = 0.25
+
 
 def market_regimes(bars: DataFrame, reach: int = 5) -> DataFrame:
     """Label each date ``calm`` or ``turbulent``, number the phases, and mark the dates that are ``like_present``.
 
     A date's ``turbulence`` is the mean size of all moves within ``reach`` trading dates of it, so a
     thinly traded date takes after its neighbours. The boundary between the regimes is learnt by
-    exact two-means: of all cuts of the sorted dates, the one that leaves the least variance. The
+    exact two-means: of all cuts of the sorted dates, the one that leaves the least variance. A date
+    close to the boundary keeps the regime of the date before, so that phases do not flicker. The
     labels describe history with hindsight and are no trading signal.
     """
     nearby = f"(ORDER BY trade_date ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
@@ -42,11 +46,18 @@ def market_regimes(bars: DataFrame, reach: int = 5) -> DataFrame:
     cuts = days.selectExpr(
         "*",
         "cume_dist() OVER (ORDER BY turbulence) AS calm_share",
-        f"avg(turbulence) OVER {ALL_DATES} - avg(turbulence) OVER (ORDER BY turbulence) AS calm_distance",
-    ).selectExpr("*", "try_divide(calm_share * calm_distance * calm_distance, 1 - calm_share) AS variance_explained")
-    labelled = cuts.selectExpr(
-        *days.columns,
-        f"if(turbulence > max_by(turbulence, variance_explained) OVER {ALL_DATES}, 'turbulent', 'calm') AS regime",
+        "avg(turbulence) OVER (ORDER BY turbulence) AS calm_mean",
+        f"avg(turbulence) OVER {ALL_DATES} AS mean",
+    ).selectExpr(
+        "*",
+        "try_divide(calm_share * pow(mean - calm_mean, 2), 1 - calm_share) AS variance_explained",
+        "calm_mean + try_divide(mean - calm_mean, 1 - calm_share) / 2 AS midpoint",
+    )
+    beyond = f"turbulence - max_by(midpoint, variance_explained) OVER {ALL_DATES}"
+    undecided = f"abs({beyond}) < {UNDECIDED_BAND} * stddev_pop(turbulence) OVER {ALL_DATES}"
+    verdicts = cuts.selectExpr("*", f"if({undecided}, NULL, {beyond} > 0) AS is_turbulent")
+    labelled = verdicts.selectExpr(
+        *days.columns, "if(last(is_turbulent) IGNORE NULLS OVER (ORDER BY trade_date), 'turbulent', 'calm') AS regime"
     )
     return labelled.selectExpr("*", "regime IS DISTINCT FROM lag(regime) OVER (ORDER BY trade_date) AS turns").selectExpr(
         *labelled.columns,

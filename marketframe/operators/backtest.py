@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import exprs
-from marketframe.operators.bars import gainers, gross_factor
+from marketframe.operators.bars import SYMBOL_HISTORY, gainers, gross_factor
 from marketframe.operators.calendar import (
     NEWEST_FIRST,
     direction,
@@ -190,13 +190,28 @@ def momentum_backtest(bars: DataFrame, scenarios: DataFrame, *, trade_on: str) -
 
 
 def next_day_ledger(bars: DataFrame, daily_limit: float) -> DataFrame:
-    """For every date, the previous date's gainers traded on it.
+    """For every date, the previous date's gainers traded on it, given one bar per symbol and date.
 
     Columns: ``trade_date``, ``signal_date`` (null on the oldest date), ``invested`` and ``gross_value``.
+    The bars are read once and no calendar is needed beforehand: of a date's positions, only those
+    whose symbols resume first can be filled.
     """
-    return unit_ledger(bars, trade_on="next").select(
+    gain, by_date = "greatest(adj_close - open_price, 0)", "(ORDER BY trade_date)"
+    signals = (
+        bars.selectExpr(
+            "trade_date",
+            f"{gain} AS gain",
+            f"lead(trade_date) OVER ({SYMBOL_HISTORY}) AS fill_date",
+            f"{gain} * lead(adj_close / open_price) OVER ({SYMBOL_HISTORY}) AS proceeds",
+        )
+        .groupBy("trade_date", "fill_date")
+        .agg(*exprs("sum(gain) AS gain", "sum(proceeds) AS proceeds"))
+        .groupBy("trade_date")
+        .agg(*exprs("min(fill_date) AS fill_date", "try_divide(min_by(proceeds, fill_date), sum(gain)) AS unit_value", "sum(gain) > 0 AS active"))
+    )
+    return signals.selectExpr("trade_date", f"lag(struct(*)) OVER {by_date} AS signal").select(
         "trade_date",
-        F.expr("previous_date AS signal_date"),
-        F.when(F.expr("positions > 0"), float(daily_limit)).otherwise(0.0).alias("invested"),
-        (F.col("unit_value") * daily_limit).alias("gross_value"),
+        F.expr("signal.trade_date AS signal_date"),
+        (F.expr("if(signal.active, 1D, 0D)") * daily_limit).alias("invested"),
+        (F.expr("if(signal.active AND signal.fill_date = trade_date, signal.unit_value, 0)") * daily_limit).alias("gross_value"),
     )

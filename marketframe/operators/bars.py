@@ -43,14 +43,11 @@ def gross_factor(bars: DataFrame) -> DataFrame:
 def latest_bars(bars: DataFrame, prices: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Per symbol and date, the last loaded bar among those whose ``prices`` are all finite and positive.
 
-    Returns ``symbol``, ``trade_date``, ``bar_id``, the ``prices`` and the ``carry`` columns. One
-    shuffle by symbol serves this step and any per-symbol window after it. If a symbol is hot, its
-    repeats are removed by an aggregation before they can meet in one task.
+    Returns ``symbol``, ``trade_date``, ``bar_id``, the ``prices`` and the ``carry`` columns. Unless a
+    symbol is hot, one shuffle serves this step and all per-symbol work after it.
     """
     usable = bars.where(positive(*prices)).select("symbol", "trade_date", "bar_id", *prices, *carry)
-    if has_hot_key(bars, "symbol"):
-        return latest_per_key(usable, ["symbol", "trade_date"], ["bar_id"])
-    return latest_per_step(usable, ["symbol"], "trade_date", "bar_id")
+    return latest_per_step(usable, ["symbol"], "trade_date", ["bar_id"], hot=has_hot_key(bars, "symbol"))
 
 
 def latest_on_calendar(bars: DataFrame, prices: Sequence[str], *columns: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from marketframe.functions.columns import exprs
 from marketframe.operators.bars import gainers, latest_bars, with_next_bar
 from marketframe.operators.calendar import join_calendar
-from marketframe.operators.ranking import number_rows, running_sum
-from marketframe.sources.scratch import checkpoint
+from marketframe.operators.ranking import running_totals
+from marketframe.sources.scratch import materialize
 
 # About 250 MB, well below the 2 GB that one Spark row can hold.
 MAX_BARS_PER_ROW = 4_000_000
@@ -41,9 +41,9 @@ def momentum_quintiles(bars: DataFrame) -> DataFrame:
         "trade_date", "bar_id", "close_price / open_price AS factor", "next_factor"
     )
     return (
-        number_rows(paired, "trade_date", ["factor", "bar_id"])
+        running_totals(materialize(paired), "trade_date", ["factor", "bar_id"])
         .where("next_factor IS NOT NULL")
-        .groupBy(*exprs("year(trade_date) AS signal_year", "int(5 * row_no div group_size) + 1 AS quintile"))
+        .groupBy(*exprs("year(trade_date) AS signal_year", "int(5 * (running_count - 1) div group_size) + 1 AS quintile"))
         .agg(
             *exprs(
                 "count(*) AS pairs",
@@ -65,9 +65,9 @@ def capped_allocation(bars: DataFrame, daily_limit: float, cap_multiple: float =
     """
     if cap_multiple < 1:
         raise ValueError("a cap below the equal share cannot use up the budget")
-    changes = checkpoint(gainers(latest_bars(bars, ["open_price", "adj_close"])).select("trade_date", "symbol", "change"))
+    changes = materialize(gainers(latest_bars(bars, ["open_price", "adj_close"])).select("trade_date", "symbol", "change"))
     levels = (
-        running_sum(changes, "trade_date", ["change", "symbol"], "change")
+        running_totals(changes, "trade_date", ["change", "symbol"], "change")
         .withColumn("cap", cap_multiple / F.col("group_size"))
         .groupBy("trade_date")
         .agg(*exprs("max(cap) AS cap", "max((1 - (group_size - running_count) * cap) / running_sum) AS level"))

@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.columns import exprs
 from marketframe.functions.prices import finite
-from marketframe.operators.partitioning import broadcast_if_small, has_hot_key, latest_per_key, latest_per_step
+from marketframe.operators.partitioning import broadcast_if_small, has_hot_key, latest_per_step, rows_per_task
 from marketframe.operators.quotes import has_vendor_layout, is_quote, parse_lines, select_symbols, vendor_quotes
 
-# The sightings of a hot quote are first condensed in stretches of this many fetch ids.
-FETCHES_PER_STRETCH = 100_000
-
 
 def latest_responses(feed: DataFrame, listings: DataFrame) -> DataFrame:
     """Each listed symbol's newest response, whatever it holds, as distinct ``symbol``, ``line_no`` and ``line``."""
@@ -79,12 +76,11 @@ def quote_revisions(feed: DataFrame) -> DataFrame:
     """
     quote = ["symbol", "trade_date"]
     quotes = vendor_quotes(feed).select(*quote, "fetch_id", "line_no", "open_price", "adj_close")
-    if has_hot_key(feed, "symbol", F.substring_index("line", ",", 1)):
-        sightings = latest_per_key(quotes, [*quote, "fetch_id"], ["line_no"])
-        stretches = sightings.selectExpr("*", "1L AS sightings", f"floor(fetch_id / {FETCHES_PER_STRETCH}) AS stretch")
+    hot = has_hot_key(feed, "symbol", F.substring_index("line", ",", 1))
+    runs = latest_per_step(quotes, quote, "fetch_id", ["line_no"], hot=hot).selectExpr("*", "1L AS sightings")
+    if hot:
+        stretches = runs.withColumn("stretch", F.floor(F.col("fetch_id") / rows_per_task(feed)))
         runs = _merge_equal_runs(stretches, [*quote, "stretch"])
-    else:
-        runs = latest_per_step(quotes, quote, "fetch_id", "line_no").selectExpr("*", "1L AS sightings")
     by_fetch = "(PARTITION BY symbol, trade_date ORDER BY fetch_id)"
     return _merge_equal_runs(runs, quote).selectExpr(
         *quote,

@@ -35,14 +35,32 @@ def portfolio_members(portfolios: DataFrame) -> DataFrame:
 def member_histories(portfolios: DataFrame, daily: DataFrame) -> DataFrame:
     """``portfolio_members`` with ``history``: the symbol's rows of ``daily`` strictly inside the period, oldest first.
 
-    ``daily`` has one row per ``symbol`` and ``trade_date``. A history may be empty.
+    ``daily`` has one row per ``symbol`` and ``trade_date``. A history is a struct of parallel arrays,
+    one per column, that hold ``day_count`` entries each, possibly none.
     """
-    values = [name for name in daily.columns if name not in ("symbol", "trade_date")]
-    packed = daily.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("trade_date", *values))).alias("_whole"))
-    in_period = "filter(_whole, day -> day.trade_date > start_date AND day.trade_date < end_date)"
-    joined = salted_join(portfolio_members(portfolios), packed, "symbol", "portfolio_id")
-    # The generator keeps later filters from cutting the history a second time.
-    return joined.selectExpr("*", f"explode(array({in_period})) AS history").drop("_whole")
+    names = ["trade_date", *(name for name in daily.columns if name not in ("symbol", "trade_date"))]
+    packed = (
+        daily.groupBy("symbol")
+        .agg(F.sort_array(F.collect_list(F.struct(*names))).alias("rows"))
+        .selectExpr(
+            "symbol",
+            f"struct({', '.join(f'rows.{name} AS {name}' for name in names)}) AS whole",
+            "array_compact(rows.trade_date) AS dates",
+        )
+    )
+
+    def dates_before(day: str) -> str:
+        # A day's place among the sorted dates. This is far faster than testing each date in a lambda.
+        return f"int(array_position(sort_array(dates || array(coalesce({day}, DATE '1970-01-01'))), {day})) - 1"
+
+    members = portfolio_members(portfolios)
+    cut = (f"slice(whole.{name}, skipped + 1, day_count) AS {name}" for name in names)
+    return (
+        salted_join(members, packed, "symbol", "portfolio_id")
+        .selectExpr("*", f"inline(array(({dates_before('start_date + 1')}, {dates_before('end_date')}))) AS (skipped, reached)")
+        .selectExpr("*", "greatest(reached - skipped, 0) AS day_count")
+        .selectExpr(*members.columns, "day_count", f"struct({', '.join(cut)}) AS history")
+    )
 
 
 def member_days(portfolios: DataFrame, daily: DataFrame) -> DataFrame:

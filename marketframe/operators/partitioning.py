@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from marketframe.functions.columns import exprs
 from marketframe.sources.scratch import checkpoint
 
-# A key is hot if it holds more rows than this, which is a few seconds of work for one task.
-HOT_KEY_ROWS = 500_000
+# A key is hot if it holds more rows than this setting allows. The default is a few seconds of work for one task.
+ROWS_PER_TASK_SETTING = "spark.marketframe.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
 LOAD_BUCKETS = 1024
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -24,6 +25,11 @@ def task_count(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(frame: DataFrame) -> int:
+    """The most rows of one key that the session lets a single task take on."""
+    return int(frame.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def has_hot_key(frame: DataFrame, *key: Column | str) -> bool:
     """Whether shuffling by ``key`` would overload a task.
 
@@ -33,7 +39,7 @@ def has_hot_key(frame: DataFrame, *key: Column | str) -> bool:
     buckets = frame.groupBy(F.pmod(F.xxhash64(*key), F.lit(LOAD_BUCKETS))).count()
     loads = [row["count"] for row in buckets.collect()]
     loads += [0] * (LOAD_BUCKETS - len(loads))
-    return max(loads) - statistics.median(loads) > HOT_KEY_ROWS
+    return max(loads) - statistics.median(loads) > rows_per_task(frame)
 
 
 def cluster_unless_hot(frame: DataFrame, key: str) -> DataFrame:
@@ -52,13 +58,16 @@ def latest_per_key(frame: DataFrame, key: Sequence[str], sequence: Sequence[str]
     return frame.groupBy(*key).agg(*exprs(*(f"max_by({name}, {order}) AS {name}" for name in carried)))
 
 
-def latest_per_step(frame: DataFrame, series: Sequence[str], step: str, sequence: str) -> DataFrame:
-    """The row with the greatest ``sequence`` for each ``step`` of each ``series``, for series that are not hot.
+def latest_per_step(frame: DataFrame, series: Sequence[str], step: str, sequence: Sequence[str], *, hot: bool) -> DataFrame:
+    """The row with the greatest ``sequence`` for each ``step`` of each ``series``, ahead of windows over the series.
 
-    The result stays partitioned by series and sorted by step, so the windows that follow need
-    neither a shuffle nor a sort.
+    Normally the result is left partitioned by series and sorted by step, so that these windows need
+    neither a shuffle nor a sort. If a series is ``hot``, its repeats are aggregated away before they
+    can meet in one task.
     """
-    following = f"lead({step}) OVER (PARTITION BY {', '.join(series)} ORDER BY {step}, {sequence})"
+    if hot:
+        return latest_per_key(frame, [*series, step], sequence)
+    following = f"lead({step}) OVER (PARTITION BY {', '.join(series)} ORDER BY {', '.join([step, *sequence])})"
     marked = frame.selectExpr("*", f"{following} IS DISTINCT FROM {step} AS _latest")
     return marked.where("_latest").drop("_latest")
 

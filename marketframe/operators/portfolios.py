@@ -135,25 +135,25 @@ def portfolio_buy_and_hold(portfolios: DataFrame, bars: DataFrame) -> DataFrame:
     A share is cash until its symbol's first price and keeps its last value across gaps. Each member
     reports how much its growth changed in a month, and a running sum carries the others forward.
     """
-    closes_month = f"lead(trade_date) OVER ({SYMBOL_HISTORY}) > last_day(trade_date) AS closes_month"
-    marks = (
-        member_histories(funded(portfolios), closing_prices(bars).selectExpr("*", closes_month))
-        .where("size(history) > 0")
+    month_close = f"if(lead(trade_date) OVER ({SYMBOL_HISTORY}) > last_day(trade_date), adj_close, NULL)"
+    prices = (
+        closing_prices(bars)
+        .selectExpr("*", f"{month_close} AS month_close")
         .selectExpr(
-            "portfolio_id",
-            "fund",
-            "member_count",
-            "history[0].adj_close AS paid",
-            "filter(history, (day, index) -> day.closes_month OR index = size(history) - 1) AS marks",
+            "* EXCEPT (month_close)",
+            "month_close IS NOT NULL AS closes_month",
+            f"lag(month_close) IGNORE NULLS OVER ({SYMBOL_HISTORY}) AS close_before",
         )
     )
-    steps = """inline(transform(marks, (mark, index) -> struct(
-        mark.trade_date AS trade_date,
-        index = 0 AS bought,
-        (mark.adj_close - coalesce(get(marks, index - 1).adj_close, paid)) / paid AS step)))"""
+    days = "arrays_zip(history.trade_date, history.adj_close, history.closes_month, history.close_before)"
     so_far = "(PARTITION BY portfolio_id ORDER BY month_start)"
     return (
-        marks.selectExpr("portfolio_id", "fund", "member_count", steps)
+        member_histories(funded(portfolios), prices)
+        .selectExpr("*", "get(history.trade_date, 0) AS entry_date", "get(history.adj_close, 0) AS paid")
+        .selectExpr("*", f"posexplode({days}) AS (index, day)")
+        .where("day.closes_month OR index = day_count - 1")
+        .selectExpr("portfolio_id", "fund", "member_count", "paid", "day.*", "day.trade_date <= last_day(entry_date) AS bought")
+        .selectExpr("*", "(adj_close - if(bought, paid, close_before)) / paid AS step")
         .groupBy("portfolio_id", "fund", "member_count", F.expr("trunc(trade_date, 'month') AS month_start"))
         .agg(*exprs("max(trade_date) AS valued_on", "count_if(bought) AS bought", "sum(step) AS step"))
         .selectExpr(
@@ -174,23 +174,25 @@ def stop_loss_plateau_exits(portfolios: DataFrame, bars: DataFrame, stop_ratio:
     """
     ahead = f"({SYMBOL_HISTORY} ROWS BETWEEN 1 FOLLOWING AND {patience} FOLLOWING)"
     prices = closing_prices(bars).selectExpr("*", f"adj_close >= max(adj_close) OVER {ahead} AS levels_off")
-    stopped = f"transform(history, day -> day.adj_close <= {float(stop_ratio)}D * history[0].adj_close)"
+    until_plateau = "slice(history.adj_close, 1, int(least(plateau_at, day_count)))"
+    stopped = f"transform({until_plateau}, price -> price <= {float(stop_ratio)}D * paid)"
     return (
         member_histories(portfolios, prices)
-        .where("size(history) > 0")
+        .where("day_count > 0")
         .selectExpr(
             "*",
-            f"nullif(array_position({stopped}, true), 0) AS stop_at",
+            "history.adj_close[0] AS paid",
             f"nullif(array_position(history.levels_off, true), 0) + {patience} AS plateau_at",
         )
-        .selectExpr("*", "int(least(stop_at, plateau_at, size(history))) AS exit_at")
+        .selectExpr("*", f"nullif(array_position({stopped}, true), 0) AS stop_at")
+        .selectExpr("*", "int(least(stop_at, plateau_at, day_count)) AS exit_at")
         .selectExpr(
             "portfolio_id",
             "symbol",
-            "history[0].trade_date AS entry_date",
-            "element_at(history, exit_at).trade_date AS exit_date",
+            "history.trade_date[0] AS entry_date",
+            "element_at(history.trade_date, exit_at) AS exit_date",
             "CASE exit_at WHEN stop_at THEN 'stop_loss' WHEN plateau_at THEN 'plateau' ELSE 'period_end' END AS reason",
-            "element_at(history, exit_at).adj_close / history[0].adj_close AS growth",
+            "element_at(history.adj_close, exit_at) / paid AS growth",
         )
     )
 

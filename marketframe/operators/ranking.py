@@ -1,63 +1,59 @@
-"""Exact ranks and running sums inside groups that are too large for one task.
+"""Exact ranks and running sums inside groups that may be too large for one task.
 
-A window would send a whole group, such as all bars of a date, to one task. Here the rows are
-range-partitioned into slices, each slice is processed alone, and what lies before it is added from
-a table of slice totals. That table has fewer rows than groups and partitions together, so it is
-broadcast: the groups must be few, like dates, while their sizes are free.
+A window sends a whole group, such as all bars of a date, to one task, so it is used only after
+counting the groups. Larger ones are range-partitioned into slices, each slice is processed alone,
+and what lies before it is added from a table of slice totals. That table has fewer rows than groups
+and partitions together, so it is broadcast: the groups must be few, like dates, while their sizes are free.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import exprs
-from marketframe.sources.scratch import checkpoint
-
-
-def number_rows(frame: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``row_no``, counting from 0 in ``order`` within ``group``, and ``group_size``. The order must be total."""
-    sliced = _slice(frame, group, order)
-    sizes = sliced.groupBy(group, "_slice").agg(*exprs("count(*) AS size", "min(_serial) AS first_serial"))
-    offsets = sizes.selectExpr(
-        group,
-        "_slice",
-        f"{_sum_before('size', group)} - first_serial AS _offset",
-        f"sum(size) OVER (PARTITION BY {group}) AS group_size",
-    )
-    return sliced.join(F.broadcast(offsets), [group, "_slice"]).selectExpr(
-        *frame.columns, "_serial + _offset AS row_no", "group_size"
-    )
+from marketframe.operators.partitioning import rows_per_task
+from marketframe.sources.scratch import materialize
 
 
-def running_sum(frame: DataFrame, group: str, order: Sequence[Column | str], value: str) -> DataFrame:
-    """Add ``running_sum`` of ``value`` and ``running_count``, both up to and including the row, and ``group_size``."""
-    sliced = _slice(frame, group, order)
-    totals = sliced.groupBy(group, "_slice").agg(*exprs("count(*) AS size", f"sum({value}) AS total"))
-    offsets = totals.selectExpr(
-        group,
-        "_slice",
-        f"{_sum_before('size', group)} AS _count_before",
-        f"{_sum_before('total', group)} AS _sum_before",
-        f"sum(size) OVER (PARTITION BY {group}) AS group_size",
-    )
-    so_far = Window.partitionBy(group, "_slice").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(F.broadcast(offsets), [group, "_slice"]).select(
-        *frame.columns,
-        (F.col("_sum_before") + F.sum(value).over(so_far)).alias("running_sum"),
-        (F.col("_count_before") + F.row_number().over(so_far)).alias("running_count"),
-        "group_size",
-    )
+def running_totals(frame: DataFrame, group: str, order: Sequence[Column | str], value: str = "1") -> DataFrame:
+    """Add ``running_count`` and the ``running_sum`` of ``value``, both including the row, and ``group_size``.
 
+    ``order`` must be total within a group. The frame is read more than once, so it should be cheap to read.
+    """
+    if frame.groupBy(group).count().where(F.col("count") > rows_per_task(frame)).isEmpty():
+        ordered = Window.partitionBy(group).orderBy(*order)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return frame.withColumns(_totals_so_far(ordered, value) | {"group_size": F.count("*").over(whole)})
 
-def _slice(frame: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
-    # Range bounds come from a sample, so the slices are checkpointed: every reader and every retry sees the same.
-    ranged = frame.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    return checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"))
+    # Range bounds come from a sample, so the slices are written out: every reader and every retry sees the same.
+    sliced = materialize(frame.repartitionByRange(group, *order).withColumn("_slice", F.spark_partition_id()))
+    earlier_slices = f"(PARTITION BY {group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    offsets = (
+        sliced.groupBy(group, "_slice")
+        .agg(*exprs("count(*) AS size", f"sum({value}) AS total"))
+        .selectExpr(
+            group,
+            "_slice",
+            f"coalesce(sum(size) OVER {earlier_slices}, 0) AS _count_before",
+            f"coalesce(sum(total) OVER {earlier_slices}, 0) AS _sum_before",
+            f"sum(size) OVER (PARTITION BY {group}) AS group_size",
+        )
+    )
+    return (
+        sliced.withColumns(_totals_so_far(Window.partitionBy(group, "_slice").orderBy(*order), value))
+        .join(F.broadcast(offsets), [group, "_slice"])
+        .selectExpr(
+            *frame.columns,
+            "_count_before + running_count AS running_count",
+            "_sum_before + running_sum AS running_sum",
+            "group_size",
+        )
+    )
 
 
-def _sum_before(value: str, group: str) -> str:
-    earlier_slices = f"(PARTITION BY {group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return f"coalesce(sum({value}) OVER {earlier_slices}, 0)"
+def _totals_so_far(ordered: WindowSpec, value: str) -> dict[str, Column]:
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {"running_count": F.count("*").over(so_far), "running_sum": F.sum(F.expr(value)).over(so_far)}

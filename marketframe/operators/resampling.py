@@ -6,13 +6,15 @@ number of symbols. Replicates are then spread over the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import exprs
-from marketframe.functions.draws import DEFAULT_SEED, draw_integer, poisson_weight
+from marketframe.functions.draws import DEFAULT_SEED, draw_matrix, poisson_weight, poisson_weight_matrix
 from marketframe.functions.percentiles import REPORT_LEVELS, level_name, sorted_percentile
 from marketframe.operators.backtest import MEAN_FACTOR, capital_columns, scenario_days, trading_days
 from marketframe.operators.bars import daily_growth
@@ -27,6 +29,9 @@ LOW_SHARE, HIGH_SHARE = 0.025, 0.975
 # A standard error below this is only the noise of floating-point sums.
 NEGLIGIBLE_ERROR = 1e-12
 
+# A task holds the weights of this many replicates at a time.
+REPLICATES_AT_ONCE = 256
+
 
 def bootstrap_dates(days: DataFrame, replicates: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Resample a one-row-per-date table: one row per ``replicate`` and drawn date, with its ``weight``."""
@@ -41,30 +46,29 @@ def bootstrap_dates(days: DataFrame, replicates: int, seed: int = DEFAULT_SEED)
 def replicate_percentiles(days: DataFrame, lengths: DataFrame, replicates: range, levels: Sequence[int], seed: int) -> DataFrame:
     """Percentiles of the drawn ``mean_factor`` per replicate and ``window_length``, where there is a draw.
 
-    The calendar is sorted by value once and travels as one array. A replicate hashes each date
-    once, whatever the number of windows, and its draws come out sorted, so no draw is shuffled.
+    Spark deals out the replicates, and every task gets the calendar sorted by value. A replicate
+    hashes each date once, whatever the number of windows, and no draw is sorted or shuffled.
     There are no more distinct window lengths than dates.
     """
-    by_value = "sort_array(collect_list(struct(mean_factor, recency, string(trade_date) AS label)))"
-    shared = {
-        "calendar": days.agg(F.expr(by_value)).scalar(),
-        "lengths": lengths.agg(F.collect_set("window_length")).scalar(),
-    }
-    repeats = F.transform("calendar", lambda day: F.array_repeat(day, poisson_weight(seed, "replicate", day["label"])))
-    return (
-        days.sparkSession.range(replicates.start, replicates.stop)
-        .selectExpr("int(id) AS replicate")
-        .withColumns(shared)
-        .withColumn("draws", F.flatten(repeats))
-        .selectExpr("replicate", "draws.mean_factor AS factors", "draws.recency AS recencies", "lengths")
-        .selectExpr(
-            "replicate",
-            """inline(transform(lengths, length -> struct(
-                length AS window_length, filter(factors, (factor, index) -> recencies[index] < length) AS drawn)))""",
-        )
-        .where("size(drawn) > 0")
-        .select("window_length", "replicate", *(sorted_percentile("drawn", level).alias(level_name(level)) for level in levels))
-    )
+    calendar = days.select("trade_date", "recency", "mean_factor").toArrow().sort_by("mean_factor")
+    dates, recencies, factors = (calendar[name].to_numpy() for name in calendar.column_names)
+    window_lengths = lengths.agg(F.collect_set("window_length")).first()[0]
+    names = [level_name(level) for level in levels]
+
+    def resample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), REPLICATES_AT_ONCE):
+                ids = batch["id"].slice(start, REPLICATES_AT_ONCE).to_numpy()
+                weights = poisson_weight_matrix(seed, ids, dates)
+                for length in window_lengths:
+                    inside = recencies < length
+                    drew = weights[:, inside].any(axis=1)
+                    found = _weighted_percentiles(factors[inside], weights[drew][:, inside], levels)
+                    keys = [np.full(drew.sum(), length), ids[drew]]
+                    yield pa.record_batch([*keys, *found], ["window_length", "replicate", *names])
+
+    schema = ", ".join(["window_length BIGINT", "replicate BIGINT", *(f"{name} DOUBLE" for name in names)])
+    return days.sparkSession.range(replicates.start, replicates.stop).mapInArrow(resample, schema)
 
 
 def bootstrap_intervals(bars: DataFrame, scenarios: DataFrame, replicates: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -152,30 +156,27 @@ def block_bootstrap_horizon(
     """
     if any(horizon % block_days for horizon in horizons):
         raise ValueError(f"every horizon must be a multiple of {block_days} days")
-    by_date = "(ORDER BY trade_date)"
-    run_growth = " * ".join(f"lead(growth, {offset}) OVER {by_date}" for offset in range(block_days))
-    blocks = checkpoint(
+    run = Window.orderBy("trade_date").rowsBetween(0, block_days - 1)
+    blocks = (
         daily_growth(bars)
         .groupBy("trade_date")
         .agg(F.avg("growth").alias("growth"))
-        .selectExpr(f"bigint(row_number() OVER {by_date} - 1) AS start", f"{run_growth} AS growth")
-        .where("growth IS NOT NULL")
+        .select("trade_date", F.product("growth").over(run).alias("growth"), F.count("*").over(run).alias("days"))
+        .where(F.col("days") == block_days)
     )
-    outcomes = [
-        F.struct(
-            F.lit(horizon).alias("horizon_days"),
-            F.product(F.expr(f"if(block < {horizon // block_days}, growth, NULL)")).alias("outcome"),
-        )
-        for horizon in horizons
-    ]
+    block_growths = blocks.toArrow().sort_by("trade_date")["growth"].to_numpy()
+
+    def chain_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = draw_matrix(seed, batch["id"].to_pylist(), range(max(horizons) // block_days))
+            paths = block_growths[starts % len(block_growths)].cumprod(axis=1)
+            for horizon in horizons:
+                outcomes = paths[:, horizon // block_days - 1]
+                yield pa.record_batch([np.full(len(batch), horizon, np.int32), outcomes], ["horizon_days", "outcome"])
+
     return (
-        bars.sparkSession.range(trials)
-        .selectExpr("id AS trial", f"explode(sequence(0, {max(horizons) // block_days - 1})) AS block")
-        .withColumn("start", F.explode(F.array(draw_integer(seed, "trial", "block") % max(blocks.count(), 1))))
-        .join(F.broadcast(blocks), "start")
-        .groupBy("trial")
-        .agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.inline("outcomes"))
+        bars.sparkSession.range(trials if len(block_growths) else 0)
+        .mapInArrow(chain_blocks, "horizon_days INT, outcome DOUBLE")
         .groupBy("horizon_days")
         .agg(*exprs("avg(outcome) AS mean_growth", "sort_array(collect_list(outcome)) AS outcomes"))
         .select(
@@ -186,6 +187,17 @@ def block_bootstrap_horizon(
     )
 
 
+def _weighted_percentiles(values: np.ndarray, weights: np.ndarray, levels: Sequence[int]) -> list[np.ndarray]:
+    """For each level and each row of ``weights``, the percentile of the sorted ``values`` repeated that often."""
+    reached = weights.cumsum(axis=1)
+    found = []
+    for level in levels:
+        position = level / 100 * (reached[:, -1:] - 1)
+        lower, upper = (values[(reached > place).argmax(axis=1)] for place in (np.floor(position), np.ceil(position)))
+        found.append(lower + position[:, 0] % 1 * (upper - lower))
+    return found
+
+
 def _precision_reached(quartiles: DataFrame, lengths: DataFrame, drawn: int, step: int, target_error: float) -> DataFrame:
     """Per window length, the estimate at the first stop that is precise enough, or else after all ``drawn`` replicates."""
     # An empty row per stop makes sure that a stop is looked at even if none of its replicates drew a date.

@@ -12,7 +12,7 @@ from marketframe.functions.columns import exprs
 from marketframe.functions.dates import parse_date, years_before
 from marketframe.functions.prices import positive
 from marketframe.operators.bars import SYMBOL_HISTORY, closing_prices, daily_growth, gainers, latest_on_calendar
-from marketframe.operators.ranking import running_sum
+from marketframe.operators.ranking import running_totals
 from marketframe.sources.scratch import checkpoint
 
 
@@ -64,7 +64,7 @@ def lookback_growth(bars: DataFrame, as_of: date | str, lookbacks: Sequence[int]
         )
     )
     ties = growths.groupBy("lookback_years", "growth").agg(F.count("*").alias("symbols"))
-    ranks = running_sum(ties, "lookback_years", [F.desc("growth")], "symbols").selectExpr(
+    ranks = running_totals(ties, "lookback_years", [F.desc("growth")], "symbols").selectExpr(
         "lookback_years", "growth", "running_sum - symbols + 1 AS growth_rank"
     )
     return growths.join(ranks, ["lookback_years", "growth"]).select(*growths.columns, "growth_rank")
@@ -72,19 +72,22 @@ def lookback_growth(bars: DataFrame, as_of: date | str, lookbacks: Sequence[int]
 
 def rolling_volatility(bars: DataFrame, days: int = 20) -> DataFrame:
     """Mean, sample standard deviation and minimum of each symbol's last ``days`` growths, once it has that many."""
-    recent = f"({SYMBOL_HISTORY} ROWS BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"
+    # Spark re-aggregates a sliding frame for every row. Lags and plain arithmetic give the same several times faster.
+    recent = [f"growth_{age}" for age in range(days)]
+    lags = (f"lag(growth, {age}) OVER ({SYMBOL_HISTORY}) AS {name}" for age, name in enumerate(recent))
+    squares = " + ".join(f"pow({name} - mean_growth, 2)" for name in recent)
     return (
         daily_growth(bars)
+        .selectExpr("symbol", "trade_date", *lags)
+        .where(f"{recent[-1]} IS NOT NULL")
+        .selectExpr("*", f"({' + '.join(recent)}) / {days} AS mean_growth")
         .selectExpr(
             "symbol",
             "trade_date",
-            f"avg(growth) OVER {recent} AS mean_growth",
-            f"stddev_samp(growth) OVER {recent} AS volatility",
-            f"min(growth) OVER {recent} AS worst_growth",
-            f"row_number() OVER ({SYMBOL_HISTORY}) AS growths",
+            "mean_growth",
+            f"sqrt(({squares}) / {days - 1}) AS volatility",
+            f"least({', '.join(recent)}) AS worst_growth",
         )
-        .where(F.col("growths") >= days)
-        .drop("growths")
     )
 
 

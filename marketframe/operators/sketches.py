@@ -64,8 +64,9 @@ def approx_heavy_symbols(feed: DataFrame, min_share: float = 0.01) -> DataFrame:
         feed.selectExpr("symbol", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(*exprs("count(*) AS group_rows", f"approx_top_k_accumulate(symbol, {tracked}) AS sketch"))
+        # A constant key yields no row for an empty feed, where merging no sketches at all would fail.
+        .groupBy(F.lit("all"))
         .agg(*exprs("sum(group_rows) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .where("total_rows > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates})) AS (symbol, estimated_rows)", "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * min_share))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.prices import is_valid_bar, is_withdrawal
 from marketframe.operators.bars import valid_bars
-from marketframe.operators.partitioning import latest_per_key
+from marketframe.operators.partitioning import has_hot_key, latest_per_key, latest_per_step
 from marketframe.operators.quotes import archived_bars, select_symbols, vendor_quotes
 
 BAR_KEY = ["symbol", "trade_date"]
@@ -53,16 +53,14 @@ def bar_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_updates(bars: DataFrame, updates: DataFrame) -> DataFrame:
-    """The bars that stand after all updates, computed from nothing in one aggregation."""
+def apply_updates(bars: DataFrame, updates: DataFrame | None = None) -> DataFrame:
+    """The prices of the bars that stand after all ``updates``, computed from nothing. Any update beats any loaded bar."""
     prices = [*BAR_KEY, "open_price", "adj_close"]
-    loaded = valid_bars(bars).selectExpr(*prices, "bar_id", "bigint(NULL) AS update_id")
-    changed = updates.where(is_applicable()).selectExpr(*prices, "bigint(NULL) AS bar_id", "update_id")
-    newest = [
-        F.expr(f"if(max(update_id) IS NULL, max_by({name}, bar_id), max_by({name}, update_id)) AS {name}")
-        for name in ("open_price", "adj_close")
-    ]
-    return standing_bars(loaded.unionByName(changed).groupBy(*BAR_KEY).agg(*newest))
+    versions = valid_bars(bars).selectExpr(*prices, "false AS is_update", "bar_id AS sequence")
+    if updates is not None:
+        versions = versions.unionByName(winning_updates(updates).selectExpr(*prices, "true AS is_update", "update_id AS sequence"))
+    newest = latest_per_step(versions, ["symbol"], "trade_date", ["is_update", "sequence"], hot=has_hot_key(bars, "symbol"))
+    return standing_bars(newest).select(*prices)
 
 
 def stored_history(stored_lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.columns import exprs
 from marketframe.functions.draws import DEFAULT_SEED, draw_digest
-from marketframe.functions.prices import finite, positive
+from marketframe.functions.prices import finite
 from marketframe.operators.bars import SYMBOL_HISTORY, gainers, latest_on_calendar, valid_bars, with_next_bar
 from marketframe.operators.calendar import (
     DIRECTIONS,
@@ -224,7 +224,7 @@ def random_basket_backtests(
     """
     valid = valid_bars(bars)
     days = checkpoint(trading_calendar(valid, window=window))
-    symbols = restrict_to_window(valid, days).select("symbol").distinct().repartition(task_count(bars), "symbol")
+    symbols = restrict_to_window(valid, days).select("symbol").distinct().repartition(task_count(bars))
     by_draw = Window.partitionBy("trial").orderBy(draw_digest(seed, "trial", "symbol"), "symbol")
     picks = checkpoint(
         symbols.selectExpr("symbol", f"explode(sequence(0, {trials - 1})) AS trial")

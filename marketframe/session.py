@@ -16,14 +16,28 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a cluster, stream state goes to the executors' disks and not to their heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+# On one machine, favour throughput and split even small files over the cores.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session: on this machine with ``local_cores``, else wherever ``spark-submit`` says."""
-    chosen = dict(DEFAULT_SETTINGS)
+    chosen = DEFAULT_SETTINGS | (LOCAL_SETTINGS if local_cores else CLUSTER_SETTINGS)
     if local_cores:
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)

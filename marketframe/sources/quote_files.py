@@ -25,6 +25,8 @@ STORED_FIELDS = (*VENDOR_FIELDS, "stock", "change")
 # Files that are only read back are cut into pieces of this many lines, so no task writes a huge one alone.
 LINES_PER_PIECE = 250_000
 
+# A file named just ".csv" is on disk with its dot escaped, or Spark would take it for hidden.
+CSV_FILES = "{*.csv,%2Ecsv}"
 SYMBOL_OF_FILE = "left(file_name, length(file_name) - length('.csv'))"
 
 
@@ -41,12 +43,13 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = L
     each file is written whole and directly into ``folder``, as a store that will be refreshed needs.
     """
     piece = f"lpad(greatest(line_no, 0) div {lines_per_piece}, 19, '0')" if lines_per_piece else "''"
-    write_text_files(lines.selectExpr(f"{piece} AS subfolder", "file_name", "line_no AS position", "line"), folder)
+    named = lines.where("file_name != ''")
+    write_text_files(named.selectExpr(f"{piece} AS subfolder", "file_name", "line_no AS position", "line"), folder)
 
 
 def read_raw_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Landed responses as ``symbol``, ``position`` and ``line``. The symbol is not in a line but in the file's name."""
-    return read_text_files(spark, folder, "*.csv").selectExpr(
+    return read_text_files(spark, folder, CSV_FILES).selectExpr(
         f"{SYMBOL_OF_FILE} AS symbol", "struct(subfolder, position.*) AS position", "line"
     )
 
@@ -70,4 +73,4 @@ def write_quotes(quotes: DataFrame, folder: str, tallies: Sequence[str] = ()) ->
 
 def read_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.csv`` file under ``folder`` as one data set of ``file_name`` and ``line``."""
-    return read_text_files(spark, folder, "*.csv").select("file_name", "line")
+    return read_text_files(spark, folder, CSV_FILES).select("file_name", "line")

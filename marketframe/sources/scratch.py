@@ -34,3 +34,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
     return frame.checkpoint()
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint`` but through Parquet, which is smaller and faster to read for results as long as the bars."""
+    folder = scratch_folder(frame.sparkSession, "rows")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -63,7 +63,7 @@ def running_backtest(updates: DataFrame, output_path: str, daily_limit: float) -
     ledger = VersionedTable(updates.sparkSession, f"{output_path}/ledger", ["trade_date"])
 
     def refresh(bars: DataFrame, touched: Set[date]) -> None:
-        refresh_ledger(ledger, bars, touched, daily_limit)
+        refresh_ledger(ledger, bars.where, touched, daily_limit)
 
     def with_totals() -> DataFrame:
         return ledger.read().where("signal_date IS NOT NULL").selectExpr(

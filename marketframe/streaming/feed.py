@@ -87,7 +87,7 @@ def _fetch_range(batch: DataFrame) -> Column:
 
 
 def _append_unseen(table: VersionedTable, lines: DataFrame, same_fetches: Column) -> None:
-    unseen = lines.dropDuplicates(LINE_KEY)
+    unseen = lines.distinct()
     if table.exists():
         unseen = unseen.join(table.read().where(same_fetches), LINE_KEY, "left_anti")
     table.append(unseen)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketframe.operators.partitioning import rows_per_task
 from marketframe.sources.filesystem import require_paths
 from marketframe.sources.tables import SCHEMAS
 
@@ -22,11 +23,12 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def replay(rows: DataFrame, table: str, folder: str, batches: int = 3) -> DataFrame:
-    """Stream recorded rows in about ``batches`` batches, by way of files in the new ``folder``. Used for backfills."""
+    """Stream recorded rows in ``batches`` or a few more batches, by way of files in the new ``folder``. Used for backfills."""
     spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    rows_per_file = min(math.ceil(rows.count() / batches), rows_per_task(rows))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = spark.read.format("binaryFile").load(folder).count()
-    return read_stream(spark, folder, table, math.ceil(files / batches))
+    return read_stream(spark, folder, table, max(files // batches, 1))
 
 
 @dataclass(frozen=True)
