@@ -24,6 +24,7 @@ from marketframe.operators.calendar import (
     trading_calendar,
     widest_window,
 )
+from marketframe.operators.partitioning import has_hot_key, tiled_join
 from marketframe.sources.scratch import checkpoint
 
 GAINERS = "count_if(adj_close > open_price) AS gainers"
@@ -58,7 +59,9 @@ def allocate_proportional(bars: DataFrame, daily_limit: float, window: int, *, t
 def value_positions(positions: DataFrame, bars: DataFrame) -> DataFrame:
     """The trade list: each position with every bar of its symbol on its trade date, and what it returns there."""
     fills = gross_factor(bars).selectExpr("bar_id AS trade_bar_id", "trade_date", "symbol", "factor")
-    return positions.join(fills, ["symbol", "trade_date"]).selectExpr(
+    key = ["symbol", "trade_date"]
+    trades = tiled_join(positions, fills, key) if has_hot_key(bars, *key) else positions.join(fills, key)
+    return trades.selectExpr(
         "bar_id AS signal_bar_id", "trade_bar_id", "trade_date", "symbol", "amount", "factor", "amount * factor AS gross_value"
     )
 

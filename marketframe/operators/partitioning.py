@@ -11,18 +11,30 @@ from pyspark.sql import functions as F
 from marketframe.functions.columns import exprs
 from marketframe.sources.scratch import checkpoint
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # A key is hot if it holds more rows than this setting allows. The default is a few seconds of work for one task.
 ROWS_PER_TASK_SETTING = "spark.marketframe.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
-LOAD_BUCKETS = 1024
 
+# It is also hot if it holds this share of all rows, unless these are too few to matter.
+HOT_SHARE = 0.1
+NEGLIGIBLE_ROWS = 5000
+
+LOAD_BUCKETS = 1024
 MAX_BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_SALT = 500
+ROWS_PER_SALT = 100
 
 
 def task_count(frame: DataFrame) -> int:
-    """The partition count to ask for when few bytes stand for much work, which Spark would merge into one task."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The partition count to ask for where Spark cannot size partitions by their bytes.
+
+    It is the session's number of shuffle partitions, but on a single machine no more than its cores.
+    """
+    spark = frame.sparkSession
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    context = spark.sparkContext
+    return min(configured, context.defaultParallelism) if context.master.startswith("local") else configured
 
 
 def rows_per_task(frame: DataFrame) -> int:
@@ -30,6 +42,11 @@ def rows_per_task(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def is_hot(frame: DataFrame, key_rows: float, all_rows: int) -> bool:
+    """Whether a key with ``key_rows`` of the frame's ``all_rows`` is too much for one task."""
+    return key_rows > min(rows_per_task(frame), max(HOT_SHARE * all_rows, NEGLIGIBLE_ROWS))
+
+
 def has_hot_key(frame: DataFrame, *key: Column | str) -> bool:
     """Whether shuffling by ``key`` would overload a task.
 
@@ -39,7 +56,7 @@ def has_hot_key(frame: DataFrame, *key: Column | str) -> bool:
     buckets = frame.groupBy(F.pmod(F.xxhash64(*key), F.lit(LOAD_BUCKETS))).count()
     loads = [row["count"] for row in buckets.collect()]
     loads += [0] * (LOAD_BUCKETS - len(loads))
-    return max(loads) - statistics.median(loads) > rows_per_task(frame)
+    return is_hot(frame, max(loads) - statistics.median(loads), sum(loads))
 
 
 def cluster_unless_hot(frame: DataFrame, key: str) -> DataFrame:
@@ -79,6 +96,30 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if (measured.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else frame
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Inner join on a ``key`` that may be hot on either side or on both, for frames whose rows are distinct.
+
+    A crowded key's left rows are dealt into bands and its right rows into columns, and each tile of
+    that grid is joined on its own. All other keys have a single tile and are not copied.
+    """
+
+    def parts(frame: DataFrame, name: str) -> DataFrame:
+        count = f"least(ceil(count(*) / {min(NEGLIGIBLE_ROWS, rows_per_task(frame))}), {8 * task_count(frame)})"
+        return frame.groupBy(*key).agg(F.expr(f"{count} AS {name}s")).where(f"{name}s > 1")
+
+    grid = broadcast_if_small(parts(left, "_band").join(parts(right, "_column"), list(key), "full"))
+
+    def tiled(frame: DataFrame, own: str, other: str) -> DataFrame:
+        return frame.join(grid, list(key), "left").selectExpr(
+            *frame.columns,
+            f"pmod(xxhash64({', '.join(frame.columns)}), coalesce({own}s, 1)) AS {own}",
+            f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
+        )
+
+    tile = ["_band", "_column"]
+    return tiled(left, "_band", "_column").join(tiled(right, "_column", "_band"), [*key, *tile]).drop(*tile)
+
+
 def salted_join(many: DataFrame, few: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner join on ``key``, where ``many`` has any number of small rows per key and ``few`` a bounded number.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import exprs
-from marketframe.operators.partitioning import rows_per_task
+from marketframe.operators.partitioning import is_hot, task_count
 from marketframe.sources.scratch import materialize
 
 
@@ -23,13 +23,15 @@ def running_totals(frame: DataFrame, group: str, order: Sequence[Column | str],
 
     ``order`` must be total within a group. The frame is read more than once, so it should be cheap to read.
     """
-    if frame.groupBy(group).count().where(F.col("count") > rows_per_task(frame)).isEmpty():
+    sizes = frame.groupBy(group).count().selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)")
+    if not is_hot(frame, *sizes.first()):
         ordered = Window.partitionBy(group).orderBy(*order)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return frame.withColumns(_totals_so_far(ordered, value) | {"group_size": F.count("*").over(whole)})
 
     # Range bounds come from a sample, so the slices are written out: every reader and every retry sees the same.
-    sliced = materialize(frame.repartitionByRange(group, *order).withColumn("_slice", F.spark_partition_id()))
+    ranged = frame.repartitionByRange(task_count(frame), group, *order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     earlier_slices = f"(PARTITION BY {group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     offsets = (
         sliced.groupBy(group, "_slice")
@@ -43,7 +45,8 @@ def running_totals(frame: DataFrame, group: str, order: Sequence[Column | str],
         )
     )
     return (
-        sliced.withColumns(_totals_so_far(Window.partitionBy(group, "_slice").orderBy(*order), value))
+        sliced.repartitionById(task_count(frame), "_slice")
+        .withColumns(_totals_so_far(Window.partitionBy(group, "_slice").orderBy(*order), value))
         .join(F.broadcast(offsets), [group, "_slice"])
         .selectExpr(
             *frame.columns,

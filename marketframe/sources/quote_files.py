@@ -23,7 +23,7 @@ VENDOR_FIELDS = (
 STORED_FIELDS = (*VENDOR_FIELDS, "stock", "change")
 
 # Files that are only read back are cut into pieces of this many lines, so no task writes a huge one alone.
-LINES_PER_PIECE = 250_000
+LINES_PER_PIECE = 20_000
 
 # A file named just ".csv" is on disk with its dot escaped, or Spark would take it for hidden.
 CSV_FILES = "{*.csv,%2Ecsv}"

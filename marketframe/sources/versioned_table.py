@@ -18,15 +18,18 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from marketframe.sources.filesystem import exists, list_names
 
-VERSION_FOLDER = re.compile(r"v(\d{10})-(full|append|upsert)")
+VERSION_FOLDER = re.compile(r"v(\d{10})-(full|append|upsert)-(\d+)")
 
-# Readers resolve pending upserts on the fly; beyond this many they are folded into a full version.
-MAX_PENDING_UPSERTS = 16
+# This many like versions in a row are folded into one, so that a long-running stream leaves few to read.
+FOLD_COUNT = 16
 
 
 class Version(NamedTuple):
+    """One write. ``folds`` is 0 for new rows, and one more than that of the versions it stands in for otherwise."""
+
     number: int
     kind: str
+    folds: int
     folder: str
 
 
@@ -45,27 +48,23 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> VersionedTable:
         """Make ``rows`` the whole content."""
-        self._schema = rows.schema
         return self._write(rows, "full")
 
     def append(self, rows: DataFrame) -> VersionedTable:
         """Add rows whose keys the table has never held."""
-        self._schema = rows.schema
         return self._write(rows, "append")
 
     def upsert(self, rows: DataFrame) -> VersionedTable:
         """Insert ``rows``, replacing those with the same keys. Only these rows are written."""
-        self._schema = rows.schema
-        return self._write_changes(rows.withColumn("_removed", F.lit(False)))
+        return self._write(rows.withColumn("_removed", F.lit(False)), "upsert")
 
     def replace_where(self, scope: Column, rows: DataFrame) -> VersionedTable:
-        """Upsert ``rows`` and, in the same step, remove all other rows for which ``scope`` is true."""
+        """Upsert ``rows`` and, in the same step, drop all other rows for which ``scope`` is true."""
         if not self.exists():
             return self.upsert(rows)
-        self._schema = rows.schema
         stale_keys = self.read().where(scope).select(*self.keys)
         changes = rows.withColumn("_removed", F.lit(False)).join(stale_keys, self.keys, "full")
-        return self._write_changes(changes.selectExpr(*rows.columns, "_removed IS NULL AS _removed"))
+        return self._write(changes.selectExpr(*rows.columns, "_removed IS NULL AS _removed"), "upsert")
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the result."""
@@ -76,54 +75,57 @@ class VersionedTable:
         return self._resolve(list(islice(filter(self._is_finished, self._started_versions()), 1)))
 
     def live_versions(self) -> list[Version]:
-        """The finished versions that make up the table, oldest first. Folders before the first are history."""
+        """The finished versions that make up the table, oldest first. All other folders are history."""
         live: list[Version] = []
-        for version in filter(self._is_finished, reversed(self._started_versions())):
-            live.append(version)
-            if version.kind == "full":
-                break
+        for version in reversed(self._started_versions()):
+            folded = live and version.kind == live[-1].kind and version.folds < live[-1].folds
+            if not folded and self._is_finished(version):
+                live.append(version)
+                if version.kind == "full":
+                    break
         return live[::-1]
 
-    def _resolve(self, versions: list[Version]) -> DataFrame:
-        if not versions:
-            raise FileNotFoundError(f"no finished version of a table at {self.path}")
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(versions[-1].folder).drop("_removed").schema
-        settled = [version.folder for version in versions if version.kind != "upsert"]
-        upserts = [version for version in versions if version.kind == "upsert"]
-        if not upserts:
-            return self.spark.read.schema(self._schema).parquet(*settled)
-        changes = self._newest_changes(upserts)
-        current = changes.where("NOT _removed").select(*self._schema.names)
-        if not settled:
-            return current
-        untouched = self.spark.read.schema(self._schema).parquet(*settled).join(changes, self.keys, "left_anti")
-        return current.unionByName(untouched)
+    def _started_versions(self) -> list[Version]:
+        names = filter(None, map(VERSION_FOLDER.fullmatch, list_names(self.spark, self.path)))
+        return [Version(int(name[1]), name[2], int(name[3]), f"{self.path}/{name[0]}") for name in names]
 
     def _is_finished(self, version: Version) -> bool:
         return exists(self.spark, f"{version.folder}/_SUCCESS")
 
-    def _started_versions(self) -> list[Version]:
-        matches = map(VERSION_FOLDER.fullmatch, list_names(self.spark, self.path))
-        return [Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches if match]
-
-    def _write(self, rows: DataFrame, kind: str) -> VersionedTable:
+    def _write(self, rows: DataFrame, kind: str, folds: int = 0) -> VersionedTable:
         number = max((version.number for version in self._started_versions()), default=0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/v{number:010d}-{kind}")
-        return self
+        writer.parquet(f"{self.path}/v{number:010d}-{kind}-{folds}")
+        self._schema = rows.drop("_removed").schema
 
-    def _write_changes(self, changes: DataFrame) -> VersionedTable:
-        self._write(changes, "upsert")
-        if sum(version.kind == "upsert" for version in self.live_versions()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys))
+        recent = self.live_versions()[-FOLD_COUNT:]
+        if sum((version.kind, version.folds) == (kind, folds) for version in recent) == FOLD_COUNT:
+            self._write(self._newest_changes(recent) if kind == "upsert" else self._scan(recent), kind, folds + 1)
         return self
 
+    def _resolve(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            raise FileNotFoundError(f"no finished version of a table at {self.path}")
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(versions[-1].folder).drop("_removed").schema
+        settled = [version for version in versions if version.kind != "upsert"]
+        upserts = [version for version in versions if version.kind == "upsert"]
+        if not upserts:
+            return self._scan(settled)
+        if not self.keys:
+            raise ValueError(f"the table at {self.path} has upserts and must be opened with its keys")
+        changes = self._newest_changes(upserts)
+        current = changes.where("NOT _removed").drop("_removed")
+        return current.unionByName(self._scan(settled).join(changes, self.keys, "left_anti")) if settled else current
+
     def _newest_changes(self, upserts: list[Version]) -> DataFrame:
-        schema = StructType([*self._schema.fields, StructField("_removed", BooleanType())])
-        changes = self.spark.read.schema(schema).parquet(*(version.folder for version in upserts))
+        changes = self._scan(upserts, StructField("_removed", BooleanType()))
         if len(upserts) == 1:
             return changes
         version = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {version} DESC)"
-        return changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        return changes.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+
+    def _scan(self, versions: list[Version], *extra: StructField) -> DataFrame:
+        schema = StructType([*self._schema.fields, *extra])
+        return self.spark.read.schema(schema).parquet(*(version.folder for version in versions))

@@ -1,7 +1,7 @@
 """Streams of vendor requests and response lines.
 
 A line may be redelivered after any time, and there are far too many to remember in stream state.
-These jobs keep none: a batch consults the output tables, and only in the range of its own fetch ids.
+These jobs keep none: a batch consults the output tables, and only around its own fetch ids.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def quote_ingest(feed: DataFrame, listings: DataFrame, output_path: str, start:
     )
 
     def apply_batch(lines: DataFrame) -> None:
-        same_fetches = _fetch_range(lines)
+        same_fetches = _fetch_ranges(lines)
         wanted = select_symbols(filter_date_range(lines.where(is_quote()), start, end), listings)
         malformed = lines.where("reason IS NOT NULL")
         _append_unseen(quotes, wanted.select(*LINE_KEY, *quote_columns), same_fetches)
@@ -58,7 +58,7 @@ def request_timeouts(requests: DataFrame, feed: DataFrame, output_path: str, tim
     )
 
     def apply_batch(batch: DataFrame) -> None:
-        known = events.append(batch).read().where(_fetch_range(batch))
+        known = events.append(batch).read().where(_fetch_ranges(batch))
         asked = known.where("requested_at IS NOT NULL").select("fetch_id", "symbol", "requested_at")
         answers = known.where("received_at IS NOT NULL").select(*LINE_KEY, "received_at")
         mentioned = asked.join(batch.select("fetch_id").distinct(), "fetch_id")
@@ -80,10 +80,14 @@ def _judge_requests(requests: DataFrame, quotes: DataFrame, timeout_seconds: int
     )
 
 
-def _fetch_range(batch: DataFrame) -> Column:
-    """A filter for the batch's span of fetch ids. Ids rise with time, so it skips nearly all of a table's files."""
-    lowest, highest = batch.agg(*exprs("min(fetch_id)", "max(fetch_id)")).first()
-    return F.col("fetch_id").between(lowest, highest)
+def _fetch_ranges(batch: DataFrame) -> Column:
+    """A filter of a few ranges that cover the batch's fetch ids. Ids rise with time, so it skips most of a table's files.
+
+    Ids are grouped by the power of two of their age, so that one old line does not stretch a range over all history.
+    """
+    age = batch.agg(F.expr("double(max(fetch_id))")).scalar() - F.col("fetch_id")
+    spans = batch.withColumn("age", F.ceil(F.log2(age + 1))).groupBy("age").agg(F.min("fetch_id"), F.max("fetch_id"))
+    return F.expr(" OR ".join(f"fetch_id BETWEEN {low} AND {high}" for _, low, high in spans.collect()) or "false")
 
 
 def _append_unseen(table: VersionedTable, lines: DataFrame, same_fetches: Column) -> None:

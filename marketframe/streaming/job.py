@@ -9,10 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe.operators.partitioning import rows_per_task
+from marketframe.operators.partitioning import SHUFFLE_PARTITIONS_SETTING, rows_per_task, task_count
 from marketframe.sources.filesystem import require_paths
 from marketframe.sources.tables import SCHEMAS
 
+MIN_FILES_PER_BATCH = 3
+MAX_FILES_PER_TASK = 4
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that appear in ``folder``, which have the schema of the input table ``table``."""
@@ -23,12 +26,15 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def replay(rows: DataFrame, table: str, folder: str, batches: int = 3) -> DataFrame:
-    """Stream recorded rows in ``batches`` or a few more batches, by way of files in the new ``folder``. Used for backfills."""
+    """Stream recorded rows by way of files in the new ``folder``, as for a backfill.
+
+    They come in ``batches`` batches, or in more if a batch would otherwise outgrow the cluster.
+    """
     spark = rows.sparkSession
-    rows_per_file = min(math.ceil(rows.count() / batches), rows_per_task(rows))
+    rows_per_file = min(math.ceil(rows.count() / (batches * MIN_FILES_PER_BATCH)), rows_per_task(rows))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = spark.read.format("binaryFile").load(folder).count()
-    return read_stream(spark, folder, table, max(files // batches, 1))
+    return read_stream(spark, folder, table, min(math.ceil(files / batches), MAX_FILES_PER_TASK * task_count(rows)))
 
 
 @dataclass(frozen=True)
@@ -48,13 +54,20 @@ class StreamJob:
         """Start or resume the job. It runs at an interval such as ``'30 seconds'``, or else stops once it has caught up."""
         require_paths(output_path=self.output_path)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.changes.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output_path}/checkpoint")
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
-            .start()
         )
+        # A stream copies this setting at its first start and then commits that many state stores in every batch.
+        settings = self.changes.sparkSession.conf
+        configured = settings.get(SHUFFLE_PARTITIONS_SETTING)
+        settings.set(SHUFFLE_PARTITIONS_SETTING, task_count(self.changes))
+        try:
+            return writer.start()
+        finally:
+            settings.set(SHUFFLE_PARTITIONS_SETTING, configured)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived and return the result."""

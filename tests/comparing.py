@@ -13,7 +13,7 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
-            connection.execute(f"CREATE TABLE {table} AS FROM '{data_dir}/{table}.parquet'")
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -15,6 +15,7 @@ SKEW_SENSITIVE = [
     "quote_revisions",
     "update_backtest_ledger",
     "restate_adjusted_prices",
+    "value_positions",
     "backtest_rule_grid",
     "momentum_quintiles",
     "capped_allocation",

@@ -56,18 +56,28 @@ def test_a_table_merges_removes_and_remembers_its_start(spark, tmp_path):
 def test_an_unfinished_write_does_not_count(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, ["symbol"]).replace(pairs(spark, a="1"))
     unmarked = pairs(spark, a="lost").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "v0000000002-full"))
+    unmarked.parquet(str(tmp_path / "v0000000002-full-0"))
     assert content(table) == [("a", "1")]
     assert content(table.upsert(pairs(spark, b="2"))) == [("a", "1"), ("b", "2")]
 
 
-def test_many_upserts_are_folded_into_one_version(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned_table, "MAX_PENDING_UPSERTS", 2)
-    table = VersionedTable(spark, tmp_path, ["symbol"])
-    for values in (dict(a="1", b="1"), dict(b="2"), dict(c="3")):
+def test_upserts_are_folded_without_rewriting_the_table_or_reviving_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned_table, "FOLD_COUNT", 2)
+    table = VersionedTable(spark, tmp_path, ["symbol"]).replace(pairs(spark, a="0", z="0"))
+    table.replace_where(F.col("symbol") == "z", pairs(spark))
+    for values in (dict(b="1"), dict(b="2"), dict(c="3"), dict(c="4")):
         table.upsert(pairs(spark, **values))
-    assert [version.kind for version in table.live_versions()] == ["full"]
-    assert content(table) == [("a", "1"), ("b", "2"), ("c", "3")]
+    assert [version[1:3] for version in table.live_versions()] == [("full", 0), ("upsert", 2), ("upsert", 0)]
+    assert content(table) == [("a", "0"), ("b", "2"), ("c", "4")]
+
+
+def test_appends_are_folded_without_doubling_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned_table, "FOLD_COUNT", 2)
+    table = VersionedTable(spark, tmp_path)
+    for key in "abcdef":
+        table.append(pairs(spark, **{key: "1"}))
+    assert len(table.live_versions()) == 2
+    assert content(table) == [(key, "1") for key in "abcdef"]
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
