@@ -53,10 +53,10 @@ def ingest(
     return VersionedTable(spark, f"{store}/_ingest_report").replace(report).read()
 
 
-def refresh(spark: SparkSession, data: str, store: str, start: date, end: date) -> DataFrame:
+def refresh(spark: SparkSession, data: str, store: str, output: str, start: date, end: date) -> DataFrame:
     """Replace the stored file of each listed symbol from its newest response in the feed."""
     feed, listings = _tables(spark, data, "feed_lines", "listings")
-    return refresh_quote_store(feed, listings, store, start, end)
+    return refresh_quote_store(feed, listings, store, output, start, end)
 
 
 def load(spark: SparkSession, store: str, output: str, strict: bool = False) -> DataFrame:
@@ -108,7 +108,9 @@ def update_ledger(spark: SparkSession, data: str, output: str, daily_limit: floa
     return maintenance.update_backtest_ledger(*_tables(spark, data, "daily_bars", "bar_updates"), output, daily_limit)
 
 
-def stream_quotes(spark: SparkSession, data: str, output: str, start: date, end: date, every: str | None = None) -> None:
+def stream_quotes(
+    spark: SparkSession, data: str, output: str, start: date, end: date, every: str | None = None
+) -> None:
     """Follow the folder feed_lines.parquet and append each valid quote once."""
     feed, listings = _follow(spark, data, "feed_lines"), read_table(spark, data, "listings")
     _run(feed_streams.quote_ingest(feed, listings, output, start, end), every)

@@ -7,7 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def move_matrix(histories: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = None, missing: float = 0.0) -> np.ndarray:
+def move_matrix(
+    histories: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = None, missing: float = 0.0
+) -> np.ndarray:
     """One row per history (parallel lists ``days`` and ``moves``) and one column per day of the sorted ``calendar``.
 
     Without a calendar, the days that occur in the histories are used.

@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
-
 # The percent levels of the benchmark, in the order of the report.
 REPORT_LEVELS = (99, 75, 50, 25)
 
@@ -29,7 +27,7 @@ def percentile_columns(value: str, levels: Sequence[int] = REPORT_LEVELS, weight
     """
     shares = ", ".join(str(level / 100) for level in levels)
     found = f"percentile({value}, array({shares}), {weight})"
-    return exprs(*(f"{found}[{index}] AS {level_name(level)}" for index, level in enumerate(levels)))
+    return [F.expr(f"{found}[{index}] AS {level_name(level)}") for index, level in enumerate(levels)]
 
 
 def sorted_percentile(values: str, level: float) -> Column:

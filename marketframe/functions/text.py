@@ -14,12 +14,17 @@ def split_fields(line_column: str) -> Column:
     return F.expr(f"split(trim(TRAILING ',' FROM coalesce({line_column}, '')), ',')")
 
 
+def first_field(line_column: str) -> Column:
+    """A line's first field, without splitting the rest."""
+    return F.substring_index(line_column, ",", 1)
+
+
 def decimal_number(text: Column) -> Column:
     """The double that ``text`` spells, or null. Stricter than a cast, which also takes ``NaN``, ``1d`` and hex."""
     return F.when(text.rlike(DECIMAL_CHARACTERS), text.try_cast("double"))
 
 
 def percent_decode(text: Column) -> Column:
-    """Undo percent-encoding. A plus is no space, and text that is not validly encoded, like ``50%.csv``, stays as it is."""
+    """Undo percent-encoding. A plus stays a plus, and invalid encodings like ``50%.csv`` stay as they are."""
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(text.contains("%"), decoded), text)

@@ -7,10 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from marketframe.functions.dates import parse_period
 from marketframe.functions.draws import DEFAULT_SEED
 from marketframe.functions.prices import finite, positive
-from marketframe.jobs.ingest import ingest_feed
+from marketframe.jobs.ingest import ingest_once
 from marketframe.jobs.loading import read_bars
 from marketframe.operators.backtest import momentum_backtest
 from marketframe.operators.benchmark import bootstrap_benchmark, compare_strategies
@@ -47,14 +46,18 @@ def run_benchmark(scenarios: DataFrame, input_path: str, *, trade_on: str, seed:
     return bootstrap_benchmark(bars, accepted_scenarios(scenarios), trade_on=trade_on, seed=seed)
 
 
-def run_comparison(scenarios: DataFrame, input_path: str, output_path: str, *, trade_on: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Compare both strategies for all scenarios in one run, and write the table ``comparison`` under ``output_path``."""
+def run_comparison(
+    scenarios: DataFrame, input_path: str, output_path: str, *, trade_on: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Compare both strategies for all scenarios at once, and write the table ``comparison`` under ``output_path``."""
     require_paths(input_path=input_path, output_path=output_path)
     table = VersionedTable(scenarios.sparkSession, f"{output_path}/comparison")
     return table.replace(_compare(accepted_scenarios(scenarios), input_path, trade_on, seed)).read()
 
 
-def run_reports(scenarios: DataFrame, input_path: str, output_path: str, *, trade_on: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def run_reports(
+    scenarios: DataFrame, input_path: str, output_path: str, *, trade_on: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Write a text report for each scenario that has none under ``output_path`` yet, and return all reports' lines."""
     require_paths(input_path=input_path, output_path=output_path)
     spark = scenarios.sparkSession
@@ -83,16 +86,9 @@ def run_feed_to_comparison(
 ) -> DataFrame:
     """Ingest the feed into ``store_path``, compare the strategies on these files and write the reports.
 
-    ``output_path`` stands for one run. The ingest's report is saved there once the last quote file
-    is written, and a restart that finds it goes straight on to the comparison.
+    ``output_path`` stands for one run: a restart after the ingest has finished goes straight on to the comparison.
     """
-    start, end = parse_period(start, end)
-    require_paths(store_path=store_path, output_path=output_path)
-    ingest_report = VersionedTable(feed.sparkSession, f"{output_path}/ingest-{start}-to-{end}")
-    if ingest_report.exists():
-        log.info("the ingest has finished before, see %s", ingest_report.path)
-    else:
-        ingest_report.replace(ingest_feed(feed, listings, store_path, start, end))
+    ingest_once(feed, listings, store_path, output_path, start, end)
     comparison = run_comparison(scenarios, store_path, output_path, trade_on=trade_on, seed=seed)
     write_report(report_lines(comparison), output_path)
     return comparison

@@ -42,9 +42,17 @@ def export_newest_first(bars: DataFrame, output_path: str) -> DataFrame:
     order = [F.desc("trade_date"), "bar_id"]
     ranged = valid.repartitionByRange(min(task_count(bars), MAX_ORDERED_FILES), *order)
     ranked = join_calendar(ranged, trading_calendar(valid), "recency").sortWithinPartitions(*order)
-    exported = _publish(ranked, output_path, "newest_first").selectExpr("*", "_metadata.file_name", "_metadata.row_index")
-    offsets = exported.groupBy("file_name").count().selectExpr("file_name", "sum(count) OVER (ORDER BY file_name) - count AS offset")
-    return exported.join(F.broadcast(offsets), "file_name").selectExpr(*bars.columns, "recency", "offset + row_index AS sort_position")
+    exported = _publish(ranked, output_path, "newest_first").selectExpr(
+        "*", "_metadata.file_name", "_metadata.row_index"
+    )
+    offsets = (
+        exported.groupBy("file_name")
+        .count()
+        .selectExpr("file_name", "sum(count) OVER (ORDER BY file_name) - count AS offset")
+    )
+    return exported.join(F.broadcast(offsets), "file_name").selectExpr(
+        *bars.columns, "recency", "offset + row_index AS sort_position"
+    )
 
 
 def _publish(rows: DataFrame, output_path: str, name: str) -> DataFrame:

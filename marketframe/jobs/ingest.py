@@ -9,13 +9,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.dates import parse_period
 from marketframe.operators.feed import latest_responses
-from marketframe.operators.quotes import enrich_quotes, file_date_spans, is_quote, parse_lines, select_symbols, strictly_between
+from marketframe.operators.quotes import (
+    enrich_quotes,
+    file_date_spans,
+    is_quote,
+    parse_lines,
+    select_symbols,
+    strictly_between,
+)
 from marketframe.sources.filesystem import make_folder, require_paths
 from marketframe.sources.quote_files import land_responses, read_quotes, read_raw_quotes, write_quotes
-from marketframe.sources.scratch import checkpoint, scratch_folder
+from marketframe.sources.scratch import scratch_folder
+from marketframe.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +51,9 @@ def ingest_responses(
     in_period = strictly_between(start, end)
     tallies = {"quotes_out_of_period": is_quote() & ~in_period, "lines_malformed": ~is_quote() & ~F.col("is_header")}
     quotes = enrich_quotes(parsed, keep=is_quote() & in_period).withColumns(tallies)
-    report = write_quotes(quotes, store_path, list(tallies)).selectExpr("*", "quotes_written + quotes_out_of_period > 0 AS readable")
+    report = write_quotes(quotes, store_path, list(tallies)).selectExpr(
+        "*", "quotes_written + quotes_out_of_period > 0 AS readable"
+    )
     _log_summary(report)
     return report
 
@@ -58,21 +67,45 @@ def ingest_feed(feed: DataFrame, listings: DataFrame, store_path: str, start: da
     return ingest_responses(feed.sparkSession, landing_path, store_path, start, end)
 
 
-def refresh_quote_store(feed: DataFrame, listings: DataFrame, store_path: str, start: date | str, end: date | str) -> DataFrame:
-    """Ingest into an existing store and tell for each file whether it was created, replaced or kept, and what it holds."""
+def ingest_once(
+    feed: DataFrame, listings: DataFrame, store_path: str, output_path: str, start: date | str, end: date | str
+) -> DataFrame:
+    """``ingest_feed``, unless its report is under ``output_path`` already. It is saved after the last quote file."""
     start, end = parse_period(start, end)
-    require_paths(store_path=store_path)
+    require_paths(store_path=store_path, output_path=output_path)
+    report = VersionedTable(feed.sparkSession, f"{output_path}/ingest-{start}-to-{end}")
+    if report.exists():
+        log.info("the ingest has finished before, see %s", report.path)
+    else:
+        report.replace(ingest_feed(feed, listings, store_path, start, end))
+    return report.read()
+
+
+def refresh_quote_store(
+    feed: DataFrame, listings: DataFrame, store_path: str, output_path: str, start: date | str, end: date | str
+) -> DataFrame:
+    """Ingest into an existing store and tell of each file what it holds and whether it was created, replaced or kept.
+
+    ``output_path`` stands for one refresh. The store's state before it is saved there first, so that
+    a restart reports what an unbroken run would have.
+    """
+    start, end = parse_period(start, end)
+    require_paths(store_path=store_path, output_path=output_path)
     spark = feed.sparkSession
     make_folder(spark, store_path)
-    before = checkpoint(file_date_spans(read_quotes(spark, store_path)).selectExpr("file_name", "dated_lines AS dated_lines_before"))
-    written = ingest_feed(feed, listings, store_path, start, end).selectExpr("file_name", "true AS written")
+    before = VersionedTable(spark, f"{output_path}/files_before")
+    if not before.exists():
+        before.replace(file_date_spans(read_quotes(spark, store_path)))
+    report = ingest_once(feed, listings, store_path, output_path, start, end)
     return (
         file_date_spans(read_quotes(spark, store_path))
-        .join(before, "file_name", "left")
-        .join(written, "file_name", "left")
+        .join(before.read().selectExpr("file_name", "dated_lines AS dated_lines_before"), "file_name", "left")
+        .join(report.select("file_name", "quotes_written"), "file_name", "left")
         .selectExpr(
             "file_name",
-            "CASE WHEN written IS NULL THEN 'kept' WHEN dated_lines_before IS NULL THEN 'created' ELSE 'replaced' END AS outcome",
+            """CASE WHEN quotes_written IS NULL THEN 'kept'
+                    WHEN dated_lines_before IS NULL THEN 'created'
+                    ELSE 'replaced' END AS outcome""",
             "dated_lines_before",
             "dated_lines",
             "first_date",
@@ -83,8 +116,10 @@ def refresh_quote_store(feed: DataFrame, listings: DataFrame, store_path: str, s
 
 def _log_summary(report: DataFrame) -> None:
     counts = (f"coalesce(sum({name}), 0)" for name in ("quotes_written", "quotes_out_of_period", "lines_malformed"))
-    summary = exprs("count_if(NOT readable)", "min(if(readable, NULL, stock))", "count(*)", *counts)
-    unreadable, example, *totals = report.agg(*summary).first()
+    summary = report.selectExpr("count_if(NOT readable)", "min(if(readable, NULL, stock))", "count(*)", *counts)
+    unreadable, example, *totals = summary.first()
     log.info("wrote %d files with %d quotes; dropped %d quotes outside the period and %d malformed lines", *totals)
     if unreadable:
-        log.warning("%d responses hold no readable quote, among them that for %r; see the ingest's report", unreadable, example)
+        log.warning(
+            "%d responses hold no readable quote, among them that for %r; see the ingest's report", unreadable, example
+        )

@@ -21,7 +21,7 @@ class InvalidQuoteLine(ValueError):
 
 
 def read_bars(spark: SparkSession, input_path: str) -> DataFrame:
-    """Parse the folder's ``*.csv`` files once for a job that reads the bars several times, and log the invalid lines' count."""
+    """Parse the folder's ``*.csv`` files once, for a job that reads the bars again, and count the invalid lines."""
     require_paths(input_path=input_path)
     counted = Observation()
     parsed = parse_lines(read_quotes(spark, input_path).select("line")).drop("line", "fields")
@@ -41,5 +41,7 @@ def load_stored_bars(spark: SparkSession, input_path: str, output_path: str, *,
     invalid = VersionedTable(spark, f"{output_path}/invalid_lines")
     invalid.replace(parsed.where(is_invalid_line()).select("file_name", "line"))
     if strict and (example := invalid.read().first()):
-        raise InvalidQuoteLine(f"{example.file_name} holds the invalid line {example.line!r}; all are in {invalid.path}")
+        raise InvalidQuoteLine(
+            f"{example.file_name} holds the invalid line {example.line!r}; all are in {invalid.path}"
+        )
     return VersionedTable(spark, f"{output_path}/bars").replace(to_bars(parsed)).read()

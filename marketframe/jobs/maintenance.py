@@ -59,11 +59,15 @@ def update_backtest_ledger(bars: DataFrame, updates: DataFrame, output_path: str
         return rules.apply_updates(bars.where(wanted), updates.where(wanted))
 
     refresh_ledger(ledger, bars_where, distinct_dates(updates.where(rules.is_applicable())), daily_limit)
-    before = ledger.read_original().where("signal_date IS NOT NULL").selectExpr("trade_date", "gross_value AS gross_before")
+    before = (
+        ledger.read_original().where("signal_date IS NOT NULL").selectExpr("trade_date", "gross_value AS gross_before")
+    )
     return ledger.read().where("signal_date IS NOT NULL").drop("signal_date").join(before, "trade_date", "left")
 
 
-def refresh_ledger(ledger: VersionedTable, bars_where: Callable[[Column], DataFrame], touched: Set[date], daily_limit: float) -> None:
+def refresh_ledger(
+    ledger: VersionedTable, bars_where: Callable[[Column], DataFrame], touched: Set[date], daily_limit: float
+) -> None:
     """Recompute the rows of a ``next_day_ledger`` that a change of the ``touched`` dates' bars can affect.
 
     A row depends on the bars of its own date and of the date before. So only the touched dates and

@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.draws import DEFAULT_SEED
 from marketframe.operators.bars import MIN_MOVES, daily_moves
 from marketframe.sources.scratch import checkpoint
@@ -31,12 +30,18 @@ def symbol_risk_clusters(bars: DataFrame, clusters: int = 4, seed: int = DEFAULT
     profiles = checkpoint(
         daily_moves(bars)
         .groupBy("symbol")
-        .agg(*exprs("count(*) AS moves", "1 + avg(move) AS mean_factor", "stddev_pop(move) AS volatility"))
+        .agg(
+            F.expr("count(*) AS moves"),
+            F.expr("1 + avg(move) AS mean_factor"),
+            F.expr("stddev_pop(move) AS volatility"),
+        )
         .where(f"moves >= {MIN_MOVES}")
         .drop("moves")
     )
     points = profiles.withColumns(_standardised(profiles, x="mean_factor", y="volatility"))
-    cells, weights = _group_means(points, *exprs(f"floor({GRID_DENSITY} * asinh(x))", f"floor({GRID_DENSITY} * asinh(y))"))
+    cells, weights = _group_means(
+        points, F.expr(f"floor({GRID_DENSITY} * asinh(x))"), F.expr(f"floor({GRID_DENSITY} * asinh(y))")
+    )
     if len(cells) == 0:
         return profiles.withColumn("cluster_id", F.lit(0))
 
@@ -52,7 +57,7 @@ def symbol_risk_clusters(bars: DataFrame, clusters: int = 4, seed: int = DEFAULT
 
 def _standardised(profiles: DataFrame, **axes: str) -> dict[str, Column]:
     summaries = (f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in axes.values())
-    scales = profiles.agg(*exprs(*summaries)).first()
+    scales = profiles.agg(*map(F.expr, summaries)).first()
     return {
         axis: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for (axis, name), (mean, deviation) in zip(axes.items(), scales)
@@ -61,7 +66,11 @@ def _standardised(profiles: DataFrame, **axes: str) -> dict[str, Column]:
 
 def _group_means(points: DataFrame, *group: Column) -> tuple[np.ndarray, np.ndarray]:
     """The mean point and the size of each of a bounded number of groups, ordered by volatility."""
-    table = points.groupBy(*group).agg(*exprs("avg(x) AS x", "avg(y) AS y", "double(count(*)) AS size")).toArrow()
+    table = (
+        points.groupBy(*group)
+        .agg(F.expr("avg(x) AS x"), F.expr("avg(y) AS y"), F.expr("double(count(*)) AS size"))
+        .toArrow()
+    )
     means = _by_volatility(np.column_stack([table[name].to_numpy() for name in ("x", "y", "size")]))
     return means[:, :2], means[:, 2]
 
@@ -71,7 +80,10 @@ def _by_volatility(points: np.ndarray) -> np.ndarray:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    options = (f"struct(pow(x - ({x!r}D), 2) + pow(y - ({y!r}D), 2), {index} AS id)" for index, (x, y) in enumerate(centres.tolist()))
+    options = (
+        f"struct(pow(x - ({x!r}D), 2) + pow(y - ({y!r}D), 2), {index} AS id)"
+        for index, (x, y) in enumerate(centres.tolist())
+    )
     return F.expr(f"array_min(array({', '.join(options)})).id")
 
 
@@ -79,7 +91,9 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None, :] - centres) ** 2).sum(axis=2)
 
 
-def _weighted_k_means(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
+def _weighted_k_means(
+    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> np.ndarray:
     """One k-means++ start on the grid's cells, iterated until it settles."""
     centres, chances = np.empty((0, 2)), weights
     for _ in range(clusters):

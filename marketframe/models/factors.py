@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.draws import DEFAULT_SEED
-from marketframe.functions.matrices import centred, move_matrix
+from marketframe.models.linear_algebra import CentredMoves
 from marketframe.operators.bars import MIN_MOVES, daily_moves, move_histories
 from marketframe.operators.calendar import join_calendar
 from marketframe.sources.scratch import checkpoint
@@ -29,14 +25,12 @@ def market_beta_model(bars: DataFrame) -> DataFrame:
         join_calendar(moves, market, "market_move")
         .groupBy("symbol")
         .agg(
-            *exprs(
-                "count(*) AS observations",
-                "min(market_move) < max(market_move) AS market_varies",
-                "regr_intercept(move, market_move) AS alpha",
-                "regr_slope(move, market_move) AS beta",
-                "regr_syy(move, market_move) AS own_squares",
-                "regr_sxy(move, market_move) AS joint_squares",
-            )
+            F.expr("count(*) AS observations"),
+            F.expr("min(market_move) < max(market_move) AS market_varies"),
+            F.expr("regr_intercept(move, market_move) AS alpha"),
+            F.expr("regr_slope(move, market_move) AS beta"),
+            F.expr("regr_syy(move, market_move) AS own_squares"),
+            F.expr("regr_sxy(move, market_move) AS joint_squares"),
         )
     )
     return fits.where(f"observations >= {MIN_MOVES} AND market_varies").selectExpr(
@@ -49,21 +43,15 @@ def market_beta_model(bars: DataFrame) -> DataFrame:
 
 
 def market_factor_loadings(bars: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each symbol's ``loading`` in the first principal component of all moves, and that component's share of the variance.
+    """Each symbol's ``loading`` in the first principal component of all moves, and its ``explained_share``.
 
     The covariance of the symbols would grow with the square of their number. The component is found
     over the dates instead, as the factor's own time series, and a loading is a symbol's projection on it.
     """
-    histories = checkpoint(move_histories(bars).where(f"size(days) >= {MIN_MOVES}"))
-    calendar = np.sort(histories.selectExpr("explode(days) AS day").distinct().toArrow()["day"].to_numpy())
-    factor = _leading_series(histories, calendar, seed)
-
-    def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            moves = centred(move_matrix(batch, calendar))
-            yield pa.record_batch([batch["symbol"], moves @ factor, (moves**2).sum(axis=1)], ["symbol", "score", "squares"])
-
-    scores = checkpoint(histories.mapInArrow(project, "symbol STRING, score DOUBLE, squares DOUBLE"))
+    moves = CentredMoves(checkpoint(move_histories(bars).where(f"size(days) >= {MIN_MOVES}")))
+    factor = _leading_series(moves, seed)
+    projected = moves.with_row_values(score=lambda rows: rows @ factor, squares=lambda rows: (rows**2).sum(axis=1))
+    scores = checkpoint(projected.drop("days", "moves"))
     totals = "struct(sum(score) AS score, sum(score * score) AS explained, sum(squares) AS squares)"
     return (
         scores.withColumn("total", scores.agg(F.expr(totals)).scalar())
@@ -76,35 +64,22 @@ def market_factor_loadings(bars: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     )
 
 
-def _leading_series(histories: DataFrame, calendar: np.ndarray, seed: int) -> np.ndarray:
-    """The top eigenvector of the dates' Gram matrix by block Lanczos: each pass adds directions until the best one is settled."""
-    basis = images = np.empty((len(calendar), 0))
-    block = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(calendar), DIRECTIONS_PER_PASS))).Q
-    series = np.zeros(len(calendar))
+def _leading_series(moves: CentredMoves, seed: int) -> np.ndarray:
+    """The top eigenvector of the dates' Gram matrix by block Lanczos: each pass over the symbols adds directions."""
+    dates = len(moves.calendar)
+    basis = images = np.empty((dates, 0))
+    block = np.linalg.qr(np.random.default_rng(seed).standard_normal((dates, DIRECTIONS_PER_PASS))).Q
+    series = np.zeros(dates)
     while block.size:
-        fresh = _gram_product(histories, calendar, block)
+        fresh = moves.sum_over_rows(lambda rows, block=block: rows.T @ (rows @ block))
         basis, images = np.hstack([basis, block]), np.hstack([images, fresh])
         variances, mixes = np.linalg.eigh(basis.T @ images)
         series = basis @ mixes[:, -1]
         residual = np.linalg.norm(images @ mixes[:, -1] - variances[-1] * series)
-        if len(variances) == len(calendar) or residual <= FACTOR_TOLERANCE * (variances[-1] - variances[-2]):
+        if len(variances) == dates or residual <= FACTOR_TOLERANCE * (variances[-1] - variances[-2]):
             break
         for _ in range(2):
             fresh = fresh - basis @ (basis.T @ fresh)
         directions, lengths, _ = np.linalg.svd(fresh, full_matrices=False)
         block = directions[:, lengths > 1e-10 * variances[-1]]
     return series
-
-
-def _gram_product(histories: DataFrame, calendar: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """``XᵀX @ block`` for the centred symbols-by-dates matrix X. Each task sends one matrix the size of ``block``."""
-
-    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(block.shape)
-        for batch in batches:
-            moves = centred(move_matrix(batch, calendar))
-            total += moves.T @ (moves @ block)
-        yield pa.record_batch([np.arange(total.size), total.ravel()], ["cell", "value"])
-
-    cells = histories.mapInArrow(multiply, "cell BIGINT, value DOUBLE").groupBy("cell").agg(F.sum("value").alias("value"))
-    return cells.toArrow().sort_by("cell")["value"].to_numpy().reshape(block.shape)

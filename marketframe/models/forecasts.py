@@ -26,9 +26,10 @@ MIN_VOLATILITY = 1e-4
 def next_day_gain_model(bars: DataFrame, train_before: date | str) -> DataFrame:
     """The ``probability`` that a symbol closes above its open, by logistic regression on its earlier moves."""
     last_move = f"lag(move) OVER ({SYMBOL_HISTORY})"
+    usual_size = f"avg(abs(move)) OVER ({SYMBOL_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     features = {
         "last_percent": f"100 * {last_move}",
-        "last_surprise": f"tanh({last_move} / (3 * greatest({_earlier_mean('abs(move)', SYMBOL_HISTORY)}, {MIN_VOLATILITY})))",
+        "last_surprise": f"tanh({last_move} / (3 * greatest({usual_size}, {MIN_VOLATILITY})))",
     }
     examples = _examples(daily_moves(bars).selectExpr("*", "double(move > 0) AS label"), features)
     train, test = _split(examples, train_before)
@@ -37,7 +38,7 @@ def next_day_gain_model(bars: DataFrame, train_before: date | str) -> DataFrame:
 
 
 def volatility_forecast(bars: DataFrame, train_before: date | str) -> DataFrame:
-    """The expected size of a symbol's move, by linear regression on its mean size over a week, month, quarter and ever."""
+    """The expected size of a move, by linear regression on its mean size over a week, month, quarter and ever."""
     sizes = _with_running_total(daily_moves(bars).selectExpr("*", "abs(move) AS label"), "label", SYMBOL_HISTORY)
     features = {f"size_{days}": _recent_mean(days, SYMBOL_HISTORY) for days in (5, 20, 60)}
     features["size_ever"] = "try_divide(total_before, rows_before)"
@@ -70,10 +71,6 @@ def loss_quantile_model(
     return test.select("portfolio_id", "trade_date", F.expr("move AS portfolio_move"), threshold.alias("threshold"))
 
 
-def _earlier_mean(value: str, history: str) -> str:
-    return f"avg({value}) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-
-
 def _with_running_total(frame: DataFrame, value: str, history: str) -> DataFrame:
     """Add ``total_before`` and ``rows_before``, from which a mean over any number of rows costs one subtraction."""
     earlier = f"({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

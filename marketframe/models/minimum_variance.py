@@ -1,157 +1,146 @@
 """The least risky long-only split of each portfolio.
 
 Risk is the root of the variance of the weighted moves plus ``RIDGE`` times the sum of squared
-weights. Portfolios are solved exactly and side by side, each in one task. One that is too wide for
-a task is improved a working set at a time, while Spark prices all its members, until the marginal
-risks prove it optimal.
+weights. Portfolios are solved exactly and side by side, each in one task. The rare one that is too
+wide for a task is solved by the whole cluster.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.matrices import centred, move_matrix
+from marketframe.models.linear_algebra import CentredMoves
 from marketframe.operators.bars import MIN_MOVES, daily_moves
-from marketframe.operators.holdings import MEMBERS_PER_TASK, member_histories
-from marketframe.operators.partitioning import broadcast_if_small, task_count
+from marketframe.operators.holdings import member_histories, widest_portfolio
+from marketframe.operators.partitioning import task_count
 from marketframe.sources.scratch import checkpoint
 
 RIDGE = 1e-6
 
+# The covariance matrix of this many members takes 50 MB and about a second to solve.
+MEMBERS_PER_SOLVE = 2500
+
 # A wide portfolio is done when its risk is provably within this share of the least possible.
-OPTIMALITY_GAP = 1e-5
+OPTIMALITY_GAP = 1e-9
+MAX_NEWTON_STEPS = 200
+STEP_LENGTHS = 0.7 ** np.arange(64)
 
-MEMBER = ["portfolio_id", "symbol"]
 RESULT_SCHEMA = "portfolio_id BIGINT, symbol STRING, weight DOUBLE, least_risk DOUBLE, equal_risk DOUBLE"
 
 
-def minimum_variance_weights(portfolios: DataFrame, bars: DataFrame, members_per_task: int = MEMBERS_PER_TASK) -> DataFrame:
-    """The optimal ``weight`` of each member with enough moves, with its portfolio's ``least_risk`` and ``equal_risk``."""
-    moves = daily_moves(bars).selectExpr("*", "unix_date(trade_date) AS day")
-
-    def members_of(chosen: DataFrame) -> DataFrame:
-        members = member_histories(chosen, moves).where(f"day_count >= {MIN_MOVES}")
-        return members.selectExpr(*MEMBER, "history.day AS days", "history.move AS moves", "1D AS concentration")
-
-    result = _solve(members_of(portfolios.where(F.size("symbols") <= members_per_task)))
-    wide = portfolios.where(F.size("symbols") > members_per_task)
-    if not wide.isEmpty():
-        result = result.unionByName(_solve_in_working_sets(checkpoint(members_of(wide)), members_per_task))
+def minimum_variance_weights(
+    portfolios: DataFrame, bars: DataFrame, members_per_task: int = MEMBERS_PER_SOLVE
+) -> DataFrame:
+    """The best ``weight`` of each member with enough moves, and its portfolio's ``least_risk`` and ``equal_risk``."""
+    members = (
+        member_histories(portfolios, daily_moves(bars).selectExpr("*", "unix_date(trade_date) AS day"))
+        .where(f"day_count >= {MIN_MOVES}")
+        .selectExpr("portfolio_id", "symbol", "history.day AS days", "history.move AS moves")
+    )
+    if widest_portfolio(portfolios) <= members_per_task:
+        return _solve_side_by_side(members)
+
+    members = checkpoint(members)
+    wide = checkpoint(members.groupBy("portfolio_id").count().where(F.col("count") > members_per_task))
+    result = _solve_side_by_side(members.join(wide, "portfolio_id", "left_anti"))
+    for portfolio_id, member_count in wide.toLocalIterator():
+        moves = CentredMoves(checkpoint(members.where(F.col("portfolio_id") == portfolio_id)))
+        result = result.unionByName(_solve_on_cluster(moves, member_count, members_per_task))
     return result
 
 
-def _solve(assets: DataFrame) -> DataFrame:
-    """Solve each portfolio over its assets, in one task.
+def _solve_side_by_side(members: DataFrame) -> DataFrame:
+    def solve(table: pa.Table) -> pa.Table:
+        table = table.sort_by("symbol")
+        risks = _risk_matrix(centred(move_matrix(table)))
+        stakes = _best_stakes(risks)
+        weights = stakes / stakes.sum()
+        least, equal = (np.full(len(table), variance**0.5) for variance in (weights @ risks @ weights, risks.mean()))
+        columns = [table["portfolio_id"], table["symbol"], weights, least, equal]
+        return pa.table(columns, names=["portfolio_id", "symbol", "weight", "least_risk", "equal_risk"])
 
-    An asset is a member, or a fixed mix of members whose squared weights add up to its
-    ``concentration``. One with a concentration of 0 is empty and only lends its days to the calendar.
-    """
+    spread = members.repartition(task_count(members), "portfolio_id")
+    return spread.groupBy("portfolio_id").applyInArrow(solve, RESULT_SCHEMA)
 
-    def solve_portfolio(table: pa.Table) -> pa.Table:
-        table = table.sort_by("symbol")
-        concentration = table["concentration"].to_numpy()
-        real = concentration > 0
-        moves = centred(move_matrix(table))[real]
-        risks = moves @ moves.T / moves.shape[1] + RIDGE * np.diag(concentration[real])
-        weights = _least_risky_mix(risks)
-        found = {"weight": weights, "least_risk": np.sqrt(weights @ risks @ weights), "equal_risk": np.sqrt(risks.mean())}
-        result = table.select(MEMBER).filter(real)
-        for name, values in found.items():
-            result = result.append_column(name, pa.array(np.broadcast_to(values, len(weights))))
-        return result
 
-    spread = assets.repartition(task_count(assets), "portfolio_id")
-    return spread.groupBy("portfolio_id").applyInArrow(solve_portfolio, RESULT_SCHEMA)
+def _risk_matrix(rows: np.ndarray) -> np.ndarray:
+    return rows @ rows.T / rows.shape[1] + RIDGE * np.eye(len(rows))
 
 
-def _least_risky_mix(risks: np.ndarray) -> np.ndarray:
-    """Minimise ``w @ risks @ w`` over non-negative weights that sum to 1, by the active-set method.
+def _best_stakes(risks: np.ndarray) -> np.ndarray:
+    """The optimal weights up to scale, by the active-set method.
 
-    Up to scale, the answer has ``risks @ w == 1`` for every asset that is held and at least 1 for all others.
+    They are the non-negative stakes with ``risks @ stakes`` equal to 1 for every member that is held
+    and at least 1 for all others. Each improvement raises their sum.
     """
-    stakes = np.zeros(len(risks))
-    while (wanted := (stakes == 0) & (risks @ stakes < 1 - 1e-8)).any():
+    stakes, best_sum = np.zeros(len(risks)), -1.0
+    while stakes.sum() > best_sum and (wanted := (stakes == 0) & (risks @ stakes < 1 - 1e-8)).any():
+        best_sum = stakes.sum()
         held = np.flatnonzero(wanted | (stakes > 0))
         while (target := np.linalg.solve(risks[np.ix_(held, held)], np.ones(len(held)))).min() < 0:
-            # Go towards the target until the first stakes reach zero, and let go of those assets.
+            # Go towards the target until the first stakes reach zero, and let go of those members.
             current = stakes[held]
-            reach = np.divide(current, current - target, out=np.ones(len(held)), where=target < 0)
+            reach = np.divide(current, current - target, out=np.full(len(held), np.inf), where=target < 0)
             leaving = reach == reach.min()
             stakes[held] = np.where(leaving, 0, current + reach.min() * (target - current)).clip(min=0)
             held = held[~leaving]
         stakes[held] = target
-    return stakes / stakes.sum()
-
-
-def _solve_in_working_sets(members: DataFrame, set_size: int) -> DataFrame:
-    """Start from equal weights and repeatedly re-optimise the ``set_size`` members that are furthest from their best weight."""
-    cells = members.selectExpr(*MEMBER, "inline(arrays_zip(days, moves)) AS (day, move)")
-    equal = members.groupBy("portfolio_id").agg(F.expr("1 / count(*) AS weight"))
-    weights = members.select(*MEMBER).join(broadcast_if_small(equal), "portfolio_id").selectExpr("*", "double(NULL) AS equal_risk")
-    solved = None
-    while True:
-        priced = _price(cells, weights)
-        done = priced.where("optimal").selectExpr(*MEMBER, "weight", "sqrt(variance) AS least_risk", "equal_risk")
-        solved = done if solved is None else solved.unionByName(done)
-        pending = priced.where("NOT optimal")
-        if pending.isEmpty():
-            return solved
-        weights = checkpoint(_improve(members, cells, pending, set_size))
-
-
-def _price(cells: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add each member's ``marginal`` variance, its portfolio's ``variance``, and whether no member could lower that."""
-    every_day = "(PARTITION BY portfolio_id)"
-    deviations = _weighted_series(cells, weights).selectExpr(
-        "portfolio_id", "day", f"(move - avg(move) OVER {every_day}) / count(*) OVER {every_day} AS deviation"
-    )
-    covariances = cells.join(broadcast_if_small(deviations), ["portfolio_id", "day"]).groupBy(*MEMBER).agg(F.expr("sum(move * deviation) AS covariance"))
-    marginals = checkpoint(weights.join(covariances, MEMBER).selectExpr("*", f"covariance + {RIDGE} * weight AS marginal"))
-    totals = marginals.groupBy("portfolio_id").agg(*exprs("sum(weight * marginal) AS variance", "min(marginal) AS lowest"))
-    return marginals.join(broadcast_if_small(totals), "portfolio_id").selectExpr(
-        *MEMBER,
-        "weight",
-        "marginal",
-        "variance",
-        f"lowest >= variance * (1 - {OPTIMALITY_GAP}) AS optimal",
-        "coalesce(equal_risk, sqrt(variance)) AS equal_risk",
-    )
+    return stakes
 
 
-def _improve(members: DataFrame, cells: DataFrame, priced: DataFrame, set_size: int) -> DataFrame:
-    """Solve for the working set and for the total weight of all other members, who keep their proportions."""
-    misplacement = "if(weight > 0, abs(variance - marginal), variance - marginal)"
-    chosen = broadcast_if_small(
-        priced.selectExpr(*MEMBER, f"row_number() OVER (PARTITION BY portfolio_id ORDER BY {misplacement} DESC, symbol) AS place")
-        .where(f"place <= {set_size}")
-    )
-    others = priced.join(chosen, MEMBER, "left").selectExpr(*MEMBER, "if(place IS NULL, weight, 0) AS weight", "equal_risk")
-    sums = broadcast_if_small(others.groupBy("portfolio_id").agg(*exprs("sum(weight) AS total", "sum(weight * weight) AS squares")))
-    mix = (
-        _weighted_series(cells, others)
-        .groupBy("portfolio_id")
-        .agg(F.expr("collect_list(struct(day, move)) AS series"))
-        .join(sums, "portfolio_id")
-        .selectExpr(
-            "portfolio_id",
-            "string(NULL) AS symbol",
-            "series.day AS days",
-            "transform(series.move, move -> if(total > 0, move / total, 0)) AS moves",
-            "if(total > 0, squares / total / total, 0) AS concentration",
-        )
-    )
-    solution = checkpoint(_solve(members.join(chosen, MEMBER, "left_semi").unionByName(mix)))
-    rescaling = solution.where("symbol IS NULL").join(sums, "portfolio_id").selectExpr("portfolio_id", "weight / total AS scale")
-    return (
-        others.join(solution.selectExpr(*MEMBER, "weight AS solved"), MEMBER, "left")
-        .join(broadcast_if_small(rescaling), "portfolio_id", "left")
-        .selectExpr(*MEMBER, "coalesce(solved, weight * scale, 0) AS weight", "equal_risk")
-    )
-
+def _solve_on_cluster(moves: CentredMoves, member_count: int, start_size: int) -> DataFrame:
+    """Solve one wide portfolio for its own move on each date, from which every member's stake follows.
 
-def _weighted_series(cells: DataFrame, weights: DataFrame) -> DataFrame:
-    return cells.join(weights, MEMBER).groupBy("portfolio_id", "day").agg(F.expr("sum(weight * move) AS move"))
+    That ``series`` minimises ``ridge * |series|² + |max(0, 1 - moves @ series)|²``, a problem with one
+    unknown per date. Newton's method solves it in finitely many steps (Keerthi and DeCoste, 2005). It
+    starts from the exact optimum among the members that follow the equal-weight portfolio least.
+    """
+    dates = len(moves.calendar)
+    ridge = RIDGE * dates
+    equal = moves.sum_over_rows(lambda rows: rows.sum(axis=0)) / member_count
+    calmest = moves.with_row_values(exposure=lambda rows: rows @ equal).orderBy("exposure", "symbol").limit(start_size)
+    start = centred(move_matrix(calmest.toArrow(), moves.calendar))
+    series = _best_stakes(_risk_matrix(start)) @ start / dates
+
+    for _ in range(MAX_NEWTON_STEPS):
+        total, squares, *staked = moves.sum_over_rows(partial(_stake_sums, series))
+        variance = (np.dot(staked, staked) + ridge * squares) / total**2 / dates
+        least_possible = RIDGE / (ridge * series @ series + squares)
+        if variance - least_possible <= OPTIMALITY_GAP * variance:
+            return moves.with_row_values(stake=partial(_stakes, series)).select(
+                "portfolio_id",
+                "symbol",
+                (F.col("stake") / float(total)).alias("weight"),
+                F.lit(float(variance**0.5)).alias("least_risk"),
+                F.lit(float((equal @ equal / dates + RIDGE / member_count) ** 0.5)).alias("equal_risk"),
+            )
+        curvature = moves.sum_over_rows(partial(_held_gram, series)) + ridge * np.eye(dates)
+        direction = np.linalg.solve(curvature, staked - ridge * series)
+        trials = series[:, None] + np.outer(direction, STEP_LENGTHS)
+        costs = ridge * (trials**2).sum(axis=0) + moves.sum_over_rows(partial(_squared_stakes, trials))
+        series = trials[:, costs.argmin()]
+    raise ArithmeticError(f"the weights of {member_count} members did not settle in {MAX_NEWTON_STEPS} steps")
+
+
+def _stakes(series: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return (1 - rows @ series).clip(min=0)
+
+
+def _squared_stakes(series: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return (_stakes(series, rows) ** 2).sum(axis=0)
+
+
+def _stake_sums(series: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    stakes = _stakes(series, rows)
+    return np.concatenate([[stakes.sum(), stakes @ stakes], stakes @ rows])
+
+
+def _held_gram(series: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    held = rows[_stakes(series, rows) > 0]
+    return held.T @ held

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.draws import DEFAULT_SEED
 from marketframe.functions.percentiles import percentile_columns
 from marketframe.operators.backtest import scenario_calendar
@@ -33,12 +32,10 @@ def market_regimes(bars: DataFrame, reach: int = 5) -> DataFrame:
         daily_moves(bars)
         .groupBy("trade_date")
         .agg(
-            *exprs(
-                "count(*) AS bar_count",
-                "avg(move) AS market_move",
-                "stddev_pop(move) AS dispersion",
-                "sum(abs(move)) AS total_size",
-            )
+            F.expr("count(*) AS bar_count"),
+            F.expr("avg(move) AS market_move"),
+            F.expr("stddev_pop(move) AS dispersion"),
+            F.expr("sum(abs(move)) AS total_size"),
         )
         .selectExpr("*", f"sum(total_size) OVER {nearby} / sum(bar_count) OVER {nearby} AS turbulence")
         .drop("total_size")
@@ -59,7 +56,8 @@ def market_regimes(bars: DataFrame, reach: int = 5) -> DataFrame:
     labelled = verdicts.selectExpr(
         *days.columns, "if(last(is_turbulent) IGNORE NULLS OVER (ORDER BY trade_date), 'turbulent', 'calm') AS regime"
     )
-    return labelled.selectExpr("*", "regime IS DISTINCT FROM lag(regime) OVER (ORDER BY trade_date) AS turns").selectExpr(
+    turns = "regime IS DISTINCT FROM lag(regime) OVER (ORDER BY trade_date) AS turns"
+    return labelled.selectExpr("*", turns).selectExpr(
         *labelled.columns,
         "int(count_if(turns) OVER (ORDER BY trade_date)) AS phase_no",
         "regime = first(regime) OVER (ORDER BY trade_date DESC) AS like_present",
@@ -75,7 +73,8 @@ def regime_benchmark(bars: DataFrame, scenarios: DataFrame, *, trade_on: str, se
         .groupBy("scenario_id", "regime")
         .agg(
             F.count("*").alias("regime_days"),
-            *exprs("max(capital) AS capital", "sum(weight) AS draws"),
+            F.expr("max(capital) AS capital"),
+            F.expr("sum(weight) AS draws"),
             *percentile_columns("equal_value", weight="weight"),
         )
     )

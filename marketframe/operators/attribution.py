@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.percentiles import REPORT_LEVELS, level_name, sorted_percentile
 from marketframe.operators.backtest import GAIN_TOTAL, symbol_trades, unit_ledger
 from marketframe.operators.calendar import in_windows, join_calendar, trading_calendar, widest_window
@@ -28,18 +27,16 @@ def symbol_attribution(bars: DataFrame, scenarios: DataFrame) -> DataFrame:
     banded = (
         join_calendar(symbol_trades(bars, days, trade_on="next"), bands, "recency")
         .groupBy("symbol", "recency")
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in measures)))
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
     )
     return (
         in_windows(banded, scenarios)
         .groupBy("scenario_id", "symbol")
         .agg(
-            *exprs(
-                "sum(positions) AS positions",
-                "sum(daily_limit * unit_amount) AS invested",
-                "sum(daily_limit * unit_value) AS gross_value",
-                "sum(daily_limit * unit_unfilled) AS unfilled_amount",
-            )
+            F.expr("sum(positions) AS positions"),
+            F.expr("sum(daily_limit * unit_amount) AS invested"),
+            F.expr("sum(daily_limit * unit_value) AS gross_value"),
+            F.expr("sum(daily_limit * unit_unfilled) AS unfilled_amount"),
         )
     )
 
@@ -49,7 +46,11 @@ def sector_year_rollup(bars: DataFrame, listings: DataFrame, daily_limit: float)
     by_symbol = (
         symbol_trades(bars, trading_calendar(bars, GAIN_TOTAL), trade_on="next")
         .groupBy("symbol", F.expr("year(trade_date) AS trade_year"))
-        .agg(*exprs("sum(positions) AS positions", "sum(unit_amount) AS unit_amount", "sum(unit_value) AS unit_value"))
+        .agg(
+            F.expr("sum(positions) AS positions"),
+            F.expr("sum(unit_amount) AS unit_amount"),
+            F.expr("sum(unit_value) AS unit_value"),
+        )
     )
     return (
         by_symbol.join(listings.select("symbol", "sector"), "symbol", "left")
@@ -88,6 +89,7 @@ def rolling_comparison(bars: DataFrame, daily_limit: float, window: int) -> Data
     )
     # The signal for a run's first date lies before the run.
     traded = f"slice(days, 2, {window - 1})"
+    unit_value = F.expr(f"aggregate({traded}, 0D, (total, day) -> total + day.unit_value)")
     return (
         runs.where("period_start IS NOT NULL")
         .withColumn("invested", F.expr(f"size(filter({traded}, day -> day.positions > 0))") * float(daily_limit))
@@ -96,7 +98,7 @@ def rolling_comparison(bars: DataFrame, daily_limit: float, window: int) -> Data
             "period_end",
             "period_start",
             "invested",
-            (F.expr(f"aggregate({traded}, 0D, (total, day) -> total + day.unit_value)") * daily_limit).alias("gross_value"),
+            (unit_value * daily_limit).alias("gross_value"),
             *(sorted_percentile("equal_values", level).alias(level_name(level)) for level in REPORT_LEVELS),
         )
     )

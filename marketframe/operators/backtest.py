@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.operators.bars import SYMBOL_HISTORY, gainers, gross_factor
 from marketframe.operators.calendar import (
     NEWEST_FIRST,
@@ -35,13 +34,11 @@ MEAN_FACTOR = "avg(adj_close / open_price) AS mean_factor"
 def daily_gain_total(bars: DataFrame) -> DataFrame:
     """Each date's market breadth, its total gain, and the share of that gain that the best bar has."""
     days = bars.groupBy("trade_date").agg(
-        *exprs(
-            GAINERS,
-            "count_if(adj_close = open_price) AS flat",
-            "count_if(adj_close < open_price) AS losers",
-            GAIN_TOTAL,
-            "max(adj_close - open_price) AS top_gain",
-        )
+        F.expr(GAINERS),
+        F.expr("count_if(adj_close = open_price) AS flat"),
+        F.expr("count_if(adj_close < open_price) AS losers"),
+        F.expr(GAIN_TOTAL),
+        F.expr("max(adj_close - open_price) AS top_gain"),
     )
     return days.selectExpr("*", "if(gainers > 0, top_gain / gain_total, NULL) AS top_share").drop("top_gain")
 
@@ -51,7 +48,10 @@ def allocate_proportional(bars: DataFrame, daily_limit: float, window: int, *, t
     neighbour = direction(trade_on).neighbour
     days = trading_calendar(bars, GAIN_TOTAL, window=window).where(f"{neighbour} IS NOT NULL")
     return join_calendar(gainers(bars), days, neighbour, "gain_total").select(
-        *exprs("bar_id", "trade_date AS signal_date", f"{neighbour} AS trade_date", "symbol"),
+        F.expr("bar_id"),
+        F.expr("trade_date AS signal_date"),
+        F.expr(f"{neighbour} AS trade_date"),
+        F.expr("symbol"),
         (F.expr("change / gain_total") * daily_limit).alias("amount"),
     )
 
@@ -62,7 +62,13 @@ def value_positions(positions: DataFrame, bars: DataFrame) -> DataFrame:
     key = ["symbol", "trade_date"]
     trades = tiled_join(positions, fills, key) if has_hot_key(bars, *key) else positions.join(fills, key)
     return trades.selectExpr(
-        "bar_id AS signal_bar_id", "trade_bar_id", "trade_date", "symbol", "amount", "factor", "amount * factor AS gross_value"
+        "bar_id AS signal_bar_id",
+        "trade_bar_id",
+        "trade_date",
+        "symbol",
+        "amount",
+        "factor",
+        "amount * factor AS gross_value",
     )
 
 
@@ -99,7 +105,11 @@ def symbol_trades(bars: DataFrame, days: DataFrame, *, trade_on: str) -> DataFra
     return (
         legs.where("trade_date IS NOT NULL AND coalesce(share, factor) IS NOT NULL")
         .groupBy("symbol", "trade_date")
-        .agg(*exprs("count(share) AS positions", "sum(share) AS unit_amount", "sum(factor) AS factor_sum"))
+        .agg(
+            F.expr("count(share) AS positions"),
+            F.expr("sum(share) AS unit_amount"),
+            F.expr("sum(factor) AS factor_sum"),
+        )
         .where("positions > 0")
         .selectExpr(
             "symbol",
@@ -118,7 +128,7 @@ def unit_ledger(bars: DataFrame, *, trade_on: str, window: int | Column | None =
     results = (
         symbol_trades(bars, days, trade_on=trade_on)
         .groupBy("trade_date")
-        .agg(*exprs("sum(unit_value) AS unit_value", "sum(unit_unfilled) AS unit_unfilled"))
+        .agg(F.expr("sum(unit_value) AS unit_value"), F.expr("sum(unit_unfilled) AS unit_unfilled"))
     )
     return days.join(F.broadcast(results), "trade_date", "left").withColumns(
         {name: F.expr(f"coalesce({name}, 0)") for name in ("unit_value", "unit_unfilled")}
@@ -149,15 +159,15 @@ def scenario_calendar(bars: DataFrame, scenarios: DataFrame, *, trade_on: str) -
 
 def capital_columns() -> list[Column]:
     """Aggregates of a scenario's days for the dates on which it invests and the money it puts in."""
-    return exprs("count_if(active) AS active_days", "count_if(active) * max(daily_limit) AS invested")
+    return [F.expr("count_if(active) AS active_days"), F.expr("count_if(active) * max(daily_limit) AS invested")]
 
 
 def result_columns() -> list[Column]:
     """Aggregates of a scenario's ledger for the money that comes back and the money that finds no bar."""
-    return exprs(
-        "sum(if(active, daily_limit * unit_value, 0)) AS gross_value",
-        "sum(if(active, daily_limit * unit_unfilled, 0)) AS unfilled_amount",
-    )
+    return [
+        F.expr("sum(if(active, daily_limit * unit_value, 0)) AS gross_value"),
+        F.expr("sum(if(active, daily_limit * unit_unfilled, 0)) AS unfilled_amount"),
+    ]
 
 
 def invested_capital(bars: DataFrame, scenarios: DataFrame, *, trade_on: str) -> DataFrame:
@@ -208,13 +218,18 @@ def next_day_ledger(bars: DataFrame, daily_limit: float) -> DataFrame:
             f"{gain} * lead(adj_close / open_price) OVER ({SYMBOL_HISTORY}) AS proceeds",
         )
         .groupBy("trade_date", "fill_date")
-        .agg(*exprs("sum(gain) AS gain", "sum(proceeds) AS proceeds"))
+        .agg(F.expr("sum(gain) AS gain"), F.expr("sum(proceeds) AS proceeds"))
         .groupBy("trade_date")
-        .agg(*exprs("min(fill_date) AS fill_date", "try_divide(min_by(proceeds, fill_date), sum(gain)) AS unit_value", "sum(gain) > 0 AS active"))
+        .agg(
+            F.expr("min(fill_date) AS fill_date"),
+            F.expr("try_divide(min_by(proceeds, fill_date), sum(gain)) AS unit_value"),
+            F.expr("sum(gain) > 0 AS active"),
+        )
     )
+    unit_value = F.expr("if(signal.active AND signal.fill_date = trade_date, signal.unit_value, 0)")
     return signals.selectExpr("trade_date", f"lag(struct(*)) OVER {by_date} AS signal").select(
         "trade_date",
         F.expr("signal.trade_date AS signal_date"),
         (F.expr("if(signal.active, 1D, 0D)") * daily_limit).alias("invested"),
-        (F.expr("if(signal.active AND signal.fill_date = trade_date, signal.unit_value, 0)") * daily_limit).alias("gross_value"),
+        (unit_value * daily_limit).alias("gross_value"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.prices import is_valid_bar, positive
 from marketframe.operators.calendar import join_calendar, trading_calendar
-from marketframe.operators.partitioning import has_hot_key, latest_per_key, latest_per_step
+from marketframe.operators.partitioning import has_hot_key, latest_per_step
 
 # The window over one symbol's history.
 SYMBOL_HISTORY = "PARTITION BY symbol ORDER BY trade_date"
@@ -86,5 +86,9 @@ def daily_moves(bars: DataFrame) -> DataFrame:
 
 def move_histories(bars: DataFrame) -> DataFrame:
     """One row per ``symbol`` with its ``daily_moves`` as two parallel arrays: ``days`` since 1970 and ``moves``."""
-    packed = daily_moves(bars).groupBy("symbol").agg(F.expr("collect_list(struct(unix_date(trade_date) AS day, move)) AS history"))
+    packed = (
+        daily_moves(bars)
+        .groupBy("symbol")
+        .agg(F.expr("collect_list(struct(unix_date(trade_date) AS day, move)) AS history"))
+    )
     return packed.selectExpr("symbol", "history.day AS days", "history.move AS moves")

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.draws import DEFAULT_SEED, poisson_weight
 from marketframe.functions.percentiles import REPORT_LEVELS, percentile_columns
 from marketframe.operators.backtest import capital_columns, result_columns, scenario_calendar, scenario_ledger
@@ -35,7 +34,11 @@ def bootstrap_benchmark(bars: DataFrame, scenarios: DataFrame, *, trade_on: str,
     return (
         with_draws(days, seed)
         .groupBy("scenario_id")
-        .agg(*exprs("max(capital) AS capital", "sum(weight) AS draws"), *percentile_columns("equal_value", weight="weight"))
+        .agg(
+            F.expr("max(capital) AS capital"),
+            F.expr("sum(weight) AS draws"),
+            *percentile_columns("equal_value", weight="weight"),
+        )
     )
 
 
@@ -45,7 +48,12 @@ def compare_strategies(bars: DataFrame, scenarios: DataFrame, *, trade_on: str,
     return (
         with_draws(days, seed)
         .groupBy("scenario_id")
-        .agg(*period_columns(), *capital_columns(), *result_columns(), *percentile_columns("equal_value", weight="weight"))
+        .agg(
+            *period_columns(),
+            *capital_columns(),
+            *result_columns(),
+            *percentile_columns("equal_value", weight="weight"),
+        )
         .drop("active_days", "unfilled_amount")
     )
 

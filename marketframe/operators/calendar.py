@@ -13,7 +13,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 
 NEWEST_FIRST = "(ORDER BY trade_date DESC)"
 
@@ -29,7 +28,7 @@ DIRECTIONS = {"previous": Direction("previous_date", 1), "next": Direction("next
 
 
 def direction(trade_on: str) -> Direction:
-    """Look up ``'next'``, which trades after the signal, or ``'previous'``, which trades before it and so looks ahead."""
+    """``'next'`` trades after the signal. ``'previous'`` trades before it and so looks ahead."""
     if trade_on not in DIRECTIONS:
         raise ValueError(f"trade_on must be 'previous' or 'next', got {trade_on!r}")
     return DIRECTIONS[trade_on]
@@ -52,13 +51,15 @@ def trading_calendar(bars: DataFrame, *measures: str, window: int | Column | Non
     Columns: ``trade_date``, ``bar_count``, the aggregates in ``measures``, ``recency``,
     ``previous_date`` and ``next_date``. The neighbours are null at the ends of the window.
     """
-    days = rank_trading_dates(bars.groupBy("trade_date").agg(*exprs("count(*) AS bar_count", *measures)))
+    days = rank_trading_dates(bars.groupBy("trade_date").agg(F.expr("count(*) AS bar_count"), *map(F.expr, measures)))
     if isinstance(window, int):
         _require_window(window)
     if window is not None:
         days = days.where(F.col("recency") < window)
     return days.selectExpr(
-        "*", f"lead(trade_date) OVER {NEWEST_FIRST} AS previous_date", f"lag(trade_date) OVER {NEWEST_FIRST} AS next_date"
+        "*",
+        f"lead(trade_date) OVER {NEWEST_FIRST} AS previous_date",
+        f"lag(trade_date) OVER {NEWEST_FIRST} AS next_date",
     )
 
 
@@ -119,7 +120,7 @@ def scenario_windows(days: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 def period_columns() -> list[Column]:
     """Aggregates for the oldest and the newest date of a group."""
-    return exprs("min(trade_date) AS period_start", "max(trade_date) AS period_end")
+    return [F.expr("min(trade_date) AS period_start"), F.expr("max(trade_date) AS period_end")]
 
 
 def trading_period(windows: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.sources.scratch import checkpoint
 
 
@@ -41,5 +40,5 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 
 def _are_stars(pairs: DataFrame) -> bool:
     ends = pairs.selectExpr("stack(2, node, true, root, false) AS (vertex, is_leaf)")
-    roles = ends.groupBy("vertex").agg(*exprs("bool_or(is_leaf) AS is_leaf", "count(*) AS degree"))
+    roles = ends.groupBy("vertex").agg(F.expr("bool_or(is_leaf) AS is_leaf"), F.expr("count(*) AS degree"))
     return roles.where("is_leaf AND degree > 1").isEmpty()

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.matrices import centred, move_matrix
 from marketframe.operators.bars import MIN_MOVES, move_histories
 from marketframe.operators.components import connected_components
@@ -38,7 +37,11 @@ def industry_correlations(bars: DataFrame, listings: DataFrame, block_size: int
     schema = "first STRING, second STRING, industry STRING, common_dates BIGINT, correlation DOUBLE"
     pairs = _tiles(_listed_histories(bars, listings, block_size)).applyInArrow(list_pairs, schema)
     return pairs.selectExpr(
-        "least(first, second) AS symbol_a", "greatest(first, second) AS symbol_b", "industry", "common_dates", "correlation"
+        "least(first, second) AS symbol_a",
+        "greatest(first, second) AS symbol_b",
+        "industry",
+        "common_dates",
+        "correlation",
     )
 
 
@@ -60,14 +63,16 @@ def comovement_groups(
         return pa.table([tile["symbol"], tile["blocks"], lowest, links], names=["symbol", "blocks", "lowest", "links"])
 
     histories = checkpoint(_listed_histories(bars, listings, block_size))
-    pieces = checkpoint(_tiles(histories).applyInArrow(summarise_links, "symbol STRING, blocks BIGINT, lowest STRING, links BIGINT"))
+    pieces = checkpoint(
+        _tiles(histories).applyInArrow(summarise_links, "symbol STRING, blocks BIGINT, lowest STRING, links BIGINT")
+    )
     across_tiles = connected_components(pieces.where("blocks > 1"), "symbol", "lowest")
     members = checkpoint(
         histories.selectExpr("symbol", "symbol AS lowest", "0L AS links")
         .unionByName(pieces.drop("blocks"))
         .unionByName(across_tiles.selectExpr("node AS symbol", "root AS lowest", "0L AS links"))
         .groupBy("symbol")
-        .agg(*exprs("min(lowest) AS group_symbol", "sum(links) AS links"))
+        .agg(F.expr("min(lowest) AS group_symbol"), F.expr("sum(links) AS links"))
     )
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size", "links")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.operators.bars import gainers, latest_bars, with_next_bar
 from marketframe.operators.calendar import join_calendar
 from marketframe.operators.ranking import running_totals
@@ -36,21 +35,22 @@ def daily_cross_section(bars: DataFrame, max_bars_per_row: int = MAX_BARS_PER_RO
 
 
 def momentum_quintiles(bars: DataFrame) -> DataFrame:
-    """Sort each date's bars into fifths by their intraday factor and see, per year, how each fifth does the next day."""
+    """Sort each date's bars into fifths by their intraday factor, and see per year how each does the next day."""
     paired = with_next_bar(bars, ["open_price", "close_price"], "close_price / open_price").selectExpr(
         "trade_date", "bar_id", "close_price / open_price AS factor", "next_factor"
     )
     return (
         running_totals(materialize(paired), "trade_date", ["factor", "bar_id"])
         .where("next_factor IS NOT NULL")
-        .groupBy(*exprs("year(trade_date) AS signal_year", "int(5 * (running_count - 1) div group_size) + 1 AS quintile"))
+        .groupBy(
+            F.expr("year(trade_date) AS signal_year"),
+            F.expr("int(5 * (running_count - 1) div group_size) + 1 AS quintile"),
+        )
         .agg(
-            *exprs(
-                "count(*) AS pairs",
-                "avg(factor) AS mean_factor",
-                "avg(next_factor) AS mean_next_factor",
-                "count_if(next_factor > 1) AS next_gainers",
-            )
+            F.expr("count(*) AS pairs"),
+            F.expr("avg(factor) AS mean_factor"),
+            F.expr("avg(next_factor) AS mean_next_factor"),
+            F.expr("count_if(next_factor > 1) AS next_gainers"),
         )
     )
 
@@ -65,12 +65,14 @@ def capped_allocation(bars: DataFrame, daily_limit: float, cap_multiple: float =
     """
     if cap_multiple < 1:
         raise ValueError("a cap below the equal share cannot use up the budget")
-    changes = materialize(gainers(latest_bars(bars, ["open_price", "adj_close"])).select("trade_date", "symbol", "change"))
+    changes = materialize(
+        gainers(latest_bars(bars, ["open_price", "adj_close"])).select("trade_date", "symbol", "change")
+    )
     levels = (
         running_totals(changes, "trade_date", ["change", "symbol"], "change")
         .withColumn("cap", cap_multiple / F.col("group_size"))
         .groupBy("trade_date")
-        .agg(*exprs("max(cap) AS cap", "max((1 - (group_size - running_count) * cap) / running_sum) AS level"))
+        .agg(F.expr("max(cap) AS cap"), F.expr("max((1 - (group_size - running_count) * cap) / running_sum) AS level"))
     )
     return join_calendar(changes, levels, "cap", "level").select(
         F.expr("trade_date AS signal_date"),

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.prices import finite
-from marketframe.operators.partitioning import broadcast_if_small, has_hot_key, latest_per_step, rows_per_task
+from marketframe.functions.text import first_field
+from marketframe.operators.partitioning import broadcast_if_small, has_hot_key, latest_per_step, range_slices
 from marketframe.operators.quotes import has_vendor_layout, is_quote, parse_lines, select_symbols, vendor_quotes
 
+QUOTE_KEY = ("symbol", "trade_date")
+
 
 def latest_responses(feed: DataFrame, listings: DataFrame) -> DataFrame:
     """Each listed symbol's newest response, whatever it holds, as distinct ``symbol``, ``line_no`` and ``line``."""
@@ -49,7 +51,9 @@ def audit_fetches(fetch_log: DataFrame, feed: DataFrame) -> DataFrame:
         .select("fetch_id", "line_no", is_quote().alias("is_quote"), F.expr("octet_length(line) + 1 AS bytes"))
         .distinct()
         .groupBy("fetch_id")
-        .agg(*exprs("count(*) AS line_count", "count_if(is_quote) AS quote_count", "sum(bytes) AS bytes"))
+        .agg(
+            F.expr("count(*) AS line_count"), F.expr("count_if(is_quote) AS quote_count"), F.expr("sum(bytes) AS bytes")
+        )
     )
     return (
         fetch_log.join(received, "fetch_id", "left")
@@ -74,23 +78,12 @@ def quote_revisions(feed: DataFrame) -> DataFrame:
 
     A version starts wherever a price differs from that in the previous response with the date.
     """
-    quote = ["symbol", "trade_date"]
-    quotes = vendor_quotes(feed).select(*quote, "fetch_id", "line_no", "open_price", "adj_close")
-    hot = has_hot_key(feed, "symbol", F.substring_index("line", ",", 1))
-    runs = latest_per_step(quotes, quote, "fetch_id", ["line_no"], hot=hot).selectExpr("*", "1L AS sightings")
-    if hot:
-        stretches = runs.withColumn("stretch", F.floor(F.col("fetch_id") / rows_per_task(feed)))
-        runs = _merge_equal_runs(stretches, [*quote, "stretch"])
-    by_fetch = "(PARTITION BY symbol, trade_date ORDER BY fetch_id)"
-    return _merge_equal_runs(runs, quote).selectExpr(
-        *quote,
-        f"row_number() OVER {by_fetch} AS version_no",
-        "open_price",
-        "adj_close",
-        "fetch_id AS from_fetch_id",
-        f"lead(fetch_id) OVER {by_fetch} AS to_fetch_id",
-        "sightings",
-    )
+    quotes = vendor_quotes(feed).select(*QUOTE_KEY, "fetch_id", "line_no", "open_price", "adj_close")
+    hot = has_hot_key(feed, "symbol", first_field("line"))
+    sightings = latest_per_step(quotes, QUOTE_KEY, "fetch_id", ["line_no"], hot=hot)
+    if not hot:
+        return _versions(sightings, QUOTE_KEY)
+    return _join_slices(_versions(range_slices(sightings, *QUOTE_KEY, "fetch_id"), [*QUOTE_KEY, "_slice"]))
 
 
 def quotes_as_known(revisions: DataFrame, fetch_id: int) -> DataFrame:
@@ -99,20 +92,55 @@ def quotes_as_known(revisions: DataFrame, fetch_id: int) -> DataFrame:
     return revisions.where(current).select("trade_date", "symbol", "open_price", "adj_close")
 
 
-def _merge_equal_runs(runs: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Fuse neighbouring rows of a key that have equal prices into the first of them, adding up their sightings."""
-    partition = f"PARTITION BY {', '.join(key)}"
-    by_fetch = f"({partition} ORDER BY fetch_id)"
-    marked = runs.selectExpr(
+def _versions(sightings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The runs of equal prices among each key's sightings."""
+    history = f"PARTITION BY {', '.join(key)} ORDER BY fetch_id"
+    unchanged = " AND ".join(f"{name} <=> lag({name}) OVER ({history})" for name in ("open_price", "adj_close"))
+    marked = sightings.selectExpr(
         "*",
-        f"NOT (open_price <=> lag(open_price) OVER {by_fetch} AND adj_close <=> lag(adj_close) OVER {by_fetch}) AS starts",
-        f"sum(sightings) OVER {by_fetch} - sightings AS seen_before",
-        f"sum(sightings) OVER ({partition} ORDER BY fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS seen",
+        f"{unchanged} AS unchanged",
+        f"row_number() OVER ({history}) AS place",
+        f"count(*) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS places",
     )
-    return marked.where("starts").selectExpr(
+    return marked.where("NOT unchanged").selectExpr(
         *key,
-        "fetch_id",
+        f"row_number() OVER ({history}) AS version_no",
         "open_price",
         "adj_close",
-        f"coalesce(lead(seen_before) OVER {by_fetch}, seen) - seen_before AS sightings",
+        "fetch_id AS from_fetch_id",
+        f"lead(fetch_id) OVER ({history}) AS to_fetch_id",
+        f"coalesce(lead(place) OVER ({history}), places + 1) - place AS sightings",
+    )
+
+
+def _join_slices(pieces: DataFrame) -> DataFrame:
+    """Number the versions of separate slices through, and fuse those that run across a border."""
+    slices = "(PARTITION BY symbol, trade_date ORDER BY _slice)"
+    prices = "struct(open_price, adj_close)"
+    borders = (
+        pieces.groupBy(*QUOTE_KEY, "_slice")
+        .agg(
+            F.expr("count(*) AS versions"),
+            F.expr("min(from_fetch_id) AS first_fetch"),
+            F.expr(f"min_by({prices}, version_no) AS first_prices"),
+            F.expr(f"max_by({prices}, version_no) AS last_prices"),
+        )
+        .selectExpr("*", f"int(first_prices <=> lag(last_prices) OVER {slices}) AS continued")
+        .selectExpr(
+            *QUOTE_KEY,
+            "_slice",
+            f"sum(versions - continued) OVER {slices} - versions AS shift",
+            f"lead(first_fetch) OVER {slices} AS next_fetch",
+        )
+    )
+    return (
+        pieces.join(borders, [*QUOTE_KEY, "_slice"])
+        .groupBy(*QUOTE_KEY, F.expr("int(version_no + shift) AS version_no"))
+        .agg(
+            F.expr("min_by(open_price, from_fetch_id) AS open_price"),
+            F.expr("min_by(adj_close, from_fetch_id) AS adj_close"),
+            F.expr("min(from_fetch_id) AS from_fetch_id"),
+            F.expr("max_by(coalesce(to_fetch_id, next_fetch), from_fetch_id) AS to_fetch_id"),
+            F.expr("sum(sightings) AS sightings"),
+        )
     )

@@ -25,6 +25,11 @@ def funded(portfolios: DataFrame) -> DataFrame:
     return portfolios.where(positive("fund"))
 
 
+def widest_portfolio(portfolios: DataFrame) -> int:
+    """The length of the longest stock list."""
+    return portfolios.agg(F.expr("coalesce(max(size(symbols)), 0)")).first()[0]
+
+
 def portfolio_members(portfolios: DataFrame) -> DataFrame:
     """One row per portfolio and distinct non-null ``symbol``, with its ``member_no`` and the ``member_count``."""
     distinct = portfolios.withColumn("symbols", F.expr("array_except(symbols, array(string(NULL)))"))
@@ -57,7 +62,9 @@ def member_histories(portfolios: DataFrame, daily: DataFrame) -> DataFrame:
     cut = (f"slice(whole.{name}, skipped + 1, day_count) AS {name}" for name in names)
     return (
         salted_join(members, packed, "symbol", "portfolio_id")
-        .selectExpr("*", f"inline(array(({dates_before('start_date + 1')}, {dates_before('end_date')}))) AS (skipped, reached)")
+        .selectExpr(
+            "*", f"inline(array(({dates_before('start_date + 1')}, {dates_before('end_date')}))) AS (skipped, reached)"
+        )
         .selectExpr("*", "greatest(reached - skipped, 0) AS day_count")
         .selectExpr(*members.columns, "day_count", f"struct({', '.join(cut)}) AS history")
     )
@@ -70,12 +77,16 @@ def member_days(portfolios: DataFrame, daily: DataFrame) -> DataFrame:
     further shuffle. Only if some portfolio is too wide for one task are its members spread out.
     """
     names = [name for name in daily.columns if name != "symbol"]
-    widest = portfolios.agg(F.expr("coalesce(max(size(symbols)), 0)")).first()[0]
-    spread = ["portfolio_id", "share"] if widest > MEMBERS_PER_TASK else ["portfolio_id"]
+    spread = ["portfolio_id", "share"] if widest_portfolio(portfolios) > MEMBERS_PER_TASK else ["portfolio_id"]
     columns = member_histories(portfolios, daily).selectExpr(
-        "portfolio_id", "fund", f"member_no div {MEMBERS_PER_TASK} AS share", *(f"history.{name} AS {name}" for name in names)
+        "portfolio_id",
+        "fund",
+        f"member_no div {MEMBERS_PER_TASK} AS share",
+        *(f"history.{name} AS {name}" for name in names),
+    )
+    return columns.repartition(task_count(daily), *spread).select(
+        "portfolio_id", "fund", F.inline(F.arrays_zip(*names))
     )
-    return columns.repartition(task_count(daily), *spread).select("portfolio_id", "fund", F.inline(F.arrays_zip(*names)))
 
 
 def portfolio_means(portfolios: DataFrame, daily: DataFrame, value: str) -> DataFrame:

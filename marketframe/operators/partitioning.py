@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
-from marketframe.sources.scratch import checkpoint
+from marketframe.sources.scratch import checkpoint, materialize
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -72,10 +71,12 @@ def latest_per_key(frame: DataFrame, key: Sequence[str], sequence: Sequence[str]
     """The row with the greatest ``sequence`` for each ``key``. Every task sends at most one row per key."""
     order = sequence[0] if len(sequence) == 1 else f"struct({', '.join(sequence)})"
     carried = [name for name in frame.columns if name not in key]
-    return frame.groupBy(*key).agg(*exprs(*(f"max_by({name}, {order}) AS {name}" for name in carried)))
+    return frame.groupBy(*key).agg(*(F.expr(f"max_by({name}, {order}) AS {name}") for name in carried))
 
 
-def latest_per_step(frame: DataFrame, series: Sequence[str], step: str, sequence: Sequence[str], *, hot: bool) -> DataFrame:
+def latest_per_step(
+    frame: DataFrame, series: Sequence[str], step: str, sequence: Sequence[str], *, hot: bool
+) -> DataFrame:
     """The row with the greatest ``sequence`` for each ``step`` of each ``series``, ahead of windows over the series.
 
     Normally the result is left partitioned by series and sorted by step, so that these windows need
@@ -89,6 +90,15 @@ def latest_per_step(frame: DataFrame, series: Sequence[str], step: str, sequence
     return marked.where("_latest").drop("_latest")
 
 
+def range_slices(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut the rows into equal slices along ``order``, numbered by ``_slice``.
+
+    The bounds come from a sample, so the slices are written out: every reader and every retry sees the same.
+    """
+    ranged = frame.repartitionByRange(task_count(frame), *order).withColumn("_slice", F.spark_partition_id())
+    return materialize(ranged)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute a join's side, measure it, and mark it for broadcast only if it is small; else the join shuffles."""
     measured = Observation()

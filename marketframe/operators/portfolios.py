@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.draws import DEFAULT_SEED
 from marketframe.functions.percentiles import REPORT_LEVELS, level_name, sorted_percentile
 from marketframe.operators.bars import SYMBOL_HISTORY, closing_prices, daily_growth, gross_factor, valid_bars
@@ -33,23 +32,24 @@ def portfolio_backtest(portfolios: DataFrame, bars: DataFrame, daily_limit: floa
         f"lead(trade_date) OVER ({SYMBOL_HISTORY}) AS fill_date",
         f"gain * lead(factor_sum) OVER ({SYMBOL_HISTORY}) AS proceeds",
     )
-    later_dates = "(PARTITION BY portfolio_id ORDER BY trade_date DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    later_dates = (
+        "(PARTITION BY portfolio_id ORDER BY trade_date DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
     days = (
         member_days(portfolios, signals)
         .groupBy("portfolio_id", "trade_date", "fill_date")
-        .agg(*exprs("sum(gain) AS gain", "sum(proceeds) AS proceeds"))
+        .agg(F.expr("sum(gain) AS gain"), F.expr("sum(proceeds) AS proceeds"))
         .selectExpr("*", f"min(trade_date) OVER {later_dates} AS next_date")
         .groupBy("portfolio_id", "trade_date")
         .agg(
-            *exprs(
-                "sum(if(next_date IS NULL, 0, gain)) AS gain",
-                "sum(if(fill_date = next_date, proceeds, 0)) AS proceeds",
-                "sum(if(fill_date = next_date, 0, gain)) AS unfilled",
-            )
+            F.expr("sum(if(next_date IS NULL, 0, gain)) AS gain"),
+            F.expr("sum(if(fill_date = next_date, proceeds, 0)) AS proceeds"),
+            F.expr("sum(if(fill_date = next_date, 0, gain)) AS unfilled"),
         )
     )
     return days.groupBy("portfolio_id").agg(
-        *exprs("min(trade_date) AS period_start", "max(trade_date) AS period_end"),
+        F.expr("min(trade_date) AS period_start"),
+        F.expr("max(trade_date) AS period_end"),
         (F.expr("count_if(gain > 0)") * float(daily_limit)).alias("invested"),
         (F.expr("sum(if(gain > 0, proceeds / gain, 0))") * daily_limit).alias("gross_value"),
         (F.expr("sum(if(gain > 0, unfilled / gain, 0))") * daily_limit).alias("unfilled_amount"),
@@ -67,9 +67,14 @@ def portfolio_bootstrap(portfolios: DataFrame, bars: DataFrame, seed: int = DEFA
     return (
         join_calendar(days, weights, "weight")
         .groupBy("portfolio_id")
-        .agg(*exprs("count(*) AS trading_days", "sort_array(flatten(collect_list(array_repeat(value, weight)))) AS drawn"))
+        .agg(
+            F.expr("count(*) AS trading_days"),
+            F.expr("sort_array(flatten(collect_list(array_repeat(value, weight)))) AS drawn"),
+        )
         .select(
-            *exprs("portfolio_id", "trading_days", "bigint(size(drawn)) AS draws"),
+            F.expr("portfolio_id"),
+            F.expr("trading_days"),
+            F.expr("bigint(size(drawn)) AS draws"),
             *(sorted_percentile("drawn", level).alias(level_name(level)) for level in REPORT_LEVELS),
         )
     )
@@ -78,25 +83,26 @@ def portfolio_bootstrap(portfolios: DataFrame, bars: DataFrame, seed: int = DEFA
 def portfolio_value_at_risk(portfolios: DataFrame, bars: DataFrame, min_days: int = 20) -> DataFrame:
     """Historical one-day value at risk at 95% and 99%, the mean of the worst twentieth, and the worst loss."""
     tail_days = "int(ceil(size(losses) / 20))"
+    tail_loss = f"aggregate(slice(losses, -{tail_days}, {tail_days}), 0D, (total, loss) -> total + loss)"
     return (
         portfolio_means(funded(portfolios), daily_growth(bars), "growth")
         .groupBy("portfolio_id")
-        .agg(*exprs("count(*) AS trading_days", "sort_array(collect_list(fund * (1 - growth))) AS losses"))
+        .agg(F.expr("count(*) AS trading_days"), F.expr("sort_array(collect_list(fund * (1 - growth))) AS losses"))
         .where(F.col("trading_days") >= min_days)
         .select(
             "portfolio_id",
             "trading_days",
             sorted_percentile("losses", 95).alias("var_95"),
             sorted_percentile("losses", 99).alias("var_99"),
-            *exprs(
-                f"aggregate(slice(losses, -{tail_days}, {tail_days}), 0D, (total, loss) -> total + loss) / {tail_days} AS shortfall_95",
-                "element_at(losses, -1) AS worst_loss",
-            ),
+            F.expr(f"{tail_loss} / {tail_days} AS shortfall_95"),
+            F.expr("element_at(losses, -1) AS worst_loss"),
         )
     )
 
 
-def value_at_risk_breaches(portfolios: DataFrame, bars: DataFrame, history_days: int = 250, level: float = 5) -> DataFrame:
+def value_at_risk_breaches(
+    portfolios: DataFrame, bars: DataFrame, history_days: int = 250, level: float = 5
+) -> DataFrame:
     """Count the days on which a portfolio did worse than the ``level`` percentile of the ``history_days`` before."""
 
     # A sliding SQL window would rebuild its percentile from nothing for every row.
@@ -119,12 +125,10 @@ def value_at_risk_breaches(portfolios: DataFrame, bars: DataFrame, history_days:
         .selectExpr("portfolio_id", "inline(arrays_zip(tested, threshold))")
         .groupBy("portfolio_id")
         .agg(
-            *exprs(
-                "count(*) AS tested_days",
-                f"count_if({breach}) AS breaches",
-                f"max(if({breach}, tested.trade_date, NULL)) AS last_breach",
-                "avg(threshold) AS mean_threshold",
-            )
+            F.expr("count(*) AS tested_days"),
+            F.expr(f"count_if({breach}) AS breaches"),
+            F.expr(f"max(if({breach}, tested.trade_date, NULL)) AS last_breach"),
+            F.expr("avg(threshold) AS mean_threshold"),
         )
     )
 
@@ -152,10 +156,12 @@ def portfolio_buy_and_hold(portfolios: DataFrame, bars: DataFrame) -> DataFrame:
         .selectExpr("*", "get(history.trade_date, 0) AS entry_date", "get(history.adj_close, 0) AS paid")
         .selectExpr("*", f"posexplode({days}) AS (index, day)")
         .where("day.closes_month OR index = day_count - 1")
-        .selectExpr("portfolio_id", "fund", "member_count", "paid", "day.*", "day.trade_date <= last_day(entry_date) AS bought")
+        .selectExpr(
+            "portfolio_id", "fund", "member_count", "paid", "day.*", "day.trade_date <= last_day(entry_date) AS bought"
+        )
         .selectExpr("*", "(adj_close - if(bought, paid, close_before)) / paid AS step")
         .groupBy("portfolio_id", "fund", "member_count", F.expr("trunc(trade_date, 'month') AS month_start"))
-        .agg(*exprs("max(trade_date) AS valued_on", "count_if(bought) AS bought", "sum(step) AS step"))
+        .agg(F.expr("max(trade_date) AS valued_on"), F.expr("count_if(bought) AS bought"), F.expr("sum(step) AS step"))
         .selectExpr(
             "portfolio_id",
             "month_start",
@@ -166,8 +172,12 @@ def portfolio_buy_and_hold(portfolios: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def stop_loss_plateau_exits(portfolios: DataFrame, bars: DataFrame, stop_ratio: float = 0.9, patience: int = 20) -> DataFrame:
-    """When and why each holding is sold: at ``stop_ratio`` of its entry, after ``patience`` prices without a new high, or last.
+def stop_loss_plateau_exits(
+    portfolios: DataFrame, bars: DataFrame, stop_ratio: float = 0.9, patience: int = 20
+) -> DataFrame:
+    """When and why each holding is sold.
+
+    It goes at ``stop_ratio`` of its entry price, after ``patience`` prices without a new high, or else at its last.
 
     A price *levels off* if none of the next ``patience`` exceeds it. The first such price after an
     entry is always the high since that entry, so the mark is set once per symbol for all its holders.
@@ -198,11 +208,15 @@ def stop_loss_plateau_exits(portfolios: DataFrame, bars: DataFrame, stop_ratio:
 
 
 def losing_days(portfolios: DataFrame, bars: DataFrame, below: float) -> DataFrame:
-    """The dates on which a funded portfolio's mean factor is ``below`` a limit, given one valid bar per symbol and date."""
+    """The dates on which a funded portfolio's mean factor is ``below`` a limit, given one bar per symbol and date."""
     return (
         member_days(funded(portfolios), gross_factor(bars).select("symbol", "trade_date", "factor"))
         .groupBy("portfolio_id", "trade_date")
-        .agg(*exprs("int(count(*)) AS priced_members", "avg(factor) AS mean_factor", "max(fund) * (1 - avg(factor)) AS loss"))
+        .agg(
+            F.expr("int(count(*)) AS priced_members"),
+            F.expr("avg(factor) AS mean_factor"),
+            F.expr("max(fund) * (1 - avg(factor)) AS loss"),
+        )
         .where(below - F.col("mean_factor") > NOISE)
     )
 
@@ -213,11 +227,9 @@ def _symbol_days(bars: DataFrame) -> DataFrame:
         valid_bars(cluster_unless_hot(bars, "symbol"))
         .groupBy("symbol", "trade_date")
         .agg(
-            *exprs(
-                "count(*) AS bar_count",
-                "sum(adj_close / open_price) AS factor_sum",
-                "sum(greatest(adj_close - open_price, 0)) AS gain",
-            )
+            F.expr("count(*) AS bar_count"),
+            F.expr("sum(adj_close / open_price) AS factor_sum"),
+            F.expr("sum(greatest(adj_close - open_price, 0)) AS gain"),
         )
     )
 

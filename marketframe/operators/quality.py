@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.prices import finite, positive
 from marketframe.operators.bars import SYMBOL_HISTORY, latest_bars, valid_bars
 from marketframe.operators.calendar import join_calendar, trading_calendar
@@ -34,12 +33,10 @@ def validate_bars(bars: DataFrame) -> DataFrame:
     last_of_repeats = (
         bars.groupBy("symbol", "trade_date")
         .agg(
-            *exprs(
-                "count(*) AS copies",
-                "max(bar_id) AS last_id",
-                "max_by(open_price, bar_id) AS last_open",
-                "max_by(adj_close, bar_id) AS last_adj_close",
-            )
+            F.expr("count(*) AS copies"),
+            F.expr("max(bar_id) AS last_id"),
+            F.expr("max_by(open_price, bar_id) AS last_open"),
+            F.expr("max_by(adj_close, bar_id) AS last_adj_close"),
         )
         .where("copies > 1")
     )
@@ -54,7 +51,9 @@ def missing_bar_gaps(bars: DataFrame) -> DataFrame:
     and dates is never built.
     """
     valid = valid_bars(bars)
-    present = join_calendar(latest_bars(valid, ["open_price"]), trading_calendar(valid), "recency", "previous_date", "next_date")
+    present = join_calendar(
+        latest_bars(valid, ["open_price"]), trading_calendar(valid), "recency", "previous_date", "next_date"
+    )
     return present.selectExpr(
         "symbol",
         "next_date AS gap_start",
@@ -65,22 +64,22 @@ def missing_bar_gaps(bars: DataFrame) -> DataFrame:
 
 
 def universe_coverage(listings: DataFrame, bars: DataFrame) -> DataFrame:
-    """For each listed or quoted symbol, the dates it has bars on and whether it is unlisted, missing, stale or current."""
+    """Each listed or quoted symbol's dates with bars, and whether it is unlisted, missing, stale or current."""
     # A symbol's dates are gathered as bit sets of 64 days, which counts them exactly and shuffles one row per word.
     words = (
         bars.selectExpr("symbol", "trade_date", "unix_date(trade_date) AS day")
         .groupBy("symbol", F.expr("shiftright(day, 6)"))
         .agg(
-            *exprs(
-                "bit_count(bit_or(shiftleft(1L, day & 63))) AS days",
-                "min(trade_date) AS first_date",
-                "max(trade_date) AS last_date",
-            )
+            F.expr("bit_count(bit_or(shiftleft(1L, day & 63))) AS days"),
+            F.expr("min(trade_date) AS first_date"),
+            F.expr("max(trade_date) AS last_date"),
         )
     )
     spans = checkpoint(
         words.groupBy("symbol").agg(
-            *exprs("sum(days) AS bar_dates", "min(first_date) AS first_date", "max(last_date) AS last_date")
+            F.expr("sum(days) AS bar_dates"),
+            F.expr("min(first_date) AS first_date"),
+            F.expr("max(last_date) AS last_date"),
         )
     )
     coverage = (
@@ -100,12 +99,16 @@ def restate_adjusted_prices(bars: DataFrame) -> DataFrame:
     dividend = F.when(positive("dividend_amount"), F.col("dividend_amount")).otherwise(0.0)
     later_bars = Window.partitionBy("symbol").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     later_steps = F.product(split * (1 + dividend / F.col("close_price"))).over(later_bars)
+    vendor_ratio = F.expr("try_divide(adj_close, close_price * adjustment)")
     return (
         latest_bars(bars, ["open_price", "close_price"], ["adj_close", "dividend_amount", "split_coefficient"])
         .withColumn("adjustment", F.pow(F.coalesce(later_steps, F.lit(1.0)), -1))
         .select(
-            *exprs("symbol", "trade_date", "adjustment", "open_price * adjustment AS adj_open"),
-            F.when(finite("adj_close"), F.expr("try_divide(adj_close, close_price * adjustment)")).alias("vendor_ratio"),
+            F.expr("symbol"),
+            F.expr("trade_date"),
+            F.expr("adjustment"),
+            F.expr("open_price * adjustment AS adj_open"),
+            F.when(finite("adj_close"), vendor_ratio).alias("vendor_ratio"),
         )
     )
 

@@ -8,10 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.dates import parse_date, real_date, years_before
 from marketframe.functions.prices import finite, is_valid_bar
-from marketframe.functions.text import decimal_number, split_fields
+from marketframe.functions.text import decimal_number, first_field, split_fields
 from marketframe.sources.quote_files import STORED_FIELDS, VENDOR_FIELDS
 
 BAR_COLUMNS = ("trade_date", "symbol", "open_price", "adj_close")
@@ -66,14 +65,14 @@ def strictly_between(start: date | str, end: date | str) -> Column:
     return F.expr(f"trade_date > DATE '{parse_date(start)}' AND trade_date < DATE '{parse_date(end)}'")
 
 
-def drop_malformed(parsed: DataFrame) -> DataFrame:
+def drop_malformed(lines: DataFrame) -> DataFrame:
     """Keep the vendor lines with exactly nine fields, headers included."""
-    return parsed.where(has_vendor_layout())
+    return lines.where(F.size(split_fields("line")) == len(VENDOR_FIELDS))
 
 
-def drop_headers(parsed: DataFrame) -> DataFrame:
+def drop_headers(lines: DataFrame) -> DataFrame:
     """Remove header lines wherever they stand, not only at the top of a file."""
-    return parsed.where("NOT is_header")
+    return lines.where(~first_field("line").eqNullSafe(VENDOR_FIELDS[0]))
 
 
 def vendor_quotes(lines: DataFrame) -> DataFrame:
@@ -118,16 +117,17 @@ def enrich_quotes(parsed: DataFrame, keep: Column | None = None) -> DataFrame:
 
 def stored_quotes(lines: DataFrame) -> DataFrame:
     """Take lines that the ingest wrote apart again: ``stock``, ``trade_date``, ``quote_line`` and ``price_change``."""
-    width = len(VENDOR_FIELDS)
-    return (
-        parse_lines(lines)
-        .where(f"trade_date IS NOT NULL AND field_count >= {len(STORED_FIELDS)}")
-        .selectExpr(
-            f"array_join(slice(fields, {width + 1}, field_count - {width + 1}), ',') AS stock",
-            "trade_date",
-            f"array_join(slice(fields, 1, {width}), ',') AS quote_line",
-            "try_cast(element_at(fields, -1) AS FLOAT) AS price_change",
-        )
+    pieces = drop_headers(lines).selectExpr(
+        "line",
+        f"substring_index(line, ',', {len(VENDOR_FIELDS)}) AS quote_line",
+        "substring_index(line, ',', -1) AS change",
+    )
+    between = "substr(line, length(quote_line) + 2, length(line) - length(quote_line) - length(change) - 2)"
+    return pieces.select(
+        F.expr(f"{between} AS stock"),
+        real_date(first_field("line")).alias("trade_date"),
+        "quote_line",
+        F.expr("try_cast(change AS FLOAT) AS price_change"),
     )
 
 
@@ -151,7 +151,9 @@ def archived_bars(stored_lines: DataFrame, *extra: str) -> DataFrame:
 
 def file_date_spans(lines: DataFrame) -> DataFrame:
     """Per ``file_name``: how many lines begin with a real date, and the first and last such date."""
-    dated = lines.select("file_name", real_date(F.substring_index("line", ",", 1)).alias("day"))
+    dated = lines.select("file_name", real_date(first_field("line")).alias("day"))
     return dated.groupBy("file_name").agg(
-        *exprs("count(day) AS dated_lines", "min(day) AS first_date", "max(day) AS last_date")
+        F.expr("count(day) AS dated_lines"),
+        F.expr("min(day) AS first_date"),
+        F.expr("max(day) AS last_date"),
     )

@@ -13,9 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
-from marketframe.operators.partitioning import is_hot, task_count
-from marketframe.sources.scratch import materialize
+from marketframe.operators.partitioning import is_hot, range_slices, task_count
 
 
 def running_totals(frame: DataFrame, group: str, order: Sequence[Column | str], value: str = "1") -> DataFrame:
@@ -29,13 +27,11 @@ def running_totals(frame: DataFrame, group: str, order: Sequence[Column | str],
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return frame.withColumns(_totals_so_far(ordered, value) | {"group_size": F.count("*").over(whole)})
 
-    # Range bounds come from a sample, so the slices are written out: every reader and every retry sees the same.
-    ranged = frame.repartitionByRange(task_count(frame), group, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = range_slices(frame, group, *order)
     earlier_slices = f"(PARTITION BY {group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     offsets = (
         sliced.groupBy(group, "_slice")
-        .agg(*exprs("count(*) AS size", f"sum({value}) AS total"))
+        .agg(F.expr("count(*) AS size"), F.expr(f"sum({value}) AS total"))
         .selectExpr(
             group,
             "_slice",

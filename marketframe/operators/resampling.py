@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.draws import DEFAULT_SEED, draw_matrix, poisson_weight, poisson_weight_matrix
 from marketframe.functions.percentiles import REPORT_LEVELS, level_name, sorted_percentile
 from marketframe.operators.backtest import MEAN_FACTOR, capital_columns, scenario_days, trading_days
@@ -43,7 +42,9 @@ def bootstrap_dates(days: DataFrame, replicates: int, seed: int = DEFAULT_SEED)
     )
 
 
-def replicate_percentiles(days: DataFrame, lengths: DataFrame, replicates: range, levels: Sequence[int], seed: int) -> DataFrame:
+def replicate_percentiles(
+    days: DataFrame, lengths: DataFrame, replicates: range, levels: Sequence[int], seed: int
+) -> DataFrame:
     """Percentiles of the drawn ``mean_factor`` per replicate and ``window_length``, where there is a draw.
 
     Spark deals out the replicates, and every task gets the calendar sorted by value. A replicate
@@ -75,12 +76,15 @@ def bootstrap_intervals(bars: DataFrame, scenarios: DataFrame, replicates: int,
     """For each scenario and reported percentile of the benchmark, its mean and 95% interval over many resamples."""
     days = checkpoint(trading_days(bars, trade_on="previous", window=widest_window(scenarios)))
     funded = checkpoint(
-        scenario_days(days, scenarios).groupBy("scenario_id").agg(F.count("*").alias("window_length"), *capital_columns())
+        scenario_days(days, scenarios).groupBy("scenario_id").agg(
+            F.count("*").alias("window_length"), *capital_columns()
+        )
     )
     # A negative capital reverses the order of the values, so it takes the percentile from the other end.
     levels = sorted({*REPORT_LEVELS, *(100 - level for level in REPORT_LEVELS)})
     values = ", ".join(
-        f"{level}, invested * if(invested < 0, {level_name(100 - level)}, {level_name(level)})" for level in REPORT_LEVELS
+        f"{level}, invested * if(invested < 0, {level_name(100 - level)}, {level_name(level)})"
+        for level in REPORT_LEVELS
     )
     interval = f"percentile(value, array({LOW_SHARE}, {HIGH_SHARE}))"
     return (
@@ -88,12 +92,10 @@ def bootstrap_intervals(bars: DataFrame, scenarios: DataFrame, replicates: int,
         .selectExpr("scenario_id", f"stack({len(REPORT_LEVELS)}, {values}) AS (percent_level, value)")
         .groupBy("scenario_id", "percent_level")
         .agg(
-            *exprs(
-                "count(value) AS replicates",
-                "avg(value) AS mean_value",
-                f"{interval}[0] AS low_value",
-                f"{interval}[1] AS high_value",
-            )
+            F.expr("count(value) AS replicates"),
+            F.expr("avg(value) AS mean_value"),
+            F.expr(f"{interval}[0] AS low_value"),
+            F.expr(f"{interval}[1] AS high_value"),
         )
     )
 
@@ -141,9 +143,12 @@ def bootstrap_strategy_edge(bars: DataFrame, replicates: int, seed: int = DEFAUL
         .groupBy("trade_year", "replicate")
         .agg(F.expr("sum(weight * greedy_growth) / sum(weight * equal_growth) AS edge"))
         .groupBy("trade_year")
-        .agg(*exprs(f"{interval}[0] AS edge_low", f"{interval}[1] AS edge_high"))
+        .agg(F.expr(f"{interval}[0] AS edge_low"), F.expr(f"{interval}[1] AS edge_high"))
+    )
+    years = days.groupBy("trade_year").agg(
+        F.expr("count(*) AS active_days"),
+        F.expr("sum(greedy_growth) / sum(equal_growth) AS edge"),
     )
-    years = days.groupBy("trade_year").agg(*exprs("count(*) AS active_days", "sum(greedy_growth) / sum(equal_growth) AS edge"))
     return years.join(intervals, "trade_year", "left")
 
 
@@ -178,7 +183,7 @@ def block_bootstrap_horizon(
         bars.sparkSession.range(trials if len(block_growths) else 0)
         .mapInArrow(chain_blocks, "horizon_days INT, outcome DOUBLE")
         .groupBy("horizon_days")
-        .agg(*exprs("avg(outcome) AS mean_growth", "sort_array(collect_list(outcome)) AS outcomes"))
+        .agg(F.expr("avg(outcome) AS mean_growth"), F.expr("sort_array(collect_list(outcome)) AS outcomes"))
         .select(
             "horizon_days",
             "mean_growth",
@@ -198,10 +203,16 @@ def _weighted_percentiles(values: np.ndarray, weights: np.ndarray, levels: Seque
     return found
 
 
-def _precision_reached(quartiles: DataFrame, lengths: DataFrame, drawn: int, step: int, target_error: float) -> DataFrame:
-    """Per window length, the estimate at the first stop that is precise enough, or else after all ``drawn`` replicates."""
+def _precision_reached(
+    quartiles: DataFrame, lengths: DataFrame, drawn: int, step: int, target_error: float
+) -> DataFrame:
+    """Per window length, the estimate at the first stop that is precise enough, or else from all replicates."""
     # An empty row per stop makes sure that a stop is looked at even if none of its replicates drew a date.
-    stops = lengths.select("window_length").distinct().selectExpr("*", f"explode(sequence(0, {drawn - 1}, {step})) AS replicate")
+    stops = (
+        lengths.select("window_length")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0, {drawn - 1}, {step})) AS replicate")
+    )
     so_far = "(PARTITION BY window_length ORDER BY replicates)"
     return (
         quartiles.unionByName(stops, allowMissingColumns=True)

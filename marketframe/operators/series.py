@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.dates import parse_date, years_before
 from marketframe.functions.prices import positive
 from marketframe.operators.bars import SYMBOL_HISTORY, closing_prices, daily_growth, gainers, latest_on_calendar
@@ -24,13 +23,11 @@ def gainer_streaks(bars: DataFrame, min_days: int = 2) -> DataFrame:
         .selectExpr("*", f"recency + row_number() OVER ({SYMBOL_HISTORY}) AS streak")
         .groupBy("symbol", "streak")
         .agg(
-            *exprs(
-                "min(trade_date) AS first_date",
-                "max(trade_date) AS last_date",
-                "int(count(*)) AS streak_days",
-                "sum(change) AS gain_total",
-                "min(recency) = 0 AS ongoing",
-            )
+            F.expr("min(trade_date) AS first_date"),
+            F.expr("max(trade_date) AS last_date"),
+            F.expr("int(count(*)) AS streak_days"),
+            F.expr("sum(change) AS gain_total"),
+            F.expr("min(recency) = 0 AS ongoing"),
         )
         .where(F.col("streak_days") >= min_days)
         .drop("streak")
@@ -47,7 +44,9 @@ def lookback_growth(bars: DataFrame, as_of: date | str, lookbacks: Sequence[int]
     def price_before(years: int) -> Column:
         return F.max(F.when(F.col("trade_date") <= years_before(as_of, years), F.col("price")))
 
-    starts = [F.struct(F.lit(years).alias("lookback_years"), price_before(years).alias("opening")) for years in lookbacks]
+    starts = [
+        F.struct(F.lit(years).alias("lookback_years"), price_before(years).alias("opening")) for years in lookbacks
+    ]
     growths = checkpoint(
         bars.where(positive("adj_close") & (F.col("trade_date") <= F.lit(parse_date(as_of))))
         .withColumn("price", F.struct("trade_date", "bar_id", "adj_close"))
@@ -104,7 +103,7 @@ def symbol_drawdowns(bars: DataFrame) -> DataFrame:
             f"lead(if(adj_close = peak, trade_date, NULL)) IGNORE NULLS OVER ({SYMBOL_HISTORY}) AS recovery_date",
         )
         .groupBy("symbol", "peak")
-        .agg(*exprs("min(trade_date) AS peak_date", "min(struct(ratio, trade_date, recovery_date)) AS low"))
+        .agg(F.expr("min(trade_date) AS peak_date"), F.expr("min(struct(ratio, trade_date, recovery_date)) AS low"))
     )
     return (
         episodes.groupBy("symbol")
@@ -112,7 +111,10 @@ def symbol_drawdowns(bars: DataFrame) -> DataFrame:
         .selectExpr(
             "symbol",
             "worst.ratio AS worst_ratio",
-            *(f"if(worst.ratio < 1, worst.{name}, NULL) AS {name}" for name in ("peak_date", "trough_date", "recovery_date")),
+            *(
+                f"if(worst.ratio < 1, worst.{name}, NULL) AS {name}"
+                for name in ("peak_date", "trough_date", "recovery_date")
+            ),
         )
     )
 
@@ -125,6 +127,11 @@ def stop_and_reenter_trades(bars: DataFrame, stop_ratio: float = 0.9) -> DataFra
     """
     trade = "STRUCT<entry_date: DATE, exit_date: DATE, growth: DOUBLE>"
     holding = "STRUCT<entry_date: DATE, price: DOUBLE, peak: DOUBLE>"
+
+    def with_trade(exit_date: str, price: str) -> str:
+        finished = f"struct(state.held.entry_date, {exit_date}, {price} / state.held.price)"
+        return f"array_append(state.closed, CAST({finished} AS {trade}))"
+
     trades = f"""aggregate(
         history,
         struct(CAST(array() AS ARRAY<{trade}>) AS closed, CAST(NULL AS {holding}) AS held),
@@ -136,12 +143,10 @@ def stop_and_reenter_trades(bars: DataFrame, stop_ratio: float = 0.9) -> DataFra
                 state.closed AS closed,
                 struct(state.held.entry_date AS entry_date, state.held.price AS price, day.adj_close AS peak) AS held)
             WHEN day.adj_close <= {float(stop_ratio)}D * state.held.peak THEN struct(
-                array_append(state.closed, CAST(
-                    struct(state.held.entry_date, day.trade_date, day.adj_close / state.held.price) AS {trade})) AS closed,
+                {with_trade("day.trade_date", "day.adj_close")} AS closed,
                 CAST(NULL AS {holding}) AS held)
             ELSE state END,
-        state -> if(state.held IS NULL, state.closed, array_append(state.closed, CAST(
-            struct(state.held.entry_date, NULL, element_at(history, -1).adj_close / state.held.price) AS {trade}))))"""
+        state -> if(state.held IS NULL, state.closed, {with_trade("NULL", "element_at(history, -1).adj_close")}))"""
     return (
         closing_prices(bars)
         .selectExpr("*", f"adj_close > lag(adj_close) OVER ({SYMBOL_HISTORY}) AS rose")

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
-
 # Theta sketches of 2^14 entries count exactly up to that many and then have a standard error of 0.8%.
 SKETCH_SIZE_BITS = 14
 
@@ -18,12 +16,15 @@ MERGE_GROUPS = 256
 
 
 def approx_factor_percentiles(bars: DataFrame, levels: Sequence[int], rank_error: float = 0.0002) -> DataFrame:
-    """Percentiles of ``adj_close / open_price`` per year and overall (null year), off by at most ``rank_error`` in rank."""
+    """Percentiles of the bars' factors per year and overall (null year), off by at most ``rank_error`` in rank."""
     shares = [level / 100 for level in levels]
     return (
         bars.selectExpr("year(trade_date) AS trade_year", "adj_close / open_price AS factor")
         .rollup("trade_year")
-        .agg(F.count("*").alias("bar_count"), F.percentile_approx("factor", shares, math.ceil(1 / rank_error)).alias("factor"))
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.percentile_approx("factor", shares, math.ceil(1 / rank_error)).alias("factor"),
+        )
         .withColumn("percent_level", F.lit(list(levels)))
         .selectExpr("trade_year", "bar_count", "inline(arrays_zip(percent_level, factor))")
         .select("trade_year", "percent_level", "bar_count", "factor")
@@ -39,17 +40,20 @@ def approx_distinct_gainers(bars: DataFrame) -> DataFrame:
     months = (
         bars.where("adj_close > open_price")
         .groupBy(F.expr("trunc(trade_date, 'month') AS month_start"))
-        .agg(*exprs("count(*) AS gainer_bars", f"theta_sketch_agg(xxhash64(symbol), {SKETCH_SIZE_BITS}) AS sketch"))
+        .agg(
+            F.expr("count(*) AS gainer_bars"),
+            F.expr(f"theta_sketch_agg(xxhash64(symbol), {SKETCH_SIZE_BITS}) AS sketch"),
+        )
+    )
+    periods = (
+        "stack(3, 'month', month_start, 'year', trunc(month_start, 'year'), 'total', NULL) AS (grain, period_start)"
     )
-    periods = "stack(3, 'month', month_start, 'year', trunc(month_start, 'year'), 'total', NULL) AS (grain, period_start)"
     return (
         months.selectExpr("*", periods)
         .groupBy("grain", "period_start")
         .agg(
-            *exprs(
-                "sum(gainer_bars) AS gainer_bars",
-                f"theta_sketch_estimate(theta_union_agg(sketch, {SKETCH_SIZE_BITS})) AS gainer_symbols",
-            )
+            F.expr("sum(gainer_bars) AS gainer_bars"),
+            F.expr(f"theta_sketch_estimate(theta_union_agg(sketch, {SKETCH_SIZE_BITS})) AS gainer_symbols"),
         )
     )
 
@@ -63,10 +67,10 @@ def approx_heavy_symbols(feed: DataFrame, min_share: float = 0.01) -> DataFrame:
     return (
         feed.selectExpr("symbol", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
-        .agg(*exprs("count(*) AS group_rows", f"approx_top_k_accumulate(symbol, {tracked}) AS sketch"))
+        .agg(F.expr("count(*) AS group_rows"), F.expr(f"approx_top_k_accumulate(symbol, {tracked}) AS sketch"))
         # A constant key yields no row for an empty feed, where merging no sketches at all would fail.
         .groupBy(F.lit("all"))
-        .agg(*exprs("sum(group_rows) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .agg(F.expr("sum(group_rows) AS total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates})) AS (symbol, estimated_rows)", "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * min_share))
     )

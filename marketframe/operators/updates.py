@@ -54,12 +54,16 @@ def bar_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def apply_updates(bars: DataFrame, updates: DataFrame | None = None) -> DataFrame:
-    """The prices of the bars that stand after all ``updates``, computed from nothing. Any update beats any loaded bar."""
+    """The prices of the bars that stand after all ``updates``. Any update beats any loaded bar."""
     prices = [*BAR_KEY, "open_price", "adj_close"]
     versions = valid_bars(bars).selectExpr(*prices, "false AS is_update", "bar_id AS sequence")
     if updates is not None:
-        versions = versions.unionByName(winning_updates(updates).selectExpr(*prices, "true AS is_update", "update_id AS sequence"))
-    newest = latest_per_step(versions, ["symbol"], "trade_date", ["is_update", "sequence"], hot=has_hot_key(bars, "symbol"))
+        versions = versions.unionByName(
+            winning_updates(updates).selectExpr(*prices, "true AS is_update", "update_id AS sequence")
+        )
+    newest = latest_per_step(
+        versions, ["symbol"], "trade_date", ["is_update", "sequence"], hot=has_hot_key(bars, "symbol")
+    )
     return standing_bars(newest).select(*prices)
 
 

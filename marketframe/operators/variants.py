@@ -8,7 +8,6 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.draws import DEFAULT_SEED, draw_digest
 from marketframe.functions.prices import finite
 from marketframe.operators.bars import SYMBOL_HISTORY, gainers, latest_on_calendar, valid_bars, with_next_bar
@@ -42,9 +41,16 @@ def backtest_rule_grid(bars: DataFrame, scenarios: DataFrame) -> DataFrame:
     days = trading_calendar(usable, window=widest_window(scenarios))
     rules = list(product(DIRECTIONS, CLOSE_BASES, WEIGHTINGS))
 
-    weights = [f"sum({WEIGHTINGS[kind].format(close=close)}) AS {close}_{kind}" for close, kind in product(CLOSE_BASES, WEIGHTINGS)]
+    weights = [
+        f"sum({WEIGHTINGS[kind].format(close=close)}) AS {close}_{kind}"
+        for close, kind in product(CLOSE_BASES, WEIGHTINGS)
+    ]
     factors = [f"sum({close} / open_price) AS {close}_factor" for close in CLOSE_BASES]
-    cells = cluster_unless_hot(usable, "symbol").groupBy("symbol", "trade_date").agg(*exprs(*weights, *factors))
+    cells = (
+        cluster_unless_hot(usable, "symbol")
+        .groupBy("symbol", "trade_date")
+        .agg(*map(F.expr, weights), *map(F.expr, factors))
+    )
 
     def factor_when_traded(trade_on: str, close: str) -> str:
         neighbour, step = DIRECTIONS[trade_on]
@@ -62,7 +68,7 @@ def backtest_rule_grid(bars: DataFrame, scenarios: DataFrame) -> DataFrame:
         join_calendar(cells, days, "recency", "previous_date", "next_date")
         .selectExpr("*", *(factor_when_traded(*pair) for pair in product(DIRECTIONS, CLOSE_BASES)))
         .groupBy("recency", "previous_date", "next_date")
-        .agg(F.array(*exprs(*(outcome(*rule) for rule in rules))).alias("outcomes"))
+        .agg(F.array(*(F.expr(outcome(*rule)) for rule in rules)).alias("outcomes"))
         .select("recency", F.inline("outcomes"))
     )
     active = "trade_recency < trading_window AND unit_value IS NOT NULL"
@@ -70,10 +76,8 @@ def backtest_rule_grid(bars: DataFrame, scenarios: DataFrame) -> DataFrame:
         in_windows(signals, scenarios)
         .groupBy("scenario_id", "trade_on", "close_basis", "weighting")
         .agg(
-            *exprs(
-                f"count_if({active}) * max(daily_limit) AS invested",
-                f"sum(if({active}, daily_limit * unit_value, 0)) AS gross_value",
-            )
+            F.expr(f"count_if({active}) * max(daily_limit) AS invested"),
+            F.expr(f"sum(if({active}, daily_limit * unit_value, 0)) AS gross_value"),
         )
     )
 
@@ -97,11 +101,9 @@ def top_gainer_days(bars: DataFrame, sizes: Sequence[int]) -> DataFrame:
         .where("place <= top_k")
         .groupBy("recency", "next_date", "top_k")
         .agg(
-            *exprs(
-                "count_if(gain > 0) AS positions",
-                "try_divide(sum(gain * coalesce(next_factor, 0)), sum(gain)) AS unit_value",
-                "try_divide(sum(if(next_factor IS NULL, gain, 0)), sum(gain)) AS unit_unfilled",
-            )
+            F.expr("count_if(gain > 0) AS positions"),
+            F.expr("try_divide(sum(gain * coalesce(next_factor, 0)), sum(gain)) AS unit_value"),
+            F.expr("try_divide(sum(if(next_factor IS NULL, gain, 0)), sum(gain)) AS unit_unfilled"),
         )
     )
 
@@ -131,7 +133,7 @@ def walk_forward_selection(bars: DataFrame, sizes: Sequence[int], train_months:
     candidates = (
         top_gainer_days(bars, sizes)
         .groupBy("top_k", F.expr("trunc(next_date, 'month') AS month_start"))
-        .agg(*exprs("sum(coalesce(unit_value + unit_unfilled, 1)) AS score", "count(*) AS days"))
+        .agg(F.expr("sum(coalesce(unit_value + unit_unfilled, 1)) AS score"), F.expr("count(*) AS days"))
         .selectExpr("*", "12 * year(month_start) + month(month_start) AS month_no")
         .selectExpr(
             "month_start",
@@ -166,20 +168,19 @@ def holding_period_backtest(bars: DataFrame, holds: Sequence[int], daily_limit:
 
     dated = latest_on_calendar(bars, SIGNAL_PRICES, "recency")
     days = (
-        gainers(dated.withColumn("sales", F.array(*exprs(*map(sale, holds)))))
+        gainers(dated.withColumn("sales", F.array(*map(F.expr, map(sale, holds)))))
         .select("*", F.inline("sales"))
         .where("recency >= hold_days")
         .groupBy("hold_days", "trade_date")
         .agg(
-            *exprs(
-                "count(*) AS positions",
-                "count_if(stale) AS stale_exits",
-                "sum(change * (exit_price / adj_close)) / sum(change) AS unit_value",
-            )
+            F.expr("count(*) AS positions"),
+            F.expr("count_if(stale) AS stale_exits"),
+            F.expr("sum(change * (exit_price / adj_close)) / sum(change) AS unit_value"),
         )
     )
     return days.groupBy("hold_days", F.expr("year(trade_date) AS signal_year")).agg(
-        *exprs("sum(positions) AS positions", "sum(stale_exits) AS stale_exits"),
+        F.expr("sum(positions) AS positions"),
+        F.expr("sum(stale_exits) AS stale_exits"),
         (F.count("*") * float(daily_limit)).alias("invested"),
         (F.sum("unit_value") * daily_limit).alias("gross_value"),
     )
@@ -195,7 +196,10 @@ def reinvested_growth(bars: DataFrame, prices: Sequence[str], factor: str) -> Da
     return (
         with_next_bar(bars, prices, factor)
         .groupBy("trade_date")
-        .agg(*exprs(f"try_divide(sum({gain} * coalesce(next_factor, 1)), sum({gain})) AS ahead", f"avg({factor}) AS equal_growth"))
+        .agg(
+            F.expr(f"try_divide(sum({gain} * coalesce(next_factor, 1)), sum({gain})) AS ahead"),
+            F.expr(f"avg({factor}) AS equal_growth"),
+        )
         .selectExpr("trade_date", "lag(ahead) OVER (ORDER BY trade_date) AS greedy_growth", "equal_growth")
     )
 
@@ -234,7 +238,9 @@ def random_basket_backtests(
     cells = (
         join_calendar(valid.join(F.broadcast(picks), "symbol", "left_semi"), days, "next_date")
         .groupBy("symbol", "trade_date", "next_date")
-        .agg(*exprs("sum(greatest(adj_close - open_price, 0)) AS gain", "sum(adj_close / open_price) AS factor"))
+        .agg(
+            F.expr("sum(greatest(adj_close - open_price, 0)) AS gain"), F.expr("sum(adj_close / open_price) AS factor")
+        )
     )
     on_next_date = f"lead(trade_date) OVER ({SYMBOL_HISTORY}) = next_date"
     results = (
@@ -245,7 +251,7 @@ def random_basket_backtests(
         .agg(F.expr("sum(gain * next_factor) / sum(gain) AS unit_value"))
     )
     baskets = picks.groupBy("trial").agg(F.expr("sort_array(collect_list(struct(place, symbol))).symbol AS basket"))
-    totals = results.groupBy("trial").agg(*exprs("count(*) AS active_days", "sum(unit_value) AS unit_value"))
+    totals = results.groupBy("trial").agg(F.expr("count(*) AS active_days"), F.expr("sum(unit_value) AS unit_value"))
     return baskets.join(totals, "trial", "left").select(
         "trial",
         "basket",

@@ -27,7 +27,9 @@ def refresh_quote_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the fetched symbols' files in the existing store, and list every file before and after."""
     store = stored_quote_folder(spark, data_dir, lines_per_piece=None)
     lines, listings = read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "listings")
-    return ingest.refresh_quote_store(lines, listings, store, INGEST_START, REFRESH_END)
+    return ingest.refresh_quote_store(
+        lines, listings, store, scratch_folder(spark, "refresh"), INGEST_START, REFRESH_END
+    )
 
 
 def load_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +68,12 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered vendor lines that have exactly nine fields."""
-    return quotes.drop_malformed(quotes.parse_lines(read_table(spark, data_dir, "feed_lines"))).select(*FEED_LINE)
+    return quotes.drop_malformed(read_table(spark, data_dir, "feed_lines")).select(*FEED_LINE)
 
 
 def drop_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lines without their headers, wherever in a file these stand."""
-    lines = read_table(spark, data_dir, "stored_lines")
-    return quotes.drop_headers(quotes.parse_lines(lines)).select(*lines.columns)
+    return quotes.drop_headers(read_table(spark, data_dir, "stored_lines"))
 
 
 def select_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

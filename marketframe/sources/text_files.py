@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -104,7 +105,11 @@ def _publish(
         stream.write(opening)
         for run in runs:
             as_one_list = pa.ListArray.from_arrays([0, len(run)], run["text"].cast(pa.binary()))
-            stream.write(pc.binary_join(as_one_list, b"")[0].as_buffer())
+            text = pc.binary_join(as_one_list, b"")[0].as_py()
+            if stream.tell() == 0 and text.startswith(BOM_UTF8):
+                # Readers drop one byte order mark at the start of a file, so the line's own needs another before it.
+                stream.write(BOM_UTF8)
+            stream.write(text)
             for name in counters:
                 counts[name] += run[name].true_count
     system.move(draft, target)

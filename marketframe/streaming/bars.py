@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.dates import on_dates
 from marketframe.functions.prices import is_withdrawal
 from marketframe.jobs.maintenance import refresh_ledger
@@ -35,7 +34,7 @@ def current_bars(updates: DataFrame, output_path: str) -> StreamJob:
         updates.where(is_applicable())
         .dropDuplicates(["update_id"])
         .groupBy(*BAR_KEY)
-        .agg(*exprs("max(update_id) AS update_id", *of_winner, "count(*) AS versions"))
+        .agg(F.expr("max(update_id) AS update_id"), *map(F.expr, of_winner), F.expr("count(*) AS versions"))
     )
     return StreamJob(winners, output_path, table.upsert, lambda: standing_bars(table.read()))
 
@@ -77,7 +76,9 @@ def running_backtest(updates: DataFrame, output_path: str, daily_limit: float) -
     return _following_bars(updates, output_path, refresh, with_totals)
 
 
-def portfolio_loss_alerts(updates: DataFrame, portfolios: DataFrame, output_path: str, below: float = 0.98) -> StreamJob:
+def portfolio_loss_alerts(
+    updates: DataFrame, portfolios: DataFrame, output_path: str, below: float = 0.98
+) -> StreamJob:
     """Keep ``alerts`` current: the portfolios and dates whose mean factor is ``below`` the limit, as long as it is."""
     alerts = VersionedTable(updates.sparkSession, f"{output_path}/alerts", ["portfolio_id", "trade_date"])
 
@@ -88,7 +89,9 @@ def portfolio_loss_alerts(updates: DataFrame, portfolios: DataFrame, output_path
     return _following_bars(updates, output_path, refresh, alerts.read)
 
 
-def update_lateness(updates: DataFrame, output_path: str, late_seconds: int = 600, forget_after: str | None = None) -> StreamJob:
+def update_lateness(
+    updates: DataFrame, output_path: str, late_seconds: int = 600, forget_after: str | None = None
+) -> StreamJob:
     """Keep ``hours`` current: per hour of sending, how many updates came and how many were repeated, unusable or late.
 
     By default every hour stays open for good. A delay such as ``forget_after='7 days'`` sets a
@@ -107,14 +110,12 @@ def update_lateness(updates: DataFrame, output_path: str, late_seconds: int = 60
         distinct.unionByName(updates.selectExpr("sent_at", "true AS delivery"), allowMissingColumns=True)
         .groupBy(F.window("sent_at", "1 hour"))
         .agg(
-            *exprs(
-                "count(delivery) AS deliveries",
-                "count(delay) AS updates",
-                "count_if(withdrawal) AS withdrawals",
-                "count_if(faulty) AS faulty",
-                f"count_if(delay > {late_seconds * 1_000_000}) AS late_updates",
-                "max(delay) AS max_delay_micros",
-            )
+            F.expr("count(delivery) AS deliveries"),
+            F.expr("count(delay) AS updates"),
+            F.expr("count_if(withdrawal) AS withdrawals"),
+            F.expr("count_if(faulty) AS faulty"),
+            F.expr(f"count_if(delay > {late_seconds * 1_000_000}) AS late_updates"),
+            F.expr("max(delay) AS max_delay_micros"),
         )
         .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
@@ -122,9 +123,12 @@ def update_lateness(updates: DataFrame, output_path: str, late_seconds: int = 60
 
 
 def _following_bars(
-    updates: DataFrame, output_path: str, refresh: Callable[[DataFrame, Set[date]], None], result: Callable[[], DataFrame]
+    updates: DataFrame,
+    output_path: str,
+    refresh: Callable[[DataFrame, Set[date]], None],
+    result: Callable[[], DataFrame],
 ) -> StreamJob:
-    """A job that keeps ``bars`` and, after each batch, calls ``refresh`` with all standing bars and the touched dates."""
+    """A job that keeps ``bars`` and after each batch calls ``refresh`` with them and the touched dates."""
     table = VersionedTable(updates.sparkSession, f"{output_path}/bars", BAR_KEY)
 
     def apply_batch(winners: DataFrame) -> None:

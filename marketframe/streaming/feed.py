@@ -11,18 +11,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import exprs
 from marketframe.functions.dates import parse_period
 from marketframe.operators.feed import rejection_reason
-from marketframe.operators.quotes import enrich_quotes, filter_date_range, is_quote, parse_lines, select_symbols, vendor_quotes
+from marketframe.operators.quotes import (
+    enrich_quotes,
+    filter_date_range,
+    is_quote,
+    parse_lines,
+    select_symbols,
+    vendor_quotes,
+)
 from marketframe.sources.versioned_table import VersionedTable
 from marketframe.streaming.job import StreamJob
 
 LINE_KEY = ["fetch_id", "line_no"]
 
 
-def quote_ingest(feed: DataFrame, listings: DataFrame, output_path: str, start: date | str, end: date | str) -> StreamJob:
-    """Append each listed symbol's quote strictly between two dates to ``quotes``, and malformed lines to ``quarantine``, once."""
+def quote_ingest(
+    feed: DataFrame, listings: DataFrame, output_path: str, start: date | str, end: date | str
+) -> StreamJob:
+    """Append the listed symbols' quotes of the period to ``quotes`` and malformed lines to ``quarantine``, once."""
     start, end = parse_period(start, end)
     quotes = VersionedTable(feed.sparkSession, f"{output_path}/quotes", LINE_KEY)
     quarantine = VersionedTable(feed.sparkSession, f"{output_path}/quarantine", LINE_KEY)
@@ -31,7 +39,13 @@ def quote_ingest(feed: DataFrame, listings: DataFrame, output_path: str, start:
         enrich_quotes(parse_lines(feed))
         .withColumn("reason", rejection_reason())
         .selectExpr(
-            "fetch_id", "int(line_no) AS line_no", "symbol", *quote_columns, "reason", "field_count", "if(reason IS NULL, NULL, line) AS line"
+            "fetch_id",
+            "int(line_no) AS line_no",
+            "symbol",
+            *quote_columns,
+            "reason",
+            "field_count",
+            "if(reason IS NULL, NULL, line) AS line",
         )
     )
 
@@ -73,15 +87,19 @@ def _judge_requests(requests: DataFrame, quotes: DataFrame, timeout_seconds: int
         quotes.join(requests, "fetch_id")
         .where(delay.between(0, timeout_seconds * 1_000_000))
         .groupBy("fetch_id")
-        .agg(*exprs("count(DISTINCT line_no) AS timely_quotes", "min(received_at) AS first_quote_at"))
+        .agg(F.expr("count(DISTINCT line_no) AS timely_quotes"), F.expr("min(received_at) AS first_quote_at"))
     )
     return requests.join(timely, "fetch_id", "left").selectExpr(
-        "fetch_id", "symbol", "coalesce(timely_quotes, 0) AS timely_quotes", "first_quote_at", "timely_quotes IS NULL AS timed_out"
+        "fetch_id",
+        "symbol",
+        "coalesce(timely_quotes, 0) AS timely_quotes",
+        "first_quote_at",
+        "timely_quotes IS NULL AS timed_out",
     )
 
 
 def _fetch_ranges(batch: DataFrame) -> Column:
-    """A filter of a few ranges that cover the batch's fetch ids. Ids rise with time, so it skips most of a table's files.
+    """A few ranges that cover the batch's fetch ids. Ids rise with time, so they skip most of a table's files.
 
     Ids are grouped by the power of two of their age, so that one old line does not stretch a range over all history.
     """

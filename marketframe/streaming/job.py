@@ -51,7 +51,7 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It runs at an interval such as ``'30 seconds'``, or else stops once it has caught up."""
+        """Start or resume the job, to run at an interval such as ``'30 seconds'`` or else until it has caught up."""
         require_paths(output_path=self.output_path)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (

@@ -21,7 +21,9 @@ ODD_LINES = ["", ",,,", '{"Note": "try again"}', "<html>" + "é" * 5000, "timest
 EPOCH = datetime(2024, 3, 22, tzinfo=UTC)
 
 DATES = [date(2019, 12, 31), date(2020, 1, 2), date(2020, 2, 29), date(2022, 2, 28)]
-DATES += [day for offset in range(640) if (day := date(2022, 7, 18) + timedelta(offset)).weekday() < 5 or offset % 97 == 0]
+DATES += [
+    day for offset in range(640) if (day := date(2022, 7, 18) + timedelta(offset)).weekday() < 5 or offset % 97 == 0
+]
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -34,7 +36,11 @@ def awkward_tables() -> dict[str, list[dict]]:
         "feed_lines": feed_lines,
         "stored_lines": _stored_lines(chance),
         "listings": [
-            dict(symbol=symbol, sector=["Tech", "tech", None][index % 3], industry=["one", "one", "two", "one", None][index % 5])
+            dict(
+                symbol=symbol,
+                sector=["Tech", "tech", None][index % 3],
+                industry=["one", "one", "two", "one", None][index % 5],
+            )
             for index, symbol in enumerate(["AAA", "TWIN", "NEVER", "FLAT", *SYMBOLS[4:-2], "BBB"])
         ],
         "portfolios": _portfolios(chance),
@@ -106,7 +112,9 @@ def _bar_updates(chance: random.Random) -> list[dict]:
         sent_at = EPOCH + timedelta(minutes=5 * update_id)
         delay = timedelta(seconds=chance.choice([-5, 1, 600, 600.000001, 90_000]))
         bar = dict(symbol=symbol, trade_date=day, open_price=opening, adj_close=close, volume=chance.choice([5, None]))
-        rows += [bar | dict(update_id=update_id, sent_at=sent_at, received_at=sent_at + delay)] * chance.choice([1, 1, 2])
+        rows += [
+            bar | dict(update_id=update_id, sent_at=sent_at, received_at=sent_at + delay)
+        ] * chance.choice([1, 1, 2])
     chance.shuffle(rows)
     return rows
 
@@ -142,7 +150,9 @@ def _feed(chance: random.Random) -> tuple[list[dict], list[dict]]:
         if fetch_id != 5:
             failure = dict(kind="io", detail=None) if fetch_id % 9 == 0 else None
             announced = chance.choice([size, size, size + 3, size - 3, None])
-            requests.append(dict(fetch_id=fetch_id, symbol=symbol, requested_at=asked, content_length=announced, failure=failure))
+            requests.append(
+                dict(fetch_id=fetch_id, symbol=symbol, requested_at=asked, content_length=announced, failure=failure)
+            )
         delays = chance.sample([-1, 0, 300, 300.000001, 100_000], 2)
         for line_no, line in enumerate(lines):
             received_at = asked + timedelta(seconds=chance.choice(delays))

@@ -74,5 +74,11 @@ def write_panel_store(folder: Path) -> str:
     folder.mkdir()
     for row in panel_rows():
         with open(folder / f"{row['symbol']}.csv", "a") as file:
-            print(vendor_line(row["trade_date"], row["open_price"], row["adj_close"]), row["symbol"], 0, sep=",", file=file)
+            print(
+                vendor_line(row["trade_date"], row["open_price"], row["adj_close"]),
+                row["symbol"],
+                0,
+                sep=",",
+                file=file,
+            )
     return str(folder)

@@ -22,13 +22,17 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     flat = [field for field in actual.schema if not pa.types.is_nested(field.type)]
-    assert [(field.name, field.type.id) for field in flat] == [(field.name, expected[field.name].type.id) for field in flat]
+    assert [(field.name, field.type.id) for field in flat] == [
+        (field.name, expected[field.name].type.id) for field in flat
+    ]
 
     order = [(field.name, "ascending") for field in sorted(flat, key=lambda field: pa.types.is_floating(field.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
             assert actual[name].is_null().equals(expected[name].is_null()), name
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+            np.testing.assert_allclose(
+                actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name
+            )
         else:
             assert actual[name].to_pylist() == expected[name].to_pylist(), name

@@ -24,7 +24,8 @@ def test_from_landed_responses_to_a_report(run, tmp_path):
         (tmp_path / "landing" / f"{symbol}.csv").write_text("\n".join(lines))
     (tmp_path / "scenarios.csv").write_text("scenario_id,daily_limit,trading_window\nweek,100,5\n")
 
-    run(f"ingest --landing {tmp_path}/landing --store {tmp_path}/store --start 2020-01-01 --end 2020-02-01 --symbols AAA")
+    period = "--start 2020-01-01 --end 2020-02-01"
+    run(f"ingest --landing {tmp_path}/landing --store {tmp_path}/store {period} --symbols AAA")
     run(f"report --store {tmp_path}/store --output {tmp_path}/out --scenarios {tmp_path}/scenarios.csv --trade-on next")
     assert [file.name for file in tmp_path.glob("store/*.csv")] == ["AAA.csv"]
     assert (tmp_path / "out/result-week/report.txt").read_text().splitlines()[:3] == [

@@ -70,12 +70,13 @@ def test_ingest_refuses_bad_dates_before_it_writes(spark, tmp_path, start, end):
     assert files_in(tmp_path) == {}
 
 
-def test_a_stopped_refresh_leaves_whole_files_and_a_restart_finishes_it(spark, tmp_path):
+def test_a_stopped_refresh_leaves_whole_files_and_a_restart_finishes_it(spark, tmp_path, tmp_path_factory):
     old = {f"{symbol}.csv": f"{vendor_line('2019-05-06', 1, 2)},{symbol},1\n" for symbol in ("AAA", "OTHER")}
     for name, text in old.items():
         (tmp_path / name).write_text(text)
     untouched = (tmp_path / "OTHER.csv").stat().st_mtime_ns
-    arguments = panel_feed(spark), listings(spark, "AAA", "BBB", "OTHER"), tmp_path, "2020-01-01", "2020-02-01"
+    inputs = panel_feed(spark), listings(spark, "AAA", "BBB", "CCC", "OTHER")
+    arguments = *inputs, tmp_path, tmp_path_factory.mktemp("refresh"), "2020-01-01", "2020-02-01"
 
     # A folder in the place of a file makes the task that writes it fail.
     obstacle = tmp_path / "BBB.csv"
@@ -85,8 +86,12 @@ def test_a_stopped_refresh_leaves_whole_files_and_a_restart_finishes_it(spark, t
     after_stop = (tmp_path / "AAA.csv").read_text()
     obstacle.rmdir()
 
-    outcomes = {row.file_name: (row.outcome, row.dated_lines) for row in ingest.refresh_quote_store(*arguments).collect()}
-    assert outcomes == {"AAA.csv": ("replaced", 5), "BBB.csv": ("created", 4), "OTHER.csv": ("kept", 1)}
+    assert sorted(row[:4] for row in ingest.refresh_quote_store(*arguments).collect()) == [
+        ("AAA.csv", "replaced", 1, 5),
+        ("BBB.csv", "created", None, 4),
+        ("CCC.csv", "created", None, 4),
+        ("OTHER.csv", "kept", 1, 1),
+    ]
     assert after_stop in (old["AAA.csv"], (tmp_path / "AAA.csv").read_text())
     assert (tmp_path / "OTHER.csv").stat().st_mtime_ns == untouched
 
@@ -137,7 +142,7 @@ def test_a_restart_does_not_repeat_a_finished_ingest(spark, tmp_path, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(comparison, "run_comparison", stop_here)
         run()
-    monkeypatch.setattr(comparison, "ingest_feed", stop_here)
+    monkeypatch.setattr(ingest, "ingest_feed", stop_here)
     assert run().first().gross_value == approx(246.1)
     assert len((tmp_path / "out" / "result-whole" / "report.txt").read_text().splitlines()) == 8
 
@@ -154,7 +159,9 @@ def test_bar_updates_may_come_in_any_batches_and_again(spark, awkward_dir, tmp_p
     assert_same_table(result.toArrow(), at_once)
     assert rows_of_last_write(spark, tmp_path / "bars").count() == 0
 
-    ignored = [row.update_id for row in VersionedTable(spark, tmp_path / "ignored_updates", ["update_id"]).read().collect()]
+    ignored = [
+        row.update_id for row in VersionedTable(spark, tmp_path / "ignored_updates", ["update_id"]).read().collect()
+    ]
     assert len(ignored) == len(set(ignored)) > 0
     assert not set(ignored) & set(at_once["update_id"].to_pylist())
 
@@ -170,7 +177,10 @@ def test_responses_may_be_merged_in_any_batches_and_again(spark, awkward_dir, tm
 
 def test_the_ledger_is_rewritten_only_around_the_touched_dates(spark, tmp_path):
     bars = frame(spark, "daily_bars", panel_rows())
-    withdrawals = [dict(update_id=index, symbol=symbol, trade_date=january(6)) for index, symbol in enumerate(["AAA", "BBB", "CCC"])]
+    withdrawals = [
+        dict(update_id=index, symbol=symbol, trade_date=january(6))
+        for index, symbol in enumerate(["AAA", "BBB", "CCC"])
+    ]
     for _ in range(2):
         ledger = maintenance.update_backtest_ledger(bars, frame(spark, "bar_updates", withdrawals), tmp_path, 100)
         values = {row.trade_date.day: (row.gross_value, row.gross_before) for row in ledger.collect()}

@@ -60,7 +60,10 @@ def valid_bars_of(data_dir):
 
 def bars_with_moves(spark, moves):
     """Bars for a matrix of symbols by consecutive days."""
-    prices = [(FIRST_DAY + timedelta(day), f"S{row:03d}", 100.0, 100 * (1 + move)) for (row, day), move in np.ndenumerate(moves)]
+    prices = [
+        (FIRST_DAY + timedelta(day), f"S{row:03d}", 100.0, 100 * (1 + move))
+        for (row, day), move in np.ndenumerate(moves)
+    ]
     return frame(spark, "daily_bars", bar_rows(prices))
 
 
@@ -102,19 +105,24 @@ def assert_least_risk(rows, moves):
 def test_minimum_variance_weights_are_optimal(spark, data_dir):
     result = local(queries.minimum_variance_weights(spark, data_dir))
     for portfolio_id, moves in member_moves(data_dir):
-        moves, rows = moves.dropna(axis=1, thresh=60).dropna(how="all").fillna(0), result[result.portfolio_id == portfolio_id]
+        moves, rows = (
+            moves.dropna(axis=1, thresh=60).dropna(how="all").fillna(0), result[result.portfolio_id == portfolio_id]
+        )
         assert sorted(rows.symbol) == list(moves.columns)
         if len(rows):
             assert_least_risk(rows, moves.to_numpy())
 
 
-def test_a_portfolio_too_wide_for_one_task_reaches_the_optimum_too(spark):
+@pytest.mark.parametrize("market_risk", [0.02, 0.0])
+def test_a_portfolio_too_wide_for_one_task_reaches_the_optimum_too(spark, market_risk):
     random = np.random.default_rng(2)
-    moves = random.uniform(0.3, 2, (60, 1)) * random.normal(0, 0.02, 80) + random.normal(0, 0.01, (60, 80))
+    moves = random.uniform(0.3, 2, (300, 1)) * random.normal(0, market_risk, 80) + random.normal(0, 0.01, (300, 80))
     period = dict(start_date=date(2000, 1, 1), end_date=date(2030, 1, 1))
-    rows = [dict(portfolio_id=size, symbols=[f"S{row:03d}" for row in range(size)], **period) for size in (5, 30, 60)]
-    result = local(minimum_variance_weights(frame(spark, "portfolios", rows), bars_with_moves(spark, moves), members_per_task=20))
-    for size in (5, 30, 60):
+    rows = [dict(portfolio_id=size, symbols=[f"S{row:03d}" for row in range(size)], **period) for size in (5, 30, 300)]
+    result = local(
+        minimum_variance_weights(frame(spark, "portfolios", rows), bars_with_moves(spark, moves), members_per_task=20)
+    )
+    for size in (5, 30, 300):
         assert_least_risk(result[result.portfolio_id == size], moves[:size].T)
 
 
@@ -144,7 +152,9 @@ def test_clusters_are_as_tight_as_an_exhaustive_start_finds(spark, data_dir):
 def test_regressions_recover_known_coefficients(spark):
     rows = spark.range(20_000).selectExpr("id % 200 / 50 - 2 AS x", "(id div 200 + 0.5) / 100 AS chance")
     rows = rows.selectExpr("x", "x AS same", "3 * x - 1 AS y", "double(chance < 1 / (1 + exp(0.5 - x))) AS hit")
-    fitted = local(rows.withColumns({"line": fit_linear(rows, ["x", "same"], "y"), "curve": fit_logistic(rows, ["x"], "hit")}))
+    fitted = local(
+        rows.withColumns({"line": fit_linear(rows, ["x", "same"], "y"), "curve": fit_logistic(rows, ["x"], "hit")})
+    )
     assert (fitted.line - fitted.y).abs().max() < 1e-9
     assert (fitted.curve - 1 / (1 + np.exp(0.5 - fitted.x))).abs().max() < 0.002
 

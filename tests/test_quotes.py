@@ -91,5 +91,7 @@ def test_prices_can_be_had_as_they_were_known(spark):
     ]
     revisions = quote_revisions(frame(spark, "feed_lines", rows))
     assert sorted((row.version_no, row.sightings) for row in revisions.collect()) == [(1, 2), (2, 1), (3, 1)]
-    known = {fetch_id: [row.adj_close for row in quotes_as_known(revisions, fetch_id).collect()] for fetch_id in (0, 3, 4, 9)}
+    known = {
+        fetch_id: [row.adj_close for row in quotes_as_known(revisions, fetch_id).collect()] for fetch_id in (0, 3, 4, 9)
+    }
     assert known == {0: [], 3: [2], 4: [3], 9: [2]}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from marketframe.operators import correlation, holdings, partitioning
 from marketframe.operators.components import connected_components
 from marketframe.operators.cross_section import daily_cross_section
+from marketframe.operators.feed import quote_revisions
 from marketframe.operators.ranking import running_totals
 from marketframe.plans.catalog import all_queries, duckdb_sql
 from marketframe.sources.tables import read_table
-from tests.building import bar_rows, frame, january
+from tests.building import bar_rows, frame, january, vendor_line
 from tests.comparing import assert_same_table, run_duckdb
 
 QUERIES = all_queries()
@@ -63,6 +65,20 @@ def test_one_group_is_ranked_across_many_slices(spark, everything_hot):
     assert {row.id: (row.running_count, row.running_sum, row.group_size) for row in result} == expected
 
 
+@pytest.mark.parametrize("run_lengths", [[900], [1, 500, 2, 3, 1, 90, 1], [1] * 300])
+def test_the_versions_of_one_hot_quote_are_joined_across_slices(spark, everything_hot, run_lengths):
+    closes = [1 + run % 2 for run, length in enumerate(run_lengths) for _ in range(length)]
+    rows = [
+        dict(fetch_id=fetch_id, line_no=0, symbol="AAA", line=vendor_line(january(2), 1, close))
+        for fetch_id, close in enumerate(closes)
+    ]
+    versions = quote_revisions(frame(spark, "feed_lines", rows)).orderBy("version_no").toArrow().to_pydict()
+    starts = [0, *accumulate(run_lengths[:-1])]
+    assert versions["version_no"] == list(range(1, len(starts) + 1))
+    assert versions["sightings"] == run_lengths
+    assert (versions["from_fetch_id"], versions["to_fetch_id"]) == (starts, [*starts[1:], None])
+
+
 def test_components_of_long_chains_and_a_hub(spark):
     nodes = random.Random(5).sample(range(400), 400)
     chain, star = nodes[:300], nodes[300:]

@@ -17,7 +17,9 @@ from tests.building import frame
 
 
 def pairs(spark, **values):
-    return frame(spark, "listings", [dict(symbol=key, sector=value) for key, value in values.items()]).select("symbol", "sector")
+    return frame(
+        spark, "listings", [dict(symbol=key, sector=value) for key, value in values.items()]
+    ).select("symbol", "sector")
 
 
 def content(table):
@@ -25,9 +27,11 @@ def content(table):
 
 
 def test_any_symbol_stays_inside_the_folder_and_comes_back(spark, tmp_path):
-    symbols = ["..", "../up", "/root", "_hidden", ".hidden", "a b+c", "%41", "x:y", "[*]{?}", "株", "", "pad "]
+    symbols = ["..", "../up", "/root", "_hidden", ".hidden", "a b+c", "%41", "x:y", "[*]{?}", "株", "", "pad ", "\ufeff"]
     folder = tmp_path / "with space"
-    land_responses(frame(spark, "feed_lines", [dict(symbol=symbol, line_no=0, line=symbol) for symbol in symbols]), folder)
+    land_responses(
+        frame(spark, "feed_lines", [dict(symbol=symbol, line_no=0, line=symbol) for symbol in symbols]), folder
+    )
     assert list(tmp_path.iterdir()) == [folder]
     assert {row.symbol: row.line for row in read_raw_quotes(spark, folder).collect()} == dict(zip(symbols, symbols))
 

@@ -43,7 +43,14 @@ def test_positions_and_their_values(panel):
     positions = backtest.allocate_proportional(panel, 100, 5, trade_on="next")
     amounts = {(row.signal_date.day, row.trade_date.day, row.symbol): row.amount for row in positions.collect()}
     assert amounts == approx(
-        {(2, 3, "AAA"): 75, (2, 3, "BBB"): 25, (3, 6, "BBB"): 80, (3, 6, "CCC"): 20, (7, 8, "AAA"): 50, (7, 8, "CCC"): 50}
+        {
+            (2, 3, "AAA"): 75,
+            (2, 3, "BBB"): 25,
+            (3, 6, "BBB"): 80,
+            (3, 6, "CCC"): 20,
+            (7, 8, "AAA"): 50,
+            (7, 8, "CCC"): 50,
+        }
     )
     values = sorted(row.gross_value for row in backtest.value_positions(positions, panel).collect())
     assert values == approx([18, 27, 52.5, 73.5, 80])
@@ -69,7 +76,9 @@ def test_bad_arguments_are_refused(panel):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_the_benchmark_does_not_depend_on_partitioning(spark, panel, partitions):
-    row = benchmark.bootstrap_benchmark(panel.repartition(partitions), scenarios(spark, whole=(100, 5)), trade_on="previous").first()
+    row = benchmark.bootstrap_benchmark(
+        panel.repartition(partitions), scenarios(spark, whole=(100, 5)), trade_on="previous"
+    ).first()
     assert row[1:] == approx((300, 6, 322.5, 321.375, 314.5, 294.5))
 
 
@@ -92,7 +101,9 @@ def test_draws_are_poisson_and_the_same_in_sql_and_numpy(spark):
 
 def test_the_excess_over_a_cap_is_passed_on_more_than_once(spark):
     changes = {"A": 1000, "B": 100, "C": 3, "D": 2, "E": 2, "F": 1}
-    bars = frame(spark, "daily_bars", bar_rows([(january(2), symbol, 1, 1 + change) for symbol, change in changes.items()]))
+    bars = frame(
+        spark, "daily_bars", bar_rows([(january(2), symbol, 1, 1 + change) for symbol, change in changes.items()])
+    )
     amounts = {row.symbol: row.amount for row in capped_allocation(bars, 24).collect()}
     assert amounts == approx({"A": 8, "B": 8, "C": 3, "D": 2, "E": 2, "F": 1})
 
