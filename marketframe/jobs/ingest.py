@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterable
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +21,21 @@ from marketframe.operators.quotes import (
     strictly_between,
 )
 from marketframe.sources.filesystem import make_folder, require_paths
-from marketframe.sources.quote_files import land_responses, read_quotes, read_raw_quotes, write_quotes
+from marketframe.sources.quote_files import (
+    land_responses,
+    read_quotes,
+    read_raw_quotes,
+    unreadable_responses,
+    write_quotes,
+)
 from marketframe.sources.scratch import scratch_folder
 from marketframe.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# Spark's error class for a file that could not be read in any attempt.
+READ_FAILURE = "FAILED_READ_FILE"
+
 
 def ingest_responses(
     spark: SparkSession,
@@ -38,22 +48,28 @@ def ingest_responses(
     """Validate the landed ``SYMBOL.csv`` responses and write their quotes strictly between two dates to the store.
 
     Each symbol's file is replaced whole and other files are left alone, so a rerun leaves the same
-    bytes. A response without any readable quote, such as an error page, leaves a file with only a
-    header and does not hold up the others.
+    bytes. An unreadable response is reported and does not hold up the others: one without any quote,
+    such as an error page, leaves a file with only a header, and one that the storage cannot deliver
+    leaves its symbol's file as it was.
 
     Returns the ingest's report, one row per symbol: ``stock``, ``file_name``, ``quotes_written``,
     ``quotes_out_of_period``, ``lines_malformed`` and whether the response was ``readable``.
     """
     start, end = parse_period(start, end)
     require_paths(landing_path=landing_path, store_path=store_path)
-    raw = read_raw_quotes(spark, landing_path)
-    parsed = parse_lines(raw if symbols is None else select_symbols(raw, symbols))
-    in_period = strictly_between(start, end)
-    tallies = {"quotes_out_of_period": is_quote() & ~in_period, "lines_malformed": ~is_quote() & ~F.col("is_header")}
-    quotes = enrich_quotes(parsed, keep=is_quote() & in_period).withColumns(tallies)
-    report = write_quotes(quotes, store_path, list(tallies)).selectExpr(
-        "*", "quotes_written + quotes_out_of_period > 0 AS readable"
-    )
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if symbols is None else select_symbols(rows, symbols)
+
+    try:
+        report = _store_quotes(wanted(read_raw_quotes(spark, landing_path)), store_path, start, end)
+    except Py4JJavaError as error:
+        if READ_FAILURE not in str(error) or (lost := unreadable_responses(spark, landing_path)).isEmpty():
+            raise
+        others = read_raw_quotes(spark, landing_path, skip_unreadable=True).join(lost, "symbol", "left_anti")
+        report = _store_quotes(wanted(others), store_path, start, end).unionByName(
+            wanted(lost).selectExpr("symbol AS stock", "false AS readable"), allowMissingColumns=True
+        )
     _log_summary(report)
     return report
 
@@ -114,6 +130,15 @@ def refresh_quote_store(
     )
 
 
+def _store_quotes(raw: DataFrame, store_path: str, start: date, end: date) -> DataFrame:
+    """Write the files in one pass. Dropped lines go along without their text, to be counted per symbol."""
+    in_period = strictly_between(start, end)
+    tallies = {"quotes_out_of_period": is_quote() & ~in_period, "lines_malformed": ~is_quote() & ~F.col("is_header")}
+    quotes = enrich_quotes(parse_lines(raw), keep=is_quote() & in_period).withColumns(tallies)
+    files = write_quotes(quotes, store_path, list(tallies))
+    return files.selectExpr("*", "quotes_written + quotes_out_of_period > 0 AS readable")
+
+
 def _log_summary(report: DataFrame) -> None:
     counts = (f"coalesce(sum({name}), 0)" for name in ("quotes_written", "quotes_out_of_period", "lines_malformed"))
     summary = report.selectExpr("count_if(NOT readable)", "min(if(readable, NULL, stock))", "count(*)", *counts)

@@ -46,25 +46,16 @@ def member_histories(portfolios: DataFrame, daily: DataFrame) -> DataFrame:
     names = ["trade_date", *(name for name in daily.columns if name not in ("symbol", "trade_date"))]
     packed = (
         daily.groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct(*names))).alias("rows"))
-        .selectExpr(
-            "symbol",
-            f"struct({', '.join(f'rows.{name} AS {name}' for name in names)}) AS whole",
-            "array_compact(rows.trade_date) AS dates",
-        )
+        .agg(F.sort_array(F.collect_list(F.struct(*names))).alias("rows"), F.collect_list("trade_date").alias("dates"))
+        .select("symbol", "dates", F.struct(*(F.col("rows")[name].alias(name) for name in names)).alias("whole"))
     )
-
-    def dates_before(day: str) -> str:
-        # A day's place among the sorted dates. This is far faster than testing each date in a lambda.
-        return f"int(array_position(sort_array(dates || array(coalesce({day}, DATE '1970-01-01'))), {day})) - 1"
-
     members = portfolio_members(portfolios)
+    bounds = f"struct({_dates_before('start_date + 1')} AS skipped, {_dates_before('end_date')} AS reached)"
     cut = (f"slice(whole.{name}, skipped + 1, day_count) AS {name}" for name in names)
     return (
         salted_join(members, packed, "symbol", "portfolio_id")
-        .selectExpr(
-            "*", f"inline(array(({dates_before('start_date + 1')}, {dates_before('end_date')}))) AS (skipped, reached)"
-        )
+        # The generator keeps a later filter on the day count from searching the dates again.
+        .selectExpr("*", f"inline(array({bounds}))")
         .selectExpr("*", "greatest(reached - skipped, 0) AS day_count")
         .selectExpr(*members.columns, "day_count", f"struct({', '.join(cut)}) AS history")
     )
@@ -96,3 +87,12 @@ def portfolio_means(portfolios: DataFrame, daily: DataFrame, value: str) -> Data
         .groupBy("portfolio_id", "trade_date")
         .agg(F.avg(value).alias(value), F.max("fund").alias("fund"))
     )
+
+
+def _dates_before(day: str) -> str:
+    """How many of ``dates`` lie before ``day``, found as the place it takes when sorted in among them.
+
+    The coalesce only tells Spark that there is no null, so that it sorts plain integers. That is
+    several times faster than testing each date in a lambda.
+    """
+    return f"int(array_position(sort_array(dates || array(coalesce({day}, DATE '1970-01-01'))), {day})) - 1"

@@ -12,18 +12,17 @@ from marketframe.sources.scratch import checkpoint, materialize
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-# A key is hot if it holds more rows than this setting allows. The default is a few seconds of work for one task.
-ROWS_PER_TASK_SETTING = "spark.marketframe.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 500_000
-
-# It is also hot if it holds this share of all rows, unless these are too few to matter.
-HOT_SHARE = 0.1
+# A key is hot if it alone makes up this part of a task's fair share of the rows, unless these are too few to matter.
+HOT_PART_OF_TASK = 0.5
 NEGLIGIBLE_ROWS = 5000
 
 LOAD_BUCKETS = 1024
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 100
 
+# Cutting a key into more parts than this per task would copy more rows and balance no better.
+MAX_PARTS_PER_TASK = 8
+
 
 def task_count(frame: DataFrame) -> int:
     """The partition count to ask for where Spark cannot size partitions by their bytes.
@@ -36,14 +35,9 @@ def task_count(frame: DataFrame) -> int:
     return min(configured, context.defaultParallelism) if context.master.startswith("local") else configured
 
 
-def rows_per_task(frame: DataFrame) -> int:
-    """The most rows of one key that the session lets a single task take on."""
-    return int(frame.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-
-
 def is_hot(frame: DataFrame, key_rows: float, all_rows: int) -> bool:
     """Whether a key with ``key_rows`` of the frame's ``all_rows`` is too much for one task."""
-    return key_rows > min(rows_per_task(frame), max(HOT_SHARE * all_rows, NEGLIGIBLE_ROWS))
+    return key_rows > max(HOT_PART_OF_TASK * all_rows / task_count(frame), NEGLIGIBLE_ROWS)
 
 
 def has_hot_key(frame: DataFrame, *key: Column | str) -> bool:
@@ -112,12 +106,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
     A crowded key's left rows are dealt into bands and its right rows into columns, and each tile of
     that grid is joined on its own. All other keys have a single tile and are not copied.
     """
-
-    def parts(frame: DataFrame, name: str) -> DataFrame:
-        count = f"least(ceil(count(*) / {min(NEGLIGIBLE_ROWS, rows_per_task(frame))}), {8 * task_count(frame)})"
-        return frame.groupBy(*key).agg(F.expr(f"{count} AS {name}s")).where(f"{name}s > 1")
-
-    grid = broadcast_if_small(parts(left, "_band").join(parts(right, "_column"), list(key), "full"))
+    bands, columns = _parts(left, key, NEGLIGIBLE_ROWS, "_bands"), _parts(right, key, NEGLIGIBLE_ROWS, "_columns")
+    grid = broadcast_if_small(bands.join(columns, list(key), "full"))
 
     def tiled(frame: DataFrame, own: str, other: str) -> DataFrame:
         return frame.join(grid, list(key), "left").selectExpr(
@@ -137,7 +127,7 @@ def salted_join(many: DataFrame, few: DataFrame, key: str, spread_by: str) -> Da
     up a long history. Here a key gets one salt per ``ROWS_PER_SALT`` rows of ``many``, chosen by
     hashing ``spread_by``, and only the rows of such popular keys are copied in ``few``.
     """
-    popular = many.groupBy(key).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts")).where("_salts > 1")
+    popular = _parts(many, [key], ROWS_PER_SALT, "_salts")
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         with_salt = frame.join(popular, key, "left").selectExpr(*frame.columns, f"{salt} AS _salt")
@@ -145,4 +135,11 @@ def salted_join(many: DataFrame, few: DataFrame, key: str, spread_by: str) -> Da
 
     spread = salted(many, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
     copied = salted(few, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread.hint("shuffle_hash").join(copied, [key, "_salt"]).drop("_salt")
+    # Spark underrates the size of arrays and exploded rows and might broadcast them. A merge join can spill.
+    return spread.hint("merge").join(copied, [key, "_salt"]).drop("_salt")
+
+
+def _parts(frame: DataFrame, key: Sequence[str], rows_per_part: int, name: str) -> DataFrame:
+    """The keys that have to be cut up, with their number of parts in the column ``name``."""
+    parts = f"least(ceil(count(*) / {rows_per_part}), {MAX_PARTS_PER_TASK * task_count(frame)})"
+    return frame.groupBy(*key).agg(F.expr(parts).alias(name)).where(F.col(name) > 1)

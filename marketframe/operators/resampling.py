@@ -7,6 +7,7 @@ number of symbols. Replicates are then spread over the cluster.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +35,13 @@ REPLICATES_AT_ONCE = 256
 
 def bootstrap_dates(days: DataFrame, replicates: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Resample a one-row-per-date table: one row per ``replicate`` and drawn date, with its ``weight``."""
+    weight = poisson_weight(seed, "replicate", "trade_date").cast("long")
     return (
         days.repartition(task_count(days), "trade_date")
         .selectExpr(f"explode(sequence(0, {replicates - 1})) AS replicate", "*")
-        .withColumn("weight", F.explode(F.array_remove(F.array(poisson_weight(seed, "replicate", "trade_date")), 0)))
-        .withColumn("weight", F.col("weight").cast("long"))
+        # The generator keeps the filter from hashing a second time.
+        .withColumn("weight", F.explode(F.array(weight)))
+        .where("weight > 0")
     )
 
 
@@ -76,9 +79,9 @@ def bootstrap_intervals(bars: DataFrame, scenarios: DataFrame, replicates: int,
     """For each scenario and reported percentile of the benchmark, its mean and 95% interval over many resamples."""
     days = checkpoint(trading_days(bars, trade_on="previous", window=widest_window(scenarios)))
     funded = checkpoint(
-        scenario_days(days, scenarios).groupBy("scenario_id").agg(
-            F.count("*").alias("window_length"), *capital_columns()
-        )
+        scenario_days(days, scenarios)
+        .groupBy("scenario_id")
+        .agg(F.count("*").alias("window_length"), *capital_columns())
     )
     # A negative capital reverses the order of the values, so it takes the percentile from the other end.
     levels = sorted({*REPORT_LEVELS, *(100 - level for level in REPORT_LEVELS)})
@@ -113,20 +116,18 @@ def bootstrap_to_precision(
     A scenario is reported at the first multiple of ``step`` replicates that is enough, or else at
     ``max_replicates``. Replicates are drawn in growing batches, for the scenarios still open.
     """
+    if not 0 < step <= max_replicates:
+        raise ValueError("step must lie between 1 and max_replicates")
     days = checkpoint(trading_calendar(bars, MEAN_FACTOR, window=widest_window(scenarios)))
     lengths = checkpoint(in_windows(days, scenarios).groupBy("scenario_id").agg(F.count("*").alias("window_length")))
-    pending, quartiles, drawn = lengths, None, 0
-    while True:
+    pending, batches, drawn = lengths, [], 0
+    while drawn == 0 or (drawn < max_replicates and not pending.isEmpty()):
         batch = range(drawn, min(max(5 * drawn, 10 * step), max_replicates))
-        fresh = checkpoint(replicate_percentiles(days, pending, batch, [25], seed))
-        quartiles, drawn = fresh if quartiles is None else quartiles.unionByName(fresh), batch.stop
-        progress = _precision_reached(quartiles, lengths, drawn, step, target_error)
-        if drawn == max_replicates:
-            break
-        progress = checkpoint(progress)
+        batches.append(checkpoint(replicate_percentiles(days, pending, batch, [25], seed)))
+        drawn = batch.stop
+        quartiles = reduce(DataFrame.unionByName, batches)
+        progress = checkpoint(_precision_reached(quartiles, lengths, drawn, step, target_error))
         pending = progress.where("NOT converged")
-        if pending.isEmpty():
-            break
     return lengths.join(progress, "window_length").drop("window_length")
 
 

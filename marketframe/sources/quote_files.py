@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.sources.text_files import read_text_files, write_text_files
+from marketframe.sources.text_files import read_text_files, unreadable_files, write_text_files
 
 # The fields of a vendor line, in order. A stored line adds two more.
 VENDOR_FIELDS = (
@@ -47,13 +47,18 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = L
     write_text_files(named.selectExpr(f"{piece} AS subfolder", "file_name", "line_no AS position", "line"), folder)
 
 
-def read_raw_quotes(spark: SparkSession, folder: str) -> DataFrame:
+def read_raw_quotes(spark: SparkSession, folder: str, *, skip_unreadable: bool = False) -> DataFrame:
     """Landed responses as ``symbol``, ``position`` and ``line``. The symbol is not in a line but in the file's name."""
-    return read_text_files(spark, folder, CSV_FILES).selectExpr(
+    return read_text_files(spark, folder, CSV_FILES, skip_unreadable=skip_unreadable).selectExpr(
         f"{SYMBOL_OF_FILE} AS symbol", "struct(subfolder, position.*) AS position", "line"
     )
 
 
+def unreadable_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``symbol`` of each landed response that cannot be read to its end."""
+    return unreadable_files(spark, folder, CSV_FILES).selectExpr(f"{SYMBOL_OF_FILE} AS symbol")
+
+
 def write_quotes(quotes: DataFrame, folder: str, tallies: Sequence[str] = ()) -> DataFrame:
     """Replace ``<stock>.csv`` for every stock in ``quotes``: a header, then its quotes by ``position``.
 

@@ -28,25 +28,27 @@ from marketframe.sources.scratch import checkpoint
 FILE_KEY = ("subfolder", "file_name")
 
 
-def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_text_files(spark: SparkSession, folder: str, pattern: str, *, skip_unreadable: bool = False) -> DataFrame:
     """The lines of all files under ``folder`` whose names match the glob ``pattern``.
 
     Returns ``subfolder`` (the name of the file's own folder), ``file_name``, ``position`` and
     ``line``. Sorting by ``position`` restores a file's order, also when many tasks read it.
     """
-
-    def name(encoded: str) -> Column:
-        # Spark reports a path as a URI, which adds a layer of encoding to the one on disk.
-        return percent_decode(percent_decode(F.expr(encoded)))
-
-    return spark.read.text(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True).select(
-        name("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)").alias("subfolder"),
-        name("_metadata.file_name").alias("file_name"),
+    return _scan(spark, "text", folder, pattern, skip_unreadable).select(
+        _name("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)").alias("subfolder"),
+        _name("_metadata.file_name").alias("file_name"),
         F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS position"),
         F.expr("value AS line"),
     )
 
 
+def unreadable_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``file_name`` of each matching file that the storage fails to deliver to its end."""
+    listed = _scan(spark, "binaryFile", folder, pattern).select("path", _name("_metadata.file_name").alias("file_name"))
+    delivered = _scan(spark, "binaryFile", folder, pattern, skip_unreadable=True).where("length(content) >= 0")
+    return checkpoint(listed.join(delivered.select("path"), "path", "left_anti").select("file_name").distinct())
+
+
 def write_text_files(
     lines: DataFrame, folder: str, *, header: str | None = None, replace: bool = True, tallies: Sequence[str] = ()
 ) -> DataFrame:
@@ -82,6 +84,16 @@ def write_text_files(
     return checkpoint(content.mapInArrow(write_partition, ", ".join(manifest)))
 
 
+def _scan(spark: SparkSession, file_format: str, folder: str, pattern: str, skip_unreadable: bool = False) -> DataFrame:
+    reader = spark.read.options(ignoreCorruptFiles=skip_unreadable, ignoreMissingFiles=skip_unreadable)
+    return reader.load(str(folder), file_format, pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def _name(encoded: str) -> Column:
+    # Spark reports a path as a URI, which adds a layer of encoding to the one on disk.
+    return percent_decode(percent_decode(F.expr(encoded)))
+
+
 def _safe_name(name: str) -> str:
     """Percent-encode whatever would make a name leave its folder, hide from Spark or upset a file system."""
     return re.sub("^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", quote(name, safe=" ()"))

@@ -9,10 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe.operators.partitioning import SHUFFLE_PARTITIONS_SETTING, rows_per_task, task_count
+from marketframe.operators.partitioning import SHUFFLE_PARTITIONS_SETTING, task_count
 from marketframe.sources.filesystem import require_paths
 from marketframe.sources.tables import SCHEMAS
 
+# How a replay cuts its rows into files and its files into batches.
+MAX_ROWS_PER_FILE = 500_000
 MIN_FILES_PER_BATCH = 3
 MAX_FILES_PER_TASK = 4
 
@@ -31,7 +33,7 @@ def replay(rows: DataFrame, table: str, folder: str, batches: int = 3) -> DataFr
     They come in ``batches`` batches, or in more if a batch would otherwise outgrow the cluster.
     """
     spark = rows.sparkSession
-    rows_per_file = min(math.ceil(rows.count() / (batches * MIN_FILES_PER_BATCH)), rows_per_task(rows))
+    rows_per_file = min(math.ceil(rows.count() / (batches * MIN_FILES_PER_BATCH)), MAX_ROWS_PER_FILE)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = spark.read.format("binaryFile").load(folder).count()
     return read_stream(spark, folder, table, min(math.ceil(files / batches), MAX_FILES_PER_TASK * task_count(rows)))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from marketframe.operators.partitioning import ROWS_PER_TASK_SETTING
+from marketframe.operators import partitioning
 from marketframe.session import build_session
 from marketframe.sources.tables import SCHEMAS
 from tests.awkward_tables import awkward_tables
@@ -49,8 +49,7 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def everything_hot(spark):
+def everything_hot(monkeypatch):
     """Make every key count as hot, so that small tables take the plans meant for skewed ones."""
-    spark.conf.set(ROWS_PER_TASK_SETTING, "2")
-    yield
-    spark.conf.unset(ROWS_PER_TASK_SETTING)
+    monkeypatch.setattr(partitioning, "HOT_PART_OF_TASK", 0)
+    monkeypatch.setattr(partitioning, "NEGLIGIBLE_ROWS", 2)

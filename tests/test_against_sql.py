@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketframe.plans.catalog import all_queries, duckdb_sql
@@ -43,14 +45,22 @@ def check(spark, name, data_dir):
     assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_duckdb(duckdb_sql(QUERIES[name]), data_dir))
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module")
+def finished_checks(request, spark):
+    """Run the selected checks side by side: on tables this small, one query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "finished_checks" in item.fixturenames]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in selected}
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(check, spark, case["name"], folders[case["tables"]])
+            for case in selected
+        }
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_on_sample_tables_and_odd_rows(finished_checks, name, tables):
+    finished_checks[name, tables].result()
 
 
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)

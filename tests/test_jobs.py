@@ -5,6 +5,9 @@ The vendor messages and damaged lines are made up for the tests.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import pytest
 from pytest import approx
 
@@ -15,6 +18,9 @@ from marketframe.sources.versioned_table import VersionedTable
 from tests.building import frame, january, listings, panel_rows, scenarios, vendor_line, write_panel_store
 from tests.comparing import assert_same_table
 
+# Linux refuses to open this for reading, even for root.
+WRITE_ONLY_FILE = Path("/sys/bus/cpu/uevent")
+
 HEADER = ",".join(STORED_FIELDS)
 RESPONSE = """\
 timestamp,open,high,low,close,adjusted_close,volume,dividend_amount,split_coefficient
@@ -63,6 +69,28 @@ def test_ingest_writes_the_same_files_every_time_and_reports_unreadable_response
     assert "no readable quote, among them that for 'BAD'" in caplog.text
 
 
+def make_unreadable(path):
+    if os.geteuid() != 0:
+        path.write_text(RESPONSE)
+        path.chmod(0)
+    elif WRITE_ONLY_FILE.exists():
+        path.symlink_to(WRITE_ONLY_FILE)
+    else:
+        pytest.skip("every file is readable for this user")
+
+
+def test_a_response_that_the_storage_cannot_deliver_does_not_stop_the_others(spark, tmp_path):
+    landing, store = tmp_path / "landing", tmp_path / "store"
+    write_panel_store(store)
+    before = files_in(store)
+    landing.mkdir()
+    (landing / "AAA.csv").write_text(RESPONSE)
+    make_unreadable(landing / "BBB.csv")
+    report = ingest.ingest_responses(spark, landing, store, "2020-01-02", "2020-01-09")
+    assert dict(report.select("stock", "readable").collect()) == {"AAA": True, "BBB": False}
+    assert [name for name, text in files_in(store).items() if text != before[name]] == ["AAA.csv"]
+
+
 @pytest.mark.parametrize(("start", "end"), [(None, "2020-01-09"), ("2020-01-02", "9 Jan 2020")])
 def test_ingest_refuses_bad_dates_before_it_writes(spark, tmp_path, start, end):
     with pytest.raises(ValueError, match="yyyy-MM-dd"):

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from marketframe.functions.draws import draw_matrix, poisson_weight_matrix
@@ -99,6 +100,23 @@ def test_draws_are_poisson_and_the_same_in_sql_and_numpy(spark):
     assert drawn == {(replicate, days[day]): weight for (replicate, day), weight in np.ndenumerate(weights) if weight}
 
 
+@pytest.mark.parametrize(("trade_on", "gross_value"), [("previous", 31626.128691), ("next", 31832.115143)])
+def test_known_figures_on_a_long_ragged_panel(spark, medium_dir, trade_on, gross_value):
+    """The prices are made up for the test from order lines: ten symbols, with about one bar in eleven missing."""
+    bars = (
+        spark.read.parquet(f"{medium_dir}/lineitem.parquet")
+        .groupBy(F.expr("date(l_shipdate) AS trade_date"), F.expr("string(l_suppkey % 10) AS symbol"))
+        .agg(
+            F.expr("5000 + sum(bigint(rint(l_extendedprice * 100))) % 10000 AS open_cents"),
+            F.expr("sum(l_orderkey + l_partkey) % 601 - 300 AS move_cents"),
+        )
+        .selectExpr("*", "open_cents / 100 AS open_price", "(open_cents + move_cents) / 100 AS adj_close")
+    )
+    row = benchmark.compare_strategies(bars, scenarios(spark, long=(35, 1000)), trade_on=trade_on).first()
+    assert (row.period_start, row.period_end) == (date(1999, 2, 9), date(2001, 11, 4))
+    assert row[3:] == approx((34930, gross_value, 35454.104011, 35094.811317, 34906.641520, 34756.198610), abs=1e-5)
+
+
 def test_the_excess_over_a_cap_is_passed_on_more_than_once(spark):
     changes = {"A": 1000, "B": 100, "C": 3, "D": 2, "E": 2, "F": 1}
     bars = frame(
