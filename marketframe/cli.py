@@ -40,6 +40,7 @@ OPTIONS = {
     "daily_limit": {"type": float, "help": "money to invest per day"},
     "strict": {"action": "store_true", "help": "fail on an invalid line"},
     "every": {"help": "keep running at an interval such as '30 seconds'; by default stop once caught up"},
+    "forget_after": {"help": "for bars and lateness: bound the state by ignoring updates later than, say, '7 days'"},
     "keep": {"choices": ["bars", "signals", "ledger", "alerts", "lateness"], "help": "the table to keep current"},
     "name": {"choices": list(catalog.all_queries()), "metavar": "NAME", "help": "a query that 'list' shows"},
 }
@@ -123,16 +124,22 @@ def stream_timeouts(spark: SparkSession, data: str, output: str, every: str | No
 
 
 def stream_updates(
-    spark: SparkSession, data: str, output: str, keep: str, daily_limit: float = DAILY_LIMIT, every: str | None = None
+    spark: SparkSession,
+    data: str,
+    output: str,
+    keep: str,
+    daily_limit: float = DAILY_LIMIT,
+    forget_after: str | None = None,
+    every: str | None = None,
 ) -> None:
     """Follow the folder bar_updates.parquet and keep one derived table current."""
     updates = _follow(spark, data, "bar_updates")
     jobs = {
-        "bars": lambda: bar_streams.current_bars(updates, output),
+        "bars": lambda: bar_streams.current_bars(updates, output, forget_after),
         "signals": lambda: bar_streams.daily_signals(updates, read_table(spark, data, "listings"), output, daily_limit),
         "ledger": lambda: bar_streams.running_backtest(updates, output, daily_limit),
         "alerts": lambda: bar_streams.portfolio_loss_alerts(updates, read_table(spark, data, "portfolios"), output),
-        "lateness": lambda: bar_streams.update_lateness(updates, output),
+        "lateness": lambda: bar_streams.update_lateness(updates, output, forget_after=forget_after),
     }
     _run(jobs[keep](), every)
 

@@ -13,7 +13,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 NEWEST_FIRST = "(ORDER BY trade_date DESC)"
 
 
@@ -73,6 +72,12 @@ def restrict_to_window(bars: DataFrame, days: DataFrame) -> DataFrame:
     return bars.join(F.broadcast(days.select("trade_date")), "trade_date", "left_semi")
 
 
+def recent_bars(bars: DataFrame, window: int) -> DataFrame:
+    """The bars of the ``window`` newest dates. The cut is a plain filter, so a long history is dropped in the scan."""
+    oldest = latest_trading_dates(bars, window).agg(F.min("trade_date")).first()[0]
+    return bars.where(F.col("trade_date") >= oldest)
+
+
 def adjacent_trading_date(days: DataFrame, *, trade_on: str) -> DataFrame:
     """Map each ``signal_date`` to its ``trade_date``. The date without a neighbour in the calendar gives no signal."""
     pairs = days.selectExpr("trade_date AS signal_date", f"{direction(trade_on).neighbour} AS trade_date")

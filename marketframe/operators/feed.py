@@ -16,10 +16,13 @@ QUOTE_KEY = ("symbol", "trade_date")
 
 
 def latest_responses(feed: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each listed symbol's newest response, whatever it holds, as distinct ``symbol``, ``line_no`` and ``line``."""
+    """Each listed symbol's newest response, whatever it holds, as ``symbol``, ``line_no`` and ``line``.
+
+    Redelivered lines are still there; landing the responses writes each of them once.
+    """
     newest = select_symbols(feed.groupBy("symbol").agg(F.max("fetch_id").alias("fetch_id")), listings)
     lines = feed.join(broadcast_if_small(newest), ["symbol", "fetch_id"], "left_semi")
-    return lines.select("symbol", "line_no", "line").distinct()
+    return lines.select("symbol", "line_no", "line")
 
 
 def rejection_reason() -> Column:

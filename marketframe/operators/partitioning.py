@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from marketframe.session import is_local
 from marketframe.sources.scratch import checkpoint, materialize
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -31,8 +32,7 @@ def task_count(frame: DataFrame) -> int:
     """
     spark = frame.sparkSession
     configured = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
-    context = spark.sparkContext
-    return min(configured, context.defaultParallelism) if context.master.startswith("local") else configured
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
 
 
 def is_hot(frame: DataFrame, key_rows: float, all_rows: int) -> bool:

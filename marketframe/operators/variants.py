@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.draws import DEFAULT_SEED, draw_digest
-from marketframe.functions.prices import finite
+from marketframe.functions.prices import finite, positive
 from marketframe.operators.bars import SYMBOL_HISTORY, gainers, latest_on_calendar, valid_bars, with_next_bar
 from marketframe.operators.calendar import (
     DIRECTIONS,
     in_windows,
     join_calendar,
+    recent_bars,
     restrict_to_window,
     trading_calendar,
     widest_window,
@@ -38,7 +39,7 @@ SCORE_TOLERANCE = 1e-9
 def backtest_rule_grid(bars: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Each scenario under all eight combinations of trade direction, closing price and weighting, in one shuffle."""
     usable = valid_bars(bars).where(finite("close_price"))
-    days = trading_calendar(usable, window=widest_window(scenarios))
+    days = checkpoint(trading_calendar(usable, window=widest_window(scenarios)))
     rules = list(product(DIRECTIONS, CLOSE_BASES, WEIGHTINGS))
 
     weights = [
@@ -47,7 +48,7 @@ def backtest_rule_grid(bars: DataFrame, scenarios: DataFrame) -> DataFrame:
     ]
     factors = [f"sum({close} / open_price) AS {close}_factor" for close in CLOSE_BASES]
     cells = (
-        cluster_unless_hot(usable, "symbol")
+        cluster_unless_hot(restrict_to_window(usable, days), "symbol")
         .groupBy("symbol", "trade_date")
         .agg(*map(F.expr, weights), *map(F.expr, factors))
     )
@@ -111,7 +112,7 @@ def top_gainer_days(bars: DataFrame, sizes: Sequence[int]) -> DataFrame:
 def top_gainers_backtest(bars: DataFrame, sizes: Sequence[int], daily_limit: float, window: int) -> DataFrame:
     """The next-day backtest when only each day's ``top_k`` best gainers are bought; one row per size."""
     every_size = bars.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(sizes))).alias("top_k"))
-    days = top_gainer_days(bars, sizes).where(F.col("recency") < window)
+    days = top_gainer_days(recent_bars(bars.where(positive(*SIGNAL_PRICES)), window), sizes)
     return (
         days.unionByName(every_size, allowMissingColumns=True)
         .groupBy("top_k")

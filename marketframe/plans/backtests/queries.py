@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.jobs.comparison import run_backtest
 from marketframe.operators import backtest, bars
+from marketframe.operators.calendar import recent_bars
 from marketframe.plans.defaults import DAILY_LIMIT, TRADING_WINDOW
 from marketframe.plans.staging import stored_quote_folder
 from marketframe.sources.tables import read_table
@@ -50,12 +51,12 @@ def allocate_proportional_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade list of ``allocate_proportional``."""
-    return backtest.value_positions(allocate_proportional(spark, data_dir), _bars(spark, data_dir))
+    return _trade_list(spark, data_dir, trade_on="previous")
 
 
 def value_positions_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade list of ``allocate_proportional_next``."""
-    return backtest.value_positions(allocate_proportional_next(spark, data_dir), _bars(spark, data_dir))
+    return _trade_list(spark, data_dir, trade_on="next")
 
 
 def daily_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +82,11 @@ def invested_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.invested_capital(_bars(spark, data_dir), scenarios, trade_on="previous")
 
 
+def _trade_list(spark: SparkSession, data_dir: str, *, trade_on: str) -> DataFrame:
+    recent = recent_bars(_bars(spark, data_dir), TRADING_WINDOW)
+    positions = backtest.allocate_proportional(recent, DAILY_LIMIT, TRADING_WINDOW, trade_on=trade_on)
+    return backtest.value_positions(positions, recent)
+
+
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.valid_bars(read_table(spark, data_dir, "daily_bars"))

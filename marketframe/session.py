@@ -1,11 +1,12 @@
 """A Spark session with the settings that the command line and the tests use.
 
-The library itself works with any session; nothing here is required for right results.
+The library itself works with any session; none of these settings is required for right results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,15 +22,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On a cluster, stream state goes to the executors' disks and not to their heaps.
-CLUSTER_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
-
 # On one machine, favour throughput and split even small files over the cores.
 LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
     ),
@@ -40,9 +35,28 @@ LOCAL_SETTINGS = {
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session: on this machine with ``local_cores``, else wherever ``spark-submit`` says."""
-    chosen = DEFAULT_SETTINGS | (LOCAL_SETTINGS if local_cores else CLUSTER_SETTINGS)
+    chosen = dict(DEFAULT_SETTINGS)
     if local_cores:
+        chosen.update(LOCAL_SETTINGS)
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
     chosen.update(settings or {})
     return SparkSession.builder.appName("marketframe").config(map=chosen).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -23,7 +23,7 @@ VENDOR_FIELDS = (
 STORED_FIELDS = (*VENDOR_FIELDS, "stock", "change")
 
 # Files that are only read back are cut into pieces of this many lines, so no task writes a huge one alone.
-LINES_PER_PIECE = 20_000
+LINES_PER_PIECE = 100_000
 
 # A file named just ".csv" is on disk with its dot escaped, or Spark would take it for hidden.
 CSV_FILES = "{*.csv,%2Ecsv}"
@@ -44,13 +44,13 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = L
     """
     piece = f"lpad(greatest(line_no, 0) div {lines_per_piece}, 19, '0')" if lines_per_piece else "''"
     named = lines.where("file_name != ''")
-    write_text_files(named.selectExpr(f"{piece} AS subfolder", "file_name", "line_no AS position", "line"), folder)
+    write_text_files(named.selectExpr("*", f"{piece} AS subfolder", "0 AS section", "line_no AS position"), folder)
 
 
 def read_raw_quotes(spark: SparkSession, folder: str, *, skip_unreadable: bool = False) -> DataFrame:
-    """Landed responses as ``symbol``, ``position`` and ``line``. The symbol is not in a line but in the file's name."""
+    """Landed responses as ``symbol``, ``section``, ``position`` and ``line``. The symbol is the file's name."""
     return read_text_files(spark, folder, CSV_FILES, skip_unreadable=skip_unreadable).selectExpr(
-        f"{SYMBOL_OF_FILE} AS symbol", "struct(subfolder, position.*) AS position", "line"
+        f"{SYMBOL_OF_FILE} AS symbol", "struct(subfolder, section) AS section", "position", "line"
     )
 
 
@@ -60,7 +60,7 @@ def unreadable_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_quotes(quotes: DataFrame, folder: str, tallies: Sequence[str] = ()) -> DataFrame:
-    """Replace ``<stock>.csv`` for every stock in ``quotes``: a header, then its quotes by ``position``.
+    """Replace ``<stock>.csv`` for every stock in ``quotes``: a header, then its quotes in order.
 
     A row whose ``quote_line`` is null only makes sure that its stock gets a file. Files of other
     stocks are not touched. Returns ``stock``, ``file_name``, ``quotes_written`` and the ``tallies``.
@@ -68,6 +68,7 @@ def write_quotes(quotes: DataFrame, folder: str, tallies: Sequence[str] = ()) ->
     lines = quotes.selectExpr(
         "'' AS subfolder",
         "stock || '.csv' AS file_name",
+        "section",
         "position",
         "concat(quote_line, ',', stock, ',', string(price_change)) AS line",
         *tallies,

@@ -17,7 +17,11 @@ def write_report(report: DataFrame, folder: str) -> DataFrame:
     stop writes just the missing ones. Returns ``scenario_id`` and ``line_count`` of those written.
     """
     lines = report.selectExpr(
-        f"'{FOLDER_PREFIX}' || scenario_id AS subfolder", f"'{FILE_NAME}' AS file_name", "line_no AS position", "line"
+        f"'{FOLDER_PREFIX}' || scenario_id AS subfolder",
+        f"'{FILE_NAME}' AS file_name",
+        "0 AS section",
+        "line_no AS position",
+        "line",
     )
     return _with_scenario_id(write_text_files(lines, folder, replace=False)).select("scenario_id", "line_count")
 

@@ -11,12 +11,11 @@ import re
 import uuid
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +25,20 @@ from marketframe.sources.filesystem import make_folder
 from marketframe.sources.scratch import checkpoint
 
 FILE_KEY = ("subfolder", "file_name")
+LINES_PER_BLOCK = 1000
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str, *, skip_unreadable: bool = False) -> DataFrame:
     """The lines of all files under ``folder`` whose names match the glob ``pattern``.
 
-    Returns ``subfolder`` (the name of the file's own folder), ``file_name``, ``position`` and
-    ``line``. Sorting by ``position`` restores a file's order, also when many tasks read it.
+    Returns ``subfolder`` (the name of the file's own folder), ``file_name``, ``section``,
+    ``position`` and ``line``. Section and position restore a file's order, also when many tasks read it.
     """
     return _scan(spark, "text", folder, pattern, skip_unreadable).select(
         _name("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)").alias("subfolder"),
         _name("_metadata.file_name").alias("file_name"),
-        F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS position"),
+        F.expr("_metadata.file_block_start AS section"),
+        F.expr("monotonically_increasing_id() AS position"),
         F.expr("value AS line"),
     )
 
@@ -52,11 +53,14 @@ def unreadable_files(spark: SparkSession, folder: str, pattern: str) -> DataFram
 def write_text_files(
     lines: DataFrame, folder: str, *, header: str | None = None, replace: bool = True, tallies: Sequence[str] = ()
 ) -> DataFrame:
-    """Write each ``line`` to ``<folder>/<subfolder>/<file_name>``, in the order of ``position``.
+    """Write each ``line`` to ``<folder>/<subfolder>/<file_name>``, ordered by ``section`` and the number ``position``.
 
-    A null line adds nothing but still creates its file. A file is streamed to a hidden name and
-    then renamed, so it is never held in memory or seen half written, and a retried task does no
-    harm. An existing file of the same name gets the new content, unless ``replace`` is false.
+    Copies of a row are written once. A null line adds nothing but still creates its file.
+
+    The whole cluster sorts and joins the lines into blocks, so the task that writes a file only
+    copies bytes. It streams them to a hidden name and then renames that, so a file is never held
+    in memory or seen half written, and a retried task does no harm. An existing file of the same
+    name gets the new content, unless ``replace`` is false.
 
     Returns one row per file written: ``subfolder``, ``file_name``, ``line_count`` and, for each
     boolean column named in ``tallies``, the number of the file's rows in which it is true.
@@ -68,17 +72,23 @@ def write_text_files(
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
         written = []
-        for names, runs in groupby(_runs_by_file(batches), key=itemgetter(0)):
+        for names, rows in groupby((row for batch in batches for row in batch.to_pylist()), key=itemgetter(*FILE_KEY)):
             target = posixpath.join(root, *map(_safe_name, names))
             if replace or system.get_file_info(target).type == FileType.NotFound:
-                counts = _publish(system, target, opening, map(itemgetter(1), runs), counters)
-                written.append(dict(zip(FILE_KEY, names)) | counts)
+                written.append(dict(zip(FILE_KEY, names)) | _publish(system, target, opening, rows, counters))
         if written:
             yield pa.RecordBatch.from_pylist(written)
 
-    ordered = lines.repartition(*FILE_KEY).sortWithinPartitions("file_name", "subfolder", "position")
-    content = ordered.selectExpr(
-        *FILE_KEY, "binary(coalesce(line || chr(10), '')) AS text", "line IS NOT NULL AS line_count", *tallies
+    blocks = lines.groupBy(*FILE_KEY, "section", F.expr(f"position div {LINES_PER_BLOCK} AS block")).agg(
+        F.expr("sort_array(collect_set(if(line IS NULL, NULL, struct(position, line)))) AS rows"),
+        *(F.count_if(name).alias(name) for name in tallies),
+    )
+    text = "binary(array_join(array_append(rows.line, ''), chr(10))) AS text"
+    content = (
+        blocks.selectExpr("* EXCEPT (rows)", text, "size(rows) AS line_count")
+        .repartition(*FILE_KEY)
+        .sortWithinPartitions(*FILE_KEY, "section", "block")
+        .select(*FILE_KEY, "text", *counters)
     )
     manifest = [*(f"{name} STRING" for name in FILE_KEY), *(f"{name} BIGINT" for name in counters)]
     return checkpoint(content.mapInArrow(write_partition, ", ".join(manifest)))
@@ -99,15 +109,8 @@ def _safe_name(name: str) -> str:
     return re.sub("^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", quote(name, safe=" ()"))
 
 
-def _runs_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, ...], pa.RecordBatch]]:
-    for batch in batches:
-        ends = {end for column in FILE_KEY for end in pc.run_end_encode(batch[column]).run_ends.to_pylist()}
-        for start, end in pairwise([0, *sorted(ends)]):
-            yield tuple(batch[column][start].as_py() for column in FILE_KEY), batch.slice(start, end - start)
-
-
 def _publish(
-    system: FileSystem, target: str, opening: bytes, runs: Iterable[pa.RecordBatch], counters: Sequence[str]
+    system: FileSystem, target: str, opening: bytes, blocks: Iterable[dict], counters: Sequence[str]
 ) -> dict[str, int]:
     parent = posixpath.dirname(target)
     system.create_dir(parent)
@@ -115,14 +118,12 @@ def _publish(
     counts = dict.fromkeys(counters, 0)
     with system.open_output_stream(draft, compression=None) as stream:
         stream.write(opening)
-        for run in runs:
-            as_one_list = pa.ListArray.from_arrays([0, len(run)], run["text"].cast(pa.binary()))
-            text = pc.binary_join(as_one_list, b"")[0].as_py()
-            if stream.tell() == 0 and text.startswith(BOM_UTF8):
+        for block in blocks:
+            if stream.tell() == 0 and block["text"].startswith(BOM_UTF8):
                 # Readers drop one byte order mark at the start of a file, so the line's own needs another before it.
                 stream.write(BOM_UTF8)
-            stream.write(text)
+            stream.write(block["text"])
             for name in counters:
-                counts[name] += run[name].true_count
+                counts[name] += block[name]
     system.move(draft, target)
     return counts

@@ -1,4 +1,4 @@
 """Structured Streaming jobs that keep tables current as vendor lines and bar updates arrive.
 
-No row is ever too late, and redeliveries, arrival order and batch boundaries change no result.
+By default no row is too late, and redeliveries, arrival order and batch boundaries change no result.
 """

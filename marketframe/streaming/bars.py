@@ -3,6 +3,9 @@
 The stream's state holds the winning update of each symbol and date and emits the bars that a batch
 has touched. They are upserted into the table ``bars``, and whatever depends on them is recomputed
 for the touched dates alone.
+
+The two jobs that count distinct updates remember every id by default. A delay such as
+``forget_after='7 days'`` sets a watermark that bounds this state; later rows are then left out.
 """
 
 from __future__ import annotations
@@ -25,14 +28,18 @@ from marketframe.operators.updates import BAR_KEY, is_applicable, standing_bars,
 from marketframe.sources.versioned_table import VersionedTable
 from marketframe.streaming.job import StreamJob
 
+# The id alone identifies an update. Its event time lets a watermark clear it from the state.
+UPDATE_KEY = ["update_id", "sent_at"]
+
 
-def current_bars(updates: DataFrame, output_path: str) -> StreamJob:
+def current_bars(updates: DataFrame, output_path: str, forget_after: str | None = None) -> StreamJob:
     """Keep ``bars`` current: each bar's winning update and the number of its distinct ``versions``."""
     table = VersionedTable(updates.sparkSession, f"{output_path}/bars", BAR_KEY)
     of_winner = (f"max_by({name}, update_id) AS {name}" for name in ("open_price", "adj_close", "volume", "sent_at"))
     winners = (
-        updates.where(is_applicable())
-        .dropDuplicates(["update_id"])
+        _with_horizon(updates, forget_after)
+        .where(is_applicable())
+        .dropDuplicates(UPDATE_KEY)
         .groupBy(*BAR_KEY)
         .agg(F.expr("max(update_id) AS update_id"), *map(F.expr, of_winner), F.expr("count(*) AS versions"))
     )
@@ -92,15 +99,10 @@ def portfolio_loss_alerts(
 def update_lateness(
     updates: DataFrame, output_path: str, late_seconds: int = 600, forget_after: str | None = None
 ) -> StreamJob:
-    """Keep ``hours`` current: per hour of sending, how many updates came and how many were repeated, unusable or late.
-
-    By default every hour stays open for good. A delay such as ``forget_after='7 days'`` sets a
-    watermark that bounds the state, and rows that come later than that are then not counted.
-    """
+    """Keep ``hours`` current: per hour of sending, the updates that came and those repeated, unusable or late."""
     table = VersionedTable(updates.sparkSession, f"{output_path}/hours", ["window_start"])
-    if forget_after:
-        updates = updates.withWatermark("sent_at", forget_after)
-    distinct = updates.dropDuplicates(["update_id", "sent_at"]).select(
+    updates = _with_horizon(updates, forget_after)
+    distinct = updates.dropDuplicates(UPDATE_KEY).select(
         "sent_at",
         is_withdrawal().alias("withdrawal"),
         (~is_applicable()).alias("faulty"),
@@ -122,6 +124,10 @@ def update_lateness(
     return StreamJob(hours, output_path, table.upsert, table.read)
 
 
+def _with_horizon(updates: DataFrame, forget_after: str | None) -> DataFrame:
+    return updates.withWatermark("sent_at", forget_after) if forget_after else updates
+
+
 def _following_bars(
     updates: DataFrame,
     output_path: str,

@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.operators.partitioning import SHUFFLE_PARTITIONS_SETTING, task_count
+from marketframe.session import changed_settings, is_local
 from marketframe.sources.filesystem import require_paths
 from marketframe.sources.tables import SCHEMAS
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # How a replay cuts its rows into files and its files into batches.
 MAX_ROWS_PER_FILE = 500_000
 MIN_FILES_PER_BATCH = 3
@@ -62,20 +66,22 @@ class StreamJob:
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
-        # A stream copies this setting at its first start and then commits that many state stores in every batch.
-        settings = self.changes.sparkSession.conf
-        configured = settings.get(SHUFFLE_PARTITIONS_SETTING)
-        settings.set(SHUFFLE_PARTITIONS_SETTING, task_count(self.changes))
-        try:
+        with changed_settings(self.changes.sparkSession, self._state_settings()):
             return writer.start()
-        finally:
-            settings.set(SHUFFLE_PARTITIONS_SETTING, configured)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived and return the result."""
         self.start().awaitTermination()
         return self.result()
 
+    def _state_settings(self) -> dict[str, str]:
+        """What a stream fixes at its first start: how many state stores it commits per batch, and of which kind."""
+        spark = self.changes.sparkSession
+        settings = {SHUFFLE_PARTITIONS_SETTING: str(task_count(self.changes))}
+        if not is_local(spark):
+            settings[STATE_STORE_SETTING] = spark.conf.get(STATE_STORE_SETTING, None) or ON_DISK_STATE_STORE
+        return settings
+
     def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
         batch.persist()
         try:

@@ -14,8 +14,9 @@ from tests.building import write_table
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(4, {"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"})
+def spark(tmp_path_factory):
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session(4, {"spark.sql.warehouse.dir": warehouse, "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

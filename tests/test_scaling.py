@@ -14,7 +14,9 @@ from marketframe.operators.components import connected_components
 from marketframe.operators.cross_section import daily_cross_section
 from marketframe.operators.feed import quote_revisions
 from marketframe.operators.ranking import running_totals
+from marketframe.operators.series import rolling_volatility
 from marketframe.plans.catalog import all_queries, duckdb_sql
+from marketframe.session import changed_settings
 from marketframe.sources.tables import read_table
 from tests.building import bar_rows, frame, january, vendor_line
 from tests.comparing import assert_same_table, run_duckdb
@@ -33,9 +35,8 @@ def plan_of(capsys):
 
 @pytest.fixture
 def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 def test_a_key_with_a_third_of_the_rows_is_hot(spark):
@@ -120,6 +121,12 @@ def test_the_bars_are_shuffled_once(spark, small_dir, plan_of, name):
     assert plan_of(QUERIES[name](spark, small_dir)).count("hashpartitioning(symbol") == 1
 
 
+def test_bars_bucketed_by_symbol_are_not_shuffled(spark, small_dir, plan_of, tmp_path):
+    writer = read_table(spark, small_dir, "daily_bars").write.bucketBy(4, "symbol")
+    writer.saveAsTable("bucketed_bars", path=str(tmp_path / "bars"))
+    assert "Exchange" not in plan_of(rolling_volatility(spark.table("bucketed_bars")))
+
+
 def test_top_gainers_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 100, Partial" in plan_of(QUERIES["top_gainers_backtest"](spark, small_dir))
 

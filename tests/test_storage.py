@@ -8,8 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe.session import changed_settings
 from marketframe.sources import versioned_table
-from marketframe.sources.quote_files import land_responses, read_raw_quotes
+from marketframe.sources.quote_files import land_responses, read_raw_quotes, restore_files
 from marketframe.sources.scratch import shared_folder
 from marketframe.sources.tables import read_scenarios
 from marketframe.sources.versioned_table import VersionedTable
@@ -40,14 +41,17 @@ def test_line_order_survives_pieces_and_splits(spark, tmp_path):
     lines = spark.range(3000).selectExpr("'AAA' AS symbol", "id AS line_no", "string(id) AS line").repartition(3)
     land_responses(lines, tmp_path, lines_per_piece=250)
     assert len(list(tmp_path.glob("*/AAA.csv"))) == 12
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    try:
-        read = read_raw_quotes(spark, tmp_path).orderBy("position").collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        read = read_raw_quotes(spark, tmp_path).orderBy("section", "position").collect()
     assert [row.line for row in read] == [str(number) for number in range(3000)]
 
 
+def test_a_long_file_is_put_together_in_order_and_without_copies(spark, tmp_path):
+    lines = spark.range(-1500, 4000).selectExpr("'AAA.csv' AS file_name", "id AS line_no", "string(id) AS line")
+    restore_files(lines.union(lines).repartition(5), tmp_path, lines_per_piece=None)
+    assert (tmp_path / "AAA.csv").read_text() == "".join(f"{number}\n" for number in range(-1500, 4000))
+
+
 def test_a_table_merges_removes_and_remembers_its_start(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, ["symbol"]).replace(pairs(spark, a="1", b="1", c="1"))
     table.upsert(pairs(spark, b="2", d="2")).append(pairs(spark, e="3"))

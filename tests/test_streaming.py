@@ -72,12 +72,13 @@ def test_a_replay_takes_several_batches(spark, awkward_dir, tmp_path):
     assert sum(sizes) == updates.count()
 
 
-def test_a_watermark_closes_old_hours(spark, tmp_path):
+@pytest.mark.parametrize("job", [bars.update_lateness, bars.current_bars])
+def test_a_watermark_leaves_out_only_what_is_later_than_it(spark, tmp_path, job):
     def deliver(update_id, day):
         moment = datetime(2020, 1, day, tzinfo=UTC)
         row = dict(update_id=update_id, symbol="AAA", trade_date=january(day), sent_at=moment, received_at=moment)
-        write_table(tmp_path / "in" / f"{update_id}.parquet", "bar_updates", [row])
+        write_table(tmp_path / "in" / f"{update_id}.parquet", "bar_updates", [row | dict(open_price=1, adj_close=2)])
         stream = read_stream(spark, tmp_path / "in", "bar_updates")
-        return bars.update_lateness(stream, tmp_path / "out", forget_after="2 days").catch_up().count()
+        return job(stream, tmp_path / "out", forget_after="2 days").catch_up().count()
 
     assert [deliver(update_id, day) for update_id, day in enumerate([20, 19, 2])] == [1, 2, 2]
