@@ -26,6 +26,9 @@ from marketframe.streaming.job import StreamJob, read_stream
 
 PREVIEW_ROWS = 24
 
+# A stream works off a backlog in batches of at most this many files.
+FILES_PER_BATCH = 1000
+
 OPTIONS = {
     "data": {"help": "folder of the input tables, each at <name>.parquet"},
     "landing": {"help": "folder of vendor responses named SYMBOL.csv"},
@@ -214,7 +217,7 @@ def _tables(spark: SparkSession, data: str, *names: str) -> list[DataFrame]:
 
 
 def _follow(spark: SparkSession, data: str, table: str) -> DataFrame:
-    return read_stream(spark, f"{data}/{table}.parquet", table)
+    return read_stream(spark, f"{data}/{table}.parquet", table, FILES_PER_BATCH)
 
 
 def _run(job: StreamJob, every: str | None) -> None:

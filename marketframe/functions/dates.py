@@ -42,6 +42,11 @@ def years_before(day: date | str, years: int) -> Column:
     return F.add_months(F.lit(parse_date(day)), -12 * years)
 
 
+def month_number(name: str) -> str:
+    """SQL for a number that rises by one with each calendar month of the named date column."""
+    return f"(12 * year({name}) + month({name}))"
+
+
 def on_dates(name: str, days: Iterable[date]) -> Column:
     """True if the named column is one of ``days``. Being literal, the list lets a scan skip files."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))

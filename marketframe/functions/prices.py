@@ -1,4 +1,4 @@
-"""Predicates on prices.
+"""Predicates and measures on a bar's prices.
 
 Spark orders NaN above infinity, so two plain comparisons rule out NaN and both infinities,
 and they reach the Parquet reader as pushed filters.
@@ -9,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What a bar weighs in its day's split, and what one unit of money becomes on it.
+GAIN = "greatest(adj_close - open_price, 0)"
+FACTOR = "(adj_close / open_price)"
+TRADED_FACTOR = "(close_price / open_price)"
+
 
 def finite(*names: str) -> Column:
     """True if none of the named columns is null, NaN or infinite. Never null."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.prices import FACTOR, GAIN
 from marketframe.operators.bars import SYMBOL_HISTORY, gainers, gross_factor
 from marketframe.operators.calendar import (
     NEWEST_FIRST,
@@ -27,8 +28,8 @@ from marketframe.operators.partitioning import has_hot_key, tiled_join
 from marketframe.sources.scratch import checkpoint
 
 GAINERS = "count_if(adj_close > open_price) AS gainers"
-GAIN_TOTAL = "sum(greatest(adj_close - open_price, 0)) AS gain_total"
-MEAN_FACTOR = "avg(adj_close / open_price) AS mean_factor"
+GAIN_TOTAL = f"sum({GAIN}) AS gain_total"
+MEAN_FACTOR = f"avg({FACTOR}) AS mean_factor"
 
 
 def daily_gain_total(bars: DataFrame) -> DataFrame:
@@ -99,8 +100,8 @@ def symbol_trades(bars: DataFrame, days: DataFrame, *, trade_on: str) -> DataFra
     legs = join_calendar(bars, days, neighbour, "gain_total").selectExpr(
         "symbol",
         f"""stack(2,
-            {neighbour}, if(adj_close > open_price, (adj_close - open_price) / gain_total, NULL), NULL,
-            trade_date, NULL, adj_close / open_price) AS (trade_date, share, factor)""",
+            {neighbour}, if({GAIN} > 0, {GAIN} / gain_total, NULL), NULL,
+            trade_date, NULL, {FACTOR}) AS (trade_date, share, factor)""",
     )
     return (
         legs.where("trade_date IS NOT NULL AND coalesce(share, factor) IS NOT NULL")
@@ -209,13 +210,12 @@ def next_day_ledger(bars: DataFrame, daily_limit: float) -> DataFrame:
     The bars are read once and no calendar is needed beforehand: of a date's positions, only those
     whose symbols resume first can be filled.
     """
-    gain, by_date = "greatest(adj_close - open_price, 0)", "(ORDER BY trade_date)"
     signals = (
         bars.selectExpr(
             "trade_date",
-            f"{gain} AS gain",
+            f"{GAIN} AS gain",
             f"lead(trade_date) OVER ({SYMBOL_HISTORY}) AS fill_date",
-            f"{gain} * lead(adj_close / open_price) OVER ({SYMBOL_HISTORY}) AS proceeds",
+            f"{GAIN} * lead({FACTOR}) OVER ({SYMBOL_HISTORY}) AS proceeds",
         )
         .groupBy("trade_date", "fill_date")
         .agg(F.expr("sum(gain) AS gain"), F.expr("sum(proceeds) AS proceeds"))
@@ -227,7 +227,7 @@ def next_day_ledger(bars: DataFrame, daily_limit: float) -> DataFrame:
         )
     )
     unit_value = F.expr("if(signal.active AND signal.fill_date = trade_date, signal.unit_value, 0)")
-    return signals.selectExpr("trade_date", f"lag(struct(*)) OVER {by_date} AS signal").select(
+    return signals.selectExpr("trade_date", "lag(struct(*)) OVER (ORDER BY trade_date) AS signal").select(
         "trade_date",
         F.expr("signal.trade_date AS signal_date"),
         (F.expr("if(signal.active, 1D, 0D)") * daily_limit).alias("invested"),

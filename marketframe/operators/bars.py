@@ -11,13 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.prices import is_valid_bar, positive
+from marketframe.functions.prices import FACTOR, TRADED_FACTOR, is_valid_bar, positive
 from marketframe.operators.calendar import join_calendar, trading_calendar
 from marketframe.operators.partitioning import has_hot_key, latest_per_step
 
 # The window over one symbol's history.
 SYMBOL_HISTORY = "PARTITION BY symbol ORDER BY trade_date"
 
+# The prices that the greedy rule compares, and those as traded.
+SIGNAL_PRICES = ("open_price", "adj_close")
+TRADED_PRICES = ("open_price", "close_price")
+
 # Intraday moves are clipped to this size, so that a misplaced decimal point cannot dominate a statistic.
 MAX_MOVE = 0.2
 
@@ -37,7 +41,7 @@ def gainers(bars: DataFrame) -> DataFrame:
 
 def gross_factor(bars: DataFrame) -> DataFrame:
     """Add ``factor``: what one unit bought at the open is worth at the adjusted close, principal included."""
-    return bars.selectExpr("*", "adj_close / open_price AS factor")
+    return bars.selectExpr("*", f"{FACTOR} AS factor")
 
 
 def latest_bars(bars: DataFrame, prices: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -80,8 +84,8 @@ def daily_growth(bars: DataFrame) -> DataFrame:
 
 def daily_moves(bars: DataFrame) -> DataFrame:
     """Each symbol's clipped relative change from open to close, both as traded, as ``move``."""
-    move = f"greatest(-{MAX_MOVE}D, least({MAX_MOVE}D, close_price / open_price - 1)) AS move"
-    return latest_bars(bars, ["open_price", "close_price"]).selectExpr("symbol", "trade_date", move)
+    move = f"greatest(-{MAX_MOVE}D, least({MAX_MOVE}D, {TRADED_FACTOR} - 1)) AS move"
+    return latest_bars(bars, TRADED_PRICES).selectExpr("symbol", "trade_date", move)
 
 
 def move_histories(bars: DataFrame) -> DataFrame:

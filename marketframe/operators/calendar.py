@@ -74,8 +74,8 @@ def restrict_to_window(bars: DataFrame, days: DataFrame) -> DataFrame:
 
 def recent_bars(bars: DataFrame, window: int) -> DataFrame:
     """The bars of the ``window`` newest dates. The cut is a plain filter, so a long history is dropped in the scan."""
-    oldest = latest_trading_dates(bars, window).agg(F.min("trade_date")).first()[0]
-    return bars.where(F.col("trade_date") >= oldest)
+    oldest = latest_trading_dates(bars, window).agg(F.expr("unix_date(min(trade_date))")).first()[0]
+    return bars.where(F.col("trade_date") >= F.date_from_unix_date(F.lit(oldest)))
 
 
 def adjacent_trading_date(days: DataFrame, *, trade_on: str) -> DataFrame:

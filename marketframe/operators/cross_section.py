@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.bars import gainers, latest_bars, with_next_bar
+from marketframe.functions.prices import TRADED_FACTOR
+from marketframe.operators.bars import SIGNAL_PRICES, TRADED_PRICES, gainers, latest_bars, with_next_bar
 from marketframe.operators.calendar import join_calendar
 from marketframe.operators.ranking import running_totals
 from marketframe.sources.scratch import materialize
@@ -36,8 +37,8 @@ def daily_cross_section(bars: DataFrame, max_bars_per_row: int = MAX_BARS_PER_RO
 
 def momentum_quintiles(bars: DataFrame) -> DataFrame:
     """Sort each date's bars into fifths by their intraday factor, and see per year how each does the next day."""
-    paired = with_next_bar(bars, ["open_price", "close_price"], "close_price / open_price").selectExpr(
-        "trade_date", "bar_id", "close_price / open_price AS factor", "next_factor"
+    paired = with_next_bar(bars, TRADED_PRICES, TRADED_FACTOR).selectExpr(
+        "trade_date", "bar_id", f"{TRADED_FACTOR} AS factor", "next_factor"
     )
     return (
         running_totals(materialize(paired), "trade_date", ["factor", "bar_id"])
@@ -65,9 +66,7 @@ def capped_allocation(bars: DataFrame, daily_limit: float, cap_multiple: float =
     """
     if cap_multiple < 1:
         raise ValueError("a cap below the equal share cannot use up the budget")
-    changes = materialize(
-        gainers(latest_bars(bars, ["open_price", "adj_close"])).select("trade_date", "symbol", "change")
-    )
+    changes = materialize(gainers(latest_bars(bars, SIGNAL_PRICES)).select("trade_date", "symbol", "change"))
     levels = (
         running_totals(changes, "trade_date", ["change", "symbol"], "change")
         .withColumn("cap", cap_multiple / F.col("group_size"))

@@ -7,8 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.dates import month_number
 from marketframe.functions.draws import DEFAULT_SEED
 from marketframe.functions.percentiles import REPORT_LEVELS, level_name, sorted_percentile
+from marketframe.functions.prices import FACTOR, GAIN
 from marketframe.operators.bars import SYMBOL_HISTORY, closing_prices, daily_growth, gross_factor, valid_bars
 from marketframe.operators.benchmark import with_draws
 from marketframe.operators.calendar import join_calendar
@@ -136,40 +138,42 @@ def value_at_risk_breaches(
 def portfolio_buy_and_hold(portfolios: DataFrame, bars: DataFrame) -> DataFrame:
     """The month-end value of a fund that is split equally over the members and then held.
 
-    A share is cash until its symbol's first price and keeps its last value across gaps. Each member
-    reports how much its growth changed in a month, and a running sum carries the others forward.
+    A share is cash until its symbol's first price and keeps its value across gaps. A member reports
+    its last price of each month for all months up to its next price, and a running sum carries its
+    very last price on from there.
     """
-    month_close = f"if(lead(trade_date) OVER ({SYMBOL_HISTORY}) > last_day(trade_date), adj_close, NULL)"
-    prices = (
-        closing_prices(bars)
-        .selectExpr("*", f"{month_close} AS month_close")
-        .selectExpr(
-            "* EXCEPT (month_close)",
-            "month_close IS NOT NULL AS closes_month",
-            f"lag(month_close) IGNORE NULLS OVER ({SYMBOL_HISTORY}) AS close_before",
-        )
+    prices = closing_prices(bars).selectExpr(
+        "*",
+        f"{month_number('trade_date')} AS month_no",
+        f"lead({month_number('trade_date')}) OVER ({SYMBOL_HISTORY}) AS next_month_no",
     )
-    days = "arrays_zip(history.trade_date, history.adj_close, history.closes_month, history.close_before)"
-    so_far = "(PARTITION BY portfolio_id ORDER BY month_start)"
-    return (
+    days = "arrays_zip(history.trade_date, history.adj_close, history.month_no, history.next_month_no)"
+    month_ends = (
         member_histories(funded(portfolios), prices)
         .selectExpr("*", "get(history.trade_date, 0) AS entry_date", "get(history.adj_close, 0) AS paid")
         .selectExpr("*", f"posexplode({days}) AS (index, day)")
-        .where("day.closes_month OR index = day_count - 1")
-        .selectExpr(
-            "portfolio_id", "fund", "member_count", "paid", "day.*", "day.trade_date <= last_day(entry_date) AS bought"
-        )
-        .selectExpr("*", "(adj_close - if(bought, paid, close_before)) / paid AS step")
-        .groupBy("portfolio_id", "fund", "member_count", F.expr("trunc(trade_date, 'month') AS month_start"))
-        .agg(F.expr("max(trade_date) AS valued_on"), F.expr("count_if(bought) AS bought"), F.expr("sum(step) AS step"))
-        .selectExpr(
-            "portfolio_id",
-            "month_start",
-            "valued_on",
-            f"int(sum(bought) OVER {so_far}) AS members_bought",
-            f"fund * (1 + sum(step) OVER {so_far} / member_count) AS market_value",
+        .selectExpr("*", "day.*", "index = day_count - 1 AS is_last")
+        .where("is_last OR next_month_no > month_no")
+    )
+    months = (
+        month_ends.selectExpr("*", "explode(sequence(month_no, if(is_last, month_no, next_month_no - 1))) AS held_in")
+        .groupBy("portfolio_id", "fund", "member_count", "held_in")
+        .agg(
+            F.expr("max(if(held_in = month_no, trade_date, NULL)) AS valued_on"),
+            F.expr(f"count_if(held_in = {month_number('entry_date')}) AS bought"),
+            F.expr("sum(if(is_last, 0, adj_close / paid)) AS moving"),
+            F.expr("sum(if(is_last, adj_close / paid, 0)) AS settled"),
         )
     )
+    so_far = "(PARTITION BY portfolio_id ORDER BY held_in)"
+    cash = f"(member_count - sum(bought) OVER {so_far})"
+    return months.where("valued_on IS NOT NULL").selectExpr(
+        "portfolio_id",
+        "trunc(valued_on, 'month') AS month_start",
+        "valued_on",
+        f"int(sum(bought) OVER {so_far}) AS members_bought",
+        f"fund / member_count * ({cash} + moving + sum(settled) OVER {so_far}) AS market_value",
+    )
 
 
 def stop_loss_plateau_exits(
@@ -228,8 +232,8 @@ def _symbol_days(bars: DataFrame) -> DataFrame:
         .groupBy("symbol", "trade_date")
         .agg(
             F.expr("count(*) AS bar_count"),
-            F.expr("sum(adj_close / open_price) AS factor_sum"),
-            F.expr("sum(greatest(adj_close - open_price, 0)) AS gain"),
+            F.expr(f"sum({FACTOR}) AS factor_sum"),
+            F.expr(f"sum({GAIN}) AS gain"),
         )
     )
 

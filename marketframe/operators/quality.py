@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.prices import finite, positive
-from marketframe.operators.bars import SYMBOL_HISTORY, latest_bars, valid_bars
+from marketframe.operators.bars import SYMBOL_HISTORY, TRADED_PRICES, latest_bars, valid_bars
 from marketframe.operators.calendar import join_calendar, trading_calendar
 from marketframe.operators.partitioning import broadcast_if_small
 from marketframe.sources.scratch import checkpoint
@@ -101,7 +101,7 @@ def restate_adjusted_prices(bars: DataFrame) -> DataFrame:
     later_steps = F.product(split * (1 + dividend / F.col("close_price"))).over(later_bars)
     vendor_ratio = F.expr("try_divide(adj_close, close_price * adjustment)")
     return (
-        latest_bars(bars, ["open_price", "close_price"], ["adj_close", "dividend_amount", "split_coefficient"])
+        latest_bars(bars, TRADED_PRICES, ["adj_close", "dividend_amount", "split_coefficient"])
         .withColumn("adjustment", F.pow(F.coalesce(later_steps, F.lit(1.0)), -1))
         .select(
             F.expr("symbol"),

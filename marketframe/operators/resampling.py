@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from marketframe.functions.draws import DEFAULT_SEED, draw_matrix, poisson_weight, poisson_weight_matrix
 from marketframe.functions.percentiles import REPORT_LEVELS, level_name, sorted_percentile
 from marketframe.operators.backtest import MEAN_FACTOR, capital_columns, scenario_days, trading_days
-from marketframe.operators.bars import daily_growth
+from marketframe.functions.prices import FACTOR
+from marketframe.operators.bars import SIGNAL_PRICES, daily_growth
 from marketframe.operators.calendar import in_windows, trading_calendar, widest_window
 from marketframe.operators.partitioning import task_count
-from marketframe.operators.variants import SIGNAL_PRICES, reinvested_growth
+from marketframe.operators.variants import reinvested_growth
 from marketframe.sources.scratch import checkpoint
 
 # The ends of a 95% interval.
@@ -134,7 +135,7 @@ def bootstrap_to_precision(
 def bootstrap_strategy_edge(bars: DataFrame, replicates: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per year, the greedy rule's growth over that of equal weights, with a 95% interval from paired resamples."""
     days = checkpoint(
-        reinvested_growth(bars, SIGNAL_PRICES, "adj_close / open_price")
+        reinvested_growth(bars, SIGNAL_PRICES, FACTOR)
         .where("greedy_growth IS NOT NULL")
         .selectExpr("*", "year(trade_date) AS trade_year")
     )

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.dates import parse_date, years_before
 from marketframe.functions.prices import positive
-from marketframe.operators.bars import SYMBOL_HISTORY, closing_prices, daily_growth, gainers, latest_on_calendar
+from marketframe.operators.bars import (
+    SIGNAL_PRICES,
+    SYMBOL_HISTORY,
+    closing_prices,
+    daily_growth,
+    gainers,
+    latest_on_calendar,
+)
 from marketframe.operators.ranking import running_totals
 from marketframe.sources.scratch import checkpoint
 
@@ -19,7 +26,7 @@ def gainer_streaks(bars: DataFrame, min_days: int = 2) -> DataFrame:
     """The unbroken runs of trading dates on which a symbol gains. A flat, losing or missing bar ends a run."""
     # Within a run the recency falls by 1 while the row number rises by 1, so their sum names the run.
     return (
-        gainers(latest_on_calendar(bars, ["open_price", "adj_close"], "recency"))
+        gainers(latest_on_calendar(bars, SIGNAL_PRICES, "recency"))
         .selectExpr("*", f"recency + row_number() OVER ({SYMBOL_HISTORY}) AS streak")
         .groupBy("symbol", "streak")
         .agg(

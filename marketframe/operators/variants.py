@@ -8,9 +8,17 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.dates import month_number
 from marketframe.functions.draws import DEFAULT_SEED, draw_digest
-from marketframe.functions.prices import finite, positive
-from marketframe.operators.bars import SYMBOL_HISTORY, gainers, latest_on_calendar, valid_bars, with_next_bar
+from marketframe.functions.prices import FACTOR, GAIN, TRADED_FACTOR, finite, positive
+from marketframe.operators.bars import (
+    SIGNAL_PRICES,
+    SYMBOL_HISTORY,
+    gainers,
+    latest_on_calendar,
+    valid_bars,
+    with_next_bar,
+)
 from marketframe.operators.calendar import (
     DIRECTIONS,
     in_windows,
@@ -23,8 +31,6 @@ from marketframe.operators.calendar import (
 from marketframe.operators.partitioning import cluster_unless_hot, task_count
 from marketframe.sources.scratch import checkpoint
 
-SIGNAL_PRICES = ("open_price", "adj_close")
-
 CLOSE_BASES = ("adj_close", "close_price")
 # How much a bar weighs in its day's split, given the column that serves as its close.
 WEIGHTINGS = {
@@ -91,9 +97,9 @@ def top_gainer_days(bars: DataFrame, sizes: Sequence[int]) -> DataFrame:
     shuffle (for sizes up to 1,000), so a date's bars are never gathered.
     """
     ranked = (
-        with_next_bar(bars, SIGNAL_PRICES, "adj_close / open_price")
+        with_next_bar(bars, SIGNAL_PRICES, FACTOR)
         .where("next_date IS NOT NULL")
-        .selectExpr("recency", "next_date", "bar_id", "next_factor", "greatest(adj_close - open_price, 0) AS gain")
+        .selectExpr("recency", "next_date", "bar_id", "next_factor", f"{GAIN} AS gain")
         .selectExpr("*", "row_number() OVER (PARTITION BY recency ORDER BY gain DESC, bar_id) AS place")
         .where(f"place <= {max(sizes)}")
     )
@@ -135,7 +141,7 @@ def walk_forward_selection(bars: DataFrame, sizes: Sequence[int], train_months:
         top_gainer_days(bars, sizes)
         .groupBy("top_k", F.expr("trunc(next_date, 'month') AS month_start"))
         .agg(F.expr("sum(coalesce(unit_value + unit_unfilled, 1)) AS score"), F.expr("count(*) AS days"))
-        .selectExpr("*", "12 * year(month_start) + month(month_start) AS month_no")
+        .selectExpr("*", f"{month_number('month_start')} AS month_no")
         .selectExpr(
             "month_start",
             "top_k",
@@ -193,12 +199,11 @@ def reinvested_growth(bars: DataFrame, prices: Sequence[str], factor: str) -> Da
     ``greedy_growth`` is null after a date without gainers. An amount that finds no bar stays as
     cash. ``equal_growth`` is the mean of the expression ``factor`` over the date's bars.
     """
-    gain = "greatest(adj_close - open_price, 0)"
     return (
         with_next_bar(bars, prices, factor)
         .groupBy("trade_date")
         .agg(
-            F.expr(f"try_divide(sum({gain} * coalesce(next_factor, 1)), sum({gain})) AS ahead"),
+            F.expr(f"try_divide(sum({GAIN} * coalesce(next_factor, 1)), sum({GAIN})) AS ahead"),
             F.expr(f"avg({factor}) AS equal_growth"),
         )
         .selectExpr("trade_date", "lag(ahead) OVER (ORDER BY trade_date) AS greedy_growth", "equal_growth")
@@ -212,7 +217,7 @@ def standing_fund_curve(bars: DataFrame, fund: float) -> DataFrame:
     """
     so_far = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        reinvested_growth(bars, [*SIGNAL_PRICES, "close_price"], "close_price / open_price")
+        reinvested_growth(bars, [*SIGNAL_PRICES, "close_price"], TRADED_FACTOR)
         .select("trade_date", (F.product(F.expr("coalesce(greedy_growth, 1)")).over(so_far) * fund).alias("fund_value"))
         .withColumn("peak_value", F.max("fund_value").over(so_far))
         .selectExpr("*", "fund_value / peak_value AS peak_ratio")
@@ -240,7 +245,7 @@ def random_basket_backtests(
         join_calendar(valid.join(F.broadcast(picks), "symbol", "left_semi"), days, "next_date")
         .groupBy("symbol", "trade_date", "next_date")
         .agg(
-            F.expr("sum(greatest(adj_close - open_price, 0)) AS gain"), F.expr("sum(adj_close / open_price) AS factor")
+            F.expr(f"sum({GAIN}) AS gain"), F.expr(f"sum({FACTOR}) AS factor")
         )
     )
     on_next_date = f"lead(trade_date) OVER ({SYMBOL_HISTORY}) = next_date"

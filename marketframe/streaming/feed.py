@@ -62,7 +62,7 @@ def quote_ingest(
 def request_timeouts(requests: DataFrame, feed: DataFrame, output_path: str, timeout_seconds: int = 300) -> StreamJob:
     """Keep ``request_status`` current: for each request, the quotes that came within ``timeout_seconds`` of it.
 
-    Both streams are logged to ``events`` and every request that a batch mentions is judged anew from
+    Both streams are logged to ``events`` and every request that a batch mentions is assessed anew from
     that log, so it does not matter which stream is ahead.
     """
     events = VersionedTable(feed.sparkSession, f"{output_path}/events")
@@ -76,12 +76,12 @@ def request_timeouts(requests: DataFrame, feed: DataFrame, output_path: str, tim
         asked = known.where("requested_at IS NOT NULL").select("fetch_id", "symbol", "requested_at")
         answers = known.where("received_at IS NOT NULL").select(*LINE_KEY, "received_at")
         mentioned = asked.join(batch.select("fetch_id").distinct(), "fetch_id")
-        status.upsert(_judge_requests(mentioned, answers, timeout_seconds))
+        status.upsert(_request_status(mentioned, answers, timeout_seconds))
 
     return StreamJob(both, output_path, apply_batch, status.read)
 
 
-def _judge_requests(requests: DataFrame, quotes: DataFrame, timeout_seconds: int) -> DataFrame:
+def _request_status(requests: DataFrame, quotes: DataFrame, timeout_seconds: int) -> DataFrame:
     delay = F.expr("unix_micros(received_at) - unix_micros(requested_at)")
     timely = (
         quotes.join(requests, "fetch_id")

@@ -26,8 +26,8 @@ DATES += [
 ]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    chance = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
     fetch_log, feed_lines = _feed(chance)
     return {
         "daily_bars": _daily_bars(chance),

@@ -11,7 +11,7 @@ from pytest import approx
 
 from marketframe.functions.draws import draw_matrix, poisson_weight_matrix
 from marketframe.operators import backtest, benchmark
-from marketframe.operators.calendar import latest_trading_dates
+from marketframe.operators.calendar import latest_trading_dates, recent_bars
 from marketframe.operators.cross_section import capped_allocation
 from marketframe.operators.report import parse_report, report_lines
 from marketframe.operators.resampling import bootstrap_dates
@@ -68,6 +68,11 @@ def test_a_market_without_gainers_takes_no_money(spark):
     assert row[3:] == (0, 0, 0, 0, 0, 0)
 
 
+def test_a_window_may_reach_back_to_the_first_year(spark):
+    bars = frame(spark, "daily_bars", bar_rows([(date(1, 1, day), "AAA", 1, 2) for day in (1, 2, 3)]))
+    assert recent_bars(bars, 2).count() == 2
+
+
 def test_bad_arguments_are_refused(panel):
     with pytest.raises(ValueError, match="trade_on"):
         backtest.allocate_proportional(panel, 100, 5, trade_on="tomorrow")
