@@ -1,4 +1,8 @@
-"""Approximate summaries of the largest tables: one scan, and only fixed-size sketches are shuffled."""
+"""Approximate summaries of the largest tables: one scan, and only fixed-size sketches are shuffled.
+
+Every partition yields a sketch per group, which one task then merges. A table with very many
+partitions is therefore coalesced first, or merged in two steps.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.prices import FACTOR
+from marketframe.operators.bars import gainers
+from marketframe.operators.partitioning import task_count
+
 # Theta sketches of 2^14 entries count exactly up to that many and then have a standard error of 0.8%.
 SKETCH_SIZE_BITS = 14
 
@@ -19,7 +27,8 @@ def approx_factor_percentiles(bars: DataFrame, levels: Sequence[int], rank_error
     """Percentiles of the bars' factors per year and overall (null year), off by at most ``rank_error`` in rank."""
     shares = [level / 100 for level in levels]
     return (
-        bars.selectExpr("year(trade_date) AS trade_year", "adj_close / open_price AS factor")
+        bars.coalesce(task_count(bars))
+        .selectExpr("year(trade_date) AS trade_year", f"{FACTOR} AS factor")
         .rollup("trade_year")
         .agg(
             F.count("*").alias("bar_count"),
@@ -38,7 +47,8 @@ def approx_distinct_gainers(bars: DataFrame) -> DataFrame:
     its estimate depends on the set of symbols and not on their order or on repeats.
     """
     months = (
-        bars.where("adj_close > open_price")
+        gainers(bars)
+        .coalesce(task_count(bars))
         .groupBy(F.expr("trunc(trade_date, 'month') AS month_start"))
         .agg(
             F.expr("count(*) AS gainer_bars"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.prices import is_valid_bar, is_withdrawal
 from marketframe.operators.bars import valid_bars
-from marketframe.operators.partitioning import has_hot_key, latest_per_key, latest_per_step
+from marketframe.operators.partitioning import broadcast_if_small, has_hot_key, latest_per_key, latest_per_step
 from marketframe.operators.quotes import archived_bars, select_symbols, vendor_quotes
 
 BAR_KEY = ["symbol", "trade_date"]
@@ -43,7 +43,9 @@ def winning_updates(updates: DataFrame, *carry: str) -> DataFrame:
 
 def bar_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
     """The winning updates that are newer than what the bar table holds, as rows of that table."""
-    known = current.selectExpr(*BAR_KEY, "update_id AS known_id", "outcome AS known_outcome")
+    known = _mentioned(current, updates, BAR_KEY).selectExpr(
+        *BAR_KEY, "update_id AS known_id", "outcome AS known_outcome"
+    )
     return (
         winning_updates(updates, "volume")
         .join(known, BAR_KEY, "left")
@@ -89,7 +91,9 @@ def history_changes(current: DataFrame, feed: DataFrame, listings: DataFrame) ->
     """The listed symbols' newest feed bars that are newer than what the quote history holds, as rows of it."""
     quotes = valid_bars(vendor_quotes(select_symbols(feed, listings)))
     newest = quotes.groupBy(*BAR_KEY).agg(F.expr("max(struct(fetch_id, line_no, open_price, adj_close)) AS bar"))
-    known = current.selectExpr(*BAR_KEY, "struct(fetch_id, line_no) AS known", "stored_open", "stored_adj_close")
+    known = _mentioned(current, feed, ["symbol"]).selectExpr(
+        *BAR_KEY, "struct(fetch_id, line_no) AS known", "stored_open", "stored_adj_close"
+    )
     return (
         newest.select(*BAR_KEY, "bar.*")
         .join(known, BAR_KEY, "left")
@@ -110,3 +114,8 @@ def history_outcomes(history: DataFrame) -> DataFrame:
                 WHEN open_price = stored_open AND adj_close = stored_adj_close THEN 'unchanged'
                 ELSE 'updated' END AS outcome""",
     )
+
+
+def _mentioned(current: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
+    """The table's rows that the input can concern. A small merge thus scans the table but does not shuffle it."""
+    return current.join(broadcast_if_small(incoming.select(*key).distinct()), key, "left_semi")

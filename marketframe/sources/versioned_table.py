@@ -34,7 +34,11 @@ class Version(NamedTuple):
 
 
 class VersionedTable:
-    """A table at ``path``. A table that takes upserts has ``keys``, which identify a row and are never null."""
+    """A table at ``path``.
+
+    Upserts need ``keys``, which identify a row and are never null. Changes are stored sorted by them,
+    so that a filter on the first key skips most of the data. A reader need not name the keys.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark = spark
@@ -51,11 +55,13 @@ class VersionedTable:
         return self._write(rows, "full")
 
     def append(self, rows: DataFrame) -> VersionedTable:
-        """Add rows whose keys the table has never held."""
+        """Add rows. Their keys must never have been upserted."""
         return self._write(rows, "append")
 
     def upsert(self, rows: DataFrame) -> VersionedTable:
         """Insert ``rows``, replacing those with the same keys. Only these rows are written."""
+        if not self.keys:
+            raise ValueError(f"an upsert into {self.path} needs the table's keys")
         return self._write(rows.withColumn("_removed", F.lit(False)), "upsert")
 
     def replace_where(self, scope: Column, rows: DataFrame) -> VersionedTable:
@@ -94,6 +100,10 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, folds: int = 0) -> VersionedTable:
         number = max((version.number for version in self._started_versions()), default=0) + 1
+        if self.keys and kind != "full":
+            rows = (rows.repartitionByRange(*self.keys) if folds else rows).sortWithinPartitions(*self.keys)
+        if kind == "upsert":
+            rows = rows.withMetadata("_removed", {"keys": self.keys})
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/v{number:010d}-{kind}-{folds}")
         self._schema = rows.drop("_removed").schema
@@ -113,7 +123,7 @@ class VersionedTable:
         if not upserts:
             return self._scan(settled)
         if not self.keys:
-            raise ValueError(f"the table at {self.path} has upserts and must be opened with its keys")
+            self.keys = self.spark.read.parquet(upserts[-1].folder).schema["_removed"].metadata["keys"]
         changes = self._newest_changes(upserts)
         current = changes.where("NOT _removed").drop("_removed")
         return current.unionByName(self._scan(settled).join(changes, self.keys, "left_anti")) if settled else current

@@ -31,10 +31,13 @@ from marketframe.streaming.job import StreamJob
 # The id alone identifies an update. Its event time lets a watermark clear it from the state.
 UPDATE_KEY = ["update_id", "sent_at"]
 
+# Bars are looked up by date, so their table is sorted that way.
+DATE_FIRST_KEY = ["trade_date", "symbol"]
+
 
 def current_bars(updates: DataFrame, output_path: str, forget_after: str | None = None) -> StreamJob:
     """Keep ``bars`` current: each bar's winning update and the number of its distinct ``versions``."""
-    table = VersionedTable(updates.sparkSession, f"{output_path}/bars", BAR_KEY)
+    table = VersionedTable(updates.sparkSession, f"{output_path}/bars", DATE_FIRST_KEY)
     of_winner = (f"max_by({name}, update_id) AS {name}" for name in ("open_price", "adj_close", "volume", "sent_at"))
     winners = (
         _with_horizon(updates, forget_after)
@@ -87,7 +90,7 @@ def portfolio_loss_alerts(
     updates: DataFrame, portfolios: DataFrame, output_path: str, below: float = 0.98
 ) -> StreamJob:
     """Keep ``alerts`` current: the portfolios and dates whose mean factor is ``below`` the limit, as long as it is."""
-    alerts = VersionedTable(updates.sparkSession, f"{output_path}/alerts", ["portfolio_id", "trade_date"])
+    alerts = VersionedTable(updates.sparkSession, f"{output_path}/alerts", ["trade_date", "portfolio_id"])
 
     def refresh(bars: DataFrame, touched: Set[date]) -> None:
         is_touched = on_dates("trade_date", touched)
@@ -135,7 +138,7 @@ def _following_bars(
     result: Callable[[], DataFrame],
 ) -> StreamJob:
     """A job that keeps ``bars`` and after each batch calls ``refresh`` with them and the touched dates."""
-    table = VersionedTable(updates.sparkSession, f"{output_path}/bars", BAR_KEY)
+    table = VersionedTable(updates.sparkSession, f"{output_path}/bars", DATE_FIRST_KEY)
 
     def apply_batch(winners: DataFrame) -> None:
         refresh(standing_bars(table.upsert(winners).read()), distinct_dates(winners))

@@ -65,7 +65,7 @@ def request_timeouts(requests: DataFrame, feed: DataFrame, output_path: str, tim
     Both streams are logged to ``events`` and every request that a batch mentions is assessed anew from
     that log, so it does not matter which stream is ahead.
     """
-    events = VersionedTable(feed.sparkSession, f"{output_path}/events")
+    events = VersionedTable(feed.sparkSession, f"{output_path}/events", ["fetch_id"])
     status = VersionedTable(feed.sparkSession, f"{output_path}/request_status", ["fetch_id"])
     both = requests.select("fetch_id", "symbol", "requested_at").unionByName(
         vendor_quotes(feed).select(*LINE_KEY, "received_at"), allowMissingColumns=True

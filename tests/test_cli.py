@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from marketframe import cli
 from marketframe.plans.catalog import all_queries
 from marketframe.sources.versioned_table import VersionedTable
 from tests.awkward_tables import awkward_tables
-from tests.building import PANEL, january, vendor_line, write_table
+from tests.building import PANEL, january, vendor_line, write_panel_store, write_table
 
 
 @pytest.fixture
@@ -45,10 +48,38 @@ def test_a_stream_catches_up_and_stops(run, spark, tmp_path):
     updates = awkward_tables()["bar_updates"]
     write_table(tmp_path / "bar_updates.parquet" / "first.parquet", "bar_updates", updates)
     run(f"stream-updates --data {tmp_path} --output {tmp_path}/out --keep lateness")
-    hours = VersionedTable(spark, tmp_path / "out" / "hours", ["window_start"]).read()
+    hours = VersionedTable(spark, tmp_path / "out" / "hours").read()
     assert sum(row.deliveries for row in hours.collect()) == len(updates)
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("refresh --data {data} --store {store} {period}", "files_before"),
+        ("load --store {store}", "bars"),
+        ("compare --store {store} --scenarios {data}/scenarios.parquet --trade-on next --seed 7", "comparison"),
+        ("run-all --data {data} --store {store} {period} --trade-on next", "comparison"),
+        ("merge-history --data {data}", "quote_history"),
+        ("upsert-bars --data {data}", "bars"),
+        ("update-ledger --data {data} --daily-limit 5", "ledger"),
+        ("stream-quotes --data {data} {period}", "quarantine"),
+        ("stream-timeouts --data {data}", "request_status"),
+    ],
+)
+def test_a_command_writes_its_table(run, spark, tmp_path, command, table):
+    for name, rows in awkward_tables().items():
+        write_table(tmp_path / f"{name}.parquet" / "first.parquet", name, rows)
+    store = write_panel_store(tmp_path / "store")
+    arguments = command.format(data=tmp_path, store=store, period="--start 2020-01-01 --end 2025-01-01")
+    run(f"{arguments} --output {tmp_path}/out")
+    assert VersionedTable(spark, tmp_path / "out" / table).read().count() > 0
+
+
+def test_every_query_is_documented():
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert documented == list(all_queries())
+
+
 def test_every_query_is_listed(run, capsys):
     run("list")
     assert set(all_queries()) <= set(capsys.readouterr().out.split())

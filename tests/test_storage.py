@@ -56,7 +56,7 @@ def test_a_table_merges_removes_and_remembers_its_start(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, ["symbol"]).replace(pairs(spark, a="1", b="1", c="1"))
     table.upsert(pairs(spark, b="2", d="2")).append(pairs(spark, e="3"))
     table.replace_where(F.col("symbol").between("b", "d"), pairs(spark, c="4")).upsert(pairs(spark, d="5"))
-    reopened = VersionedTable(spark, tmp_path, ["symbol"])
+    reopened = VersionedTable(spark, tmp_path)
     assert content(reopened) == [("a", "1"), ("c", "4"), ("d", "5"), ("e", "3")]
     assert reopened.read_original().count() == 3
 
