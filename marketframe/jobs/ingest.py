@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -43,7 +43,7 @@ def ingest_responses(
     store_path: str,
     start: date | str,
     end: date | str,
-    symbols: DataFrame | Iterable[str] | None = None,
+    symbols: DataFrame | Collection[str] | None = None,
 ) -> DataFrame:
     """Validate the landed ``SYMBOL.csv`` responses and write their quotes strictly between two dates to the store.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -80,7 +80,7 @@ def vendor_quotes(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(is_quote())
 
 
-def select_symbols(frame: DataFrame, symbols: DataFrame | Iterable[str]) -> DataFrame:
+def select_symbols(frame: DataFrame, symbols: DataFrame | Collection[str]) -> DataFrame:
     """Keep the rows whose ``symbol`` is exactly one of a list, or of a table with a ``symbol`` column."""
     if isinstance(symbols, DataFrame):
         return frame.join(symbols.select("symbol"), "symbol", "left_semi")
