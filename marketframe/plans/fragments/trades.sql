@@ -1,13 +1,12 @@
 -- Needs bars and rule(step), where the step is 1 to trade on the previous date and -1 for the next.
 ${calendar},
 positions AS (
-    SELECT bars.* EXCLUDE (trade_date), signal.trade_date AS signal_date, traded.trade_date,
-           greatest(signal.recency, traded.recency) AS recency,
-           (adj_close - open_price) / sum(adj_close - open_price) OVER (PARTITION BY signal.trade_date) AS share
-    FROM bars
-    JOIN calendar signal ON signal.trade_date = bars.trade_date
-    JOIN calendar traded ON traded.recency = signal.recency + (SELECT step FROM rule)
-    WHERE adj_close > open_price
+    SELECT bars.* EXCLUDE (trade_date), bars.trade_date AS signal_date,
+           if((SELECT step FROM rule) = 1, previous_date, next_date) AS trade_date,
+           recency + (SELECT greatest(step, 0) FROM rule) AS recency,
+           (adj_close - open_price) / sum(adj_close - open_price) OVER (PARTITION BY bars.trade_date) AS share
+    FROM bars JOIN calendar ON calendar.trade_date = bars.trade_date
+    WHERE adj_close > open_price AND if((SELECT step FROM rule) = 1, previous_date, next_date) IS NOT NULL
 ),
 trades AS (
     SELECT positions.*, coalesce(share * factors, 0) AS proceeds, if(factors IS NULL, share, 0) AS unfilled
