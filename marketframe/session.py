@@ -45,8 +45,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process on this machine, without executors of their own."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 @contextmanager
