@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.llm.decontamination import flag_contamination
+from marketframe.llm.embedding_dedup import embedding_groups
+from marketframe.llm.language_model import score_texts, train_language_model
 from marketframe.llm.license_scan import scan_licenses
 from marketframe.llm.line_dedup import remove_repeated_chunks
 from marketframe.llm.mixing import Mix, cycled_weights, document_sizes, mix_sources, words_taken
+from marketframe.llm.simhash import simhash_groups
+from marketframe.llm.substring_dedup import remove_repeated_substrings
 
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
 MIX_BUDGET = 1.5
@@ -19,6 +24,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out(n_folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of a row's ``doc_id``, as text, puts it in this fold. Rows without an id are in none."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % n_folds).eqNullSafe(fold)
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """Mix the sources of ``docs`` with the production weights, budget and limit on repeats."""
     sizes = document_sizes(docs)
@@ -44,3 +55,40 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     return words_taken(training_mix(read_corpus_table(spark, data_dir, "documents")))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the one to keep."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near copies."""
+    return simhash_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of six sevenths of the corpus."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), is_held_out(7, 2)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a checksum of what it keeps, when repeats of 100 bytes are removed."""
+    return remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
