@@ -38,6 +38,26 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     back as it was, so null stays null; null and empty texts have no lines. Repeated rows are one
     document and do not erase each other. Ties between ids follow corpus order.
     """
+    return restored(
+        _judged(docs, chunking),
+        text=F.col("remaining"),
+        n_lines=F.when(F.col("text") == "", 0).otherwise(F.size("lines")).cast("long"),
+        n_removed_lines=F.aggregate("removed", F.lit(0).cast("long"), lambda total, chunk: total + chunk.n_lines),
+        removed=F.col("removed"),
+    )
+
+
+def drop_repeated_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """The input rows with the texts of ``remove_repeated_chunks``, less those that the removal left blank."""
+    judged = _judged(docs, chunking)
+    stays = (F.size("removed") == 0) | F.col("remaining").rlike(r"\S")
+    # As a filter, this test would be pushed below the chunking and repeat it for every line.
+    kept = judged.select("row", F.explode(F.array_repeat("remaining", stays.cast("int"))).alias("kept_text"))
+    return restored(kept, text=F.col("kept_text"))
+
+
+def _judged(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """The ``keyed`` documents with their ``lines``, the chunks to be ``removed`` and the ``remaining`` text."""
     texts = keyed(docs)
     first_uses = saved(_first_uses(_with_chunks(texts, chunking), chunking))
     originals = first_uses.groupBy(*KEY).agg(F.collect_list("number").alias("originals"))
@@ -47,13 +67,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     kept = F.transform(F.coalesce("originals", F.array()), lambda number: F.col("chunks")[number])
     judged = judged.withColumn("removed", F.array_except(removable, kept))
     remaining = F.array_join(F.flatten(F.transform(F.array_except("chunks", "removed"), _lines_of)), "\n")
-    return restored(
-        judged,
-        text=F.when(F.size("removed") > 0, remaining).otherwise(F.col("row.text")),
-        n_lines=F.when(F.col("text") == "", 0).otherwise(F.size("lines")).cast("long"),
-        n_removed_lines=F.aggregate("removed", F.lit(0).cast("long"), lambda total, chunk: total + chunk.n_lines),
-        removed=F.col("removed"),
-    )
+    return judged.withColumn("remaining", F.when(F.size("removed") > 0, remaining).otherwise(F.col("row.text")))
 
 
 def _with_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:

@@ -13,6 +13,12 @@ from marketframe.llm.line_dedup import remove_repeated_chunks
 from marketframe.llm.mixing import Mix, cycled_weights, document_sizes, mix_sources, words_taken
 from marketframe.llm.simhash import simhash_groups
 from marketframe.llm.substring_dedup import remove_repeated_substrings
+from marketframe.llm.toxicity import ToxicityModel, score_toxicity
+from marketframe.llm.toxicity_training import train_toxicity
+
+# The number of folds, and the one that a model does not learn from.
+LANGUAGE_MODEL_FOLD = (7, 2)
+TOXICITY_FOLD = (3, 1)
 
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
 MIX_BUDGET = 1.5
@@ -30,6 +36,12 @@ def is_held_out(n_folds: int, fold: int) -> Column:
     return (checksum % n_folds).eqNullSafe(fold)
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """Learn what is toxic in ``docs`` from the folder's labels, less those that are held out."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return train_toxicity(docs, labels.where(~is_held_out(*TOXICITY_FOLD)))
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """Mix the sources of ``docs`` with the production weights, budget and limit on repeats."""
     sizes = document_sizes(docs)
@@ -69,7 +81,7 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram model of six sevenths of the corpus."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), is_held_out(7, 2)
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), is_held_out(*LANGUAGE_MODEL_FOLD)
     model = train_language_model(docs.where(~held_out))
     return score_texts(docs, model).select(
         "doc_id",
@@ -92,3 +104,10 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, as learned from two thirds of the labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scores.select("doc_id", is_held_out(*TOXICITY_FOLD).alias("held_out"), "score", "predicted")
