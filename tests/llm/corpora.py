@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from importlib import resources
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,3 +70,11 @@ def odd_results(frame: DataFrame) -> dict:
     first, second = (row for row in rows if row.doc_id == 5)
     assert first == second
     return {row.doc_id: row for row in rows}
+
+
+def assert_agrees_with_sql(result: DataFrame, name: str, data_dir: str) -> None:
+    """Compare the columns that the package's ``<name>.sql`` computes in DuckDB."""
+    connection = duckdb.connect()
+    connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+    expected = connection.sql((resources.files("marketframe.llm") / f"{name}.sql").read_text())
+    assert sorted(map(tuple, result.select(*expected.columns).collect())) == sorted(expected.fetchall())
