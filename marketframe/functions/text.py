@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # What a decimal number is written with: ASCII digits, signs, a point, an exponent and spaces around it.
 DECIMAL_CHARACTERS = r"\A[0-9+\-.eE ]*+\z"
 
+FIELD_ESCAPES = {",": "2C", "\n": "0A", "\r": "0D"}
+
 
 def split_fields(line_column: str) -> Column:
     """What stands between a line's commas once trailing commas are dropped. Quotation marks mean nothing."""
@@ -28,3 +30,18 @@ def percent_decode(text: Column) -> Column:
     """Undo percent-encoding. A plus stays a plus, and invalid encodings like ``50%.csv`` stay as they are."""
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(text.contains("%"), decoded), text)
+
+
+def escape_field(text: Column) -> Column:
+    """Percent-encode commas and line breaks, which would end a field, and percent signs that would mislead."""
+    text = F.regexp_replace(text, f"%(?={'|'.join([*FIELD_ESCAPES.values(), '25'])})", "%25")
+    for character, code in FIELD_ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(f"%{code}"))
+    return text
+
+
+def unescape_field(text: Column) -> Column:
+    """Undo ``escape_field``."""
+    for character, code in [*FIELD_ESCAPES.items(), ("%", "25")]:
+        text = F.replace(text, F.lit(f"%{code}"), F.lit(character))
+    return text

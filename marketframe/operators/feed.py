@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.prices import finite
 from marketframe.functions.text import first_field
-from marketframe.operators.partitioning import broadcast_if_small, has_hot_key, latest_per_step, range_slices
-from marketframe.operators.quotes import has_vendor_layout, is_quote, parse_lines, select_symbols, vendor_quotes
+from marketframe.operators.partitioning import has_hot_key, latest_per_step, lookup_join, range_slices
+from marketframe.operators.quotes import has_vendor_layout, is_quote, parse_lines, vendor_quotes
 
 QUOTE_KEY = ("symbol", "trade_date")
 
@@ -20,9 +20,10 @@ def latest_responses(feed: DataFrame, listings: DataFrame) -> DataFrame:
 
     Redelivered lines are still there; landing the responses writes each of them once.
     """
-    newest = select_symbols(feed.groupBy("symbol").agg(F.max("fetch_id").alias("fetch_id")), listings)
-    lines = feed.join(broadcast_if_small(newest), ["symbol", "fetch_id"], "left_semi")
-    return lines.select("symbol", "line_no", "line")
+    newest = feed.groupBy("symbol").agg(F.max("fetch_id").alias("fetch_id"))
+    listed = newest.join(listings.select("symbol").distinct(), "symbol")
+    lines = lookup_join(feed.select("symbol", "fetch_id", "line_no", "line"), listed, ["symbol", "fetch_id"], "left_semi")
+    return lines.drop("fetch_id")
 
 
 def rejection_reason() -> Column:

@@ -95,9 +95,28 @@ def range_slices(frame: DataFrame, *order: Column | str) -> DataFrame:
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute a join's side, measure it, and mark it for broadcast only if it is small; else the join shuffles."""
-    measured = Observation()
-    frame = checkpoint(frame.observe(measured, F.expr("sum(octet_length(to_json(struct(*)))) AS bytes")))
-    return F.broadcast(frame) if (measured.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else frame
+    frame, is_small = _measured(frame)
+    return F.broadcast(frame) if is_small else frame
+
+
+def lookup_join(many: DataFrame, few: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``key``, where ``many`` has any number of rows per key and ``few`` at most one.
+
+    ``few`` is measured, and broadcast if it is small. Otherwise the heaviest keys of ``many``, of which
+    there are only so many per task, are salted, so the join stays balanced whatever the session's settings.
+    """
+    few, is_small = _measured(few)
+    if is_small:
+        return many.join(F.broadcast(few), list(key), how)
+    heavy = _parts(many, key, NEGLIGIBLE_ROWS, "_salts").orderBy(F.desc("_salts"), *key)
+    heaviest = F.broadcast(checkpoint(heavy.limit(MAX_PARTS_PER_TASK * task_count(many))))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.join(heaviest, list(key), "left").select(*frame.columns, salt.alias("_salt"))
+
+    salts = F.expr("coalesce(_salts, 1)")
+    spread = salted(many, F.pmod(F.xxhash64(*many.columns), salts))
+    return spread.join(salted(few, F.explode(F.sequence(F.lit(0), salts - 1))), [*key, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -139,6 +158,13 @@ def salted_join(many: DataFrame, few: DataFrame, key: str, spread_by: str) -> Da
     return spread.hint("merge").join(copied, [key, "_salt"]).drop("_salt")
 
 
+def _measured(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """The computed frame, and whether it is small enough to broadcast."""
+    measured = Observation()
+    frame = checkpoint(frame.observe(measured, F.expr("sum(octet_length(to_json(struct(*)))) AS bytes")))
+    return frame, (measured.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
+
+
 def _parts(frame: DataFrame, key: Sequence[str], rows_per_part: int, name: str) -> DataFrame:
     """The keys that have to be cut up, with their number of parts in the column ``name``."""
     parts = f"least(ceil(count(*) / {rows_per_part}), {MAX_PARTS_PER_TASK * task_count(frame)})"

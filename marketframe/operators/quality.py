@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.prices import finite, positive
 from marketframe.operators.bars import SYMBOL_HISTORY, TRADED_PRICES, latest_bars, valid_bars
 from marketframe.operators.calendar import join_calendar, trading_calendar
-from marketframe.operators.partitioning import broadcast_if_small
+from marketframe.operators.partitioning import lookup_join
 from marketframe.sources.scratch import checkpoint
 
 
@@ -40,7 +40,7 @@ def validate_bars(bars: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
     )
-    superseded = bars.join(broadcast_if_small(last_of_repeats), ["symbol", "trade_date"]).where("bar_id < last_id")
+    superseded = lookup_join(bars, last_of_repeats, ["symbol", "trade_date"]).where("bar_id < last_id")
     return _breaches(bars, own_rules).unionByName(_breaches(superseded, repeat_rules))
 
 

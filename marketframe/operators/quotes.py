@@ -1,4 +1,4 @@
-"""From text lines to quotes and bars: parsing, validation, filtering and tagging. Nothing here shuffles."""
+"""From text lines to quotes and bars: parsing, validation, filtering and tagging."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.dates import parse_date, real_date, years_before
 from marketframe.functions.prices import finite, is_valid_bar
-from marketframe.functions.text import decimal_number, first_field, split_fields
+from marketframe.functions.text import decimal_number, first_field, split_fields, unescape_field
+from marketframe.operators.partitioning import lookup_join
 from marketframe.sources.quote_files import STORED_FIELDS, VENDOR_FIELDS
 
 BAR_COLUMNS = ("trade_date", "symbol", "open_price", "adj_close")
@@ -83,7 +84,7 @@ def vendor_quotes(lines: DataFrame) -> DataFrame:
 def select_symbols(frame: DataFrame, symbols: DataFrame | Collection[str]) -> DataFrame:
     """Keep the rows whose ``symbol`` is exactly one of a list, or of a table with a ``symbol`` column."""
     if isinstance(symbols, DataFrame):
-        return frame.join(symbols.select("symbol"), "symbol", "left_semi")
+        return lookup_join(frame, symbols.select("symbol"), ["symbol"], "left_semi")
     return frame.where(F.col("symbol").isin(list(symbols)))
 
 
@@ -124,7 +125,7 @@ def stored_quotes(lines: DataFrame) -> DataFrame:
     )
     between = "substr(line, length(quote_line) + 2, length(line) - length(quote_line) - length(change) - 2)"
     return pieces.select(
-        F.expr(f"{between} AS stock"),
+        unescape_field(F.expr(between)).alias("stock"),
         real_date(first_field("line")).alias("trade_date"),
         "quote_line",
         F.expr("try_cast(change AS FLOAT) AS price_change"),
