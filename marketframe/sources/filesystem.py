@@ -1,7 +1,9 @@
-"""The few folder operations that Spark's reader and writer lack, on whatever file system a path names."""
+"""The few file operations that Spark's reader and writer lack, on whatever file system a path names."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,25 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def read_small_file(spark: SparkSession, location: str) -> str | None:
+    """The whole text of a file, or None if there is none."""
+    system, path = _resolve(spark, location)
+    if not system.exists(path):
+        return None
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_small_file(spark: SparkSession, location: str, text: str) -> None:
+    """Create a file that appears whole or not at all."""
+    system, path = _resolve(spark, location)
+    draft = path.suffix(".draft")
+    with closing(system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not system.rename(draft, path):
+        raise OSError(f"could not create {location}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,24 +1,16 @@
-"""Parquet output that can be rewritten, appended to and merged into without ever being half done.
-
-Each write goes to a new numbered folder under the table's path and counts from the moment Spark
-puts its ``_SUCCESS`` marker there. Nothing is overwritten, renamed or deleted, so a stopped job
-leaves the table as it was, also on an object store. A table has one writer at a time.
-"""
+"""Parquet output that can be rewritten, appended to and merged into without ever being half done."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from itertools import islice
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from marketframe.sources.filesystem import exists, list_names
-
-VERSION_FOLDER = re.compile(r"v(\d{10})-(full|append|upsert)-(\d+)")
+from marketframe.sources.versions import Versions
 
 # This many like versions in a row are folded into one, so that a long-running stream leaves few to read.
 FOLD_COUNT = 16
@@ -42,91 +34,91 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark = spark
-        self.path = str(path).rstrip("/")
         self.keys = list(keys)
-        self._schema: StructType | None = None
+        self._versions = Versions(spark, path)
+        self.path = self._versions.path
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.live_versions())
+        return self._versions.manifest() is not None
+
+    def label(self) -> str | None:
+        """What the last write said its rows were made from, if it was a ``replace`` with a label."""
+        return (self._versions.manifest() or {}).get("label")
 
-    def replace(self, rows: DataFrame) -> VersionedTable:
+    def replace(self, rows: DataFrame, label: str | None = None) -> VersionedTable:
         """Make ``rows`` the whole content."""
-        return self._write(rows, "full")
+        return self._write(rows, "full", superseded=self.live_versions(), label=label)
 
     def append(self, rows: DataFrame) -> VersionedTable:
         """Add rows. Their keys must never have been upserted."""
-        return self._write(rows, "append")
+        return self._write(rows, "append")._fold()
 
-    def upsert(self, rows: DataFrame) -> VersionedTable:
-        """Insert ``rows``, replacing those with the same keys. Only these rows are written."""
+    def upsert(self, rows: DataFrame, stale: DataFrame | None = None) -> VersionedTable:
+        """Insert ``rows``, replacing those with the same keys, and in the same step drop the other ``stale`` rows."""
         if not self.keys:
             raise ValueError(f"an upsert into {self.path} needs the table's keys")
-        return self._write(rows.withColumn("_removed", F.lit(False)), "upsert")
+        changes = rows.withColumn("_removed", F.lit(False))
+        if stale is not None:
+            changes = changes.join(stale.select(*self.keys), self.keys, "full")
+            changes = changes.selectExpr(*rows.columns, "_removed IS NULL AS _removed")
+        return self._write(changes, "upsert")._fold()
 
     def replace_where(self, scope: Column, rows: DataFrame) -> VersionedTable:
         """Upsert ``rows`` and, in the same step, drop all other rows for which ``scope`` is true."""
-        if not self.exists():
-            return self.upsert(rows)
-        stale_keys = self.read().where(scope).select(*self.keys)
-        changes = rows.withColumn("_removed", F.lit(False)).join(stale_keys, self.keys, "full")
-        return self._write(changes.selectExpr(*rows.columns, "_removed IS NULL AS _removed"), "upsert")
+        return self.upsert(rows, self.read().where(scope) if self.exists() else None)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the result."""
-        return self._resolve(self.live_versions())
+        manifest, versions = self._versions.required_manifest(), self.live_versions()
+        self.keys = self.keys or manifest["keys"]
+        settled = [version for version in versions if version.kind != "upsert"]
+        upserts = [version for version in versions if version.kind == "upsert"]
+        if not upserts:
+            return self._scan(settled)
+        changes = self._newest_changes(upserts)
+        current = changes.where("NOT _removed").drop("_removed")
+        return current.unionByName(self._scan(settled).join(changes, self.keys, "left_anti")) if settled else current
 
     def read_original(self) -> DataFrame:
-        """The rows as the first finished write left them."""
-        return self._resolve(list(islice(filter(self._is_finished, self._started_versions()), 1)))
+        """The rows that the first finished write stored."""
+        return self._scan([self._version(self._versions.required_manifest()["original"], "full", 0)])
 
     def live_versions(self) -> list[Version]:
-        """The finished versions that make up the table, oldest first. All other folders are history."""
-        live: list[Version] = []
-        for version in reversed(self._started_versions()):
-            folded = live and version.kind == live[-1].kind and version.folds < live[-1].folds
-            if not folded and self._is_finished(version):
-                live.append(version)
-                if version.kind == "full":
-                    break
-        return live[::-1]
-
-    def _started_versions(self) -> list[Version]:
-        names = filter(None, map(VERSION_FOLDER.fullmatch, list_names(self.spark, self.path)))
-        return [Version(int(name[1]), name[2], int(name[3]), f"{self.path}/{name[0]}") for name in names]
-
-    def _is_finished(self, version: Version) -> bool:
-        return exists(self.spark, f"{version.folder}/_SUCCESS")
-
-    def _write(self, rows: DataFrame, kind: str, folds: int = 0) -> VersionedTable:
-        number = max((version.number for version in self._started_versions()), default=0) + 1
+        """The versions that make up the table, oldest first. All other folders are history."""
+        return [self._version(*entry) for entry in (self._versions.manifest() or {}).get("live", [])]
+
+    def _version(self, number: int, kind: str, folds: int) -> Version:
+        return Version(number, kind, folds, self._versions.folder(number))
+
+    def _write(
+        self, rows: DataFrame, kind: str, folds: int = 0, superseded: Sequence[Version] = (), label: str | None = None
+    ) -> VersionedTable:
+        """Store ``rows`` as a new version that takes the place of exactly the ``superseded`` ones."""
+        staying = [version[:3] for version in self.live_versions() if version not in superseded]
+        earlier, number = self._versions.manifest() or {}, self._versions.start()
         if self.keys and kind != "full":
             rows = (rows.repartitionByRange(*self.keys) if folds else rows).sortWithinPartitions(*self.keys)
-        if kind == "upsert":
-            rows = rows.withMetadata("_removed", {"keys": self.keys})
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/v{number:010d}-{kind}-{folds}")
-        self._schema = rows.drop("_removed").schema
-
-        recent = self.live_versions()[-FOLD_COUNT:]
-        if sum((version.kind, version.folds) == (kind, folds) for version in recent) == FOLD_COUNT:
-            self._write(self._newest_changes(recent) if kind == "upsert" else self._scan(recent), kind, folds + 1)
+        rows.write.parquet(self._versions.folder(number), mode="append")
+        manifest = {
+            "live": [*staying, (number, kind, folds)],
+            "original": earlier.get("original", number),
+            "keys": self.keys or earlier.get("keys", []),
+            "schema": rows.drop("_removed").schema.jsonValue(),
+            "label": label,
+        }
+        self._versions.finish(number, manifest)
         return self
 
-    def _resolve(self, versions: list[Version]) -> DataFrame:
-        if not versions:
-            raise FileNotFoundError(f"no finished version of a table at {self.path}")
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(versions[-1].folder).drop("_removed").schema
-        settled = [version for version in versions if version.kind != "upsert"]
-        upserts = [version for version in versions if version.kind == "upsert"]
-        if not upserts:
-            return self._scan(settled)
-        if not self.keys:
-            self.keys = self.spark.read.parquet(upserts[-1].folder).schema["_removed"].metadata["keys"]
-        changes = self._newest_changes(upserts)
-        current = changes.where("NOT _removed").drop("_removed")
-        return current.unionByName(self._scan(settled).join(changes, self.keys, "left_anti")) if settled else current
+    def _fold(self) -> VersionedTable:
+        """Fold the run of like versions at the end, all of it, even if a stop has let it grow beyond the usual."""
+        while True:
+            live = self.live_versions()
+            _, kind, folds, _ = live[-1]
+            run = list(takewhile(lambda version: (version.kind, version.folds) == (kind, folds), reversed(live)))
+            if len(run) < FOLD_COUNT:
+                return self
+            self._write(self._newest_changes(run) if kind == "upsert" else self._scan(run), kind, folds + 1, run)
 
     def _newest_changes(self, upserts: list[Version]) -> DataFrame:
         changes = self._scan(upserts, StructField("_removed", BooleanType()))
@@ -137,5 +129,5 @@ class VersionedTable:
         return changes.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
 
     def _scan(self, versions: list[Version], *extra: StructField) -> DataFrame:
-        schema = StructType([*self._schema.fields, *extra])
+        schema = StructType([*StructType.fromJson(self._versions.required_manifest()["schema"]), *extra])
         return self.spark.read.schema(schema).parquet(*(version.folder for version in versions))
