@@ -1,4 +1,4 @@
-"""Keeping stored tables up to date. Each merge writes only the rows that change, and repeating it changes none."""
+"""Keeping stored tables up to date. A merge rewrites only the months or dates that change, and repeating it none."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from marketframe.operators import updates as rules
 from marketframe.operators.backtest import next_day_ledger
 from marketframe.operators.calendar import distinct_dates
 from marketframe.sources.filesystem import require_paths
+from marketframe.sources.monthly_table import MonthlyTable, months_in
+from marketframe.sources.scratch import materialize
 from marketframe.sources.versioned_table import VersionedTable
 
 
@@ -22,10 +24,10 @@ def merge_quote_history(stored_lines: DataFrame, feed: DataFrame, listings: Data
     Unlike a refresh of the files, this keeps the dates that a failed or cut-off download lacks.
     """
     require_paths(output_path=output_path)
-    history = VersionedTable(feed.sparkSession, f"{output_path}/quote_history", rules.BAR_KEY)
+    history = MonthlyTable(feed.sparkSession, f"{output_path}/quote_history")
     if not history.exists():
         history.replace(rules.stored_history(stored_lines))
-    history.upsert(rules.history_changes(history.read(), feed, listings))
+    _merge(history, rules.newest_feed_bars(feed, listings), rules.history_changes)
     return rules.history_outcomes(history.read())
 
 
@@ -36,12 +38,12 @@ def upsert_daily_bars(bars: DataFrame, updates: DataFrame, output_path: str) ->
     """
     require_paths(output_path=output_path)
     spark = updates.sparkSession
-    table = VersionedTable(spark, f"{output_path}/bars", rules.BAR_KEY)
+    table = MonthlyTable(spark, f"{output_path}/bars")
     if not table.exists():
         table.replace(rules.loaded_bars(bars))
     ignored = updates.where(~rules.is_applicable()).dropDuplicates(["update_id"])
     VersionedTable(spark, f"{output_path}/ignored_updates", ["update_id"]).upsert(ignored)
-    table.upsert(rules.bar_changes(table.read(), updates))
+    _merge(table, rules.winning_updates(updates, "volume"), rules.bar_changes)
     return rules.standing_bars(table.read())
 
 
@@ -83,3 +85,9 @@ def refresh_ledger(
     nearby_bars = bars_where(on_dates("trade_date", needed))
     is_affected = on_dates("trade_date", affected)
     ledger.replace_where(is_affected, next_day_ledger(nearby_bars, daily_limit).where(is_affected))
+
+
+def _merge(table: MonthlyTable, incoming: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Hold ``incoming`` bars against the months that they fall in, and merge what ``changes`` makes of the two."""
+    incoming = materialize(incoming)
+    table.merge(materialize(changes(table.read(months_in(incoming)), incoming)), rules.BAR_KEY)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.prices import is_valid_bar, is_withdrawal
 from marketframe.operators.bars import valid_bars
-from marketframe.operators.partitioning import broadcast_if_small, has_hot_key, latest_per_key, latest_per_step
-from marketframe.operators.quotes import archived_bars, select_symbols, vendor_quotes
+from marketframe.operators.partitioning import has_hot_key, latest_per_key, latest_per_step
+from marketframe.operators.quotes import archived_bars, vendor_quotes
 
 BAR_KEY = ["symbol", "trade_date"]
 
@@ -41,14 +41,11 @@ def winning_updates(updates: DataFrame, *carry: str) -> DataFrame:
     return latest_per_key(usable, BAR_KEY, ["update_id"])
 
 
-def bar_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """The winning updates that are newer than what the bar table holds, as rows of that table."""
-    known = _mentioned(current, updates, BAR_KEY).selectExpr(
-        *BAR_KEY, "update_id AS known_id", "outcome AS known_outcome"
-    )
+def bar_changes(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``winning_updates`` that are newer than what the bar table holds, as rows of that table."""
+    known = current.selectExpr(*BAR_KEY, "update_id AS known_id", "outcome AS known_outcome")
     return (
-        winning_updates(updates, "volume")
-        .join(known, BAR_KEY, "left")
+        winners.join(known, BAR_KEY, "left")
         .where("known_id IS NULL OR update_id > known_id")
         .withColumn("outcome", F.expr("if(known_outcome IN ('kept', 'updated'), 'updated', 'inserted')"))
         .select(*current.columns)
@@ -87,16 +84,22 @@ def stored_history(stored_lines: DataFrame) -> DataFrame:
     )
 
 
-def history_changes(current: DataFrame, feed: DataFrame, listings: DataFrame) -> DataFrame:
-    """The listed symbols' newest feed bars that are newer than what the quote history holds, as rows of it."""
-    quotes = valid_bars(vendor_quotes(select_symbols(feed, listings)))
-    newest = quotes.groupBy(*BAR_KEY).agg(F.expr("max(struct(fetch_id, line_no, open_price, adj_close)) AS bar"))
-    known = _mentioned(current, feed, ["symbol"]).selectExpr(
-        *BAR_KEY, "struct(fetch_id, line_no) AS known", "stored_open", "stored_adj_close"
-    )
+def newest_feed_bars(feed: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per listed symbol and date, the bar on the last line of the last response that has one.
+
+    The listings are applied last, when even a symbol that fills the feed has one row per date left.
+    """
+    bars = valid_bars(vendor_quotes(feed)).groupBy(*BAR_KEY)
+    newest = bars.agg(F.expr("max(struct(fetch_id, line_no, open_price, adj_close)) AS bar"))
+    # Spark would push a semi join below the aggregation, but not an inner one.
+    return newest.join(listings.select("symbol").distinct(), "symbol").select(*BAR_KEY, "bar.*")
+
+
+def history_changes(current: DataFrame, newest: DataFrame) -> DataFrame:
+    """The ``newest_feed_bars`` that are newer than what the quote history holds, as rows of it."""
+    known = current.selectExpr(*BAR_KEY, "struct(fetch_id, line_no) AS known", "stored_open", "stored_adj_close")
     return (
-        newest.select(*BAR_KEY, "bar.*")
-        .join(known, BAR_KEY, "left")
+        newest.join(known, BAR_KEY, "left")
         .where("known.fetch_id IS NULL OR struct(fetch_id, line_no) > known")
         .select(*current.columns)
     )
@@ -114,8 +117,3 @@ def history_outcomes(history: DataFrame) -> DataFrame:
                 WHEN open_price = stored_open AND adj_close = stored_adj_close THEN 'unchanged'
                 ELSE 'updated' END AS outcome""",
     )
-
-
-def _mentioned(current: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """The table's rows that the input can concern. A small merge thus scans the table but does not shuffle it."""
-    return current.join(broadcast_if_small(incoming.select(*key).distinct()), key, "left_semi")
