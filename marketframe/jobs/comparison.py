@@ -86,11 +86,12 @@ def run_feed_to_comparison(
 ) -> DataFrame:
     """Ingest the feed into ``store_path``, compare the strategies on these files and write the reports.
 
-    ``output_path`` stands for one run: a restart after the ingest has finished goes straight on to the comparison.
+    A restart after the ingest has finished goes straight on to the comparison. If the feed or the listings
+    have changed since, the files, the comparison and the reports are all brought up to date.
     """
     ingest_once(feed, listings, store_path, output_path, start, end)
     comparison = run_comparison(scenarios, store_path, output_path, trade_on=trade_on, seed=seed)
-    write_report(report_lines(comparison), output_path)
+    write_report(report_lines(comparison), output_path, replace=True)
     return comparison
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.dates import parse_period
 from marketframe.operators.feed import latest_responses
+from marketframe.operators.partitioning import lookup_join
 from marketframe.operators.quotes import (
     enrich_quotes,
     file_date_spans,
@@ -50,28 +51,14 @@ def ingest_responses(
     Each symbol's file is replaced whole and other files are left alone, so a rerun leaves the same
     bytes. An unreadable response is reported and does not hold up the others: one without any quote,
     such as an error page, leaves a file with only a header, and one that the storage cannot deliver
-    leaves its symbol's file as it was.
+    or store leaves its symbol's file as it was, and null counts in the report.
 
     Returns the ingest's report, one row per symbol: ``stock``, ``file_name``, ``quotes_written``,
     ``quotes_out_of_period``, ``lines_malformed`` and whether the response was ``readable``.
     """
     start, end = parse_period(start, end)
     require_paths(landing_path=landing_path, store_path=store_path)
-
-    def wanted(rows: DataFrame) -> DataFrame:
-        return rows if symbols is None else select_symbols(rows, symbols)
-
-    try:
-        report = _store_quotes(wanted(read_raw_quotes(spark, landing_path)), store_path, start, end)
-    except Py4JJavaError as error:
-        if READ_FAILURE not in str(error) or (lost := unreadable_responses(spark, landing_path)).isEmpty():
-            raise
-        others = read_raw_quotes(spark, landing_path, skip_unreadable=True).join(lost, "symbol", "left_anti")
-        report = _store_quotes(wanted(others), store_path, start, end).unionByName(
-            wanted(lost).selectExpr("symbol AS stock", "false AS readable"), allowMissingColumns=True
-        )
-    _log_summary(report)
-    return report
+    return _ingest(spark, landing_path, store_path, start, end, symbols)
 
 
 def ingest_feed(feed: DataFrame, listings: DataFrame, store_path: str, start: date | str, end: date | str) -> DataFrame:
@@ -79,22 +66,18 @@ def ingest_feed(feed: DataFrame, listings: DataFrame, store_path: str, start: da
     start, end = parse_period(start, end)
     require_paths(store_path=store_path)
     landing_path = scratch_folder(feed.sparkSession, "landing")
-    land_responses(latest_responses(feed, listings), landing_path)
-    return ingest_responses(feed.sparkSession, landing_path, store_path, start, end)
+    lost = land_responses(latest_responses(feed, listings), landing_path)
+    return _ingest(feed.sparkSession, landing_path, store_path, start, end, lost=lost if lost.count() else None)
 
 
 def ingest_once(
     feed: DataFrame, listings: DataFrame, store_path: str, output_path: str, start: date | str, end: date | str
 ) -> DataFrame:
-    """``ingest_feed``, unless its report is under ``output_path`` already. It is saved after the last quote file."""
+    """``ingest_feed``, unless the last report under ``output_path`` is that of a complete ingest of the same input."""
     start, end = parse_period(start, end)
     require_paths(store_path=store_path, output_path=output_path)
-    report = VersionedTable(feed.sparkSession, f"{output_path}/ingest-{start}-to-{end}")
-    if report.exists():
-        log.info("the ingest has finished before, see %s", report.path)
-    else:
-        report.replace(ingest_feed(feed, listings, store_path, start, end))
-    return report.read()
+    label = _run_label(feed, listings, store_path, start, end)
+    return _ingest_once(feed, listings, store_path, output_path, start, end, label)
 
 
 def refresh_quote_store(
@@ -102,17 +85,18 @@ def refresh_quote_store(
 ) -> DataFrame:
     """Ingest into an existing store and tell of each file what it holds and whether it was created, replaced or kept.
 
-    ``output_path`` stands for one refresh. The store's state before it is saved there first, so that
-    a restart reports what an unbroken run would have.
+    It can be run again and again with the same paths: whenever the feed or the listings have changed, a
+    new refresh begins. The store's state before it is saved under ``output_path`` first, so that a restart
+    reports what an unbroken run would have.
     """
     start, end = parse_period(start, end)
     require_paths(store_path=store_path, output_path=output_path)
     spark = feed.sparkSession
     make_folder(spark, store_path)
     before = VersionedTable(spark, f"{output_path}/files_before")
-    if not before.exists():
-        before.replace(file_date_spans(read_quotes(spark, store_path)))
-    report = ingest_once(feed, listings, store_path, output_path, start, end)
+    if (label := _run_label(feed, listings, store_path, start, end)) != before.label():
+        before.replace(file_date_spans(read_quotes(spark, store_path)), label)
+    report = _ingest_once(feed, listings, store_path, output_path, start, end, label)
     return (
         file_date_spans(read_quotes(spark, store_path))
         .join(before.read().selectExpr("file_name", "dated_lines AS dated_lines_before"), "file_name", "left")
@@ -130,6 +114,59 @@ def refresh_quote_store(
     )
 
 
+def _run_label(feed: DataFrame, listings: DataFrame, store_path: str, start: date, end: date) -> str:
+    """A fingerprint of all that decides an ingest's files. A line's key stands for its text, which never changes."""
+    hashes = feed.selectExpr("xxhash64(symbol, fetch_id, line_no) AS hash").union(listings.selectExpr("xxhash64(symbol)"))
+    rows, checksum = hashes.selectExpr("count(*)", "sum(cast(hash AS DECIMAL(28, 0)))").first()
+    return f"{rows} rows with checksum {checksum}, from {start} to {end}, into {store_path}"
+
+
+def _ingest_once(
+    feed: DataFrame, listings: DataFrame, store_path: str, output_path: str, start: date, end: date, label: str
+) -> DataFrame:
+    table = VersionedTable(feed.sparkSession, f"{output_path}/ingest_report")
+    if table.label() == label:
+        log.info("this input has been ingested before, see %s", table.path)
+        return table.read()
+    if table.label():
+        # From here on the store no longer is what the last ingest left, even if this one is stopped.
+        table.replace(table.read().limit(0))
+    report = ingest_feed(feed, listings, store_path, start, end)
+    return table.replace(report, None if report.where("quotes_written IS NULL").count() else label).read()
+
+
+def _ingest(
+    spark: SparkSession,
+    landing_path: str,
+    store_path: str,
+    start: date,
+    end: date,
+    symbols: DataFrame | Collection[str] | None = None,
+    lost: DataFrame | None = None,
+) -> DataFrame:
+    """Store the landed responses, but for those of the symbols in ``lost``, which are only reported."""
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if symbols is None else select_symbols(rows, symbols)
+
+    def store(lost: DataFrame | None, skip_unreadable: bool) -> DataFrame:
+        raw = wanted(read_raw_quotes(spark, landing_path, skip_unreadable=skip_unreadable))
+        if lost is None:
+            return _store_quotes(raw, store_path, start, end)
+        others = _store_quotes(lookup_join(raw, lost, ["symbol"], "left_anti"), store_path, start, end)
+        unread = wanted(lost).distinct().selectExpr("symbol AS stock", "false AS readable")
+        return others.unionByName(unread, allowMissingColumns=True)
+
+    try:
+        report = store(lost, skip_unreadable=False)
+    except Py4JJavaError as error:
+        if READ_FAILURE not in str(error) or (broken := unreadable_responses(spark, landing_path)).isEmpty():
+            raise
+        report = store(broken if lost is None else broken.union(lost), skip_unreadable=True)
+    _log_summary(report)
+    return report.drop("failure")
+
+
 def _store_quotes(raw: DataFrame, store_path: str, start: date, end: date) -> DataFrame:
     """Write the files in one pass. Dropped lines go along without their text, to be counted per symbol."""
     in_period = strictly_between(start, end)
@@ -141,10 +178,17 @@ def _store_quotes(raw: DataFrame, store_path: str, start: date, end: date) -> Da
 
 def _log_summary(report: DataFrame) -> None:
     counts = (f"coalesce(sum({name}), 0)" for name in ("quotes_written", "quotes_out_of_period", "lines_malformed"))
-    summary = report.selectExpr("count_if(NOT readable)", "min(if(readable, NULL, stock))", "count(*)", *counts)
-    unreadable, example, *totals = summary.first()
+    concerns = {
+        "NOT readable": "%d responses hold no readable quote, among them that for %r; see the ingest's report",
+        "failure IS NOT NULL": "%d files could not be written, among them that for %r; see the ingest's report",
+        "stock RLIKE '[,\\r\\n]'": "%d symbols are stored percent-encoded to keep them in one field, among them %r",
+    }
+    findings = (f"struct(count_if({test}), min(if({test}, stock, NULL)))" for test in concerns)
+    summary = report.selectExpr(f"array({', '.join(findings)})", "min(failure)", "count(quotes_written)", *counts)
+    found, failure, *totals = summary.first()
     log.info("wrote %d files with %d quotes; dropped %d quotes outside the period and %d malformed lines", *totals)
-    if unreadable:
-        log.warning(
-            "%d responses hold no readable quote, among them that for %r; see the ingest's report", unreadable, example
-        )
+    for message, (count, example) in zip(concerns.values(), found):
+        if count:
+            log.warning(message, count, example)
+    if failure:
+        log.warning("the storage said: %s", failure)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.quotes import is_invalid_line, parse_lines, to_bars
+from marketframe.operators.quotes import BAR_COLUMNS, is_invalid_line, parse_lines, to_bars
 from marketframe.sources.filesystem import require_paths
 from marketframe.sources.quote_files import read_quotes
 from marketframe.sources.scratch import materialize
@@ -37,11 +37,13 @@ def load_stored_bars(spark: SparkSession, input_path: str, output_path: str, *,
     A ``strict`` load raises ``InvalidQuoteLine`` after setting these lines aside and writes no bars.
     """
     require_paths(input_path=input_path, output_path=output_path)
-    parsed = parse_lines(read_quotes(spark, input_path))
+    lines = parse_lines(read_quotes(spark, input_path)).where("NOT is_header").withColumn("symbol", F.col("stock"))
+    bad = F.when(is_invalid_line(), F.struct("file_name", "line"))
+    parsed = materialize(lines.select(*BAR_COLUMNS, bad.alias("bad")))
     invalid = VersionedTable(spark, f"{output_path}/invalid_lines")
-    invalid.replace(parsed.where(is_invalid_line()).select("file_name", "line"))
+    invalid.replace(parsed.where("bad IS NOT NULL").select("bad.*"))
     if strict and (example := invalid.read().first()):
         raise InvalidQuoteLine(
             f"{example.file_name} holds the invalid line {example.line!r}; all are in {invalid.path}"
         )
-    return VersionedTable(spark, f"{output_path}/bars").replace(to_bars(parsed)).read()
+    return VersionedTable(spark, f"{output_path}/bars").replace(parsed.where("bad IS NULL").drop("bad")).read()

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketframe.sources.text_files import read_text_files, unreadable_files, write_text_files
+from marketframe.functions.text import escape_field
+from marketframe.sources.text_files import read_text_files, require_written, unreadable_files, write_text_files
 
 # The fields of a vendor line, in order. A stored line adds two more.
 VENDOR_FIELDS = (
@@ -30,10 +32,14 @@ CSV_FILES = "{*.csv,%2Ecsv}"
 SYMBOL_OF_FILE = "left(file_name, length(file_name) - length('.csv'))"
 
 
-def land_responses(responses: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write one response per symbol (``symbol``, ``line_no``, ``line``) as text files named ``SYMBOL.csv``."""
+def land_responses(responses: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+    """Write one response per symbol (``symbol``, ``line_no``, ``line``) as text files named ``SYMBOL.csv``.
+
+    Returns the ``symbol`` of each response that the storage refused.
+    """
     lines = responses.selectExpr("symbol || '.csv' AS file_name", "line_no", "coalesce(line, '') AS line")
-    restore_files(lines, folder, lines_per_piece)
+    failed = _write_pieces(lines, folder, lines_per_piece).where("failure IS NOT NULL")
+    return failed.selectExpr(f"{SYMBOL_OF_FILE} AS symbol")
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = LINES_PER_PIECE) -> None:
@@ -42,9 +48,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = L
     The pieces of a file keep its name and lie in numbered subfolders. Without ``lines_per_piece``
     each file is written whole and directly into ``folder``, as a store that will be refreshed needs.
     """
-    piece = f"lpad(greatest(line_no, 0) div {lines_per_piece}, 19, '0')" if lines_per_piece else "''"
-    named = lines.where("file_name != ''")
-    write_text_files(named.selectExpr("*", f"{piece} AS subfolder", "0 AS section", "line_no AS position"), folder)
+    require_written(_write_pieces(lines, folder, lines_per_piece))
 
 
 def read_raw_quotes(spark: SparkSession, folder: str, *, skip_unreadable: bool = False) -> DataFrame:
@@ -63,20 +67,28 @@ def write_quotes(quotes: DataFrame, folder: str, tallies: Sequence[str] = ()) ->
     """Replace ``<stock>.csv`` for every stock in ``quotes``: a header, then its quotes in order.
 
     A row whose ``quote_line`` is null only makes sure that its stock gets a file. Files of other
-    stocks are not touched. Returns ``stock``, ``file_name``, ``quotes_written`` and the ``tallies``.
+    stocks are not touched. A comma in a stock is stored as ``%2C``, so that the stock stays one field and
+    apart from all others. Returns ``stock``, ``file_name``, ``quotes_written``, the ``tallies`` and ``failure``.
     """
-    lines = quotes.selectExpr(
+    lines = quotes.withColumn("stock_field", escape_field(F.col("stock"))).selectExpr(
         "'' AS subfolder",
         "stock || '.csv' AS file_name",
         "section",
         "position",
-        "concat(quote_line, ',', stock, ',', string(price_change)) AS line",
+        "concat(quote_line, ',', stock_field, ',', string(price_change)) AS line",
         *tallies,
     )
     files = write_text_files(lines, folder, header=",".join(STORED_FIELDS), tallies=tallies)
-    return files.selectExpr(f"{SYMBOL_OF_FILE} AS stock", "file_name", "line_count AS quotes_written", *tallies)
+    counts = "line_count AS quotes_written", *tallies
+    return files.selectExpr(f"{SYMBOL_OF_FILE} AS stock", "file_name", *counts, "failure")
 
 
 def read_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.csv`` file under ``folder`` as one data set of ``file_name`` and ``line``."""
     return read_text_files(spark, folder, CSV_FILES).select("file_name", "line")
+
+
+def _write_pieces(lines: DataFrame, folder: str, lines_per_piece: int | None) -> DataFrame:
+    piece = f"lpad(greatest(line_no, 0) div {lines_per_piece}, 19, '0')" if lines_per_piece else "''"
+    placed = lines.where("file_name != ''").selectExpr("*", f"{piece} AS subfolder", "0 AS section", "line_no AS position")
+    return write_text_files(placed, folder, bounded=bool(lines_per_piece))

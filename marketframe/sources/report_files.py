@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.sources.text_files import read_text_files, write_text_files
+from marketframe.sources.text_files import read_text_files, require_written, write_text_files
 
 FOLDER_PREFIX = "result-"
 FILE_NAME = "report.txt"
 
 
-def write_report(report: DataFrame, folder: str) -> DataFrame:
+def write_report(report: DataFrame, folder: str, *, replace: bool = False) -> DataFrame:
     """Write the reports (``scenario_id``, ``line_no``, ``line``) that ``folder`` does not hold yet.
 
-    A report appears whole or not at all and is never overwritten, so running this again after a
-    stop writes just the missing ones. Returns ``scenario_id`` and ``line_count`` of those written.
+    A report appears whole or not at all, so running this again after a stop writes just the missing
+    ones. With ``replace``, all are written. Returns ``scenario_id`` and ``line_count`` of those written.
     """
     lines = report.selectExpr(
         f"'{FOLDER_PREFIX}' || scenario_id AS subfolder",
@@ -23,7 +23,8 @@ def write_report(report: DataFrame, folder: str) -> DataFrame:
         "line_no AS position",
         "line",
     )
-    return _with_scenario_id(write_text_files(lines, folder, replace=False)).select("scenario_id", "line_count")
+    files = require_written(write_text_files(lines, folder, replace=replace, bounded=True))
+    return _with_scenario_id(files).select("scenario_id", "line_count")
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketframe.functions.text import percent_decode
 from marketframe.sources.filesystem import make_folder
@@ -27,6 +28,11 @@ from marketframe.sources.scratch import checkpoint
 FILE_KEY = ("subfolder", "file_name")
 LINES_PER_BLOCK = 1000
 
+# A name too long for a file system is cut into nested folders. The plus signs, which encoded names never
+# hold, show where.
+MAX_NAME_BYTES = 240
+NAME_JOINT = "+/+"
+
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str, *, skip_unreadable: bool = False) -> DataFrame:
     """The lines of all files under ``folder`` whose names match the glob ``pattern``.
@@ -35,8 +41,8 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str, *, skip_unre
     ``position`` and ``line``. Section and position restore a file's order, also when many tasks read it.
     """
     return _scan(spark, "text", folder, pattern, skip_unreadable).select(
-        _name("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)").alias("subfolder"),
-        _name("_metadata.file_name").alias("file_name"),
+        _name(2).alias("subfolder"),
+        _name(1).alias("file_name"),
         F.expr("_metadata.file_block_start AS section"),
         F.expr("monotonically_increasing_id() AS position"),
         F.expr("value AS line"),
@@ -45,53 +51,67 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str, *, skip_unre
 
 def unreadable_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The ``file_name`` of each matching file that the storage fails to deliver to its end."""
-    listed = _scan(spark, "binaryFile", folder, pattern).select("path", _name("_metadata.file_name").alias("file_name"))
+    listed = _scan(spark, "binaryFile", folder, pattern).select("path", _name(1).alias("file_name"))
     delivered = _scan(spark, "binaryFile", folder, pattern, skip_unreadable=True).where("length(content) >= 0")
     return checkpoint(listed.join(delivered.select("path"), "path", "left_anti").select("file_name").distinct())
 
 
 def write_text_files(
-    lines: DataFrame, folder: str, *, header: str | None = None, replace: bool = True, tallies: Sequence[str] = ()
+    lines: DataFrame,
+    folder: str,
+    *,
+    header: str | None = None,
+    replace: bool = True,
+    tallies: Sequence[str] = (),
+    bounded: bool = False,
 ) -> DataFrame:
     """Write each ``line`` to ``<folder>/<subfolder>/<file_name>``, ordered by ``section`` and the number ``position``.
 
     Copies of a row are written once. A null line adds nothing but still creates its file.
 
     The whole cluster sorts and joins the lines into blocks, so the task that writes a file only
-    copies bytes. It streams them to a hidden name and then renames that, so a file is never held
-    in memory or seen half written, and a retried task does no harm. An existing file of the same
-    name gets the new content, unless ``replace`` is false.
+    copies bytes. Files that are known to be ``bounded`` in size skip that shuffle. A task streams a file to
+    a hidden name and then renames that, so it is never held in memory or seen half written, and a retried
+    task does no harm. An existing file of the same name gets the new content, unless ``replace`` is false.
 
-    Returns one row per file written: ``subfolder``, ``file_name``, ``line_count`` and, for each
-    boolean column named in ``tallies``, the number of the file's rows in which it is true.
+    Returns one row per file: ``subfolder``, ``file_name``, ``line_count``, for each boolean column named
+    in ``tallies`` the number of the file's rows in which it is true, and ``failure``. A file that the storage
+    refuses has the reason there and null counts, and does not hold up the others.
     """
     uri = re.sub("^s3[an]://", "s3://", make_folder(lines.sparkSession, folder))
     opening = b"" if header is None else f"{header}\n".encode()
     counters = ["line_count", *tallies]
+    manifest = pa.schema(dict.fromkeys([*FILE_KEY, "failure"], pa.string()) | dict.fromkeys(counters, pa.int64()))
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
         written = []
         for names, rows in groupby((row for batch in batches for row in batch.to_pylist()), key=itemgetter(*FILE_KEY)):
-            target = posixpath.join(root, *map(_safe_name, names))
-            if replace or system.get_file_info(target).type == FileType.NotFound:
-                written.append(dict(zip(FILE_KEY, names)) | _publish(system, target, opening, rows, counters))
-        if written:
-            yield pa.RecordBatch.from_pylist(written)
-
+            file, target = dict(zip(FILE_KEY, names)), posixpath.join(root, *map(_safe_name, names))
+            try:
+                if replace or system.get_file_info(target).type == FileType.NotFound:
+                    written.append(file | _publish(system, target, opening, rows, counters))
+            except OSError as error:
+                written.append(file | {"failure": str(error)})
+        yield pa.RecordBatch.from_pylist(written, manifest)
+
+    lines = lines.repartition(*FILE_KEY) if bounded else lines
     blocks = lines.groupBy(*FILE_KEY, "section", F.expr(f"position div {LINES_PER_BLOCK} AS block")).agg(
         F.expr("sort_array(collect_set(if(line IS NULL, NULL, struct(position, line)))) AS rows"),
         *(F.count_if(name).alias(name) for name in tallies),
     )
     text = "binary(array_join(array_append(rows.line, ''), chr(10))) AS text"
-    content = (
-        blocks.selectExpr("* EXCEPT (rows)", text, "size(rows) AS line_count")
-        .repartition(*FILE_KEY)
-        .sortWithinPartitions(*FILE_KEY, "section", "block")
-        .select(*FILE_KEY, "text", *counters)
-    )
-    manifest = [*(f"{name} STRING" for name in FILE_KEY), *(f"{name} BIGINT" for name in counters)]
-    return checkpoint(content.mapInArrow(write_partition, ", ".join(manifest)))
+    blocks = blocks.selectExpr("* EXCEPT (rows)", text, "size(rows) AS line_count")
+    gathered = blocks if bounded else blocks.repartition(*FILE_KEY)
+    content = gathered.sortWithinPartitions(*FILE_KEY, "section", "block").select(*FILE_KEY, "text", *counters)
+    return checkpoint(content.mapInArrow(write_partition, from_arrow_schema(manifest)))
+
+
+def require_written(files: DataFrame) -> DataFrame:
+    """Raise if ``write_text_files`` could not write one of its ``files``."""
+    if failed := files.where("failure IS NOT NULL").agg(F.min("failure")).first()[0]:
+        raise OSError(failed)
+    return files
 
 
 def _scan(spark: SparkSession, file_format: str, folder: str, pattern: str, skip_unreadable: bool = False) -> DataFrame:
@@ -99,14 +119,21 @@ def _scan(spark: SparkSession, file_format: str, folder: str, pattern: str, skip
     return reader.load(str(folder), file_format, pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
-def _name(encoded: str) -> Column:
+def _name(place_from_end: int) -> Column:
+    path = f"replace(_metadata.file_path, '{NAME_JOINT}', '')"
+    encoded = F.expr(f"substring_index(substring_index({path}, '/', {-place_from_end}), '/', 1)")
     # Spark reports a path as a URI, which adds a layer of encoding to the one on disk.
-    return percent_decode(percent_decode(F.expr(encoded)))
+    return F.when(encoded.contains("%"), percent_decode(percent_decode(encoded))).otherwise(encoded)
 
 
 def _safe_name(name: str) -> str:
-    """Percent-encode whatever would make a name leave its folder, hide from Spark or upset a file system."""
-    return re.sub("^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", quote(name, safe=" ()"))
+    """Percent-encode whatever would make a name leave its folder, hide from Spark or upset a file system.
+
+    That includes all beyond ASCII, which a JVM cannot list unless its machine has a Unicode locale.
+    """
+    encoded = re.sub("^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", quote(name, safe=" ()"))
+    ends = range(len(encoded), 0, -MAX_NAME_BYTES)
+    return NAME_JOINT.join(encoded[max(end - MAX_NAME_BYTES, 0) : end] for end in reversed(ends))
 
 
 def _publish(

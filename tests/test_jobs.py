@@ -6,16 +6,19 @@ The vendor messages and damaged lines are made up for the tests.
 from __future__ import annotations
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pytest import approx
 
 from marketframe.jobs import comparison, exports, ingest, loading, maintenance
-from marketframe.sources.quote_files import STORED_FIELDS
+from marketframe.operators.quotes import stored_quotes
+from marketframe.sources.monthly_table import MonthlyTable
+from marketframe.sources.quote_files import STORED_FIELDS, read_quotes
 from marketframe.sources.tables import read_table
 from marketframe.sources.versioned_table import VersionedTable
-from tests.building import frame, january, listings, panel_rows, scenarios, vendor_line, write_panel_store
+from tests.building import bar_rows, frame, january, listings, panel_rows, scenarios, vendor_line, write_panel_store
 from tests.comparing import assert_same_table
 
 # Linux refuses to open this for reading, even for root.
@@ -98,7 +101,7 @@ def test_ingest_refuses_bad_dates_before_it_writes(spark, tmp_path, start, end):
     assert files_in(tmp_path) == {}
 
 
-def test_a_stopped_refresh_leaves_whole_files_and_a_restart_finishes_it(spark, tmp_path, tmp_path_factory):
+def test_a_refused_file_does_not_stop_a_refresh_and_a_restart_finishes_it(spark, tmp_path, tmp_path_factory, caplog):
     old = {f"{symbol}.csv": f"{vendor_line('2019-05-06', 1, 2)},{symbol},1\n" for symbol in ("AAA", "OTHER")}
     for name, text in old.items():
         (tmp_path / name).write_text(text)
@@ -106,12 +109,12 @@ def test_a_stopped_refresh_leaves_whole_files_and_a_restart_finishes_it(spark, t
     inputs = panel_feed(spark), listings(spark, "AAA", "BBB", "CCC", "OTHER")
     arguments = *inputs, tmp_path, tmp_path_factory.mktemp("refresh"), "2020-01-01", "2020-02-01"
 
-    # A folder in the place of a file makes the task that writes it fail.
+    # A folder in the place of a file makes the storage refuse it.
     obstacle = tmp_path / "BBB.csv"
     obstacle.mkdir()
-    with pytest.raises(Exception, match="BBB.csv"):
-        ingest.refresh_quote_store(*arguments)
-    after_stop = (tmp_path / "AAA.csv").read_text()
+    ingest.refresh_quote_store(*arguments)
+    assert "1 files could not be written, among them that for 'BBB'" in caplog.text
+    others = [(tmp_path / name).read_text() for name in ("AAA.csv", "CCC.csv")]
     obstacle.rmdir()
 
     assert sorted(row[:4] for row in ingest.refresh_quote_store(*arguments).collect()) == [
@@ -120,10 +123,44 @@ def test_a_stopped_refresh_leaves_whole_files_and_a_restart_finishes_it(spark, t
         ("CCC.csv", "created", None, 4),
         ("OTHER.csv", "kept", 1, 1),
     ]
-    assert after_stop in (old["AAA.csv"], (tmp_path / "AAA.csv").read_text())
+    assert others == [(tmp_path / name).read_text() for name in ("AAA.csv", "CCC.csv")]
     assert (tmp_path / "OTHER.csv").stat().st_mtime_ns == untouched
 
 
+def response(fetch_id, symbol, *days):
+    lines = (vendor_line(january(day), 1, 2) for day in days)
+    return [dict(fetch_id=fetch_id, line_no=number, symbol=symbol, line=line) for number, line in enumerate(lines)]
+
+
+def test_a_refresh_with_the_same_paths_follows_the_feed_also_after_a_stop(spark, tmp_path, monkeypatch):
+    def refresh(rows):
+        inputs = frame(spark, "feed_lines", rows), listings(spark, "AAA")
+        result = ingest.refresh_quote_store(*inputs, tmp_path / "store", tmp_path / "out", "2020-01-01", "2020-02-01")
+        return result.first()[1:4]
+
+    first, second = response(1, "AAA", 2), response(2, "AAA", 6, 3, 2)
+    assert refresh(first) == ("created", None, 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ingest, "_log_summary", stop_here)
+        refresh(first + second[:2])
+    assert refresh(first + second[:2]) == ("replaced", 1, 2)
+    assert refresh(first + second) == ("replaced", 2, 3)
+
+
+def test_no_symbol_stops_the_ingest_or_merges_with_another(spark, tmp_path, caplog):
+    storable, endless = ["X,A", "X,B", "X%2CA", "株" * 29], "X" * 5000
+    symbols = [*storable, endless]
+    feed = frame(spark, "feed_lines", [row for entry in enumerate(symbols) for row in response(*entry, 3, 2)])
+    inputs = feed, listings(spark, *symbols), scenarios(spark, whole=(100, 5))
+    paths = tmp_path / "store", tmp_path / "out"
+    result = comparison.run_feed_to_comparison(*inputs, *paths, "2020-01-01", "2020-02-01", trade_on="previous")
+    assert result.first().gross_value == approx(200)
+    assert {row.stock for row in stored_quotes(read_quotes(spark, paths[0])).collect()} == set(storable)
+    report = VersionedTable(spark, paths[1] / "ingest_report").read()
+    assert dict(report.select("stock", "quotes_written").collect()) == dict.fromkeys(storable, 2) | {endless: None}
+    assert "2 symbols are stored percent-encoded" in caplog.text
+
+
 def test_invalid_lines_are_set_aside_and_fail_a_strict_load(spark, tmp_path, caplog):
     store = write_panel_store(tmp_path / "store")
     (tmp_path / "store" / "notes.csv").write_text(f"{HEADER}\nnot a quote\n")
@@ -182,10 +219,12 @@ def rows_of_last_write(spark, path):
 def test_bar_updates_may_come_in_any_batches_and_again(spark, awkward_dir, tmp_path):
     bars, updates = read_table(spark, awkward_dir, "daily_bars"), read_table(spark, awkward_dir, "bar_updates")
     at_once = maintenance.upsert_daily_bars(bars, updates, tmp_path / "once").toArrow()
+    folders = []
     for batch in (updates.where("update_id >= 300"), updates.where("update_id < 300"), updates):
         result = maintenance.upsert_daily_bars(bars, batch, tmp_path)
+        folders.append(MonthlyTable(spark, tmp_path / "bars").folders())
     assert_same_table(result.toArrow(), at_once)
-    assert rows_of_last_write(spark, tmp_path / "bars").count() == 0
+    assert folders[-1] == folders[-2]
 
     ignored = [
         row.update_id for row in VersionedTable(spark, tmp_path / "ignored_updates", ["update_id"]).read().collect()
@@ -194,13 +233,33 @@ def test_bar_updates_may_come_in_any_batches_and_again(spark, awkward_dir, tmp_p
     assert not set(ignored) & set(at_once["update_id"].to_pylist())
 
 
+def test_an_update_of_one_date_reads_and_rewrites_one_month(spark, tmp_path):
+    bars = frame(spark, "daily_bars", bar_rows([(date(2020, month, 3), "AAA", 1, 2) for month in (1, 2, 3)]))
+    maintenance.upsert_daily_bars(bars, frame(spark, "bar_updates", []), tmp_path)
+    before = MonthlyTable(spark, tmp_path / "bars").folders()
+    others = {file: file.read_bytes() for month in ("2020-01", "2020-03") for file in Path(before[month]).glob("part-*")}
+    # The other months are corrupted for the length of the merge, so reading one would fail it.
+    for file in others:
+        file.write_text("not Parquet")
+    update = dict(update_id=1, symbol="AAA", trade_date=date(2020, 2, 3), open_price=1, adj_close=7)
+    maintenance.upsert_daily_bars(bars, frame(spark, "bar_updates", [update]), tmp_path)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    table = MonthlyTable(spark, tmp_path / "bars")
+    assert [month for month, folder in table.folders().items() if folder != before[month]] == ["2020-02"]
+    assert [row.adj_close for row in table.read().orderBy("trade_date").collect()] == [2, 7, 2]
+
+
 def test_responses_may_be_merged_in_any_batches_and_again(spark, awkward_dir, tmp_path):
     stored, feed, listed = (read_table(spark, awkward_dir, name) for name in ("stored_lines", "feed_lines", "listings"))
     at_once = maintenance.merge_quote_history(stored, feed, listed, tmp_path / "once").toArrow()
+    folders = []
     for batch in (feed.where("fetch_id >= 30"), feed.where("fetch_id < 30"), feed):
         result = maintenance.merge_quote_history(stored, batch, listed, tmp_path)
+        folders.append(MonthlyTable(spark, tmp_path / "quote_history").folders())
     assert_same_table(result.toArrow(), at_once)
-    assert rows_of_last_write(spark, tmp_path / "quote_history").count() == 0
+    assert folders[-1] == folders[-2]
 
 
 def test_the_ledger_is_rewritten_only_around_the_touched_dates(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.session import changed_settings
-from marketframe.sources import versioned_table
+from marketframe.sources import versioned_table, versions
 from marketframe.sources.quote_files import land_responses, read_raw_quotes, restore_files
 from marketframe.sources.scratch import shared_folder
 from marketframe.sources.tables import read_scenarios
@@ -29,6 +30,7 @@ def content(table):
 
 def test_any_symbol_stays_inside_the_folder_and_comes_back(spark, tmp_path):
     symbols = ["..", "../up", "/root", "_hidden", ".hidden", "a b+c", "%41", "x:y", "[*]{?}", "株", "", "pad ", "\ufeff"]
+    symbols += ["株" * 29, "株" * 100, "._" * 300, "+/+", *("x" * length for length in (236, 237, 477))]
     folder = tmp_path / "with space"
     land_responses(
         frame(spark, "feed_lines", [dict(symbol=symbol, line_no=0, line=symbol) for symbol in symbols]), folder
@@ -63,8 +65,7 @@ def test_a_table_merges_removes_and_remembers_its_start(spark, tmp_path):
 
 def test_an_unfinished_write_does_not_count(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, ["symbol"]).replace(pairs(spark, a="1"))
-    unmarked = pairs(spark, a="lost").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "v0000000002-full-0"))
+    pairs(spark, a="lost").write.parquet(str(tmp_path / "v0000000002"))
     assert content(table) == [("a", "1")]
     assert content(table.upsert(pairs(spark, b="2"))) == [("a", "1"), ("b", "2")]
 
@@ -88,6 +89,46 @@ def test_appends_are_folded_without_doubling_a_row(spark, tmp_path, monkeypatch)
     assert content(table) == [(key, "1") for key in "abcdef"]
 
 
+@pytest.mark.parametrize("kind", ["append", "upsert"])
+@pytest.mark.parametrize("level", [1, 2])
+@pytest.mark.parametrize("moment", ["start", "finish"])
+def test_a_stop_before_or_during_a_fold_changes_nothing(spark, tmp_path, monkeypatch, kind, level, moment):
+    monkeypatch.setattr(versioned_table, "FOLD_COUNT", 2)
+    # The third version is the first fold, and the seventh the first fold of folds.
+    calls, step = count(1), getattr(versions.Versions, moment)
+
+    def stop_once(*arguments):
+        if next(calls) == {1: 3, 2: 7}[level]:
+            raise InterruptedError
+        return step(*arguments)
+
+    monkeypatch.setattr(versions.Versions, moment, stop_once)
+    expected, stops = {}, 0
+    for number in range(6):
+        table, values = VersionedTable(spark, tmp_path, ["symbol"]), {f"new{number}": "1"}
+        try:
+            if kind == "append":
+                expected |= values
+                table.append(pairs(spark, **values))
+            else:
+                values["corrected"] = str(number)
+                expected = {key: value for key, value in expected.items() if key != f"new{number - 4}"} | values
+                table.replace_where(F.col("symbol") == f"new{number - 4}", pairs(spark, **values))
+        except InterruptedError:
+            stops += 1
+        if stops:
+            assert content(VersionedTable(spark, tmp_path)) == sorted(expected.items())
+    assert stops == 1 and len(table.live_versions()) <= 2
+
+
+def test_a_table_lists_its_history_once_and_sees_later_writes(spark, tmp_path, monkeypatch):
+    writer, reader = VersionedTable(spark, tmp_path).append(pairs(spark, a="1")), VersionedTable(spark, tmp_path)
+    assert content(reader) == [("a", "1")]
+    monkeypatch.delattr(versions, "list_names")
+    writer.append(pairs(spark, b="2"))
+    assert content(reader) == [("a", "1"), ("b", "2")]
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, tmp_path / "nothing").read()
