@@ -192,9 +192,10 @@ def daily_portfolio_value(bars: DataFrame, scenarios: DataFrame, *, trade_on: st
     )
 
 
-def total_gross_value(daily: DataFrame) -> DataFrame:
-    """Add up each scenario's daily values. Nothing compounds."""
-    return daily.groupBy("scenario_id").agg(F.expr("sum(gross_value) AS gross_value"))
+def total_gross_value(bars: DataFrame, scenarios: DataFrame, *, trade_on: str) -> DataFrame:
+    """The sum of each scenario's daily values. Nothing compounds, and a window too short for a trade gives 0."""
+    ledger = scenario_ledger(bars, scenarios, trade_on=trade_on)
+    return ledger.groupBy("scenario_id").agg(*result_columns()).select("scenario_id", "gross_value")
 
 
 def momentum_backtest(bars: DataFrame, scenarios: DataFrame, *, trade_on: str) -> DataFrame:

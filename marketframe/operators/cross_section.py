@@ -11,20 +11,14 @@ from marketframe.operators.calendar import join_calendar
 from marketframe.operators.ranking import running_totals
 from marketframe.sources.scratch import materialize
 
-# About 250 MB, well below the 2 GB that one Spark row can hold.
-MAX_BARS_PER_ROW = 4_000_000
 
-
-def daily_cross_section(bars: DataFrame, max_bars_per_row: int = MAX_BARS_PER_ROW) -> DataFrame:
+def daily_cross_section(bars: DataFrame) -> DataFrame:
     """Nest the bars of each date in one row, sorted by symbol and prices. No analysis here needs this form.
 
-    A date with more than ``max_bars_per_row`` bars is dealt out by ``bar_id`` over as many rows as
-    it takes, each built by its own task and each with its own counts. No bar is lost.
+    A Spark row holds at most 2 GB, which is about thirty million bars.
     """
-    pages = bars.groupBy("trade_date").agg(F.expr(f"ceil(count(*) / {max_bars_per_row}) AS pages"))
     return (
-        join_calendar(bars, pages, "pages")
-        .groupBy("trade_date", F.expr("pmod(xxhash64(bar_id), pages)"))
+        bars.groupBy("trade_date")
         .agg(F.expr("sort_array(collect_list(struct(symbol, open_price, adj_close))) AS bars"))
         .selectExpr(
             "trade_date",

@@ -73,7 +73,8 @@ def daily_portfolio_value_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_gross_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of each scenario's ``daily_portfolio_value``."""
-    return backtest.total_gross_value(daily_portfolio_value(spark, data_dir))
+    scenarios = read_table(spark, data_dir, "scenarios")
+    return backtest.total_gross_value(_bars(spark, data_dir), scenarios, trade_on="previous")
 
 
 def invested_capital(spark: SparkSession, data_dir: str) -> DataFrame:

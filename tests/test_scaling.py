@@ -15,6 +15,7 @@ from marketframe.operators.cross_section import daily_cross_section
 from marketframe.operators.feed import quote_revisions
 from marketframe.operators.ranking import running_totals
 from marketframe.operators.series import rolling_volatility
+from marketframe.operators.updates import newest_feed_bars
 from marketframe.plans.catalog import all_queries, duckdb_sql
 from marketframe.session import changed_settings
 from marketframe.sources.tables import read_table
@@ -102,11 +103,29 @@ def test_portfolios_spread_over_salts_and_tasks_give_the_same_result(spark, awkw
     assert_same_table(query(spark, awkward_dir).toArrow(), run_duckdb(duckdb_sql(query), awkward_dir))
 
 
-def test_a_date_too_large_for_one_row_loses_no_bar(spark):
+def test_a_hot_date_is_still_one_row(spark, everything_hot):
     bars = frame(spark, "daily_bars", bar_rows([(january(2), "AAA", 1, close) for close in range(100)]))
-    pages = daily_cross_section(bars, max_bars_per_row=25).collect()
-    assert len(pages) == 4
-    assert sorted(bar.adj_close for page in pages for bar in page.bars) == list(range(100))
+    [row] = daily_cross_section(bars).collect()
+    assert (row.bar_count, [bar.adj_close for bar in row.bars]) == (100, list(range(100)))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_salts_the_hot_key(spark, nothing_is_small, monkeypatch, how):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)
+    many, few = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, 0, id % 100) AS key"), spark.range(50).toDF("key")
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = partitioning.lookup_join(many, few, ["key"], how)
+        rows = joined.selectExpr("id", "key", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert sorted(rows.id) == sorted(many.join(few, "key", how).toArrow()["id"].to_pylist())
+    assert all(rows[rows.key == 0].task.value_counts() < 50_000)
+
+
+def test_feed_lines_are_thinned_out_before_they_meet_by_symbol(spark, small_dir, capsys):
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    with changed_settings(spark, plain):
+        newest_feed_bars(*(read_table(spark, small_dir, name) for name in ("feed_lines", "listings"))).explain()
+    above_the_feed = capsys.readouterr().out.partition("FileScan parquet [fetch_id")[0]
+    assert "trade_date" in re.findall(r"hashpartitioning\(.*?\)", above_the_feed)[-1]
 
 
 @pytest.mark.parametrize("name", ["scenario_windows", "report_lines", "symbol_attribution", "portfolio_bootstrap"])
