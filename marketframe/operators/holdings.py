@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.prices import positive
-from marketframe.operators.partitioning import salted_join, task_count
+from marketframe.operators.partitioning import lookup_join, salted_join, task_count
 
 # The window over one portfolio's dates.
 PORTFOLIO_HISTORY = "PARTITION BY portfolio_id ORDER BY trade_date"
@@ -37,6 +37,13 @@ def portfolio_members(portfolios: DataFrame) -> DataFrame:
     return counted.selectExpr("*", "posexplode(symbols) AS (member_no, symbol)").drop("symbols")
 
 
+def holders(portfolios: DataFrame, rows: DataFrame) -> DataFrame:
+    """The portfolios that hold the ``symbol`` of any of the ``rows``."""
+    holdings = portfolios.selectExpr("portfolio_id", "explode(symbols) AS symbol")
+    held = lookup_join(holdings, rows.select("symbol").distinct(), ["symbol"], "left_semi")
+    return portfolios.join(held.select("portfolio_id").distinct(), "portfolio_id", "left_semi")
+
+
 def member_histories(portfolios: DataFrame, daily: DataFrame) -> DataFrame:
     """``portfolio_members`` with ``history``: the symbol's rows of ``daily`` strictly inside the period, oldest first.
 
@@ -46,8 +53,8 @@ def member_histories(portfolios: DataFrame, daily: DataFrame) -> DataFrame:
     names = ["trade_date", *(name for name in daily.columns if name not in ("symbol", "trade_date"))]
     packed = (
         daily.groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct(*names))).alias("rows"), F.collect_list("trade_date").alias("dates"))
-        .select("symbol", "dates", F.struct(*(F.col("rows")[name].alias(name) for name in names)).alias("whole"))
+        .agg(F.sort_array(F.collect_list(F.struct(*names))).alias("rows"))
+        .select("symbol", F.struct(*(F.col("rows")[name].alias(name) for name in names)).alias("whole"))
     )
     members = portfolio_members(portfolios)
     bounds = f"struct({_dates_before('start_date + 1')} AS skipped, {_dates_before('end_date')} AS reached)"
@@ -90,9 +97,7 @@ def portfolio_means(portfolios: DataFrame, daily: DataFrame, value: str) -> Data
 
 
 def _dates_before(day: str) -> str:
-    """How many of ``dates`` lie before ``day``, found as the place it takes when sorted in among them.
-
-    The coalesce only tells Spark that there is no null, so that it sorts plain integers. That is
-    several times faster than testing each date in a lambda.
-    """
-    return f"int(array_position(sort_array(dates || array(coalesce({day}, DATE '1970-01-01'))), {day})) - 1"
+    """How many of the history's sorted dates lie before ``day``, found by binary search, one bit at a time."""
+    bits = "sequence(int(log2(size(whole.trade_date))) + 1, 0, -1)"
+    further = "found + shiftleft(1, bit)"
+    return f"aggregate({bits}, 0, (found, bit) -> if(get(whole.trade_date, {further} - 1) < {day}, {further}, found))"

@@ -2,16 +2,14 @@
 
 The stream's state holds the winning update of each symbol and date and emits the bars that a batch
 has touched. They are upserted into the table ``bars``, and whatever depends on them is recomputed
-for the touched dates alone.
+for the touched dates alone, and alerts only for the portfolios that hold a touched symbol.
 
-The two jobs that count distinct updates remember every id by default. A delay such as
-``forget_after='7 days'`` sets a watermark that bounds this state; later rows are then left out.
+No update is ever too late, so the two jobs that count distinct updates remember every id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Set
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,26 +20,26 @@ from marketframe.jobs.maintenance import refresh_ledger
 from marketframe.operators.backtest import GAIN_TOTAL
 from marketframe.operators.bars import gainers
 from marketframe.operators.calendar import distinct_dates, join_calendar
+from marketframe.operators.holdings import holders
 from marketframe.operators.portfolios import losing_days
 from marketframe.operators.quotes import select_symbols
 from marketframe.operators.updates import BAR_KEY, is_applicable, standing_bars, winning_updates
+from marketframe.sources.scratch import checkpoint
 from marketframe.sources.versioned_table import VersionedTable
 from marketframe.streaming.job import StreamJob
 
-# The id alone identifies an update. Its event time lets a watermark clear it from the state.
-UPDATE_KEY = ["update_id", "sent_at"]
+UPDATE_KEY = ["update_id"]
 
 # Bars are looked up by date, so their table is sorted that way.
 DATE_FIRST_KEY = ["trade_date", "symbol"]
 
 
-def current_bars(updates: DataFrame, output_path: str, forget_after: str | None = None) -> StreamJob:
+def current_bars(updates: DataFrame, output_path: str) -> StreamJob:
     """Keep ``bars`` current: each bar's winning update and the number of its distinct ``versions``."""
     table = VersionedTable(updates.sparkSession, f"{output_path}/bars", DATE_FIRST_KEY)
     of_winner = (f"max_by({name}, update_id) AS {name}" for name in ("open_price", "adj_close", "volume", "sent_at"))
     winners = (
-        _with_horizon(updates, forget_after)
-        .where(is_applicable())
+        updates.where(is_applicable())
         .dropDuplicates(UPDATE_KEY)
         .groupBy(*BAR_KEY)
         .agg(F.expr("max(update_id) AS update_id"), *map(F.expr, of_winner), F.expr("count(*) AS versions"))
@@ -53,7 +51,8 @@ def daily_signals(updates: DataFrame, listings: DataFrame, output_path: str, dai
     """Keep ``signals`` current: for each date, how the greedy rule splits its budget over the listed gainers."""
     signals = VersionedTable(updates.sparkSession, f"{output_path}/signals", ["signal_date", "symbol"])
 
-    def refresh(bars: DataFrame, touched: Set[date]) -> None:
+    def refresh(bars: DataFrame, changed: DataFrame) -> None:
+        touched = distinct_dates(changed)
         rising = gainers(select_symbols(bars.where(on_dates("trade_date", touched)), listings))
         totals = rising.groupBy("trade_date").agg(F.expr(GAIN_TOTAL))
         lists = join_calendar(rising, totals, "gain_total").select(
@@ -71,8 +70,8 @@ def running_backtest(updates: DataFrame, output_path: str, daily_limit: float) -
     """
     ledger = VersionedTable(updates.sparkSession, f"{output_path}/ledger", ["trade_date"])
 
-    def refresh(bars: DataFrame, touched: Set[date]) -> None:
-        refresh_ledger(ledger, bars.where, touched, daily_limit)
+    def refresh(bars: DataFrame, changed: DataFrame) -> None:
+        refresh_ledger(ledger, bars.where, distinct_dates(changed), daily_limit)
 
     def with_totals() -> DataFrame:
         return ledger.read().where("signal_date IS NOT NULL").selectExpr(
@@ -92,19 +91,17 @@ def portfolio_loss_alerts(
     """Keep ``alerts`` current: the portfolios and dates whose mean factor is ``below`` the limit, as long as it is."""
     alerts = VersionedTable(updates.sparkSession, f"{output_path}/alerts", ["trade_date", "portfolio_id"])
 
-    def refresh(bars: DataFrame, touched: Set[date]) -> None:
-        is_touched = on_dates("trade_date", touched)
-        alerts.replace_where(is_touched, losing_days(portfolios, bars.where(is_touched), below))
+    def refresh(bars: DataFrame, changed: DataFrame) -> None:
+        is_touched, affected = on_dates("trade_date", distinct_dates(changed)), checkpoint(holders(portfolios, changed))
+        stale = alerts.read().where(is_touched).join(affected, "portfolio_id", "left_semi") if alerts.exists() else None
+        alerts.upsert(losing_days(affected, bars.where(is_touched), below), stale)
 
     return _following_bars(updates, output_path, refresh, alerts.read)
 
 
-def update_lateness(
-    updates: DataFrame, output_path: str, late_seconds: int = 600, forget_after: str | None = None
-) -> StreamJob:
+def update_lateness(updates: DataFrame, output_path: str, late_seconds: int = 600) -> StreamJob:
     """Keep ``hours`` current: per hour of sending, the updates that came and those repeated, unusable or late."""
     table = VersionedTable(updates.sparkSession, f"{output_path}/hours", ["window_start"])
-    updates = _with_horizon(updates, forget_after)
     distinct = updates.dropDuplicates(UPDATE_KEY).select(
         "sent_at",
         is_withdrawal().alias("withdrawal"),
@@ -127,20 +124,16 @@ def update_lateness(
     return StreamJob(hours, output_path, table.upsert, table.read)
 
 
-def _with_horizon(updates: DataFrame, forget_after: str | None) -> DataFrame:
-    return updates.withWatermark("sent_at", forget_after) if forget_after else updates
-
-
 def _following_bars(
     updates: DataFrame,
     output_path: str,
-    refresh: Callable[[DataFrame, Set[date]], None],
+    refresh: Callable[[DataFrame, DataFrame], None],
     result: Callable[[], DataFrame],
 ) -> StreamJob:
-    """A job that keeps ``bars`` and after each batch calls ``refresh`` with them and the touched dates."""
+    """A job that keeps ``bars`` and after each batch calls ``refresh`` with them and those that changed."""
     table = VersionedTable(updates.sparkSession, f"{output_path}/bars", DATE_FIRST_KEY)
 
     def apply_batch(winners: DataFrame) -> None:
-        refresh(standing_bars(table.upsert(winners).read()), distinct_dates(winners))
+        refresh(standing_bars(table.upsert(winners).read()), winners)
 
     return StreamJob(winning_updates(updates), output_path, apply_batch, result)

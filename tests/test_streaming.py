@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from marketframe.plans.catalog import all_queries, duckdb_sql
 from marketframe.plans.defaults import DAILY_LIMIT, INGEST_START, REFRESH_END
 from marketframe.sources.tables import read_table
+from marketframe.sources.versioned_table import VersionedTable
 from marketframe.streaming import bars, feed
 from marketframe.streaming.job import read_stream, replay
 from tests.awkward_tables import awkward_tables
-from tests.building import january, write_table
+from tests.building import frame, january, write_table
 from tests.comparing import assert_same_table, run_duckdb
 
 STREAMED = ("feed_lines", "fetch_log", "bar_updates")
@@ -73,12 +74,29 @@ def test_a_replay_takes_several_batches(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize("job", [bars.update_lateness, bars.current_bars])
-def test_a_watermark_leaves_out_only_what_is_later_than_it(spark, tmp_path, job):
+def test_no_update_is_too_late(spark, tmp_path, job):
     def deliver(update_id, day):
         moment = datetime(2020, 1, day, tzinfo=UTC)
         row = dict(update_id=update_id, symbol="AAA", trade_date=january(day), sent_at=moment, received_at=moment)
         write_table(tmp_path / "in" / f"{update_id}.parquet", "bar_updates", [row | dict(open_price=1, adj_close=2)])
         stream = read_stream(spark, tmp_path / "in", "bar_updates")
-        return job(stream, tmp_path / "out", forget_after="2 days").catch_up().count()
+        return job(stream, tmp_path / "out").catch_up().count()
 
-    assert [deliver(update_id, day) for update_id, day in enumerate([20, 19, 2])] == [1, 2, 2]
+    assert [deliver(update_id, day) for update_id, day in enumerate([20, 19, 2])] == [1, 2, 3]
+
+
+def test_alerts_are_refreshed_only_for_the_holders_of_a_changed_symbol(spark, tmp_path):
+    terms = dict(fund=100.0, start_date=january(1), end_date=january(9))
+    lists = [dict(portfolio_id=number, symbols=[symbol], **terms) for number, symbol in enumerate(["AAA", "BBB"])]
+
+    def deliver(update_id, symbol, close):
+        row = dict(update_id=update_id, symbol=symbol, trade_date=january(2), open_price=10, adj_close=close)
+        write_table(tmp_path / "in" / f"{update_id}.parquet", "bar_updates", [row])
+        stream = read_stream(spark, tmp_path / "in", "bar_updates")
+        alerts = bars.portfolio_loss_alerts(stream, frame(spark, "portfolios", lists), tmp_path).catch_up()
+        written = spark.read.parquet(VersionedTable(spark, tmp_path / "alerts").live_versions()[-1].folder)
+        return [sorted(row.portfolio_id for row in rows.collect()) for rows in (alerts, written)]
+
+    assert deliver(1, "AAA", 5) == [[0], [0]]
+    assert deliver(2, "BBB", 5) == [[0, 1], [1]]
+    assert deliver(3, "AAA", 11) == [[1], [0]]
