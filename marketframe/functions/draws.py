@@ -6,12 +6,13 @@ not depend on partitioning, row order or task retries, and any SQL engine can re
 
 from __future__ import annotations
 
-import hashlib
+import json
 import math
 from collections.abc import Iterable
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,18 +44,23 @@ def poisson_weight(seed: int, replicate: Column | str, day: Column | str) -> Col
     return F.transform(F.array(draw_digest(seed, replicate, day)), thresholds_reached)[0]
 
 
-def draw_matrix(seed: int, rows: Iterable[object], columns: Iterable[object]) -> np.ndarray:
-    """The first 32 bits of ``draw_digest(seed, row, column)`` as integers, for a task that runs whole trials."""
-    endings = [str(column).encode() for column in columns]
+def draw_number(seed: int, *parts: Column | str) -> Column:
+    """The first 32 bits of ``draw_digest`` as an integer."""
+    return F.conv(F.substring(draw_digest(seed, *parts), 1, 8), 16, 10).cast("long")
 
-    def draw_row(row: object) -> np.ndarray:
-        beginning = f"{seed}|{row}|".encode()
-        digests = b"".join([hashlib.md5(beginning + ending).digest() for ending in endings])
-        return np.frombuffer(digests, dtype=">u4")[::4]
 
-    return np.array([draw_row(row) for row in rows], dtype=np.int64)
+def packed_draws(seed: int, trial: Column | str, steps: Iterable[object]) -> Column:
+    """The ``draw_digest`` of a trial with each of its ``steps``, as one binary value for a task that runs it whole."""
+    names = F.from_json(F.lit(json.dumps([str(step) for step in steps])), "array<string>")
+    return F.unhex(F.array_join(F.transform(names, lambda step: draw_digest(seed, trial, step)), ""))
 
 
-def poisson_weight_matrix(seed: int, replicates: Iterable[int], days: Iterable[object]) -> np.ndarray:
-    """``poisson_weight`` for every replicate and date."""
-    return np.searchsorted(POISSON_THRESHOLDS, draw_matrix(seed, replicates, days), side="right")
+def draw_matrix(packed: pa.Array) -> np.ndarray:
+    """A batch of ``packed_draws`` as the ``draw_number`` of every trial and step."""
+    digests = np.frombuffer(b"".join(packed.to_pylist()), dtype=">u4")
+    return digests[::4].astype(np.int64).reshape(len(packed), -1)
+
+
+def poisson_weight_matrix(packed: pa.Array) -> np.ndarray:
+    """A batch of ``packed_draws`` as the ``poisson_weight`` of every replicate and date."""
+    return np.searchsorted(POISSON_THRESHOLDS, draw_matrix(packed), side="right")

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.draws import DEFAULT_SEED, draw_matrix, poisson_weight, poisson_weight_matrix
+from marketframe.functions.draws import DEFAULT_SEED, draw_matrix, packed_draws, poisson_weight, poisson_weight_matrix
 from marketframe.functions.percentiles import REPORT_LEVELS, level_name, sorted_percentile
-from marketframe.operators.backtest import MEAN_FACTOR, capital_columns, scenario_days, trading_days
 from marketframe.functions.prices import FACTOR
+from marketframe.operators.backtest import MEAN_FACTOR, capital_columns, scenario_days, trading_days
 from marketframe.operators.bars import SIGNAL_PRICES, daily_growth
 from marketframe.operators.calendar import in_windows, trading_calendar, widest_window
 from marketframe.operators.partitioning import task_count
@@ -64,7 +64,7 @@ def replicate_percentiles(
         for batch in batches:
             for start in range(0, len(batch), REPLICATES_AT_ONCE):
                 ids = batch["id"].slice(start, REPLICATES_AT_ONCE).to_numpy()
-                weights = poisson_weight_matrix(seed, ids, dates)
+                weights = poisson_weight_matrix(batch["draws"].slice(start, REPLICATES_AT_ONCE))
                 for length in window_lengths:
                     inside = recencies < length
                     drew = weights[:, inside].any(axis=1)
@@ -73,7 +73,8 @@ def replicate_percentiles(
                     yield pa.record_batch([*keys, *found], ["window_length", "replicate", *names])
 
     schema = ", ".join(["window_length BIGINT", "replicate BIGINT", *(f"{name} DOUBLE" for name in names)])
-    return days.sparkSession.range(replicates.start, replicates.stop).mapInArrow(resample, schema)
+    numbered = days.sparkSession.range(replicates.start, replicates.stop)
+    return numbered.withColumn("draws", packed_draws(seed, "id", dates)).mapInArrow(resample, schema)
 
 
 def bootstrap_intervals(bars: DataFrame, scenarios: DataFrame, replicates: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -175,7 +176,7 @@ def block_bootstrap_horizon(
 
     def chain_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts = draw_matrix(seed, batch["id"].to_pylist(), range(max(horizons) // block_days))
+            starts = draw_matrix(batch["draws"])
             paths = block_growths[starts % len(block_growths)].cumprod(axis=1)
             for horizon in horizons:
                 outcomes = paths[:, horizon // block_days - 1]
@@ -183,6 +184,7 @@ def block_bootstrap_horizon(
 
     return (
         bars.sparkSession.range(trials if len(block_growths) else 0)
+        .select(packed_draws(seed, "id", range(max(horizons) // block_days)).alias("draws"))
         .mapInArrow(chain_blocks, "horizon_days INT, outcome DOUBLE")
         .groupBy("horizon_days")
         .agg(F.expr("avg(outcome) AS mean_growth"), F.expr("sort_array(collect_list(outcome)) AS outcomes"))

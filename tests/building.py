@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from bisect import bisect_right
 from datetime import date
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketframe.functions.draws import POISSON_THRESHOLDS
 from marketframe.sources.tables import SCHEMAS
 
 # Open and adjusted close by day of January 2020: a weekend, a day without gainers, a flat bar and two gaps.
@@ -69,6 +72,14 @@ def vendor_line(day: object, opening: object, close: object) -> str:
     return f"{day},{opening},0,0,0,{close},1000,0,1"
 
 
+def plain_draw(*parts: object) -> int:
+    return int(hashlib.md5("|".join(map(str, parts)).encode()).hexdigest()[:8], 16)
+
+
+def plain_weight(seed: int, replicate: int, day: date) -> int:
+    return bisect_right(POISSON_THRESHOLDS, plain_draw(seed, replicate, day))
+
+
 def write_panel_store(folder: Path) -> str:
     """The panel as a store of quote files."""
     folder.mkdir()

@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from marketframe.functions.draws import poisson_weight_matrix
 from marketframe.models import clusters, factors, forecasts, regimes
 from marketframe.models.minimum_variance import RIDGE, minimum_variance_weights
 from marketframe.models.regression import fit_linear, fit_logistic
@@ -20,7 +19,7 @@ from marketframe.operators import sketches
 from marketframe.plans.catalog import queries_of
 from marketframe.plans.estimates import queries
 from marketframe.sources.tables import read_table
-from tests.building import bar_rows, frame, scenarios
+from tests.building import bar_rows, frame, plain_weight, scenarios
 from tests.comparing import assert_same_table
 
 CUTOFF = date.fromisoformat(queries.TRAIN_BEFORE)
@@ -228,7 +227,7 @@ def test_planted_regimes_are_found_and_the_benchmark_keeps_to_the_present_one(sp
 
     row = regimes.regime_benchmark(bars, scenarios(spark, whole=(1, 250)), trade_on="next").first()
     alike = result[result.like_present]
-    drawn = np.repeat(row.capital * (1 + alike.market_move), poisson_weight_matrix(42, [0], alike.trade_date)[0])
+    drawn = np.repeat(row.capital * (1 + alike.market_move), [plain_weight(42, 0, day) for day in alike.trade_date])
     assert (row.regime, row.regime_days, row.draws) == ("turbulent", len(alike), len(drawn))
     assert row[-4:] == approx(np.percentile(drawn, [99, 75, 50, 25]))
 

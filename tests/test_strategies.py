@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from marketframe.functions.draws import draw_matrix, poisson_weight_matrix
+from marketframe.functions.draws import draw_matrix, packed_draws, poisson_weight_matrix
 from marketframe.operators import backtest, benchmark
 from marketframe.operators.calendar import latest_trading_dates, recent_bars
 from marketframe.operators.cross_section import capped_allocation
@@ -88,17 +88,26 @@ def test_the_benchmark_does_not_depend_on_partitioning(spark, panel, partitions)
     assert row[1:] == approx((300, 6, 322.5, 321.375, 314.5, 294.5))
 
 
+def test_every_runnable_scenario_has_a_total_and_a_window_of_one_totals_zero(spark, panel):
+    sweep = scenarios(spark, whole=(100, 5), single=(100, 1), none=(100, 0))
+    totals = backtest.total_gross_value(panel, sweep, trade_on="previous")
+    assert dict(totals.collect()) == approx({"whole": 246.1, "single": 0})
+
+
 def test_percentiles_without_resampling(spark, panel):
     values = benchmark.equal_weight_value(panel, scenarios(spark, whole=(100, 5)), trade_on="previous")
     assert benchmark.value_percentiles(values).first()[1:] == approx((322.32, 318, 311, 300))
 
 
 def test_draws_are_poisson_and_the_same_in_sql_and_numpy(spark):
-    assert draw_matrix(42, [0], [january(6)]).tolist() == [[3444193622]]
+    def packed(seed, replicates, days):
+        return spark.range(replicates).select(packed_draws(seed, "id", days)).toArrow()[0]
+
+    assert draw_matrix(packed(42, 1, [january(6)])).tolist() == [[3444193622]]
     days = [date(2020, 1, 1) + timedelta(offset) for offset in range(400)]
-    weights = poisson_weight_matrix(7, range(50), days)
+    weights = poisson_weight_matrix(packed(7, 50, days))
     assert (weights.mean(), weights.var()) == approx((1, 1), abs=0.03)
-    assert not np.array_equal(weights, poisson_weight_matrix(8, range(50), days))
+    assert not np.array_equal(weights, poisson_weight_matrix(packed(8, 50, days)))
 
     calendar = frame(spark, "daily_bars", [dict(trade_date=day) for day in days]).select("trade_date")
     drawn = {(row.replicate, row.trade_date): row.weight for row in bootstrap_dates(calendar, 50, seed=7).collect()}
