@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.draws import DEFAULT_SEED
 from marketframe.operators.bars import MIN_MOVES, daily_moves
+from marketframe.operators.partitioning import task_count
 from marketframe.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 # Grid cells per unit of asinh(z). A z-score is below the root of the number of symbols, so even
 # a billion symbols cannot spread over more than about 700 cells in each direction.
 GRID_DENSITY = 32
@@ -24,7 +30,7 @@ def symbol_risk_clusters(bars: DataFrame, clusters: int = 4, seed: int = DEFAULT
     """Assign each symbol a ``cluster_id`` by its standardised mean and volatility. Ids rise with volatility.
 
     K-means is only as good as its start. Spark first condenses the symbols into the cells of a
-    grid, where many starts cost nothing, and then refines the best of them on all symbols. Neither
+    grid, on which it runs many starts side by side, and then refines the best of them on all symbols. Neither
     step depends on partitioning, so reruns agree.
     """
     profiles = checkpoint(
@@ -39,19 +45,16 @@ def symbol_risk_clusters(bars: DataFrame, clusters: int = 4, seed: int = DEFAULT
         .drop("moves")
     )
     points = profiles.withColumns(_standardised(profiles, x="mean_factor", y="volatility"))
-    cells, weights = _group_means(
-        points, F.expr(f"floor({GRID_DENSITY} * asinh(x))"), F.expr(f"floor({GRID_DENSITY} * asinh(y))")
-    )
-    if len(cells) == 0:
+    if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
 
-    random = np.random.default_rng(seed)
-    starts = (_weighted_k_means(cells, weights, min(clusters, len(cells)), random) for _ in range(STARTS))
-    centres = _by_volatility(min(starts, key=lambda start: weights @ _squared_distances(cells, start).min(axis=1)))
+    centres = _best_start(points, clusters, seed)
     for _ in range(MAX_STEPS):
-        previous, (centres, _) = centres, _group_means(points, _nearest(centres))
+        previous, centres = centres, _ordered(_group_means(points, _nearest(centres)).toArrow())[:, :2]
         if centres.shape == previous.shape and np.abs(centres - previous).max() <= SETTLED:
             break
+    else:
+        log.warning("the clusters have not settled after %d steps", MAX_STEPS)
     return points.select(*profiles.columns, _nearest(centres).alias("cluster_id"))
 
 
@@ -64,15 +67,30 @@ def _standardised(profiles: DataFrame, **axes: str) -> dict[str, Column]:
     }
 
 
-def _group_means(points: DataFrame, *group: Column) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the size of each of a bounded number of groups, ordered by volatility."""
-    table = (
-        points.groupBy(*group)
-        .agg(F.expr("avg(x) AS x"), F.expr("avg(y) AS y"), F.expr("double(count(*)) AS size"))
-        .toArrow()
-    )
-    means = _by_volatility(np.column_stack([table[name].to_numpy() for name in ("x", "y", "size")]))
-    return means[:, :2], means[:, 2]
+def _best_start(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    """Run each start on the grid's cells in a task of its own, and return the centres of the cheapest."""
+
+    def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        cells, weights = np.hsplit(_ordered(table), [2])
+        random = np.random.default_rng([seed, key[0].as_py()])
+        centres = _weighted_k_means(cells, weights[:, 0], min(clusters, len(cells)), random)
+        cost = _squared_distances(cells, centres).min(axis=1) @ weights
+        return pa.table({"cost": cost, "centres": [_by_volatility(centres).tolist()]})
+
+    cells = _group_means(points, *(F.expr(f"floor({GRID_DENSITY} * asinh({axis}))") for axis in "xy"))
+    starts = cells.selectExpr("*", f"explode(sequence(1, {STARTS})) AS start")
+    starts = starts.repartition(min(STARTS, task_count(points)), "start").groupBy("start")
+    results = starts.applyInArrow(run, "cost DOUBLE, centres ARRAY<ARRAY<DOUBLE>>")
+    return np.array(results.orderBy("cost", "centres").first().centres)
+
+
+def _group_means(points: DataFrame, *group: Column) -> DataFrame:
+    means = "avg(x) AS x", "avg(y) AS y", "double(count(*)) AS size"
+    return points.groupBy(*group).agg(*map(F.expr, means)).select("x", "y", "size")
+
+
+def _ordered(means: pa.Table) -> np.ndarray:
+    return _by_volatility(np.column_stack([means[name].to_numpy() for name in ("x", "y", "size")]))
 
 
 def _by_volatility(points: np.ndarray) -> np.ndarray:

@@ -1,13 +1,16 @@
 """The least risky long-only split of each portfolio.
 
 Risk is the root of the variance of the weighted moves plus ``RIDGE`` times the sum of squared
-weights. Portfolios are solved exactly and side by side, each in one task. The rare one that is too
-wide for a task is solved by the whole cluster.
+weights. Portfolios are solved exactly and side by side, each in one task. Those that are too wide for
+a task are cut into blocks of members, and all of them advance together in each pass over the blocks.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import logging
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.matrices import centred, move_matrix
-from marketframe.models.linear_algebra import CentredMoves
 from marketframe.operators.bars import MIN_MOVES, daily_moves
 from marketframe.operators.holdings import member_histories, widest_portfolio
-from marketframe.operators.partitioning import task_count
-from marketframe.sources.scratch import checkpoint
+from marketframe.operators.partitioning import broadcast_if_small, lookup_join, task_count
+from marketframe.sources.scratch import checkpoint, materialize
+
+log = logging.getLogger(__name__)
 
 RIDGE = 1e-6
 
@@ -30,8 +34,13 @@ MEMBERS_PER_SOLVE = 2500
 OPTIMALITY_GAP = 1e-9
 MAX_NEWTON_STEPS = 200
 STEP_LENGTHS = 0.7 ** np.arange(64)
+BLOCKS_PER_SUM = 64
 
 RESULT_SCHEMA = "portfolio_id BIGINT, symbol STRING, weight DOUBLE, least_risk DOUBLE, equal_risk DOUBLE"
+RESULT_NAMES = ["portfolio_id", "symbol", "weight", "least_risk", "equal_risk"]
+_ASSESSED = (
+    "series ARRAY<DOUBLE>, direction ARRAY<DOUBLE>, stakes DOUBLE, least_risk DOUBLE, equal_risk DOUBLE, settled BOOLEAN"
+)
 
 
 def minimum_variance_weights(
@@ -46,13 +55,11 @@ def minimum_variance_weights(
     if widest_portfolio(portfolios) <= members_per_task:
         return _solve_side_by_side(members)
 
-    members = checkpoint(members)
-    wide = checkpoint(members.groupBy("portfolio_id").count().where(F.col("count") > members_per_task))
-    result = _solve_side_by_side(members.join(wide, "portfolio_id", "left_anti"))
-    for portfolio_id, member_count in wide.toLocalIterator():
-        moves = CentredMoves(checkpoint(members.where(F.col("portfolio_id") == portfolio_id)))
-        result = result.unionByName(_solve_on_cluster(moves, member_count, members_per_task))
-    return result
+    members = materialize(members)
+    widths = members.groupBy("portfolio_id").agg(F.expr(f"ceil(count(*) / {members_per_task}) AS blocks"))
+    members = lookup_join(members, widths.where("blocks > 1"), ["portfolio_id"], "left")
+    narrow = _solve_side_by_side(members.where("blocks IS NULL"))
+    return narrow.unionByName(_solve_in_blocks(members.where("blocks IS NOT NULL")))
 
 
 def _solve_side_by_side(members: DataFrame) -> DataFrame:
@@ -63,7 +70,7 @@ def _solve_side_by_side(members: DataFrame) -> DataFrame:
         weights = stakes / stakes.sum()
         least, equal = (np.full(len(table), variance**0.5) for variance in (weights @ risks @ weights, risks.mean()))
         columns = [table["portfolio_id"], table["symbol"], weights, least, equal]
-        return pa.table(columns, names=["portfolio_id", "symbol", "weight", "least_risk", "equal_risk"])
+        return pa.table(columns, RESULT_NAMES)
 
     spread = members.repartition(task_count(members), "portfolio_id")
     return spread.groupBy("portfolio_id").applyInArrow(solve, RESULT_SCHEMA)
@@ -94,53 +101,139 @@ def _best_stakes(risks: np.ndarray) -> np.ndarray:
     return stakes
 
 
-def _solve_on_cluster(moves: CentredMoves, member_count: int, start_size: int) -> DataFrame:
-    """Solve one wide portfolio for its own move on each date, from which every member's stake follows.
+class _Sums(NamedTuple):
+    """What a portfolio's members add up to at some ``series``."""
+
+    members: float
+    stakes: float
+    squared_stakes: float
+    moves: np.ndarray
+    staked_moves: np.ndarray
+    held_gram: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray, series: np.ndarray) -> np.ndarray:
+        stakes = _stakes(rows, series)
+        held = rows[stakes > 0]
+        sums = cls(len(rows), stakes.sum(), stakes @ stakes, rows.sum(axis=0), stakes @ rows, held.T @ held)
+        return np.concatenate(sums, axis=None)
+
+    @classmethod
+    def unpack(cls, values: np.ndarray, dates: int) -> _Sums:
+        rows = values[3:].reshape(-1, dates)
+        return cls(*values[:3], rows[0], rows[1], rows[2:])
+
+
+def _solve_in_blocks(members: DataFrame) -> DataFrame:
+    """Solve wide portfolios for their own move on each date, from which every member's stake follows.
 
     That ``series`` minimises ``ridge * |series|² + |max(0, 1 - moves @ series)|²``, a problem with one
-    unknown per date. Newton's method solves it in finitely many steps (Keerthi and DeCoste, 2005). It
-    starts from the exact optimum among the members that follow the equal-weight portfolio least.
+    unknown per date. Newton's method solves it in finitely many steps (Keerthi and DeCoste, 2005), and
+    starts from the mean of the blocks' own optima. Only the number of open portfolios leaves the cluster.
     """
-    dates = len(moves.calendar)
-    ridge = RIDGE * dates
-    equal = moves.sum_over_rows(lambda rows: rows.sum(axis=0)) / member_count
-    calmest = moves.with_row_values(exposure=lambda rows: rows @ equal).orderBy("exposure", "symbol").limit(start_size)
-    start = centred(move_matrix(calmest.toArrow(), moves.calendar))
-    series = _best_stakes(_risk_matrix(start)) @ start / dates
-
-    for _ in range(MAX_NEWTON_STEPS):
-        total, squares, *staked = moves.sum_over_rows(partial(_stake_sums, series))
-        variance = (np.dot(staked, staked) + ridge * squares) / total**2 / dates
-        least_possible = RIDGE / (ridge * series @ series + squares)
-        if variance - least_possible <= OPTIMALITY_GAP * variance:
-            return moves.with_row_values(stake=partial(_stakes, series)).select(
-                "portfolio_id",
-                "symbol",
-                (F.col("stake") / float(total)).alias("weight"),
-                F.lit(float(variance**0.5)).alias("least_risk"),
-                F.lit(float((equal @ equal / dates + RIDGE / member_count) ** 0.5)).alias("equal_risk"),
-            )
-        curvature = moves.sum_over_rows(partial(_held_gram, series)) + ridge * np.eye(dates)
-        direction = np.linalg.solve(curvature, staked - ridge * series)
-        trials = series[:, None] + np.outer(direction, STEP_LENGTHS)
-        costs = ridge * (trials**2).sum(axis=0) + moves.sum_over_rows(partial(_squared_stakes, trials))
-        series = trials[:, costs.argmin()]
-    raise ArithmeticError(f"the weights of {member_count} members did not settle in {MAX_NEWTON_STEPS} steps")
-
-
-def _stakes(series: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    days = members.selectExpr("portfolio_id", "explode(days) AS day").distinct().groupBy("portfolio_id")
+    calendars = days.agg(F.expr("sort_array(collect_list(day)) AS calendar"))
+    dealt = members.groupBy("portfolio_id", "blocks", F.expr("pmod(xxhash64(symbol), blocks) AS block"))
+    blocks = dealt.agg(F.expr("collect_list(struct(symbol, days, moves)) AS members"))
+    blocks = lookup_join(blocks, calendars, ["portfolio_id"])
+    blocks = checkpoint(blocks.repartition(task_count(members), "portfolio_id", "block"))
+
+    def at(state: DataFrame) -> DataFrame:
+        copies = state.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+        return blocks.join(broadcast_if_small(copies), ["portfolio_id", "blocks", "block"])
+
+    state = _advance(blocks, _own_optimum, lambda total, state: {"series": total / state["blocks"]}, "series ARRAY<DOUBLE>")
+    solved = []
+    for step in range(1, MAX_NEWTON_STEPS + 1):
+        state = checkpoint(_advance(at(state), lambda rows, state: _Sums.of(rows, state["series"]), _assess, _ASSESSED))
+        done, still_open = state.selectExpr("count_if(settled)", "count_if(NOT settled)").first()
+        if not still_open or step == MAX_NEWTON_STEPS:
+            break
+        solved += [state.where("settled")] * bool(done)
+        state = _advance(at(state.where("NOT settled")), _trial_costs, _best_trial, "series ARRAY<DOUBLE>")
+    if still_open:
+        log.warning("the weights of %d portfolios have not settled after %d steps", still_open, MAX_NEWTON_STEPS)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols, rows, state in _unpacked(batches):
+            portfolio, *risks = (np.full(len(rows), state[name]) for name in ("portfolio_id", "least_risk", "equal_risk"))
+            yield pa.record_batch([portfolio, symbols, _stakes(rows, state["series"]) / state["stakes"], *risks], RESULT_NAMES)
+
+    return at(reduce(DataFrame.union, solved, state)).mapInArrow(weigh, RESULT_SCHEMA)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, dict]]:
+    """Each block's symbols, their centred moves, and its other columns."""
+    for batch in batches:
+        for members, state in zip(batch["members"], batch.drop_columns("members").to_pylist()):
+            histories = pa.RecordBatch.from_struct_array(members.values)
+            yield histories["symbol"], centred(move_matrix(histories, np.array(state.pop("calendar")))), state
+
+
+def _advance(
+    blocks: DataFrame,
+    measure: Callable[[np.ndarray, dict], np.ndarray],
+    conclude: Callable[[np.ndarray, dict], dict],
+    columns: str,
+) -> DataFrame:
+    """One pass: add up ``measure`` over each portfolio's blocks, in two steps, and ``conclude`` its next state."""
+
+    def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, (_, rows, state) in enumerate(_unpacked([batch])):
+                own = batch.drop_columns(["members", "calendar"]).slice(number, 1)
+                yield own.append_column("total", pa.array([measure(rows, state).tobytes()]))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            total = sum((np.frombuffer(part.as_buffer()) for part in batch["total"]), total)
+        yield batch.slice(0, 1).drop_columns("total").append_column("total", pa.array([total.tobytes()]))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        [state] = next(add_up(batches)).to_pylist()
+        found = conclude(np.frombuffer(state["total"]), state)
+        yield pa.RecordBatch.from_pylist([{name: state[name] for name in ("portfolio_id", "blocks")} | found])
+
+    schema = blocks.drop("members", "calendar").withColumn("total", F.lit(b"")).schema
+    groups = blocks.mapInArrow(per_block, schema).groupBy("portfolio_id", F.expr(f"block div {BLOCKS_PER_SUM}"))
+    portfolios = groups.applyInArrow(add_up, schema).groupBy("portfolio_id")
+    return portfolios.applyInArrow(finish, f"portfolio_id BIGINT, blocks BIGINT, {columns}")
+
+
+def _stakes(rows: np.ndarray, series: np.ndarray) -> np.ndarray:
     return (1 - rows @ series).clip(min=0)
 
 
-def _squared_stakes(series: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return (_stakes(series, rows) ** 2).sum(axis=0)
+def _own_optimum(rows: np.ndarray, _: dict) -> np.ndarray:
+    return _best_stakes(_risk_matrix(rows)) @ rows / rows.shape[1]
+
+
+def _assess(total: np.ndarray, state: dict) -> dict:
+    """The risks at the present series, whether they are provably the least, and Newton's direction from there."""
+    series = np.array(state["series"])
+    dates, ridge, sums = len(series), RIDGE * len(series), _Sums.unpack(total, len(series))
+    variance = (sums.staked_moves @ sums.staked_moves + ridge * sums.squared_stakes) / dates
+    variance = variance / sums.stakes**2 if sums.stakes else np.inf
+    equal_moves = sums.moves / sums.members
+    return {
+        "series": series,
+        "direction": np.linalg.solve(sums.held_gram + ridge * np.eye(dates), sums.staked_moves - ridge * series),
+        "stakes": sums.stakes,
+        "least_risk": variance**0.5,
+        "equal_risk": (equal_moves @ equal_moves / dates + RIDGE / sums.members) ** 0.5,
+        "settled": bool((1 - OPTIMALITY_GAP) * variance <= RIDGE / (ridge * series @ series + sums.squared_stakes)),
+    }
+
+
+def _trials(state: dict) -> np.ndarray:
+    return np.array(state["series"])[:, None] + np.outer(state["direction"], STEP_LENGTHS)
 
 
-def _stake_sums(series: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    stakes = _stakes(series, rows)
-    return np.concatenate([[stakes.sum(), stakes @ stakes], stakes @ rows])
+def _trial_costs(rows: np.ndarray, state: dict) -> np.ndarray:
+    return (_stakes(rows, _trials(state)) ** 2).sum(axis=0)
 
 
-def _held_gram(series: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    held = rows[_stakes(series, rows) > 0]
-    return held.T @ held
+def _best_trial(costs: np.ndarray, state: dict) -> dict:
+    trials = _trials(state)
+    return {"series": trials[:, (costs + RIDGE * len(trials) * (trials**2).sum(axis=0)).argmin()]}

@@ -6,12 +6,15 @@ The rows are never turned into vectors or cached, and the fitted model is again
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 MAX_STEPS = 25
 
 # Fitting stops after a step that improves the mean loss by less than this.
@@ -37,6 +40,8 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str, ridge: f
         weights = weights + step
         if gain < TOLERANCE:
             break
+    else:
+        log.warning("the logistic fit of %s has not settled after %d steps", label, MAX_STEPS)
     return _sigmoid(_score(features, weights))
 
 

@@ -1,7 +1,7 @@
 """Approximate summaries of the largest tables: one scan, and only fixed-size sketches are shuffled.
 
-Every partition yields a sketch per group, which one task then merges. A table with very many
-partitions is therefore coalesced first, or merged in two steps.
+Every partition yields a sketch per group. These are merged in two steps, so that the scan keeps all its
+tasks and no task receives a sketch from each of them.
 """
 
 from __future__ import annotations
@@ -14,26 +14,35 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.prices import FACTOR
 from marketframe.operators.bars import gainers
-from marketframe.operators.partitioning import task_count
 
 # Theta sketches of 2^14 entries count exactly up to that many and then have a standard error of 0.8%.
 SKETCH_SIZE_BITS = 14
 
 # The tasks' sketches are merged in this many groups before one task merges the groups.
 MERGE_GROUPS = 256
+MERGE_GROUP = f"spark_partition_id() % {MERGE_GROUPS} AS merge_group"
 
 
 def approx_factor_percentiles(bars: DataFrame, levels: Sequence[int], rank_error: float = 0.0002) -> DataFrame:
     """Percentiles of the bars' factors per year and overall (null year), off by at most ``rank_error`` in rank."""
-    shares = [level / 100 for level in levels]
+    # Half of the error is left to the groups' sketches, and half to standing in for each by evenly spaced quantiles.
+    points = math.ceil(1 / rank_error)
+    shares = F.split(F.lit(",".join(str((step + 0.5) / points) for step in range(points))), ",").cast("array<double>")
+    summaries = (
+        bars.selectExpr("year(trade_date) AS trade_year", f"{FACTOR} AS factor", MERGE_GROUP)
+        .groupBy("trade_year", "merge_group")
+        .agg(F.count("*").alias("bars"), F.percentile_approx("factor", shares, 2 * points).alias("quantiles"))
+        .selectExpr("trade_year", "bars", "explode(quantiles) AS factor")
+        .selectExpr("explode(array(trade_year, NULL)) AS trade_year", "bars", "factor")
+    )
+    ranked = summaries.selectExpr(
+        "*",
+        "sum(bars) OVER (PARTITION BY trade_year ORDER BY factor) / sum(bars) OVER (PARTITION BY trade_year) AS share",
+    )
+    found = ", ".join(f"min(if(share >= {level / 100}, factor, NULL))" for level in levels)
     return (
-        bars.coalesce(task_count(bars))
-        .selectExpr("year(trade_date) AS trade_year", f"{FACTOR} AS factor")
-        .rollup("trade_year")
-        .agg(
-            F.count("*").alias("bar_count"),
-            F.percentile_approx("factor", shares, math.ceil(1 / rank_error)).alias("factor"),
-        )
+        ranked.groupBy("trade_year")
+        .agg(F.expr(f"sum(bars) div {points} AS bar_count"), F.expr(f"array({found}) AS factor"))
         .withColumn("percent_level", F.lit(list(levels)))
         .selectExpr("trade_year", "bar_count", "inline(arrays_zip(percent_level, factor))")
         .select("trade_year", "percent_level", "bar_count", "factor")
@@ -48,8 +57,8 @@ def approx_distinct_gainers(bars: DataFrame) -> DataFrame:
     """
     months = (
         gainers(bars)
-        .coalesce(task_count(bars))
-        .groupBy(F.expr("trunc(trade_date, 'month') AS month_start"))
+        .selectExpr("symbol", "trunc(trade_date, 'month') AS month_start", MERGE_GROUP)
+        .groupBy("month_start", "merge_group")
         .agg(
             F.expr("count(*) AS gainer_bars"),
             F.expr(f"theta_sketch_agg(xxhash64(symbol), {SKETCH_SIZE_BITS}) AS sketch"),
@@ -75,7 +84,7 @@ def approx_heavy_symbols(feed: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     candidates, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
     return (
-        feed.selectExpr("symbol", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
+        feed.selectExpr("symbol", MERGE_GROUP)
         .groupBy("merge_group")
         .agg(F.expr("count(*) AS group_rows"), F.expr(f"approx_top_k_accumulate(symbol, {tracked}) AS sketch"))
         # A constant key yields no row for an empty feed, where merging no sketches at all would fail.
