@@ -13,6 +13,12 @@ from tests.awkward_tables import awkward_tables
 from tests.building import write_table
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {size}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     warehouse = str(tmp_path_factory.mktemp("warehouse"))
@@ -23,12 +29,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
