@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.functions.dates import parse_date, parse_period
 from marketframe.functions.draws import DEFAULT_SEED
-from marketframe.jobs import comparison, loading, maintenance
+from marketframe.jobs import comparison, loading, maintenance, publishing
 from marketframe.jobs.ingest import ingest_responses, refresh_quote_store
 from marketframe.operators.calendar import DIRECTIONS
 from marketframe.plans import catalog
@@ -34,6 +34,8 @@ OPTIONS = {
     "landing": {"help": "folder of vendor responses named SYMBOL.csv"},
     "store": {"help": "folder of the stored quote files"},
     "output": {"help": "folder for the tables and reports that the command writes"},
+    "folder": {"help": "folder of the plain monthly Parquet files that other tools read"},
+    "edition": {"type": int, "help": "the number to note for this edition"},
     "scenarios": {"help": "CSV, JSON or Parquet file with scenario_id, daily_limit and trading_window"},
     "start": {"type": parse_date, "help": "keep quotes after this date, written yyyy-MM-dd"},
     "end": {"type": parse_date, "help": "keep quotes before this date, written yyyy-MM-dd"},
@@ -106,6 +108,11 @@ def upsert_bars(spark: SparkSession, data: str, output: str) -> DataFrame:
     return maintenance.upsert_daily_bars(*_tables(spark, data, "daily_bars", "bar_updates"), output)
 
 
+def publish(spark: SparkSession, data: str, output: str, folder: str, edition: int) -> DataFrame:
+    """Bring the bar table up to date and publish it as plain monthly files."""
+    return publishing.publish_bars(upsert_bars(spark, data, output), folder, edition)
+
+
 def update_ledger(spark: SparkSession, data: str, output: str, daily_limit: float = DAILY_LIMIT) -> DataFrame:
     """Recompute the dates of the backtest ledger that bar updates affect."""
     return maintenance.update_backtest_ledger(*_tables(spark, data, "daily_bars", "bar_updates"), output, daily_limit)
@@ -160,6 +167,7 @@ COMMANDS = (
     run_all,
     merge_history,
     upsert_bars,
+    publish,
     update_ledger,
     stream_quotes,
     stream_timeouts,

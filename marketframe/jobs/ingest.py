@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.dates import parse_period
-from marketframe.operators.feed import latest_responses
+from marketframe.operators.feed import latest_responses, newest_fetches
 from marketframe.operators.partitioning import lookup_join
 from marketframe.operators.quotes import (
     enrich_quotes,
@@ -19,6 +20,7 @@ from marketframe.operators.quotes import (
     is_quote,
     parse_lines,
     select_symbols,
+    stored_quotes,
     strictly_between,
 )
 from marketframe.sources.filesystem import make_folder, require_paths
@@ -29,7 +31,7 @@ from marketframe.sources.quote_files import (
     unreadable_responses,
     write_quotes,
 )
-from marketframe.sources.scratch import scratch_folder
+from marketframe.sources.scratch import materialize, scratch_folder
 from marketframe.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -114,6 +116,50 @@ def refresh_quote_store(
     )
 
 
+def replay_refreshes(
+    feed: DataFrame,
+    listings: DataFrame,
+    store_path: str,
+    output_path: str,
+    start: date | str,
+    end: date | str,
+    cutoffs: Sequence[datetime | None],
+) -> DataFrame:
+    """Refresh one store once per cutoff, from the lines received before it or, for None, from all, as a schedule would.
+
+    Returns, per ``run_no`` and ``symbol``, the ``fetch_id`` used, the file's ``quotes`` and ``last_date``, and the
+    quotes that the run ``added`` and ``removed``. A revised quote counts in both.
+    """
+    require_paths(store_path=store_path)
+    make_folder(feed.sparkSession, store_path)
+
+    def stored() -> DataFrame:
+        quotes = stored_quotes(read_quotes(feed.sparkSession, store_path))
+        return materialize(quotes.selectExpr("stock AS symbol", "quote_line", "trade_date"))
+
+    runs, after = [], stored()
+    for run_no, cutoff in enumerate(cutoffs, start=1):
+        arrived = feed.where(F.col("received_at") < cutoff) if cutoff else feed
+        ingest_once(arrived, listings, store_path, output_path, start, end)
+        before, after = after, stored()
+        changes = newest_fetches(arrived, listings).join(_file_changes(before, after), "symbol", "left")
+        runs.append(changes.select(F.lit(run_no).alias("run_no"), "*").fillna(0))
+    return reduce(DataFrame.union, runs)
+
+
+def _file_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    signed = after.withColumn("sign", F.lit(1)).union(before.selectExpr("symbol", "quote_line", "NULL", "-1"))
+    lines = signed.groupBy("symbol", "quote_line").agg(
+        F.expr("count(trade_date) AS copies"), F.expr("max(trade_date) AS day"), F.expr("sum(sign) AS change")
+    )
+    return lines.groupBy("symbol").agg(
+        F.expr("sum(copies) AS quotes"),
+        F.expr("max(day) AS last_date"),
+        F.expr("sum(greatest(change, 0)) AS added"),
+        F.expr("sum(greatest(-change, 0)) AS removed"),
+    )
+
+
 def _run_label(feed: DataFrame, listings: DataFrame, store_path: str, start: date, end: date) -> str:
     """A fingerprint of all that decides an ingest's files. A line's key stands for its text, which never changes."""
     hashes = feed.selectExpr("xxhash64(symbol, fetch_id, line_no) AS hash").union(listings.selectExpr("xxhash64(symbol)"))

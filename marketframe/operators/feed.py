@@ -15,15 +15,19 @@ from marketframe.operators.quotes import has_vendor_layout, is_quote, parse_line
 QUOTE_KEY = ("symbol", "trade_date")
 
 
+def newest_fetches(feed: DataFrame, listings: DataFrame) -> DataFrame:
+    """The highest ``fetch_id`` of each listed ``symbol`` in the feed."""
+    newest = feed.groupBy("symbol").agg(F.max("fetch_id").alias("fetch_id"))
+    return newest.join(listings.select("symbol").distinct(), "symbol")
+
+
 def latest_responses(feed: DataFrame, listings: DataFrame) -> DataFrame:
     """Each listed symbol's newest response, whatever it holds, as ``symbol``, ``line_no`` and ``line``.
 
     Redelivered lines are still there; landing the responses writes each of them once.
     """
-    newest = feed.groupBy("symbol").agg(F.max("fetch_id").alias("fetch_id"))
-    listed = newest.join(listings.select("symbol").distinct(), "symbol")
-    lines = lookup_join(feed.select("symbol", "fetch_id", "line_no", "line"), listed, ["symbol", "fetch_id"], "left_semi")
-    return lines.drop("fetch_id")
+    lines = feed.select("symbol", "fetch_id", "line_no", "line")
+    return lookup_join(lines, newest_fetches(feed, listings), ["symbol", "fetch_id"], "left_semi").drop("fetch_id")
 
 
 def rejection_reason() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.jobs import exports
-from marketframe.operators import calendar, cross_section, quotes
+from marketframe.operators import calendar, cross_section, periods, quotes
 from marketframe.operators.bars import valid_bars
 from marketframe.plans.defaults import INGEST_END, INGEST_START, LOOKBACK_AS_OF, TRADING_WINDOW
 from marketframe.sources.scratch import scratch_folder
@@ -75,3 +75,8 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _window(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.trading_calendar(valid_bars(_bars(spark, data_dir)), window=TRADING_WINDOW)
+
+
+def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly, monthly and yearly bars that stay right when a split falls inside the period."""
+    return periods.period_bars(read_table(spark, data_dir, "daily_bars"))

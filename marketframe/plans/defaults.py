@@ -1,5 +1,7 @@
 """The parameters that several ready-made queries share."""
 
+from datetime import UTC, datetime
+
 DAILY_LIMIT = 35.0
 TRADING_WINDOW = 1000
 
@@ -8,4 +10,7 @@ INGEST_START = "2020-01-02"
 INGEST_END = "2024-04-15"
 REFRESH_END = "2024-05-17"
 
+# A scheduled refresh sees the lines received before its time. The last two runs see all.
+REFRESH_TIMES = (datetime(2024, 4, 15, tzinfo=UTC), datetime(2024, 5, 1, tzinfo=UTC), None, None)
+
 LOOKBACK_AS_OF = "2024-02-29"

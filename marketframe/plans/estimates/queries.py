@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.models import clusters, factors, forecasts, minimum_variance, regimes
+from marketframe.models import clusters, factors, forecasts, loss_trials, minimum_variance, packages, regimes
 from marketframe.operators import sketches
 from marketframe.operators.bars import valid_bars
 from marketframe.sources.tables import read_table
@@ -74,3 +74,15 @@ def approx_distinct_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that take up at least 1% of the vendor's traffic."""
     return sketches.approx_heavy_symbols(read_table(spark, data_dir, "feed_lines"))
+
+
+def monte_carlo_portfolio_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each portfolio may lose in a month, from trials of correlated moves fitted to its history."""
+    portfolios, bars = read_table(spark, data_dir, "portfolios"), read_table(spark, data_dir, "daily_bars")
+    return loss_trials.monte_carlo_portfolio_loss(portfolios, bars)
+
+
+def best_stock_package(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each scenario, four symbols whose joint lower quartile no single exchange improves."""
+    bars, scenarios = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "scenarios")
+    return packages.best_stock_package(bars, scenarios)

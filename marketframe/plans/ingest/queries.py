@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.jobs import exports, ingest, loading
 from marketframe.operators import feed, quotes
-from marketframe.plans.defaults import INGEST_END, INGEST_START, REFRESH_END
+from marketframe.plans.defaults import INGEST_END, INGEST_START, REFRESH_END, REFRESH_TIMES
 from marketframe.plans.staging import stored_quote_folder
 from marketframe.sources import quote_files
 from marketframe.sources.scratch import scratch_folder
@@ -32,6 +32,13 @@ def refresh_quote_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scheduled_quote_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh one store four times as responses arrive, and tell what each run changed in each file."""
+    lines, listings = read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "listings")
+    paths = scratch_folder(spark, "quotes"), scratch_folder(spark, "refresh")
+    return ingest.replay_refreshes(lines, listings, *paths, INGEST_START, REFRESH_END, REFRESH_TIMES)
+
+
 def load_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored quote files into a typed bar table, setting invalid lines aside."""
     return loading.load_stored_bars(spark, stored_quote_folder(spark, data_dir), scratch_folder(spark, "load"))

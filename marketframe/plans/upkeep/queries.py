@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.jobs import exports, maintenance
+from marketframe.jobs import exports, maintenance, publishing
 from marketframe.operators import quality
 from marketframe.operators.bars import valid_bars
 from marketframe.operators.quotes import BAR_COLUMNS, archived_bars
@@ -30,6 +30,14 @@ def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.upsert_daily_bars(bars, updates, scratch_folder(spark, "bars"))
 
 
+def publish_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the bars as plain monthly files, before and after all updates, and total each edition's months."""
+    bars, updates = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "bar_updates")
+    tables, folder = scratch_folder(spark, "bars"), scratch_folder(spark, "published")
+    first = publishing.publish_bars(maintenance.upsert_daily_bars(bars, updates.limit(0), tables), folder, edition=1)
+    return first.union(publishing.publish_bars(maintenance.upsert_daily_bars(bars, updates, tables), folder, edition=2))
+
+
 def update_backtest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored day-by-day backtest after recomputing only the dates that the updates affect."""
     bars, updates = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "bar_updates")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,11 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(path).toUri().toASCIIString()
 
 
+def make_task_folder(spark: SparkSession, folder: str) -> str:
+    """Like ``make_folder``, but the URI is spelled for Arrow's file systems, through which tasks write."""
+    return re.sub("^s3[an]://", "s3://", make_folder(spark, folder))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, path = _resolve(spark, folder)
@@ -47,13 +53,18 @@ def read_small_file(spark: SparkSession, location: str) -> str | None:
 def write_small_file(spark: SparkSession, location: str, text: str) -> None:
     """Create a file that appears whole or not at all."""
     system, path = _resolve(spark, location)
-    draft = path.suffix(".draft")
-    with closing(system.create(draft)) as stream:
-        stream.write(text.encode())
-    if not system.rename(draft, path):
+    overwrite_small_file(spark, f"{location}.draft", text)
+    if not system.rename(path.suffix(".draft"), path):
         raise OSError(f"could not create {location}")
 
 
+def overwrite_small_file(spark: SparkSession, location: str, text: str) -> None:
+    """Give a file a new text. A stop may leave it empty."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path)) as stream:
+        stream.write(text.encode())
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketframe.functions.text import percent_decode
-from marketframe.sources.filesystem import make_folder
+from marketframe.sources.filesystem import make_task_folder
 from marketframe.sources.scratch import checkpoint
 
 FILE_KEY = ("subfolder", "file_name")
@@ -78,7 +78,7 @@ def write_text_files(
     in ``tallies`` the number of the file's rows in which it is true, and ``failure``. A file that the storage
     refuses has the reason there and null counts, and does not hold up the others.
     """
-    uri = re.sub("^s3[an]://", "s3://", make_folder(lines.sparkSession, folder))
+    uri = make_task_folder(lines.sparkSession, folder)
     opening = b"" if header is None else f"{header}\n".encode()
     counters = ["line_count", *tallies]
     manifest = pa.schema(dict.fromkeys([*FILE_KEY, "failure"], pa.string()) | dict.fromkeys(counters, pa.int64()))

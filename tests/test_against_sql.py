@@ -28,6 +28,8 @@ SKEW_SENSITIVE = [
 # Queries that write files, read back what they wrote or loop, and so could trip over having no rows.
 EMPTINESS_SENSITIVE = [
     "refresh_quote_store",
+    "scheduled_quote_refresh",
+    "publish_bar_table",
     "feed_to_comparison",
     "scenario_reports",
     "update_backtest_ledger",

@@ -9,11 +9,13 @@ import os
 from datetime import date
 from pathlib import Path
 
+import pyarrow.dataset
 import pytest
 from pytest import approx
 
-from marketframe.jobs import comparison, exports, ingest, loading, maintenance
+from marketframe.jobs import comparison, exports, ingest, loading, maintenance, publishing
 from marketframe.operators.quotes import stored_quotes
+from marketframe.sources import published_months
 from marketframe.sources.monthly_table import MonthlyTable
 from marketframe.sources.quote_files import STORED_FIELDS, read_quotes
 from marketframe.sources.tables import read_table
@@ -282,3 +284,24 @@ def test_exported_files_run_from_newest_to_oldest_in_name_order(spark, awkward_d
     assert len(files) > 1
     assert [row.trade_date for row in rows] == sorted((row.trade_date for row in rows), reverse=True)
     assert [row.bar_id for row in rows] == [row.bar_id for row in exported.orderBy("sort_position").collect()]
+
+
+def test_another_tool_reads_just_the_published_edition_also_after_a_stop(spark, tmp_path, monkeypatch):
+    def publish(edition, closes):
+        prices = [(date(2020, month, 3), symbol, 1, close) for month, close in closes.items() for symbol in "ABC"]
+        return publishing.publish_bars(frame(spark, "daily_bars", bar_rows(prices)), tmp_path, edition)
+
+    monkeypatch.setattr(published_months, "ROWS_PER_FILE", 2)
+    publish(1, {1: 2, 2: 2, 3: 2})
+    untouched = [file.stat().st_mtime_ns for file in sorted(tmp_path.glob("2020-01/part-*"))]
+    # A file in the place of a month's folder stops the next edition.
+    (tmp_path / "2020-04").touch()
+    with pytest.raises(Exception, match="2020-04"):
+        publish(2, {1: 2, 2: 5, 4: 7})
+    assert (tmp_path / "_EDITION").read_text() == "2 incomplete\n"
+    (tmp_path / "2020-04").unlink()
+
+    assert sorted(row.adj_close_total for row in publish(2, {1: 2, 2: 5, 4: 7}).collect()) == [6, 15, 21]
+    assert sorted(pyarrow.dataset.dataset(tmp_path).to_table()["adj_close"].to_pylist()) == sorted([2, 5, 7] * 3)
+    assert (tmp_path / "_EDITION").read_text() == "2 complete\n"
+    assert [file.stat().st_mtime_ns for file in sorted(tmp_path.glob("2020-01/part-*"))] == untouched

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from marketframe.operators import feed, portfolios, quality, series, variants
+from marketframe.operators import feed, periods, portfolios, quality, series, variants
 from tests.building import bar_rows, frame, january, panel_rows, plain_weight, vendor_line
 
 
@@ -160,3 +160,11 @@ def test_each_request_gets_the_first_outcome_that_applies(spark):
         [(1, 1, 1, 0, "ok"), (2, 1, 1, 5, "incomplete"), (3, 2, 0, -1, "no_quotes")]
         + [(4, 0, 0, None, "empty"), (5, 1, 1, 0, "failed")],
     )
+
+
+def test_a_week_with_a_split_is_stated_in_the_new_shares(spark):
+    names = "open_price", "high_price", "low_price", "close_price", "volume", "dividend_amount", "split_coefficient"
+    days = {6: (100, 120, 90, 110, 10, 4, 1), 7: (56, 58, 50, 52, 30, None, 2), 8: (52, 53, 51, 53, None, 1, 0)}
+    rows = [dict(zip(names, values), bar_id=n, symbol="AAA", trade_date=january(n)) for n, values in days.items()]
+    result = periods.period_bars(frame(spark, "daily_bars", rows), ["week"])
+    assert_rows(result, [("AAA", "week", january(6), 3, 50, 60, 45, 53, 50, 3, 2)])
