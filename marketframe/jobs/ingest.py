@@ -162,7 +162,8 @@ def _file_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _run_label(feed: DataFrame, listings: DataFrame, store_path: str, start: date, end: date) -> str:
     """A fingerprint of all that decides an ingest's files. A line's key stands for its text, which never changes."""
-    hashes = feed.selectExpr("xxhash64(symbol, fetch_id, line_no) AS hash").union(listings.selectExpr("xxhash64(symbol)"))
+    lines = feed.selectExpr("xxhash64(symbol, fetch_id, line_no) AS hash")
+    hashes = lines.union(listings.selectExpr("xxhash64(symbol)"))
     rows, checksum = hashes.selectExpr("count(*)", "sum(cast(hash AS DECIMAL(28, 0)))").first()
     return f"{rows} rows with checksum {checksum}, from {start} to {end}, into {store_path}"
 

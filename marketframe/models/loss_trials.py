@@ -23,6 +23,8 @@ from marketframe.sources.scratch import materialize
 
 MEMBERS_PER_BLOCK = 500
 
+RESULT_SCHEMA = "portfolio_id BIGINT, member_count INT, mean_loss DOUBLE, var_95 DOUBLE, var_99 DOUBLE"
+
 
 def monte_carlo_portfolio_loss(
     portfolios: DataFrame, bars: DataFrame, hold_days: int = 20, trials: int = 10_000, seed: int = DEFAULT_SEED
@@ -71,5 +73,5 @@ def monte_carlo_portfolio_loss(
         .join(calendars.hint("merge"), ["portfolio_id", "block"])
         .mapInArrow(run_trials, "portfolio_id BIGINT, fund DOUBLE, members BIGINT, growths BINARY")
         .groupBy("portfolio_id")
-        .applyInArrow(summarise, "portfolio_id BIGINT, member_count INT, mean_loss DOUBLE, var_95 DOUBLE, var_99 DOUBLE")
+        .applyInArrow(summarise, RESULT_SCHEMA)
     )

@@ -38,9 +38,8 @@ BLOCKS_PER_SUM = 64
 
 RESULT_SCHEMA = "portfolio_id BIGINT, symbol STRING, weight DOUBLE, least_risk DOUBLE, equal_risk DOUBLE"
 RESULT_NAMES = ["portfolio_id", "symbol", "weight", "least_risk", "equal_risk"]
-_ASSESSED = (
-    "series ARRAY<DOUBLE>, direction ARRAY<DOUBLE>, stakes DOUBLE, least_risk DOUBLE, equal_risk DOUBLE, settled BOOLEAN"
-)
+_SERIES = "series ARRAY<DOUBLE>"
+_ASSESSED = f"{_SERIES}, direction ARRAY<DOUBLE>, stakes DOUBLE, least_risk DOUBLE, equal_risk DOUBLE, settled BOOLEAN"
 
 
 def minimum_variance_weights(
@@ -142,7 +141,7 @@ def _solve_in_blocks(members: DataFrame) -> DataFrame:
         copies = state.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
         return blocks.join(broadcast_if_small(copies), ["portfolio_id", "blocks", "block"])
 
-    state = _advance(blocks, _own_optimum, lambda total, state: {"series": total / state["blocks"]}, "series ARRAY<DOUBLE>")
+    state = _advance(blocks, _own_optimum, lambda total, state: {"series": total / state["blocks"]}, _SERIES)
     solved = []
     for step in range(1, MAX_NEWTON_STEPS + 1):
         state = checkpoint(_advance(at(state), lambda rows, state: _Sums.of(rows, state["series"]), _assess, _ASSESSED))
@@ -150,14 +149,15 @@ def _solve_in_blocks(members: DataFrame) -> DataFrame:
         if not still_open or step == MAX_NEWTON_STEPS:
             break
         solved += [state.where("settled")] * bool(done)
-        state = _advance(at(state.where("NOT settled")), _trial_costs, _best_trial, "series ARRAY<DOUBLE>")
+        state = _advance(at(state.where("NOT settled")), _trial_costs, _best_trial, _SERIES)
     if still_open:
         log.warning("the weights of %d portfolios have not settled after %d steps", still_open, MAX_NEWTON_STEPS)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for symbols, rows, state in _unpacked(batches):
-            portfolio, *risks = (np.full(len(rows), state[name]) for name in ("portfolio_id", "least_risk", "equal_risk"))
-            yield pa.record_batch([portfolio, symbols, _stakes(rows, state["series"]) / state["stakes"], *risks], RESULT_NAMES)
+            own = {"symbol": symbols, "weight": _stakes(rows, state["series"]) / state["stakes"]}
+            shared = {name: np.full(len(rows), state[name]) for name in RESULT_NAMES if name not in own}
+            yield pa.record_batch(own | shared).select(RESULT_NAMES)
 
     return at(reduce(DataFrame.union, solved, state)).mapInArrow(weigh, RESULT_SCHEMA)
 

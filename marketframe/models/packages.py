@@ -50,8 +50,8 @@ def best_stock_package(bars: DataFrame, scenarios: DataFrame, size: int = 4) ->
                 improving[offer["length"]] = package
 
     rows = [(length, sorted(package), _score(package), baselines[length]) for length, package in packages.items()]
-    found = bars.sparkSession.createDataFrame(rows, "length INT, package ARRAY<STRING>, score DOUBLE, baseline_score DOUBLE")
-    return windows.join(F.broadcast(found), "length").drop("length")
+    schema = "length INT, package ARRAY<STRING>, score DOUBLE, baseline_score DOUBLE"
+    return windows.join(F.broadcast(bars.sparkSession.createDataFrame(rows, schema)), "length").drop("length")
 
 
 def _score(package: Package) -> float:

@@ -23,12 +23,12 @@ def period_bars(bars: DataFrame, grains: Sequence[str] = ("week", "month", "year
         return F.when(positive(name), F.col(name)).otherwise(otherwise)
 
     period = ["symbol", "grain", "period_start"]
-    starts = (F.struct(F.lit(grain).alias("grain"), F.trunc("trade_date", grain).alias("period_start")) for grain in grains)
+    starts = (column for grain in grains for column in (F.lit(grain), F.trunc("trade_date", grain)))
     days = latest_bars(bars, PRICES, ["volume", "dividend_amount", "split_coefficient"])
     later = Window.partitionBy(*period).orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     splits = F.product(usable("split_coefficient", 1.0))
     return (
-        days.select("*", F.inline(F.array(*starts)))
+        days.select("*", F.stack(F.lit(len(grains)), *starts).alias("grain", "period_start"))
         .withColumn("shares", F.coalesce(splits.over(later), F.lit(1.0)))
         .groupBy(*period)
         .agg(

@@ -73,4 +73,5 @@ def publish_months(bars: DataFrame, folder: str, edition: int) -> set[str]:
 def _checksums(bars: DataFrame) -> dict[str, tuple]:
     """Per month, the number of bars and a checksum that does not depend on their order."""
     checksum = F.xxhash64(*bars.columns, F.col("volume").isNull()).cast("decimal(28, 0)")
-    return {month: tuple(sums) for month, *sums in bars.groupBy(month_of()).agg(F.count("*"), F.sum(checksum)).collect()}
+    months = bars.groupBy(month_of()).agg(F.count("*"), F.sum(checksum))
+    return {month: tuple(sums) for month, *sums in months.collect()}

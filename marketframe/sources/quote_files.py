@@ -90,5 +90,5 @@ def read_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _write_pieces(lines: DataFrame, folder: str, lines_per_piece: int | None) -> DataFrame:
     piece = f"lpad(greatest(line_no, 0) div {lines_per_piece}, 19, '0')" if lines_per_piece else "''"
-    placed = lines.where("file_name != ''").selectExpr("*", f"{piece} AS subfolder", "0 AS section", "line_no AS position")
-    return write_text_files(placed, folder, bounded=bool(lines_per_piece))
+    placed = lines.selectExpr("*", f"{piece} AS subfolder", "0 AS section", "line_no AS position")
+    return write_text_files(placed.where("file_name != ''"), folder, bounded=bool(lines_per_piece))

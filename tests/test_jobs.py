@@ -239,7 +239,8 @@ def test_an_update_of_one_date_reads_and_rewrites_one_month(spark, tmp_path):
     bars = frame(spark, "daily_bars", bar_rows([(date(2020, month, 3), "AAA", 1, 2) for month in (1, 2, 3)]))
     maintenance.upsert_daily_bars(bars, frame(spark, "bar_updates", []), tmp_path)
     before = MonthlyTable(spark, tmp_path / "bars").folders()
-    others = {file: file.read_bytes() for month in ("2020-01", "2020-03") for file in Path(before[month]).glob("part-*")}
+    files = (file for month in ("2020-01", "2020-03") for file in Path(before[month]).glob("part-*"))
+    others = {file: file.read_bytes() for file in files}
     # The other months are corrupted for the length of the merge, so reading one would fail it.
     for file in others:
         file.write_text("not Parquet")

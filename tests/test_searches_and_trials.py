@@ -47,7 +47,7 @@ def test_loss_trials_follow_the_joint_normal_model(spark, monkeypatch, block_siz
     random = np.random.default_rng(3)
     moves = random.normal(0.001, 0.02, 90) + random.normal(0, 0.02, (5, 90))
     moves[4], moves[:2, :20] = moves[3], 0
-    prices = [(january(2) + timedelta(day), f"S{row}", 1, 1 + move) for (row, day), move in np.ndenumerate(moves) if move]
+    prices = [(january(2) + timedelta(n), f"S{row}", 1, 1 + move) for (row, n), move in np.ndenumerate(moves) if move]
     terms = dict(portfolio_id=1, fund=1000.0, start_date=january(1), end_date=january(1) + timedelta(200))
     portfolios = frame(spark, "portfolios", [dict(symbols=[f"S{row}" for row in range(6)], **terms)])
     [row] = loss_trials.monte_carlo_portfolio_loss(portfolios, frame(spark, "daily_bars", bar_rows(prices))).collect()

@@ -24,7 +24,8 @@ def closes(spark, **histories):
 
 
 def portfolio(spark, symbols, fund=100.0, after=day(-1), before=day(999)):
-    return frame(spark, "portfolios", [dict(portfolio_id=1, symbols=symbols, fund=fund, start_date=after, end_date=before)])
+    row = dict(portfolio_id=1, symbols=symbols, fund=fund, start_date=after, end_date=before)
+    return frame(spark, "portfolios", [row])
 
 
 def assert_rows(result, expected):
