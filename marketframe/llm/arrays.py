@@ -71,3 +71,11 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     tagged = np.sort(keys >> lost_bits << index_bits | np.arange(len(keys), dtype=np.uint64))
     order = (tagged & np.uint64(2**index_bits - 1)).view(np.int64)
     return order[np.argsort(keys[order], kind="stable")] if lost_bits else order
+
+
+def grouped(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts non-negative ``numbers``, the distinct ones, and where each begins and the last ends."""
+    is_small = numbers.max(initial=0) < 2**16
+    order = np.argsort(numbers.astype(np.uint16), kind="stable") if is_small else sort_order(numbers.view(np.uint64))
+    starts = run_starts(numbers[order])
+    return order, numbers[order[starts]], np.append(starts, len(order))

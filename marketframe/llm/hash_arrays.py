@@ -3,12 +3,19 @@
 A hash belongs to the shard ``hash % n_shards``. There, its leading bits are implied by an index and
 only the following ones are stored. Few distinct rows of counts exist, so a hash keeps just the number
 of its row (Pauls and Klein, "Faster and Smaller N-Gram Language Models", 2011).
+
+A shard is what one task can sort. Shards are then strung together into volumes of about a gigabyte, so
+that a worker maps few files and searches many hashes in each at once.
 """
 
 from __future__ import annotations
 
+import io
+import itertools
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,106 +24,156 @@ from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from marketframe.llm.arrays import run_starts, sort_order
-from marketframe.sources.filesystem import make_folder
+from marketframe.llm.arrays import grouped
+from marketframe.llm.shuffles import passing_folder, saved
+from marketframe.sources.filesystem import make_folder, make_task_folder
 
 MOUNTED_SCHEME = "file:"
+SHARDS_PER_VOLUME = 256
 
-# Operating systems limit the mappings of a process.
-MAX_MAPPED_SHARDS = 8192
-
+# Searching this many hashes at a time keeps their pages in the processor's caches from step to step.
+SEARCH_ROWS = 4096
 
-def by_shard(hashes: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that some of the ``hashes`` belong to, with their indices."""
-    shards = hashes % np.uint64(n_shards)
-    order = np.argsort(shards.astype(np.uint16), kind="stable") if n_shards <= 2**16 else sort_order(shards)
-    starts = run_starts(shards[order])
-    return zip(shards[order[starts]].tolist(), np.split(order, starts[1:]))
+_ARRAYS = ("index", "tails", "row_numbers", "row_starts", "rows")
 
 
 @dataclass
 class HashArrays:
-    """The shards ``<folder>/<number>.arrow``, whose rows of counts have ``width`` columns."""
+    """Hashes with rows of ``width`` counts. With 32 stored bits, about one lookup in a billion finds a wrong hash."""
 
     folder: str
+    shard_folder: str
+    is_mounted: bool
     n_shards: int
+    index_bits: int
     width: int
-    is_mounted: bool
+    stored_bits: int
     _mapped: dict[int, list[np.ndarray]] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def create(cls, spark: SparkSession, parent: str, name: str, n_shards: int, width: int) -> HashArrays:
-        """Make a new, empty folder for the shards inside ``parent``."""
-        folder = make_folder(spark, f"{parent}/{name}-{uuid.uuid4().hex}")
-        return cls(folder, n_shards, width, is_mounted=folder.startswith(MOUNTED_SCHEME))
-
-    def publish(self, spark: SparkSession) -> None:
-        """Let workers read the written shards: in place if mounted, else from a copy that each executor fetches."""
-        if not self.is_mounted:
-            spark.sparkContext.addFile(self.folder, recursive=True)
-
-    def write(self, shard: int, hashes: np.ndarray, counts: np.ndarray, stored_type: type = np.uint32) -> None:
-        """Store sorted, distinct ``hashes``. With 32 stored bits, about one lookup in a billion finds a wrong one.
-
-        The file appears whole, and a task that runs again writes the same bytes.
+    @contextmanager
+    def building(
+        cls, spark: SparkSession, prefix: str, n_shards: int, n_hashes: int, width: int, stored_bits: int = 32
+    ) -> Iterator[HashArrays]:
+        """Arrays for about ``n_hashes`` in a new folder that begins with ``prefix``. Tasks must ``write`` every shard.
+
+        After the ``with`` block, workers can look hashes up: in place if the folder is on a mounted file
+        system, and else in a copy that each executor fetches.
         """
-        index_bits = max(len(hashes).bit_length() - 3, 1)
-        slots, tails = _split(hashes, index_bits, np.dtype(stored_type))
-        index = np.cumsum(np.bincount(slots + 1, minlength=2**index_bits + 1))
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        with passing_folder(spark) as shard_folder:
+            folders = make_task_folder(spark, folder), make_task_folder(spark, shard_folder)
+            index_bits = max((n_hashes // n_shards).bit_length() - 3, 1)
+            table = cls(*folders, folders[0].startswith(MOUNTED_SCHEME), n_shards, index_bits, width, stored_bits)
+            yield table
+            saved(spark.range(0, table.n_volumes, 1, table.n_volumes).mapInArrow(table._bind_volumes, "id long"))
+        if not table.is_mounted:
+            spark.sparkContext.addFile(make_folder(spark, folder), recursive=True)
+
+    def __getstate__(self) -> dict:
+        return vars(self) | {"_mapped": {}}
+
+    @property
+    def n_volumes(self) -> int:
+        return math.ceil(self.n_shards / SHARDS_PER_VOLUME)
+
+    def write(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
+        """Store a shard's sorted, distinct ``hashes``. The file appears whole, so the task may run again."""
+        slots, tails = self._split(hashes)
         row_numbers = np.zeros(len(hashes), np.int64)
         for column in counts.T:
             combined = row_numbers * len(hashes) + pa.array(column).dictionary_encode().indices.to_numpy()
             row_numbers = pa.array(combined).dictionary_encode().indices.to_numpy().astype(np.int64)
-        # Row 0 is all zeros and stands for hashes that are missing.
-        rows = np.zeros((row_numbers.max(initial=0) + 2, self.width), np.int64)
-        rows[row_numbers + 1] = counts
-        arrays = {"index": _narrow(index), "tails": tails, "row_numbers": _narrow(row_numbers + 1), "rows": _narrow(rows)}
-        batch = pa.record_batch(
-            {name: pa.LargeListArray.from_arrays([0, array.size], array.ravel()) for name, array in arrays.items()}
-        )
-        system, folder = FileSystem.from_uri(self.folder)
-        draft = f"{folder}/.{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
-            writer.write_batch(batch)
-        system.move(draft, f"{folder}/{shard}.arrow")
+        rows = np.zeros((row_numbers.max(initial=-1) + 1, self.width), np.int64)
+        rows[row_numbers] = counts
+        sizes = np.bincount(slots, minlength=2**self.index_bits)
+        with _whole_file(self.shard_folder, f"{shard}.npz") as sink:
+            buffer = io.BytesIO()
+            np.savez(buffer, sizes=_narrow(sizes), tails=tails, row_numbers=_narrow(row_numbers), rows=_narrow(rows))
+            sink.write(buffer.getbuffer())
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The row of counts of each hash, or zeros."""
-        counts = np.empty((len(hashes), self.width), np.int64)
-        for shard, asked in by_shard(hashes, self.n_shards):
-            index, tails, row_numbers, rows = self._arrays(shard)
-            if not len(tails):
-                counts[asked] = 0
-                continue
-            slots, wanted = _split(hashes[asked], (len(index) - 1).bit_length() - 1, tails.dtype)
-            first, last = index[slots].astype(np.int64), index[slots + 1].astype(np.int64) - 1
-            at = np.minimum(first, last)
-            for bit in reversed(range(int((last - first).max(initial=0)).bit_length())):
-                probe = np.minimum(at + (1 << bit), last)
-                at += (tails[probe] <= wanted) * (probe - at)
-            counts[asked] = rows.take(row_numbers[at] * ((tails[at] == wanted) & (first <= last)), axis=0)
+        counts = np.zeros((len(hashes), self.width), np.int64)
+        volumes, shards = np.divmod((hashes % np.uint64(self.n_shards)).view(np.int64), SHARDS_PER_VOLUME)
+        order, numbers, bounds = grouped(volumes)
+        for volume, first, end in zip(numbers.tolist(), bounds, bounds[1:]):
+            for asked in np.array_split(order[first:end], math.ceil((end - first) / SEARCH_ROWS)):
+                found, rows = self._search(volume, shards[asked], hashes[asked])
+                counts[asked[found]] = rows
         return counts
 
     def census(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct rows of counts in a shard, and how many hashes have each."""
-        _, _, row_numbers, rows = self._arrays(shard)
-        return rows.astype(np.int64), np.bincount(row_numbers, minlength=len(rows))
-
-    def _arrays(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            if len(self._mapped) >= MAX_MAPPED_SHARDS:
-                self._mapped.popitem()
+        volume, place = divmod(shard, SHARDS_PER_VOLUME)
+        index, _, row_numbers, row_starts, rows = self._arrays(volume)
+        own = row_numbers[index[place << self.index_bits] : index[place + 1 << self.index_bits]]
+        return rows[row_starts[place] : row_starts[place + 1]].astype(np.int64), np.bincount(own)
+
+    def _split(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        tails = hashes << self.index_bits >> 64 - self.stored_bits
+        return (hashes >> 64 - self.index_bits).view(np.int64), tails.astype(f"uint{self.stored_bits}")
+
+    def _search(self, volume: int, shards: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Binary searches side by side, each among the few hashes of one index slot."""
+        index, tails, row_numbers, row_starts, rows = self._arrays(volume)
+        slots, wanted = self._split(hashes)
+        slots += shards << self.index_bits
+        first, last = index[slots].astype(np.int64), index[slots + 1].astype(np.int64) - 1
+        asked = np.flatnonzero(first <= last)
+        at, last, wanted = first[asked], last[asked], wanted[asked]
+        for bit in reversed(range(int((last - at).max(initial=0)).bit_length())):
+            probe = np.minimum(at + (1 << bit), last)
+            at += (tails[probe] <= wanted) * (probe - at)
+        hits = np.flatnonzero(tails[at] == wanted)
+        return asked[hits], rows.take(row_starts[shards[asked[hits]]] + row_numbers[at[hits]], axis=0)
+
+    def _arrays(self, volume: int) -> list[np.ndarray]:
+        if volume not in self._mapped:
             name = self.folder.rpartition("/")[2]
             folder = FileSystem.from_uri(self.folder)[1] if self.is_mounted else SparkFiles.get(name)
-            with pa.memory_map(f"{folder}/{shard}.arrow") as source:
-                *arrays, rows = (column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns)
-            self._mapped[shard] = [*arrays, rows.reshape(-1, self.width)]
-        return self._mapped[shard]
-
-
-def _split(hashes: np.ndarray, index_bits: int, stored_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    tails = hashes << index_bits >> 64 - 8 * stored_type.itemsize
-    return (hashes >> 64 - index_bits).view(np.int64), tails.astype(stored_type)
+            self._mapped[volume] = [np.asarray(np.load(f"{folder}/{volume}-{array}.npy", "r")) for array in _ARRAYS]
+        return self._mapped[volume]
+
+    def _bind_volumes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for volume in batch["id"].to_pylist():
+                self._bind(volume)
+            yield batch
+
+    def _bind(self, volume: int) -> None:
+        """Copy a volume's shards one after another into its arrays, with one shard in memory at a time."""
+        system, folder = FileSystem.from_uri(self.shard_folder)
+
+        def parts(name: str) -> Iterator[np.ndarray]:
+            for shard in range(self.n_shards)[volume * SHARDS_PER_VOLUME :][:SHARDS_PER_VOLUME]:
+                with system.open_input_file(f"{folder}/{shard}.npz") as source:
+                    yield np.load(source)[name]
+
+        def save(name: str, kind: np.dtype, shape: tuple[int, ...], pieces: Iterable[np.ndarray]) -> None:
+            with _whole_file(self.folder, f"{volume}-{name}.npy") as sink:
+                np.lib.format.write_array_header_1_0(sink, {"descr": kind.str, "fortran_order": False, "shape": shape})
+                for piece in pieces:
+                    sink.write(piece.astype(kind).tobytes())
+
+        starts = {}
+        for name in ("tails", "row_numbers", "rows"):
+            kinds, shapes = zip(*((part.dtype, part.shape) for part in parts(name)))
+            starts[name] = np.cumsum([0, *(shape[0] for shape in shapes)])
+            save(name, np.result_type(*set(kinds)), (int(starts[name][-1]), *shapes[0][1:]), parts(name))
+        save("row_starts", np.dtype(np.int64), starts["rows"].shape, [starts["rows"]])
+        ends = (start + np.cumsum(sizes, dtype=np.int64) for start, sizes in zip(starts["tails"], parts("sizes")))
+        kind = np.min_scalar_type(starts["tails"][-1])
+        save("index", kind, (1 + (len(shapes) << self.index_bits),), itertools.chain([np.zeros(1)], ends))
+
+
+@contextmanager
+def _whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
+    system, folder = FileSystem.from_uri(folder_uri)
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    with system.open_output_stream(draft) as sink:
+        yield sink
+    system.move(draft, f"{folder}/{name}")
 
 
 def _narrow(numbers: np.ndarray) -> np.ndarray:

@@ -23,8 +23,8 @@ from marketframe.llm.ngram_counts import (
     FOLLOWER_KINDS,
     FOLLOWER_TOTAL,
     START,
+    NgramCounts,
     count_ngrams,
-    count_words,
     gram_hashes,
     token_stream,
 )
@@ -36,25 +36,17 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: where its arrays lie, and the few numbers that describe the whole corpus.
+    """The ``counts``, the ``discounts`` of each order, and the row of counts that the unigrams follow."""
 
-    ``ngrams`` and ``discounts`` go by rising order. ``empty_context`` is the row of counts that the
-    unigrams follow. ``n_tokens`` and ``n_types`` count all tokens and the distinct ones, end marks included.
-    """
-
-    vocabulary: HashArrays
-    ngrams: Sequence[HashArrays]
+    counts: NgramCounts
     discounts: Sequence[tuple[float, float, float]]
     empty_context: tuple[int, ...]
-    n_texts: int
-    n_tokens: int
-    n_types: int
 
     def probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """The probability of each token after those before it. All unknown words count as one further type."""
-        probability = np.full(len(tokens), 1 / (self.n_types + 1))
+        probability = np.full(len(tokens), 1 / (self.counts.n_types + 1))
         context = np.array([self.empty_context])
-        for length, (table, discounts) in enumerate(zip(self.ngrams, self.discounts), 1):
+        for length, (table, discounts) in enumerate(zip(self.counts.ngrams, self.discounts), 1):
             stored = table.lookup(gram_hashes(np.roll(tokens, back) for back in reversed(range(length))))
             count, total = stored[:, COUNT], context[:, FOLLOWER_TOTAL]
             kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
@@ -72,22 +64,12 @@ def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = N
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    spark, texts = docs.sparkSession, keyed(docs)
-    folder = folder or scratch_folder(spark, "language-model")
-    vocabulary, n_words, n_distinct = count_words(texts, folder)
-    n_texts = texts.count()
-    ngrams = count_ngrams(texts, folder, vocabulary, order, n_words + n_texts)
-    census = _counts_of_counts(spark, ngrams)
+    spark = docs.sparkSession
+    counts = count_ngrams(keyed(docs), order, folder or scratch_folder(spark, "language-model"))
+    census = _counts_of_counts(spark, counts.ngrams)
     _, ones, twos, threes, fours, more, total = census[0].tolist()
-    return LanguageModel(
-        vocabulary,
-        ngrams,
-        discounts=[estimate_discounts(*row[1:5].tolist()) for row in census],
-        empty_context=(0, total, ones, twos, threes + fours + more),
-        n_texts=n_texts,
-        n_tokens=n_words + n_texts,
-        n_types=n_distinct + (n_texts > 0),
-    )
+    discounts = [estimate_discounts(*row[1:5].tolist()) for row in census]
+    return LanguageModel(counts, discounts, empty_context=(0, total, ones, twos, threes + fours + more))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -96,10 +78,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of add-one
     unigrams. Null and empty texts consist of their end mark. Each row is scored on its own, without a shuffle.
     """
+    corpus = model.counts
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, rows, counts = token_stream(batch["text"], model.vocabulary, len(model.ngrams))
-        counts[tokens == END] = model.n_texts
+        tokens, rows, counts = token_stream(batch["text"], corpus.vocabulary, padding=len(corpus.ngrams) - 1)
+        counts[tokens == END] = corpus.n_texts
         real = tokens != START
         rows, counts = rows[real], counts[real]
         return pa.record_batch(
@@ -107,7 +90,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.bincount(rows),
                 "n_known": np.bincount(rows, counts > 0).astype(np.int64),
-                "base_score": np.bincount(rows, np.log10((counts + 1) / (model.n_tokens + model.n_types + 1))),
+                "base_score": np.bincount(rows, np.log10((counts + 1) / (corpus.n_tokens + corpus.n_types + 1))),
                 "score": np.bincount(rows, np.log10(model.probabilities(tokens)[real])),
             }
         )
@@ -130,12 +113,14 @@ def _counts_of_counts(spark: SparkSession, ngrams: Sequence[HashArrays]) -> np.n
     """For each order: how many n-grams have the counts 0 to 4, how many have more, and the sum of all counts."""
 
     def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            for number, table in enumerate(ngrams):
-                rows, uses = table.census(shard)
+        for task in (task for batch in batches for task in batch["id"].to_pylist()):
+            shard, number = divmod(task, len(ngrams))
+            if shard < ngrams[number].n_shards:
+                rows, uses = ngrams[number].census(shard)
                 yield pa.record_batch({"table": np.full(len(uses), number), "count": rows[:, COUNT], "uses": uses})
 
-    counted = spark.range(ngrams[0].n_shards).mapInArrow(census, "table long, count long, uses long")
+    tasks = spark.range(len(ngrams) * max(table.n_shards for table in ngrams))
+    counted = tasks.mapInArrow(census, "table long, count long, uses long")
     classes = counted.groupBy("table", F.expr("least(count, 5)")).agg(F.sum("uses"), F.expr("sum(uses * count)"))
     totals = np.zeros((len(ngrams), 7), np.int64)
     for number, count, uses, total in classes.collect():

@@ -1,105 +1,98 @@
 """Counting the words and n-grams of a corpus into hash arrays.
 
-Words are counted first and numbered by frequency. The n-grams of the highest order are then counted in
-one shuffle, and each lower order in one more, from the distinct n-grams above it. Tasks add up equal
-rows before they send them, and an n-gram's shard depends on all its words, so no word or context is hot.
-Rows travel packed in blocks, at about six bytes each, which is a third of what Spark's own rows take.
+Words are counted first and numbered by frequency. Each order then takes one shuffle, from the highest
+down. Tasks add up equal rows before they send them, and an n-gram's shard depends on all its words, so no
+word or context is hot. Rows travel packed in blocks, at about two bytes a word.
+
+Kneser-Ney needs to know how many distinct n-grams extend a shorter one, to the left and to the right. If
+all longer n-grams were different, both numbers would be the shorter one's own frequency. So only the few
+n-grams that repeat send word to the order below, and the counts are still exact.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from marketframe.llm.arrays import mixed, run_starts, sliced, sort_order, split_words
-from marketframe.llm.hash_arrays import HashArrays, by_shard
-from marketframe.llm.shuffles import saved
-from marketframe.operators.partitioning import task_count
+from marketframe.llm.arrays import grouped, joined_bytes, mixed, run_starts, sliced, sort_order, split_words
+from marketframe.llm.hash_arrays import HashArrays
+from marketframe.llm.shuffles import by_number, saved
 
 # Word numbers with a fixed meaning. A failed lookup gives UNKNOWN.
 UNKNOWN, START, END, FIRST_WORD = range(4)
 
-SHARD_ROWS = 2**19
+SHARD_ROWS = 2**20
 
 # What is stored for an n-gram: its count and, as a context, the sum of the counts of the n-grams that
 # continue it and how many of these have a count of 1, of 2, and of more. Below the highest order, a
 # count is the number of distinct words seen before the n-gram.
 COUNT, FOLLOWER_TOTAL, FOLLOWER_KINDS = 0, 1, slice(2, 5)
 
-# A block holds rows of word numbers, a ``follower`` and a number of times. With a follower of 0 the
-# n-gram itself was seen that often; otherwise it is the context of that many n-grams with that count.
-_BLOCKS = "shard long, n_rows long, packed binary"
-
+# A row is an n-gram, a fact and how many times it holds. The n-gram was SEEN; it was seen after a word that it
+# had been seen after before; it was continued by an n-gram that repeats; such an n-gram has the count
+# ``fact - CONTINUED_ALIKE``.
+SEEN, PRECEDED_ALIKE, CONTINUED_ALIKE = range(3)
 
-def count_words(texts: DataFrame, folder: str) -> tuple[HashArrays, int, int]:
-    """Store each word's number and count. Also returns how many words there are, and how many distinct ones."""
+# Most n-grams are seen once. Their blocks hold nothing but the words.
+_BLOCKS = "shard int, seen_once boolean, packed binary"
+_BLOCK_COLUMNS = ["shard", "seen_once", "packed"]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, 2**22):
-            hashes, indices, _ = _hashed_words(batch["text"])
-            yield pa.record_batch({"word": hashes.view(np.int64), "count": np.bincount(indices, minlength=len(hashes))})
 
-    counts = texts.select("text").mapInArrow(count, "word long, count long")
-    counts = saved(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    n_words, n_distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    # A power of two, so that Spark's signed remainder is the unsigned one.
-    n_shards = 2 ** (n_distinct // SHARD_ROWS).bit_length()
-    vocabulary = HashArrays.create(texts.sparkSession, folder, "words", n_shards, width=2)
+@dataclass(frozen=True)
+class NgramCounts:
+    """The ``vocabulary``, with each word's number and count, and the ``ngrams`` by rising order.
 
-    def write(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        shard, rows = key[0].as_py(), rows.drop_null()
-        order = sort_order(rows["word"].to_numpy().view(np.uint64))
-        hashes, counts = rows["word"].to_numpy().view(np.uint64)[order], rows["count"].to_numpy()[order]
-        numbers = FIRST_WORD + np.argsort(np.argsort(-counts, kind="stable")) * n_shards + shard
-        vocabulary.write(shard, hashes, np.column_stack([numbers, counts]), stored_type=np.uint64)
-        return pa.table({"shard": [shard]})
+    ``n_tokens`` and ``n_types`` count all tokens and the distinct ones, end marks included.
+    """
 
-    dealt = counts.withColumn("shard", F.pmod("word", F.lit(n_shards)))
-    saved(_every_shard(dealt, n_shards).groupBy("shard").applyInArrow(write, "shard long"))
-    vocabulary.publish(texts.sparkSession)
-    return vocabulary, n_words, n_distinct
+    vocabulary: HashArrays
+    ngrams: Sequence[HashArrays]
+    n_texts: int
+    n_tokens: int
+    n_types: int
 
 
-def count_ngrams(texts: DataFrame, folder: str, vocabulary: HashArrays, order: int, n_tokens: int) -> list[HashArrays]:
-    """Store the n-grams of every length from 1 to ``order``, all of them."""
-    n_shards = max(math.ceil(n_tokens / SHARD_ROWS), 1)
-    tables = [
-        HashArrays.create(texts.sparkSession, folder, f"{length}-grams", n_shards, width=1 if length == order else 5)
-        for length in range(1, order + 1)
-    ]
+def count_ngrams(texts: DataFrame, order: int, folder: str) -> NgramCounts:
+    """Count all n-grams of the non-null ``text`` column, of every length up to ``order``, into ``folder``."""
+    spark, texts = texts.sparkSession, texts.select("text")
+    words = saved(_word_counts(texts))
+    n_texts, (n_words, n_distinct) = texts.count(), words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            tokens = token_stream(batch["text"], vocabulary, order)[0]
-            ends = np.flatnonzero(tokens != START)
-            grams = [tokens[ends - back] for back in reversed(range(order))]
-            yield _blocks(grams, np.zeros(len(ends), np.int64), n_shards)
+    # A power of two of shards, so that Spark's signed remainder is the unsigned one.
+    word_shards = 2 ** (2 * n_distinct // SHARD_ROWS).bit_length()
+    # Longer n-grams come in about one row per token. A word comes once, and in a few facts from its bigrams.
+    sizes = dict.fromkeys(range(order, 1, -1), n_words + n_texts) | {1: 4 * n_distinct}
+    shards = {length: math.ceil((size + 1) / SHARD_ROWS) for length, size in sizes.items()}
 
-    blocks = texts.select("text").mapInArrow(count, _BLOCKS)
-    for length in range(order, 0, -1):
-        blocks = _store_order(blocks, tables[length - 1], length)
-    saved(blocks)
-    for table in tables:
-        table.publish(texts.sparkSession)
-    return tables
+    with HashArrays.building(spark, f"{folder}/words", word_shards, n_distinct, width=2, stored_bits=64) as vocabulary:
+        unigrams = saved(_store_vocabulary(words, vocabulary, n_texts, shards[1]))
+    tables, repeats = [], unigrams.limit(0)
+    for length, size in sizes.items():
+        seen = _seen(texts, vocabulary, length, shards[length]) if length > 1 else unigrams
+        width = 1 if length == order else FOLLOWER_KINDS.stop
+        with HashArrays.building(spark, f"{folder}/{length}-grams", shards[length], size, width) as table:
+            repeats = saved(_store_order(seen.union(repeats), length, table, shards.get(length - 1)))
+        tables.insert(0, table)
+    return NgramCounts(vocabulary, tables, n_texts, n_words + n_texts, n_distinct + (n_texts > 0))
 
 
-def token_stream(texts: pa.Array, vocabulary: HashArrays, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as word numbers, each after ``order - 1`` START and before one END.
+def token_stream(texts: pa.Array, vocabulary: HashArrays, padding: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as word numbers, each after ``padding`` times START and before one END.
 
     Also returns, for every token, its text's row and the word's count in the vocabulary.
     """
     hashes, indices, rows = _hashed_words(texts)
-    lengths = np.bincount(rows, minlength=len(texts)) + order
+    lengths = np.bincount(rows, minlength=len(texts)) + padding + 1
     tokens, counts = np.full(lengths.sum(), START), np.zeros(lengths.sum(), np.int64)
-    places = np.arange(len(rows)) + rows * order + order - 1
+    places = np.arange(len(rows)) + rows * (padding + 1) + padding
     tokens[places], counts[places] = vocabulary.lookup(hashes).take(indices, axis=0).T
     tokens[np.cumsum(lengths) - 1] = END
     return tokens, np.repeat(np.arange(len(texts)), lengths), counts
@@ -119,70 +112,134 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words)), indices, rows
 
 
-def _every_shard(rows: DataFrame, n_shards: int) -> DataFrame:
-    """Deal the rows by ``shard``, with a row of nulls for each, so that even an empty shard gets its file."""
-    padded = rows.unionByName(rows.sparkSession.range(0, n_shards, 1, 1).toDF("shard"), allowMissingColumns=True)
-    return padded.repartition(min(task_count(rows), 2 * n_shards), "shard")
+def _word_counts(texts: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, 2**22):
+            hashes, indices, _ = _hashed_words(batch["text"])
+            yield pa.record_batch({"word": hashes.view(np.int64), "count": np.bincount(indices, minlength=len(hashes))})
+
+    return texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _store_order(blocks: DataFrame, table: HashArrays, length: int) -> DataFrame:
-    """Add up and store the n-grams of one ``length``. Returns the blocks for the next shorter ones."""
+def _store_vocabulary(words: DataFrame, vocabulary: HashArrays, n_texts: int, unigram_shards: int) -> DataFrame:
+    """Number and store the words. Returns the blocks of the unigrams seen."""
+
+    def store(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        shard, rows = key[0].as_py(), rows.drop_null()
+        order = sort_order(rows["word"].to_numpy().view(np.uint64))
+        hashes, counts = rows["word"].to_numpy().view(np.uint64)[order], rows["count"].to_numpy()[order]
+        numbers = FIRST_WORD + np.argsort(np.argsort(-counts, kind="stable")) * vocabulary.n_shards + shard
+        vocabulary.write(shard, hashes, np.column_stack([numbers, counts]))
+        if shard == 0:
+            numbers, counts = np.append(numbers, [START, END]), np.append(counts, [n_texts, n_texts])
+        return _blocks([numbers], np.full(len(numbers), SEEN), counts, unigram_shards)
+
+    dealt = words.withColumn("shard", F.pmod("word", F.lit(vocabulary.n_shards)))
+    return _every_shard(dealt, vocabulary.n_shards).applyInArrow(store, _BLOCKS)
+
+
+def _seen(texts: DataFrame, vocabulary: HashArrays, length: int, n_shards: int) -> DataFrame:
+    """The blocks of all n-grams of one length, among them the run of START that is each text's first context."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            tokens, rows, _ = token_stream(batch["text"], vocabulary, padding=length)
+            starts = np.flatnonzero(rows[: 1 - length] == rows[length - 1 :])
+            words = [tokens[starts + step] for step in range(length)]
+            yield from _blocks(words, np.full(len(starts), SEEN), np.ones_like(starts), n_shards).to_batches()
+
+    return texts.mapInArrow(count, _BLOCKS)
+
+
+def _store_order(blocks: DataFrame, length: int, table: HashArrays, lower_shards: int | None) -> DataFrame:
+    """Add up and store the n-grams of one length. Returns the blocks that those which repeat send down."""
 
     def store(key: tuple[pa.Scalar], received: pa.Table) -> pa.Table:
-        *words, follower, times = _unpacked(received.drop_null(), length + 2)
+        *words, facts, times = _unpacked(received, length)
         hashes = gram_hashes(words)
         order = sort_order(hashes)
         starts = run_starts(hashes[order])
-        follower, times, distinct = follower[order], times[order], order[starts]
-        weights = [follower == 0, follower, follower == 1, follower == 2, follower > 2][: table.width]
-        counts = np.column_stack([np.add.reduceat(times * weight, starts) for weight in weights])
-        table.write(key[0].as_py(), hashes[distinct], counts)
-        if length == 1:
+        facts, times, distinct = facts[order], times[order], order[starts]
+
+        def total(weights: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(times * weights, starts)
+
+        seen = total(facts == SEEN)
+        columns = [(seen - total(facts == PRECEDED_ALIKE)) * (words[-1][distinct] != START)]
+        if table.width > 1:
+            single, follower = seen - total(facts == CONTINUED_ALIKE), np.maximum(facts - CONTINUED_ALIKE, 0)
+            columns += [single + total(follower), single + total(follower == 1)]
+            columns += [total(follower == 2), total(follower > 2)]
+        table.write(key[0].as_py(), hashes[distinct], np.column_stack(columns))
+        if lower_shards is None:
             return received.slice(0, 0)
-        # A run of START is only ever a context.
-        seen = counts[:, COUNT] > 0
-        words, count = [numbers[distinct[seen]] for numbers in words], counts[seen, COUNT]
-        endings, contexts = _blocks(words[1:], 0 * count, table.n_shards), _blocks(words[:-1], count, table.n_shards)
-        return pa.Table.from_batches([endings, contexts])
-
-    return _every_shard(blocks, table.n_shards).groupBy("shard").applyInArrow(store, _BLOCKS)
-
 
-def _blocks(words: Sequence[np.ndarray], follower: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """Add up equal rows and pack them into one block per shard."""
-    hashes = gram_hashes(words)
-    rows = hashes + follower.astype(np.uint64)
-    order = sort_order(rows)
-    starts = run_starts(rows[order])
-    distinct = order[starts]
-    columns = np.stack([*(column[distinct] for column in (*words, follower)), np.diff(starts, append=len(order))])
-    shards = dict(by_shard(hashes[distinct], n_shards))
-    return pa.record_batch(
-        {
-            "shard": pa.array(shards.keys(), pa.int64()),
-            "n_rows": pa.array(map(len, shards.values()), pa.int64()),
-            "packed": pa.array((_pack(columns.take(own, axis=1).ravel()) for own in shards.values()), pa.binary()),
-        }
-    )
+        repeats = (seen > 1) & (columns[COUNT] > 0)
+        words, seen, count = [numbers[distinct[repeats]] for numbers in words], seen[repeats], columns[COUNT][repeats]
+        told = [np.concatenate([ending, context, context]) for context, ending in zip(words, words[1:])]
+        facts = np.append(np.repeat([PRECEDED_ALIKE, CONTINUED_ALIKE], len(seen)), CONTINUED_ALIKE + count)
+        return _blocks(told, facts, np.concatenate([seen - 1, seen, np.ones_like(seen)]), lower_shards)
 
+    return _every_shard(blocks, table.n_shards).applyInArrow(store, _BLOCKS)
 
-def _unpacked(blocks: pa.Table, n_columns: int) -> np.ndarray:
-    sizes = blocks["n_rows"].to_numpy()
-    columns = np.empty((n_columns, sizes.sum()), np.int64)
-    for packed, size, end in zip(blocks["packed"].to_pylist(), sizes, np.cumsum(sizes)):
-        columns[:, end - size : end] = _unpack(np.frombuffer(packed, np.uint8), size * n_columns).reshape(n_columns, -1)
-    return columns
 
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Seven bits of every number, with a flag for those that go on; then the same for what is left of these."""
-    more = numbers > 127
-    layer = (numbers.astype(np.uint8) & 127 | more.view(np.uint8) << 7).tobytes()
-    return layer + _pack(numbers[np.flatnonzero(more)] >> 7) if more.any() else layer
+def _every_shard(rows: DataFrame, n_shards: int) -> GroupedData:
+    """Group the rows by ``shard``, with a row of nulls for each, so that even an empty shard gets its file."""
+    padded = rows.unionByName(rows.sparkSession.range(0, n_shards, 1, 1).toDF("shard"), allowMissingColumns=True)
+    return by_number(padded, "shard", n_shards)
 
 
-def _unpack(packed: np.ndarray, count: int) -> np.ndarray:
-    numbers, more = (packed[:count] & 127).astype(np.int64), np.flatnonzero(packed[:count] > 127)
-    if more.size:
-        numbers[more] |= _unpack(packed[count:], more.size) << 7
+def _blocks(words: Sequence[np.ndarray], facts: np.ndarray, times: np.ndarray, n_shards: int) -> pa.Table:
+    """Add up equal rows and pack them by shard. The cost does not depend on the number of shards."""
+    hashes = gram_hashes(words)
+    keys = hashes + facts.view(np.uint64)
+    order = sort_order(keys)
+    starts = run_starts(keys[order])
+    distinct, totals = order[starts], np.zeros_like(times)
+    totals[distinct] = np.add.reduceat(times[order], starts)
+
+    def pack(seen_once: bool, columns: Sequence[np.ndarray]) -> pa.Table:
+        rows = np.flatnonzero((totals > 0) & (((facts == SEEN) & (totals == 1)) == seen_once))
+        by_shard, shards, bounds = grouped(hashes[rows] % np.uint64(n_shards))
+        numbers = np.column_stack([column[rows] for column in columns]).take(by_shard, axis=0)
+        data, offsets = _to_varints(numbers.ravel())
+        buffers = [None, pa.py_buffer(offsets[bounds * len(columns)].astype(np.int32)), pa.py_buffer(data)]
+        packed = pa.Array.from_buffers(pa.binary(), len(shards), buffers)
+        return pa.table([shards.astype(np.int32), np.full(len(shards), seen_once), packed], _BLOCK_COLUMNS)
+
+    return pa.concat_tables([pack(True, words), pack(False, [*words, facts, totals])])
+
+
+def _unpacked(blocks: pa.Table, length: int) -> list[np.ndarray]:
+    """The columns of the rows in ``blocks``: one per word, the facts and the times."""
+    once, others = (
+        _from_varints(joined_bytes(blocks["packed"].filter(chosen).combine_chunks())[0]).reshape(-1, width).T
+        for chosen, width in ((blocks["seen_once"], length), (pc.invert(blocks["seen_once"]), length + 2))
+    )
+    implied = np.full(once.shape[1], SEEN), np.ones(once.shape[1], np.int64)
+    return [np.concatenate(parts) for parts in zip([*once, *implied], others)]
+
+
+def _to_varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seven bits to a byte, with the eighth set if the number goes on. Also returns each number's offset."""
+    sizes = np.ones(len(numbers), np.uint8)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        sizes += numbers >= 1 << bits
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while numbers.size:
+        goes_on = numbers > 127
+        data[at] = numbers.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        more = np.flatnonzero(goes_on)
+        numbers, at = numbers[more] >> 7, at[more] + 1
+    return data, offsets
+
+
+def _from_varints(data: np.ndarray) -> np.ndarray:
+    at = np.flatnonzero(data < 128)
+    numbers, unfinished = data[at].astype(np.int64), np.arange(len(at))
+    while unfinished.size:
+        more = np.flatnonzero(data[at - 1] > 127)
+        unfinished, at = unfinished[more], at[more] - 1
+        numbers[unfinished] = numbers[unfinished] << 7 | data[at] & 127
     return numbers

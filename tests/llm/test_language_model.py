@@ -1,14 +1,16 @@
 """The Kneser-Ney model against its textbook definition, and the hash arrays that hold it."""
 
 import math
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from marketframe.llm import hash_arrays, ngram_counts
-from marketframe.llm.hash_arrays import HashArrays, by_shard
+from marketframe.llm.hash_arrays import HashArrays
 from marketframe.llm.language_model import FALLBACK_DISCOUNTS, estimate_discounts, score_texts, train_language_model
+from marketframe.llm.queries import language_model_scores
 from tests.llm.corpora import by_id, documents, odd_documents, odd_results, prose
 
 START, END = object(), object()
@@ -74,6 +76,19 @@ def test_held_out_text_in_the_usual_order_beats_the_same_words_reversed(spark, m
     assert rows[0].perplexity * 20 < rows[1].perplexity
 
 
+def test_the_sample_corpus_is_scored_by_what_is_not_held_out(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").collect()
+    tokens = {doc.doc_id: [*doc.text.encode().lower().split(), END] for doc in docs}
+    held_out = {number for number in tokens if zlib.crc32(str(number).encode()) % 7 == 2}
+    counts = Counter(token for number in tokens.keys() - held_out for token in tokens[number])
+    total, rows = counts.total(), by_id(language_model_scores(spark, small_dir))
+    for number, text in tokens.items():
+        base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in text)
+        known = sum(token in counts for token in text)
+        assert rows[number][1:6] == (number in held_out, len(text), known, total, pytest.approx(base))
+    assert sum(rows[number].score - rows[number].base_score for number in held_out) > 0
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs, nothing = odd_documents(spark), documents(spark, [])
     model = train_language_model(docs)
@@ -85,11 +100,13 @@ def test_odd_rows_and_empty_tables(spark):
     assert {(row.n_known, row.base_score, row.score) for row in untrained} == {(0, 0, 0)}
 
 
-def test_hash_arrays_return_what_was_stored_and_zeros_otherwise(spark, tmp_path):
+def test_hash_arrays_return_what_was_stored_and_zeros_otherwise(spark, tmp_path, monkeypatch):
     draws = np.random.default_rng(0)
     hashes = np.unique(draws.integers(0, 2**64, 40_000, np.uint64))
     counts = draws.integers(1, 10**6, (len(hashes), 2)) * (np.arange(len(hashes)) % 2)[:, None]
-    table = HashArrays.create(spark, str(tmp_path), "counts", n_shards=3, width=2)
-    for shard, own in by_shard(hashes[1::2], 3):
-        table.write(shard, hashes[1::2][own], counts[1::2][own])
+    monkeypatch.setattr(hash_arrays, "SHARDS_PER_VOLUME", 2)
+    with HashArrays.building(spark, f"{tmp_path}/my counts", n_shards=3, n_hashes=20_000, width=2) as table:
+        for shard in range(3):
+            own = (hashes % 3 == shard) & counts.any(axis=1)
+            table.write(shard, hashes[own], counts[own])
     assert np.array_equal(table.lookup(hashes), counts)
