@@ -30,7 +30,7 @@ class MonthlyTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._versions = Versions(spark, path)
+        self._versions = Versions(spark, path, "MonthlyTable")
 
     def exists(self) -> bool:
         """Whether any write has finished."""

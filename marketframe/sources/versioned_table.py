@@ -35,7 +35,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark = spark
         self.keys = list(keys)
-        self._versions = Versions(spark, path)
+        self._versions = Versions(spark, path, "VersionedTable")
         self.path = self._versions.path
 
     def exists(self) -> bool:

@@ -18,10 +18,11 @@ MANIFEST = "_manifest.json"
 
 
 class Versions:
-    """The versions under ``path``. The folder is listed once; after that, only the next number is looked for."""
+    """The versions of a ``kind`` of table. Its folder is listed once; then only the next number is looked for."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, kind: str):
         self.spark = spark
+        self.kind = kind
         self.path = str(path).rstrip("/")
         self._started: list[int] | None = None
         self._newest: tuple[int, dict | None] = 0, None
@@ -35,7 +36,9 @@ class Versions:
             if number <= self._newest[0]:
                 break
             if (text := read_small_file(self.spark, f"{self.folder(number)}/{MANIFEST}")) is not None:
-                self._newest = number, json.loads(text)
+                if (manifest := json.loads(text))["kind"] != self.kind:
+                    raise ValueError(f"{self.path} holds a {manifest['kind']}, not a {self.kind}")
+                self._newest = number, manifest
         return self._newest[1]
 
     def required_manifest(self) -> dict:
@@ -50,7 +53,7 @@ class Versions:
         return number
 
     def finish(self, number: int, manifest: dict) -> None:
-        write_small_file(self.spark, f"{self.folder(number)}/{MANIFEST}", json.dumps(manifest))
+        write_small_file(self.spark, f"{self.folder(number)}/{MANIFEST}", json.dumps({"kind": self.kind} | manifest))
         self._newest = number, manifest
 
     def _started_numbers(self) -> list[int]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.dates import parse_period
 from marketframe.operators.feed import rejection_reason
+from marketframe.operators.partitioning import lookup_join
 from marketframe.operators.quotes import (
     enrich_quotes,
     filter_date_range,
@@ -84,7 +85,7 @@ def request_timeouts(requests: DataFrame, feed: DataFrame, output_path: str, tim
 def _request_status(requests: DataFrame, quotes: DataFrame, timeout_seconds: int) -> DataFrame:
     delay = F.expr("unix_micros(received_at) - unix_micros(requested_at)")
     timely = (
-        quotes.join(requests, "fetch_id")
+        lookup_join(quotes, requests, ["fetch_id"])
         .where(delay.between(0, timeout_seconds * 1_000_000))
         .groupBy("fetch_id")
         .agg(F.expr("count(DISTINCT line_no) AS timely_quotes"), F.expr("min(received_at) AS first_quote_at"))

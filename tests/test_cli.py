@@ -9,6 +9,7 @@ import pytest
 
 from marketframe import cli
 from marketframe.plans.catalog import all_queries
+from marketframe.sources.monthly_table import MonthlyTable
 from marketframe.sources.versioned_table import VersionedTable
 from tests.awkward_tables import awkward_tables
 from tests.building import PANEL, january, vendor_line, write_panel_store, write_table
@@ -61,6 +62,7 @@ def test_a_stream_catches_up_and_stops(run, spark, tmp_path):
         ("run-all --data {data} --store {store} {period} --trade-on next", "comparison"),
         ("merge-history --data {data}", "quote_history"),
         ("upsert-bars --data {data}", "bars"),
+        ("publish --data {data} --folder {data}/published --edition 1", "bars"),
         ("update-ledger --data {data} --daily-limit 5", "ledger"),
         ("stream-quotes --data {data} {period}", "quarantine"),
         ("stream-timeouts --data {data}", "request_status"),
@@ -72,7 +74,8 @@ def test_a_command_writes_its_table(run, spark, tmp_path, command, table):
     store = write_panel_store(tmp_path / "store")
     arguments = command.format(data=tmp_path, store=store, period="--start 2020-01-01 --end 2025-01-01")
     run(f"{arguments} --output {tmp_path}/out")
-    assert VersionedTable(spark, tmp_path / "out" / table).read().count() > 0
+    kind = MonthlyTable if command.startswith(("merge-history", "upsert-bars", "publish")) else VersionedTable
+    assert kind(spark, tmp_path / "out" / table).read().count() > 0
 
 
 def test_every_query_is_documented():
