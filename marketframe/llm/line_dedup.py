@@ -1,8 +1,8 @@
 """Removal of repeated runs of lines, such as menus, footers and pasted blocks.
 
-A chunk ends after a line where a rolling hash of the last few line hashes has a certain remainder.
-Boundaries thus depend on nearby content alone: a block is cut alike wherever it stands, and an
-inserted line disturbs only the chunks around it.
+A rolling hash runs over the hashes of the lines that are not blank, and a chunk ends where it has a local
+minimum. Boundaries thus depend on nearby content alone: a block is cut alike wherever it stands, and an
+inserted line disturbs only the chunks around it. Minima cannot be neighbours, so no stray lines lie between chunks.
 """
 
 from __future__ import annotations
@@ -18,15 +18,16 @@ from marketframe.llm.shuffles import saved
 
 @dataclass(frozen=True)
 class Chunking:
-    """How texts are cut. Chunks with fewer than ``min_lines`` lines that are not blank are never removed."""
+    """How texts are cut: into chunks of at least ``min_lines`` lines that are not blank, and of twice that less one on
+    average. A text with fewer is never removed.
+    """
 
     window_lines: int = 2
-    average_lines: int = 3
     min_lines: int = 2
 
     def __post_init__(self) -> None:
-        if min(self.window_lines, self.average_lines, self.min_lines) < 1:
-            raise ValueError("all chunk sizes must be at least one line")
+        if min(self.window_lines, self.min_lines) < 1:
+            raise ValueError("a window and a chunk need at least one line")
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -63,48 +64,54 @@ def _judged(docs: DataFrame, chunking: Chunking) -> DataFrame:
     originals = first_uses.groupBy(*KEY).agg(F.collect_list("number").alias("originals"))
     judged = _with_chunks(with_findings(texts, originals), chunking)
 
-    removable = F.filter("chunks", lambda chunk: _is_multi_line(_lines_of(chunk), chunking))
-    kept = F.transform(F.coalesce("originals", F.array()), lambda number: F.col("chunks")[number])
-    judged = judged.withColumn("removed", F.array_except(removable, kept))
-    remaining = F.array_join(F.flatten(F.transform(F.array_except("chunks", "removed"), _lines_of)), "\n")
+    def numbered(numbers: Column) -> Column:
+        return F.transform(numbers, lambda number: F.get("chunks", number))
+
+    kept, every = F.sort_array(F.coalesce("originals", F.array())), F.transform("chunks", lambda _, number: number)
+    judged = judged.withColumn("removed", F.coalesce(numbered(F.array_except(every, kept)), F.array()))
+    remaining = F.array_join(F.flatten(F.transform(numbered(kept), _lines_of)), "\n")
     return judged.withColumn("remaining", F.when(F.size("removed") > 0, remaining).otherwise(F.col("row.text")))
 
 
 def _with_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """Add the ``lines`` of each text and the ``chunks`` that they fall into."""
+    """Add the ``lines`` of each text and the ``chunks`` that they fall into, or null if they are too few."""
+
+    def rolling(_: Column, place: Column) -> Column:
+        return F.xxhash64(*(F.get("line_hashes", place - back) for back in reversed(range(chunking.window_lines))))
 
-    def ends_chunk(end: Column) -> Column:
-        window = [F.get("line_hashes", end - back) for back in range(chunking.window_lines, 0, -1)]
-        return (F.pmod(F.xxhash64(*window), F.lit(chunking.average_lines)) == 0) | (end == F.size("lines"))
+    def starts_chunk(_: Column, place: Column) -> Column:
+        own = F.get("rolling", place - 1)
+        starts = place.between(chunking.min_lines, F.size("rolling") - chunking.min_lines)
+        for step in range(1, chunking.min_lines):
+            starts &= (own < F.get("rolling", place - 1 - step)) & (own <= F.get("rolling", place - 1 + step))
+        return starts
 
-    def chunk(end: Column, number: Column) -> Column:
-        start = F.coalesce(F.get("ends", number - 1), F.lit(0))
+    def chunk(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("starts", number + 1), F.size("lines"))
         return F.struct(start.alias("first_line"), (end - start).alias("n_lines"))
 
+    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     return (
         texts.withColumn("lines", F.split("text", "\n"))
-        .withColumn("line_hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("line_hashes")), ends_chunk))
-        .withColumn("chunks", F.transform("ends", chunk))
+        .withColumn("filled", F.filter(numbers, lambda number: F.btrim(F.get("lines", number), F.lit(" \t\r")) != ""))
+        .withColumn("line_hashes", F.transform("filled", lambda number: F.xxhash64(F.get("lines", number))))
+        .withColumn("rolling", F.transform("line_hashes", rolling))
+        .withColumn("starts", F.array_prepend(F.filter("filled", starts_chunk), 0))
+        .withColumn("chunks", F.when(F.size("filled") >= chunking.min_lines, F.transform("starts", chunk)))
     )
 
 
 def _first_uses(chunked: DataFrame, chunking: Chunking) -> DataFrame:
-    """Where each distinct multi-line chunk first stands: its document and its ``number`` there.
+    """Where each distinct chunk first stands: its document and its ``number`` there.
 
     Chunks are grouped by hash and then by their bytes, so a collision removes nothing. Every task
     sends one row per distinct chunk, and nothing is joined back by chunk, so no chunk is ever hot.
     """
     chunks = chunked.select(*KEY, "lines", F.posexplode_outer("chunks").alias("number", "chunk"))
-    chunks = chunks.select(*KEY, "number", _lines_of(F.col("chunk")).alias("lines"))
-    bodies = chunks.where(_is_multi_line(F.col("lines"), chunking)).withColumn("body", F.array_join("lines", "\n"))
+    bodies = chunks.where("number IS NOT NULL").withColumn("body", F.array_join(_lines_of(F.col("chunk")), "\n"))
     firsts = bodies.groupBy(F.xxhash64("body"), "body").agg(F.min(F.struct(*KEY, "number")).alias("first"))
     return firsts.select("first.*")
 
 
 def _lines_of(chunk: Column) -> Column:
     return F.slice("lines", chunk.first_line + 1, chunk.n_lines)
-
-
-def _is_multi_line(lines: Column, chunking: Chunking) -> Column:
-    return F.size(F.filter(lines, lambda line: F.btrim(line, F.lit(" \t\r")) != "")) >= chunking.min_lines

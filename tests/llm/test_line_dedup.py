@@ -2,6 +2,7 @@
 
 import random
 import struct
+from itertools import pairwise
 
 import xxhash
 
@@ -9,19 +10,19 @@ from marketframe.llm.line_dedup import drop_repeated_lines, remove_repeated_chun
 from tests.llm.corpora import by_id, documents, odd_documents, odd_results, odd_rows, prose
 
 
+def rolling_hash(lines):
+    value = 42
+    for line in lines:
+        value = xxhash.xxh64_intdigest(struct.pack("<Q", xxhash.xxh64_intdigest(line.encode(), 42)), value)
+    return value - 2**64 * (value >= 2**63)
+
+
 def chunks(text):
-    chunk, window = [], []
-    for line in text.split("\n"):
-        chunk.append(line)
-        window = [*window[-1:], xxhash.xxh64_intdigest(line.encode(), 42)]
-        rolling = 42
-        for line_hash in window:
-            rolling = xxhash.xxh64_intdigest(struct.pack("<Q", line_hash), rolling)
-        if (rolling - 2**64 * (rolling >= 2**63)) % 3 == 0:
-            yield tuple(chunk)
-            chunk = []
-    if chunk:
-        yield tuple(chunk)
+    lines = text.split("\n")
+    filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
+    hashes = [rolling_hash(lines[number] for number in filled[max(at - 1, 0) : at + 1]) for at in range(len(filled))]
+    starts = [filled[at + 1] for at in range(1, len(filled) - 2) if hashes[at - 1] > hashes[at] <= hashes[at + 1]]
+    return [tuple(lines[start:end]) for start, end in pairwise([0, *starts, len(lines)])]
 
 
 def brute_force(texts):
@@ -55,10 +56,10 @@ def test_a_block_is_recognised_wherever_it_is_shifted_to(spark):
         assert rows[shift].n_removed_lines > 60 and rows[shift].text.startswith(block(shift + 1, shift + 1))
 
 
-def test_a_copy_of_which_nothing_is_left_is_dropped(spark):
-    text = "\n".join(next(chunk for chunk in (next(chunks(block(seed, 9))) for seed in range(9)) if len(chunk) > 1))
-    kept = drop_repeated_lines(documents(spark, [text, text, "one line", "one line", "", None]))
-    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3, 4, 5]
+def test_nothing_is_left_of_a_copy_with_several_lines(spark):
+    originals = [block(size, size) for size in range(1, 12)]
+    kept = drop_repeated_lines(documents(spark, ["", None, *originals, *originals]))
+    assert [row.text for row in sorted(kept.collect())] == ["", None, *originals, originals[0]]
 
 
 def test_odd_rows_and_an_empty_table(spark):
