@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.documents import KEY, keyed, restored, with_findings
 from marketframe.llm.shuffles import saved
-from marketframe.operators.partitioning import broadcast_if_small
+from marketframe.operators.partitioning import lookup_join
 
 # A number with its separators, a run of letters, or a sign that serves as a unit.
 TOKEN = r"[\p{L}\p{M}]+|[0-9](?:[0-9.,]*[0-9])?|[%$€£¥°]"
@@ -25,7 +25,8 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # Numbers that are written as words.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""".split()
+    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million""".split()
 
 # Units of money, length, mass, volume, time, speed and temperature.
 UNITS = """% $ € £ ¥ ° percent dollar dollars euro euros cent cents yen
@@ -91,9 +92,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """
     items = saved(_distinct_items(benchmark, overlap))
     sizes = [row.window_words for row in items.select("window_words").distinct().collect()] or [overlap.window_words]
-    hits = _windows(with_template(keyed(docs)), sizes).join(broadcast_if_small(_item_windows(items, sizes)), "window")
+    asked = saved(_item_windows(items, sizes))
+    # The bare hashes can be broadcast for a far larger benchmark than their details, which only the hits need.
+    windows = _windows(with_template(keyed(docs)), sizes)
+    windows = windows.selectExpr(*KEY, "doc_id", "form", "place", "window", "slice(words, place + 1, size) AS found")
+    hits = saved(lookup_join(windows, asked.select("window"), ["window"], "left_semi"))
     matches = (
-        _alignments(hits)
+        _alignments(lookup_join(hits, asked, ["window"]).selectExpr("*", "inline(item_places)"))
         .where(_is_consistent(F.col("bindings")))
         .groupBy(*KEY, "doc_id", "item", "item_words")
         .agg(
@@ -104,7 +109,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
         .withColumn("coverage", F.col("matched_words") / F.col("item_words"))
     )
     enough = (F.col("matched_words") >= overlap.min_words) | (F.col("coverage") >= overlap.min_share)
-    named = matches.where(enough).join(broadcast_if_small(items.select("item", "item_ids")), "item")
+    named = lookup_join(matches.where(enough), items.select("item", "item_ids"), ["item"])
     return named.select(*KEY, "doc_id", "item_ids", "first_word", "coverage", "reparameterised")
 
 
@@ -163,16 +168,17 @@ def _item_windows(items: DataFrame, sizes: Sequence[int]) -> DataFrame:
     )
     # Hardly more than placeholders would match any table of figures or list of names.
     slots = F.size(F.filter("kind", _is_placeholder))
-    return windows.where((F.col("form") == "words") | (3 * slots <= 2 * F.size("kind"))).drop("form")
+    telling = windows.where((F.col("form") == "words") | (3 * slots <= 2 * F.size("kind"))).groupBy("window")
+    return telling.agg(F.expr("collect_list(struct(item, item_words, item_place, kind, asked)) AS item_places"))
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
     """For each way of laying an item over a document: the item's ``covered`` places and the slots' ``bindings``."""
-    hits = hits.withColumn("found", F.slice("words", F.col("place") + 1, F.col("size"))).select(
+    hits = hits.select(
         *KEY,
         *("doc_id", "item", "item_words", "form", "place"),
         (F.col("place") - F.col("item_place")).alias("shift"),
-        F.sequence("item_place", F.col("item_place") + F.col("size") - 1).alias("covered"),
+        F.sequence("item_place", F.col("item_place") + F.size("kind") - 1).alias("covered"),
         F.filter(F.arrays_zip("kind", "asked", "found"), lambda slot: _is_placeholder(slot.kind)).alias("bindings"),
     )
     return hits.groupBy(*KEY, "doc_id", "item", "item_words", "form", "shift").agg(
