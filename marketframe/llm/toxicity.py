@@ -32,7 +32,7 @@ REPORTING_WORDS = "said says wrote writes called quoted quote word words term te
 QUOTATION_MARKS = '"“”„«»‹›'
 
 # A term below this weight is doubtful: clean texts use it too, the more often the longer they are.
-SURE_WEIGHT = 0.7
+SURE_WEIGHT = 0.95
 
 # How many words away a cue may stand, and a quotation mark.
 CUE_WORDS = 4
@@ -152,6 +152,7 @@ def _contexts(words: Words, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     reported = words.distance(words.among(REPORTING_WORDS), hits, back) < addressed
 
     back, ahead = range(0, -QUOTATION_WORDS, -1), range(QUOTATION_WORDS)
-    opened = words.distance(words.opens_quotation, hits, back) < words.distance(words.closes_quotation, hits, back[1:])
-    closed = words.distance(words.closes_quotation, hits, ahead) < words.distance(words.opens_quotation, hits, ahead[1:])
+    opens, closes = words.opens_quotation, words.closes_quotation
+    opened = words.distance(opens, hits, back) < words.distance(closes, hits, back[1:])
+    closed = words.distance(closes, hits, ahead) < words.distance(opens, hits, ahead[1:])
     return np.isfinite(addressed), reported | (opened & closed)

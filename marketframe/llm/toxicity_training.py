@@ -27,11 +27,13 @@ STEM_LENGTHS = range(3, 8)
 WORD_END = " "
 
 # A text uses a stem once for each of its distinct words with it, but at most this often.
-USES_PER_TEXT = 3
+USES_PER_TEXT = 6
 
 # A toxic text with this many hits speaks for no further term.
-HITS_PER_TEXT = 6
-MIN_TOXIC_TEXTS = 3
+HITS_PER_TEXT = 8
+
+# Fewer texts than this prove nothing about a term.
+MIN_TEXTS = 3
 
 # The log-likelihood ratio that a term must reach. Chance gives it to about one in a million.
 MIN_EVIDENCE = 13.0
@@ -71,7 +73,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     labelled = texts.join(F.broadcast(chosen), "doc_id").withColumn("words", F.split("text", " "))
     # Near copies mostly share their lowest hash of three words. Counted singly, all their words would seem telling.
     lowest = F.expr("array_min(transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2))))")
-    distinct = saved(labelled.groupBy(F.xxhash64(lowest, "toxic").alias("example"), "toxic").agg(F.min("text").alias("text")))
+    families = labelled.groupBy(F.xxhash64(lowest, "toxic").alias("example"), "toxic")
+    distinct = saved(families.agg(F.min("text").alias("text")))
     # One id may stand for any number of texts.
     last = distinct.select("example").orderBy("example").limit(max_examples).agg(F.max("example")).first()[0]
     return distinct.where(F.col("example") <= F.lit(last))
@@ -95,10 +98,10 @@ def _term_uses(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np
 def _term_counts(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 2**22):
-            labels = batch["toxic"].to_numpy(zero_copy_only=False)
+            toxic = batch["toxic"].to_numpy(zero_copy_only=False)
             for terms, term, row, uses in _term_uses(batch):
-                toxic = labels[row]
-                sums = [np.bincount(term, part, len(terms)).astype(np.int32) for part in (uses * toxic, uses * ~toxic, toxic)]
+                parts = uses * toxic[row], uses * ~toxic[row], toxic[row]
+                sums = [np.bincount(term, part, len(terms)).astype(np.int32) for part in parts]
                 yield pa.record_batch([terms, *sums], ["term", *totals])
 
     totals = ["toxic_uses", "clean_uses", "toxic_texts"]
@@ -108,7 +111,7 @@ def _term_counts(examples: DataFrame) -> DataFrame:
 
 def _learn_terms(examples: DataFrame, counts: DataFrame, toxic_share: float) -> list[Term]:
     uses = F.col("toxic_uses") + F.col("clean_uses")
-    leaning = counts.where(F.col("toxic_texts") >= MIN_TOXIC_TEXTS)
+    leaning = counts.where(F.col("toxic_texts") >= MIN_TEXTS)
     leaning = leaning.where(F.col("toxic_uses") >= _least_precision(toxic_share) * uses)
     surprise = (F.col("toxic_uses") - toxic_share * uses) / F.sqrt(uses)
     candidates = {row.term: row for row in leaning.orderBy(surprise.desc(), "term").take(MAX_CANDIDATES)}
@@ -117,8 +120,8 @@ def _learn_terms(examples: DataFrame, counts: DataFrame, toxic_share: float) ->
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             for terms, term, row, uses in _term_uses(batch):
-                found = {"term": pc.index_in(terms, wanted).take(term), "example": batch["example"].take(row), "uses": uses}
-                yield pa.record_batch(found).drop_null()
+                columns = [pc.index_in(terms, wanted).take(term), batch["example"].take(row), uses]
+                yield pa.record_batch(columns, ["term", "example", "uses"]).drop_null()
 
     found = examples.where("toxic").mapInArrow(find, "term int, example long, uses long").toArrow()
     return [_weighted(row) for row in _greedy_cover(list(candidates.values()), found.sort_by("term"), toxic_share)]
@@ -136,7 +139,7 @@ def _greedy_cover(candidates: Sequence[Row], found: pa.Table, toxic_share: float
         _, brevity, number = heapq.heappop(queue)
         explained = np.minimum(uses[number], lacking[texts[number]])
         evidence = _evidence(int(explained.sum()), candidates[number].clean_uses, toxic_share)
-        if evidence < MIN_EVIDENCE or np.count_nonzero(explained) < MIN_TOXIC_TEXTS:
+        if evidence < MIN_EVIDENCE or np.count_nonzero(explained) < MIN_TEXTS:
             continue
         if queue and (-evidence, brevity, number) > queue[0]:
             heapq.heappush(queue, (-evidence, brevity, number))
@@ -165,15 +168,15 @@ def _evidence(toxic_uses: int, clean_uses: int, toxic_share: float) -> float:
 
 
 def _weighted(counts: Row) -> Term:
-    """The weight falls quickly with uses in clean texts, so that a doubtful term needs several hits."""
-    precision = counts.toxic_uses / (counts.toxic_uses + counts.clean_uses + 1)
-    return Term(counts.term.removesuffix(WORD_END), precision**3, is_stem=not counts.term.endswith(WORD_END))
+    """The weight is the share of its uses that lie in toxic texts, and a little less if these are few."""
+    precision = counts.toxic_uses / (counts.toxic_uses + counts.clean_uses + 0.25)
+    return Term(counts.term.removesuffix(WORD_END), precision, is_stem=not counts.term.endswith(WORD_END))
 
 
 def _reweighted(terms: Sequence[Term], counts: DataFrame) -> list[Term]:
     """The given terms, with learned weights for those that clean examples use."""
     given = {term.text + WORD_END * (not term.is_stem): term for term in terms}
-    contested = counts.where(F.col("term").isin(list(given)) & (F.col("clean_uses") > USES_PER_TEXT))
+    contested = counts.where(F.col("term").isin(list(given)) & (F.col("clean_uses") >= MIN_TEXTS))
     return list((given | {row.term: _weighted(row) for row in contested.collect()}).values())
 
 
@@ -201,7 +204,8 @@ def _fit_coefficients(examples: DataFrame, model: ToxicityModel) -> tuple[float,
             inputs = pa.array(features(batch["text"], lexicon).tolist(), pa.list_(pa.float64()))
             yield batch.select(["example", "toxic"]).append_column("inputs", inputs)
 
-    table = examples.mapInArrow(describe, "example long, toxic boolean, inputs array<double>").toArrow().sort_by("example")
+    described = examples.mapInArrow(describe, "example long, toxic boolean, inputs array<double>")
+    table = described.toArrow().sort_by("example")
     inputs, toxic = pc.list_flatten(table["inputs"]).to_numpy().reshape(len(table), -1), table["toxic"].to_numpy()
     coefficients = prior = np.array(model.coefficients)
 

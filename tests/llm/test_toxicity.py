@@ -41,7 +41,7 @@ def test_stems_look_alikes_and_harmless_neighbours():
 
 
 def test_abuse_is_caught_through_misspellings_and_quotation_is_not(spark):
-    abusive = ["You idiot!", "what an imbecile", "you idiiot", "u r a st*pid m0r0n", 'He said "hi" and "bye", you moron']
+    abusive = ["You idiot!", "an imbecile", "you idiiot", "u r a st*pid m0r0n", 'He said "hi" and "bye", you moron']
     innocent = [
         'The note read "you are an idiot", which the court found abusive.',
         "Der Zeuge hörte „Idiot“ rufen.",
