@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketframe.operators.components import connected_components
-from marketframe.operators.partitioning import broadcast_if_small, task_count
+from marketframe.operators.partitioning import lookup_join, task_count
 
 
 def block_pairs(rows: DataFrame, block_rows: int) -> GroupedData:
@@ -27,7 +27,7 @@ def block_pairs(rows: DataFrame, block_rows: int) -> GroupedData:
         f"ceil(largest.count / {block_rows}) AS main_blocks",
         f"ceil((n_rows - coalesce(largest.count, 0)) / {block_rows}) AS other_blocks",
     )
-    sized = rows.join(broadcast_if_small(crowded), "bucket", "left").fillna({"main_blocks": 0, "other_blocks": 1})
+    sized = lookup_join(rows, crowded, ["bucket"], "left").fillna({"main_blocks": 0, "other_blocks": 1})
     in_main, draw = F.col("clique") == F.col("main_clique"), F.xxhash64("node")
     block = F.when(in_main, F.col("other_blocks") + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, "other_blocks"))
     partners = F.col("other_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks"))

@@ -17,9 +17,6 @@ from marketframe.llm.documents import KEY, SPACED_WORD, keyed, restored, with_fi
 from marketframe.llm.shuffles import saved, with_preceding_total
 from marketframe.operators.partitioning import broadcast_if_small
 
-# Documents or slots of one source that one task puts in order.
-SECTION_ROWS = 256
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -149,7 +146,7 @@ def _shuffled(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     described = sources.withColumnRenamed("source", "name")
     drawn = sizes.join(described, F.col("source").eqNullSafe(F.col("name")))
     drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
-    section = F.pmod("draw", F.ceil(F.col("n_rows") / SECTION_ROWS))
+    section = F.pmod("draw", F.ceil(F.sqrt("n_rows")))
     order = ["draw", *KEY]
     placed = with_preceding_total(drawn, "offset", F.col("size"), group="source_no", section=section, order=order)
     return placed.select(*sizes.columns, "source_no", "source_size", "target", "quota", "offset")
@@ -191,7 +188,7 @@ def _schedule(sources: DataFrame) -> DataFrame:
     )
     chosen = slots.withColumn("cell", F.expr(f"point div {cell}")).join(broadcast_if_small(intervals), "cell")
     chosen = chosen.where("point BETWEEN first_point AND last_point")
-    section = F.floor(F.col("slot") / 2**bits * (F.col("last_point") - F.col("first_point")) / SECTION_ROWS)
+    section = F.floor(F.col("slot") / 2**bits * F.sqrt(F.col("last_point") - F.col("first_point")))
     ranked = with_preceding_total(chosen, "block", F.lit(1), group="source_no", section=section, order=["slot"])
     return ranked.select("source_no", "block", "slot")
 

@@ -26,7 +26,7 @@ def test_an_edited_notice_is_one_span_over_neighbouring_diagonals(spark):
     edited = MIT_NOTICE.replace("a copy of", "a legal and complete copy of").replace("without restriction, ", "")
     words = MIT_NOTICE.split()
     scattered = f" {prose(2, 40)} ".join(" ".join(words[start : start + 10]) for start in range(0, len(words), 10))
-    texts = [f"{prose(1, 30)} {edited}", f"{MIT_NOTICE} {MIT_NOTICE.upper()}", scattered, "Licensed under CC BY-NC 4.0."]
+    texts = [f"{prose(1, 30)} {edited}", f"{MIT_NOTICE} {MIT_NOTICE.upper()}", scattered, "Under CC BY-NC 4.0."]
     rows = by_id(scan_licenses(documents(spark, texts)))
     [span] = rows[0].spans
     assert (span.first_word, span.n_words, span.label, rows[0].n_base) == (30, 50, "mit", 0)

@@ -4,7 +4,6 @@ from collections import Counter
 
 import pytest
 
-from marketframe.llm import mixing
 from marketframe.llm.mixing import document_sizes, mix_sources, mixed_documents, words_taken
 from marketframe.llm.queries import source_mix, training_mix
 from tests.llm.corpora import assert_agrees_with_sql, documents, odd_documents, prose
@@ -42,13 +41,12 @@ def test_the_sample_corpus_meets_its_targets_on_every_run(spark, medium_dir):
     assert sorted(words_taken(training_mix(reordered)).collect()) == sorted(rows)
 
 
-def test_every_stretch_of_the_mix_has_equal_blocks_in_the_target_proportions(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "SECTION_ROWS", 8)
+def test_every_stretch_of_the_mix_has_equal_blocks_in_the_target_proportions(spark):
     docs = documents(spark, [prose(seed, 10 + seed % 40) for seed in range(400)], sources=list("abcd") * 100)
     shares = {"a": 0.5, "b": 0.3, "c": 0.2}
     weights = spark.createDataFrame(list(shares.items()), "source string, weight double")
     pieces = mix_sources(document_sizes(docs), weights, budget=0.9, block_words=16).pieces.collect()
-    words = Counter((piece.doc_id, piece.epoch, piece.first_word + step) for piece in pieces for step in range(piece.n_words))
+    words = Counter((row.doc_id, row.epoch, row.first_word + step) for row in pieces for step in range(row.n_words))
     assert set(words.values()) == {1}
     blocks = Counter()
     for piece in pieces:

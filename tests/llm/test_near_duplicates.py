@@ -79,7 +79,7 @@ def test_embedding_groups_agree_with_all_pairs(spark, monkeypatch, bucket_rows):
     linked = directions @ directions.T >= 0.9
     lowest = lowest_reachable(linked)
     rows = embedding_groups(vector_table(spark, vectors.tolist()), miss_rate=1e-6).collect()
-    assert sorted(rows) == [(row, linked[row].sum() - 1, lowest[row], lowest[row] == row) for row in range(len(vectors))]
+    assert sorted(rows) == [(row, linked[row].sum() - 1, root, root == row) for row, root in enumerate(lowest)]
 
 
 def test_embeddings_on_odd_rows_and_an_empty_table(spark):
