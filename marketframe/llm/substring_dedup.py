@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.arrays import eight_byte_words, joined_bytes, mixed, run_starts, sliced
 from marketframe.llm.documents import KEY, keyed, with_findings
-from marketframe.llm.shuffles import saved
+from marketframe.llm.shuffles import by_number, saved, saved_for_now
 from marketframe.llm.suffix_array import common_prefixes, later_copies, suffix_array
-from marketframe.operators.partitioning import broadcast_if_small, task_count
+from marketframe.operators.partitioning import lookup_join, task_count
 
 ANCHOR_BYTES = 24
 MAX_SNIPPET_WINDOWS = 4096
@@ -49,7 +49,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFra
         raise ValueError("repeats must be at least 8 bytes long")
     texts = keyed(docs.select("doc_id", "text"))
     bounds = repeated_spans(texts, min_bytes).groupBy(*KEY)
-    bounds = bounds.agg(F.expr("sort_array(collect_list(start)) AS starts"), F.expr("sort_array(collect_list(end)) AS ends"))
+    bounds = bounds.agg(*(F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end")))
     # With starts and ends sorted apart, the spans leave a gap wherever a start lies beyond the end before it.
     merged = bounds.selectExpr(
         *KEY,
@@ -71,25 +71,24 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFra
 
 def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     """Spans (``start``, ``end``) of ``keyed`` documents that together cover all repeats. They may overlap."""
-    texts_as_bytes = texts.select(*KEY, F.col("text").cast("binary"))
-    snippets = saved(
-        texts_as_bytes.mapInArrow(
-            lambda batches: (_snippets(batch, min_bytes) for batch in sliced(batches, 2**18)),
-            "key_id long, key_hash long, anchor long, start int, n_bytes int, recurs boolean",
-        )
+    cut = texts.select(*KEY, F.col("text").cast("binary")).mapInArrow(
+        lambda batches: (_snippets(batch, min_bytes) for batch in sliced(batches, 2**18)),
+        "key_id long, key_hash long, anchor long, start int, n_bytes int, recurs boolean",
     )
-    anchors = snippets.groupBy("anchor").agg(F.expr("sum(1 + int(recurs)) AS uses"), F.expr("sum(n_bytes) AS load"))
-    shared = saved(anchors.where("uses > 1").selectExpr("anchor", "load", f"ceil(load / {SHARD_BYTES}) AS n_parts"))
+    with saved_for_now(cut) as snippets:
+        anchors = snippets.groupBy("anchor").agg(F.expr("sum(1 + int(recurs)) AS uses"), F.expr("sum(n_bytes) AS load"))
+        shared = saved(anchors.where("uses > 1").selectExpr("anchor", "load", f"ceil(load / {SHARD_BYTES}) AS n_parts"))
+        listed = saved(_suspects(snippets, shared))
     n_shards = math.ceil((shared.agg(F.sum("load")).first()[0] or 1) / SHARD_BYTES)
 
-    holders = with_findings(texts, saved(_suspects(snippets, shared)), "inner")
-    suspects = holders.selectExpr(*KEY, "binary(text) AS bytes", "suspects").selectExpr("*", "inline(suspects)")
-    shards = suspects.selectExpr(
+    holders = with_findings(texts.select(*KEY, "row").dropDuplicates(KEY), listed, "inner")
+    suspects = holders.selectExpr(*KEY, "binary(string(row.text)) AS bytes", "suspects")
+    shards = suspects.selectExpr("*", "inline(suspects)").selectExpr(
         *(*KEY, "anchor", "n_parts", "start", "recurs"),
         "substring(bytes, start + 1, n_bytes) AS snippet",
         f"pmod(xxhash64(anchor) % {n_shards} + part, {n_shards}) AS shard",
     )
-    shards = shards.repartition(task_count(texts), "shard").groupBy("shard")
+    shards = by_number(shards, "shard", n_shards)
     findings = saved(shards.applyInArrow(lambda shard: _search_shard(shard, min_bytes), _FINDINGS))
     lanes = findings.where("lane IS NOT NULL").select("lane", "run").repartition(task_count(texts), "lane")
     across = lanes.groupBy("lane").applyInArrow(lambda lane: _merge_lane(lane, min_bytes), _FINDINGS)
@@ -98,8 +97,8 @@ def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 def _suspects(snippets: DataFrame, shared: DataFrame) -> DataFrame:
     """Per document, its snippets with a shared anchor. A heavy anchor's are dealt into parts, also for this join."""
-    heavy = broadcast_if_small(shared.where("n_parts > 1").select("anchor", "n_parts"))
-    dealt = snippets.join(heavy, "anchor", "left").fillna({"n_parts": 1})
+    heavy = shared.where("n_parts > 1").select("anchor", "n_parts")
+    dealt = lookup_join(snippets, heavy, ["anchor"], "left").fillna({"n_parts": 1})
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64(*KEY, "start"), "n_parts"))
     parts = shared.selectExpr("anchor", "explode(sequence(0, n_parts - 1)) AS part")
     suspects = dealt.join(parts.hint("shuffle_hash"), ["anchor", "part"], "left_semi").repartition(*KEY)
@@ -130,7 +129,7 @@ def _snippets(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 def _anchor_changes(data: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Stretch by stretch: the windows where the anchor changes, the new anchors, and where the same one enters again."""
+    """In stretches: the windows where the anchor changes, the new anchors, and where the same one enters again."""
     yield (np.empty(0, np.int64),) * 3
     anchor_bytes = min(ANCHOR_BYTES, max(window // 16 * 8, 8))
     choices, stretch = window - anchor_bytes + 1, 2**14
@@ -198,11 +197,11 @@ def _sorted_windows(data: np.ndarray, owner: np.ndarray, window: int) -> tuple[n
     return windows, windows == np.repeat(np.minimum.reduceat(windows, starts), np.diff(starts, append=len(windows)))
 
 
-def _lanes(data: np.ndarray, positions: np.ndarray, window: int, anchors: np.ndarray, n_parts: np.ndarray) -> np.ndarray:
+def _lanes(data: np.ndarray, starts: np.ndarray, window: int, anchors: np.ndarray, n_parts: np.ndarray) -> np.ndarray:
     """Deal a heavy anchor's windows into lanes by all their bytes, so that no merge gets more than a shard's worth."""
-    words, hashes = eight_byte_words(data), np.zeros(len(positions), np.uint64)
+    words, hashes = eight_byte_words(data), np.zeros(len(starts), np.uint64)
     for skip in (*range(0, window - 8, 8), window - 8):
-        hashes = mixed(hashes + words[positions + skip])
+        hashes = mixed(hashes + words[starts + skip])
     return anchors + hashes.view(np.int64) % (2 * n_parts)
 
 
