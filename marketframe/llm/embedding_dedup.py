@@ -22,6 +22,9 @@ from marketframe.llm.shuffles import saved, spread_lookup
 BUCKET_ROWS = 1024
 TILE_ROWS = 256
 
+# Every table takes a copy of the vectors through the shuffle, so only this many are on disk at a time.
+TABLES_PER_PASS = 4
+
 # Centres of cliques are looked for among this many vectors. They save work and decide no result.
 CENTRE_SAMPLE_ROWS = 2048
 MIN_SAMPLED_NEIGHBOURS = 16
@@ -64,19 +67,22 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, miss_rate: floa
     vector = F.col("embedding")
     rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"), _digest(vector).alias("digest"))
     distinct = rows.where("digest IS NOT NULL").groupBy("digest")
-    distinct = distinct.agg(F.expr("first(vector) AS vector"), F.expr("count(*) AS copies"), F.expr("min(vec_id) AS id"))
+    distinct = distinct.agg(*map(F.expr, ("first(vector) AS vector", "count(*) AS copies", "min(vec_id) AS id")))
     nodes = saved(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     tables = HashTables.sized_for(nodes.count(), threshold, miss_rate, seed)
     hashed = saved(_hashed(nodes, tables, threshold))
-    links = saved(_verified_links(hashed, tables, threshold).unionByName(_clique_links(hashed)))
+    links = saved(_clique_links(hashed))
+    for first in range(0, tables.n_tables, TABLES_PER_PASS):
+        links = links.union(saved(_verified_links(hashed, tables, first, threshold)))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     grouped = saved(with_roots(nodes.drop("vector"), links).join(degrees.hint("merge"), "node", "left"))
 
     named = spread_lookup(grouped, grouped.groupBy("root").agg(F.min("id").alias("lowest")), "root", ["node"])
     found = named.selectExpr("digest", "coalesce(n_links, 0) + copies - 1 AS n_links", "lowest")
-    labelled = spread_lookup(rows.drop("vector"), found, "digest", ["vec_id"])
-    labelled = labelled.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(lowest, vec_id) AS component_id")
+    labelled = spread_lookup(rows.drop("vector"), found, "digest", ["vec_id"]).selectExpr(
+        "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(lowest, vec_id) AS component_id"
+    )
     return labelled.withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
@@ -128,8 +134,7 @@ def _hashed(nodes: DataFrame, tables: HashTables, threshold: float) -> DataFrame
                 yield part.append_column("keys", keys.cast(pa.list_(pa.int64())))
 
     narrow = nodes.select("node", "copies", "vector")
-    vector_type = narrow.schema["vector"].dataType.simpleString()
-    return narrow.mapInArrow(hash_batches, f"node long, copies long, vector {vector_type}, clique long, keys array<long>")
+    return narrow.mapInArrow(hash_batches, f"{narrow.schema.toDDL()}, clique long, keys array<long>")
 
 
 def _clique_links(hashed: DataFrame) -> DataFrame:
@@ -139,8 +144,9 @@ def _clique_links(hashed: DataFrame) -> DataFrame:
     return members.join(F.broadcast(cliques), "clique").selectExpr("node", "linked", "size - copies AS n_links")
 
 
-def _verified_links(hashed: DataFrame, tables: HashTables, threshold: float) -> DataFrame:
-    placed = hashed.selectExpr("*", "posexplode(keys) AS (table, key)").selectExpr(
+def _verified_links(hashed: DataFrame, tables: HashTables, first: int, threshold: float) -> DataFrame:
+    entries = hashed.selectExpr("*", "posexplode(keys) AS (table, key)")
+    placed = entries.where(F.col("table").between(first, first + TABLES_PER_PASS - 1)).selectExpr(
         "node", "copies", "vector", "clique", "table", "struct(size(vector) AS length, table, key) AS bucket"
     )
     return block_pairs(placed, 2 * BUCKET_ROWS).applyInArrow(
