@@ -79,9 +79,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The input rows, unchanged, that ``flag_contamination`` does not flag."""
+    """The input rows, unchanged, that ``flag_contamination`` does not flag. If few are flagged, no text is shuffled."""
     found = benchmark_matches(docs, benchmark, overlap).select(*KEY).distinct()
-    return restored(with_findings(keyed(docs), found, "left_anti"))
+    return restored(lookup_join(keyed(docs).drop("text"), found, KEY, "left_anti"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
