@@ -94,14 +94,16 @@ class HashArrays:
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The row of counts of each hash, or zeros."""
-        counts = np.zeros((len(hashes), self.width), np.int64)
-        volumes, shards = np.divmod((hashes % np.uint64(self.n_shards)).view(np.int64), SHARDS_PER_VOLUME)
-        order, numbers, bounds = grouped(volumes)
-        for volume, first, end in zip(numbers.tolist(), bounds, bounds[1:]):
-            for asked in np.array_split(order[first:end], math.ceil((end - first) / SEARCH_ROWS)):
-                found, rows = self._search(volume, shards[asked], hashes[asked])
-                counts[asked[found]] = rows
-        return counts
+        shards = (hashes % np.uint64(self.n_shards)).view(np.int64)
+        order, volumes, bounds = grouped(shards // SHARDS_PER_VOLUME)
+        found = [
+            self._search(volume, shards.take(asked) - volume * SHARDS_PER_VOLUME, hashes.take(asked))
+            for volume, first, end in zip(volumes.tolist(), bounds, bounds[1:])
+            for asked in np.array_split(order[first:end], math.ceil((end - first) / SEARCH_ROWS))
+        ]
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return np.concatenate([np.empty((0, self.width), np.int64), *found], dtype=np.int64).take(places, axis=0)
 
     def census(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct rows of counts in a shard, and how many hashes have each."""
@@ -114,19 +116,21 @@ class HashArrays:
         tails = hashes << self.index_bits >> 64 - self.stored_bits
         return (hashes >> 64 - self.index_bits).view(np.int64), tails.astype(f"uint{self.stored_bits}")
 
-    def _search(self, volume: int, shards: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _search(self, volume: int, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Binary searches side by side, each among the few hashes of one index slot."""
         index, tails, row_numbers, row_starts, rows = self._arrays(volume)
+        if not len(tails):
+            return np.zeros((len(hashes), self.width), rows.dtype)
         slots, wanted = self._split(hashes)
         slots += shards << self.index_bits
-        first, last = index[slots].astype(np.int64), index[slots + 1].astype(np.int64) - 1
-        asked = np.flatnonzero(first <= last)
-        at, last, wanted = first[asked], last[asked], wanted[asked]
-        for bit in reversed(range(int((last - at).max(initial=0)).bit_length())):
-            probe = np.minimum(at + (1 << bit), last)
-            at += (tails[probe] <= wanted) * (probe - at)
-        hits = np.flatnonzero(tails[at] == wanted)
-        return asked[hits], rows.take(row_starts[shards[asked[hits]]] + row_numbers[at[hits]], axis=0)
+        first, last = index.take(slots).astype(np.int64), index[1:].take(slots).astype(np.int64) - 1
+        at = first.copy()
+        for bit in reversed(range(int((last - first).max()).bit_length())):
+            at += (tails.take(np.minimum(at + (1 << bit), last)) <= wanted) * (1 << bit)
+        at = np.minimum(at, last)
+        counts = rows.take(row_starts.take(shards) + row_numbers.take(at), axis=0, mode="clip")
+        counts[np.flatnonzero((first > last) | (tails.take(at) != wanted))] = 0
+        return counts
 
     def _arrays(self, volume: int) -> list[np.ndarray]:
         if volume not in self._mapped:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,17 +45,24 @@ class LanguageModel:
 
     def probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """The probability of each token after those before it. All unknown words count as one further type."""
-        probability = np.full(len(tokens), 1 / (self.counts.n_types + 1))
-        context = np.array([self.empty_context])
-        for length, (table, discounts) in enumerate(zip(self.counts.ngrams, self.discounts), 1):
-            stored = table.lookup(gram_hashes(np.roll(tokens, back) for back in reversed(range(length))))
-            count, total = stored[:, COUNT], context[:, FOLLOWER_TOTAL]
-            kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
-            freed = context[:, FOLLOWER_KINDS] @ np.array(discounts)
-            np.divide(kept + freed * probability, total, out=probability, where=total > 0)
-            context = np.roll(stored, 1, axis=0)
+        words = pa.array(tokens).dictionary_encode()
+        stored = self.counts.ngrams[0].lookup(gram_hashes([words.dictionary.to_numpy()]))
+        probability = self._interpolated(1, stored, np.array([self.empty_context]), 1 / (self.counts.n_types + 1))
+        stored, probability = stored.take(words.indices, axis=0), probability.take(words.indices)
+        for length, table in enumerate(self.counts.ngrams[1:], 2):
+            n_grams = max(len(tokens) - length + 1, 0)
+            context, stored = stored[:-1], table.lookup(gram_hashes(tokens[at:][:n_grams] for at in range(length)))
+            probability[length - 1 :] = self._interpolated(length, stored, context, probability[length - 1 :])
         return probability
 
+    def _interpolated(self, length: int, grams: np.ndarray, contexts: np.ndarray, lower: ArrayLike) -> np.ndarray:
+        """Each n-gram's discounted share of its context, plus what the discounts free times the ``lower`` order."""
+        discounts = np.array([0, *self.discounts[length - 1]])
+        count, total = grams[:, COUNT], contexts[:, FOLLOWER_TOTAL]
+        freed = sum(discount * kind for discount, kind in zip(discounts[1:], contexts[:, FOLLOWER_KINDS].T))
+        shares = count - discounts.take(count, mode="clip") + freed * lower
+        return np.where(total > 0, shares / np.maximum(total, 1), lower)
+
 
 def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> LanguageModel:
     """Count all texts of ``docs`` and store the model in ``folder``, by default in the shared checkpoint folder.
