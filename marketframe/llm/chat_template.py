@@ -66,25 +66,28 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     """
     last_part = 2**63 - 1
     numbered = turns.select(
-        F.struct("conv_id").alias("chat"),
+        "conv_id",
+        F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit("none")).alias("chat"),
         F.coalesce(F.expr(f"turn div {int(turns_per_part)}"), F.lit(last_part)).alias("part"),
         "turn",
         non_null_text("role").alias("role"),
         non_null_text("text").alias("text"),
     )
-    written = numbered.withColumns({"header": template.header(F.col("role")), "body": template.escape(F.col("text"))})
+    escaped = {"header": template.header(F.col("role")), "body": template.escape(F.col("text"))}
+    written = numbered.repartition("chat", "part").withColumns(escaped)
     written = written.withColumn("segment", F.concat("header", "body", F.lit(f"{template.closing}\n")))
     in_order = Window.partitionBy("chat", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
     end = F.sum(F.length("segment")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     placed = written.withColumn("start", (end - F.length("segment") + F.length("header")).cast("int"))
     span = F.when(F.col("role").isin(*template.trained_roles), F.struct("start", F.length("body").alias("n_chars")))
-    parts = placed.groupBy("chat", "part").agg(
+    parts = placed.groupBy("chat", "part", "conv_id").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("start", "segment"))).segment, "").alias("formatted"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )
-    continued = numbered.where("part != 0").selectExpr("chat", "0L AS part", "true AS continued").distinct()
+    # With a literal 0 here, Spark would drop the part from the join's keys and shuffle the texts again.
+    continued = numbered.where("part != 0").selectExpr("chat", "part - part AS part", "true AS continued").distinct()
     return parts.join(continued.hint("shuffle_hash"), ["chat", "part"], "left").selectExpr(
-        "chat.conv_id", "part", "part = 0 AND continued IS NULL AS is_whole", "formatted", "loss_spans"
+        "conv_id", "part", "part = 0 AND continued IS NULL AS is_whole", "formatted", "loss_spans"
     )
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def test_nested_parts_and_a_layout_of_ones_own(spark, tmp_path):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|im_start|>", "<|im_end|>")])
 def test_texts_full_of_control_strings_come_back_unchanged(spark, template):
     draws = random.Random(0)
-    pieces = [template.opening, template.closing, template.closing[:-1], "\\", "#", "<", ":\n", "\n", "\r", "$1", "😀", "x"]
+    pieces = [template.opening, template.closing, template.closing[:-1], ":\n", "$1", *"\\#<\n\r😀x"]
     chats = {
         number: [
             (draws.choice(["user", "assistant", "a:\n\\ role"]), "".join(draws.choices(pieces, k=draws.randrange(9))))
@@ -99,7 +100,8 @@ def test_odd_rows_and_an_empty_table(spark):
     long = prose(1, 100_000)
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
     rows += [(2, 0, "assistant", long)] * 2 + [(None, None, None, None), (None, -300, "assistant", "")]
-    table = with_clashing_columns(spark.createDataFrame(rows, TURNS)).withColumns({"prompt": F.lit("p"), "response": F.lit("r")})
+    table = with_clashing_columns(spark.createDataFrame(rows, TURNS))
+    table = table.withColumns({"prompt": F.lit("p"), "response": F.lit("r")})
     read = by_id(chat_digests(format_chats(canonical_turns(table.drop("response")))), "conv_id")
     assert {number: row[1:5] for number, row in read.items()} == {
         1: digests([("", ""), ("user", "a"), ("user", "b"), ("user", "last")]),
@@ -108,3 +110,8 @@ def test_odd_rows_and_an_empty_table(spark):
     }
     assert {row.layout for row in detect_layouts(table.where("conv_id = 2")).collect()} == {"turn_rows"}
     assert chat_digests(format_chats(canonical_turns(spark.createDataFrame([], TURNS)))).collect() == []
+
+
+def test_texts_are_never_shuffled_by_whole_conversations(spark, capsys):
+    format_chats(spark.createDataFrame([(1, 0, "user", "hello")], TURNS)).explain()
+    assert all("part" in keys for keys in re.findall(r"hashpartitioning\((.*?)\)", capsys.readouterr().out))
