@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketframe.operators.components import connected_components
 from marketframe.operators.partitioning import lookup_join, task_count
 
+BATCHES_PER_CONTRACTION = 64
+
 
 def block_pairs(rows: DataFrame, block_rows: int) -> GroupedData:
     """Group ``rows`` (``node``, ``bucket``, ``clique``) so that any two of a bucket meet in exactly one group.
@@ -50,5 +56,16 @@ def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
 
 def with_roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` the ``root`` that names its component under ``links`` (``node``, ``linked``)."""
-    roots = connected_components(links, "node", "linked")
+    neighbours = links.select("node", "linked").hint("rebalance", "linked")
+    roots = connected_components(neighbours.mapInArrow(_contracted, neighbours.schema), "node", "linked")
     return nodes.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a bounded number of links at a time by stars, which saves the distributed search most of its passes."""
+    while chunk := list(itertools.islice(batches, BATCHES_PER_CONTRACTION)):
+        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        roots = np.arange(len(nodes))
+        unite(roots, *numbers.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "linked": nodes[roots]})
