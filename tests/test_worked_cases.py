@@ -9,8 +9,29 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from marketframe.operators import feed, periods, portfolios, quality, series, variants
-from tests.building import bar_rows, frame, january, panel_rows, plain_weight, vendor_line
+from marketframe.operators import (
+    attribution,
+    correlation,
+    cross_section,
+    feed,
+    periods,
+    portfolios,
+    quality,
+    resampling,
+    series,
+    variants,
+)
+from tests.building import (
+    bar_rows,
+    frame,
+    january,
+    listings,
+    panel_rows,
+    plain_draw,
+    plain_weight,
+    scenarios,
+    vendor_line,
+)
 
 
 def day(number):
@@ -169,3 +190,110 @@ def test_a_week_with_a_split_is_stated_in_the_new_shares(spark):
     rows = [dict(zip(names, values), bar_id=n, symbol="AAA", trade_date=january(n)) for n, values in days.items()]
     result = periods.period_bars(frame(spark, "daily_bars", rows), ["week"])
     assert_rows(result, [("AAA", "week", january(6), 3, 50, 60, 45, 53, 50, 3, 2)])
+
+
+def test_growth_looks_back_to_the_last_price_before_each_end_and_ties_share_a_rank(spark):
+    bars = closes(spark, AAA=[2, 4] + [None] * 365 + [8], BBB=[3, None, 6], CCC=[None, 5, 5], LATE=[None, None, 1, 9])
+    assert_rows(
+        series.lookback_growth(bars, "2021-01-02", [1]),
+        [("AAA", 1, day(1), day(367), 2, 1), ("BBB", 1, day(0), day(2), 2, 1), ("CCC", 1, day(1), day(2), 1, 3)],
+    )
+
+
+def test_volatility_skips_missing_dates(spark):
+    # The growths are 1, 2, 3 and 1.
+    result = series.rolling_volatility(closes(spark, AAA=[1, 1, None, 2, 6, 6]), days=3)
+    assert_rows(result, [("AAA", day(4), 2, 1, 1), ("AAA", day(5), 2, 1, 1)])
+
+
+def test_a_flat_or_missing_bar_ends_a_streak(spark):
+    result = series.gainer_streaks(closes(spark, AAA=[2, 3, 1, 2, 2], BBB=[2, None, 2, 1, 2]))
+    assert_rows(result, [("AAA", day(0), day(1), 2, 3, False), ("AAA", day(3), day(4), 2, 2, True)])
+
+
+def test_quintiles_count_bars_that_have_no_next_one(spark):
+    result = cross_section.momentum_quintiles(closes(spark, LOW=[1, 4], MID=[2], TOP=[3, 0.5]))
+    assert_rows(result, [(2020, 1, 1, 1, 4, 1), (2020, 4, 1, 3, 0.5, 0)])
+
+
+def test_a_standing_fund_compounds_and_keeps_unfilled_money(spark, panel):
+    values = np.cumprod([100, 1.005, 0.98, 1, 1.025])
+    peaks = np.maximum.accumulate(values)
+    expected = zip(map(january, (2, 3, 6, 7, 8)), values, peaks, values / peaks)
+    assert_rows(variants.standing_fund_curve(panel, 100.0), expected)
+
+
+def test_the_backtest_is_attributed_to_symbols_and_sectors(spark, panel):
+    # AAA gets 75 and 50, BBB 25 and 80, CCC 20 and an unfilled 50.
+    result = attribution.symbol_attribution(panel, scenarios(spark, whole=(100, 5))).drop("scenario_id")
+    assert_rows(result, [("AAA", 2, 125, 126, 0), ("BBB", 2, 105, 107, 0), ("CCC", 2, 70, 18, 50)])
+    sectors = frame(spark, "listings", [dict(symbol="AAA", sector="Food"), dict(symbol="BBB")])
+    result = attribution.sector_year_rollup(panel, sectors, 100).where("trade_year IS NULL").drop("trade_year")
+    assert_rows(result, [("sector", "Food", 2, 125, 126), ("sector", None, 4, 175, 125), ("total", None, 6, 300, 251)])
+
+
+def test_every_window_length_and_every_run_of_dates(spark, panel):
+    # The signals of the 2nd, 3rd and 7th return 100.5, 98 and 52.5.
+    result = attribution.window_length_sweep(panel, 100).select("trading_window", "invested", "gross_value")
+    assert_rows(result, [(1, 0, 0), (2, 100, 52.5), (3, 100, 52.5), (4, 200, 150.5), (5, 300, 251)])
+    result = attribution.rolling_comparison(panel, 100, window=3).select("period_end", "invested", "gross_value", "p50")
+    assert_rows(result, [(january(6), 200, 198.5, 200), (january(7), 100, 98, 311 / 3), (january(8), 100, 52.5, 106)])
+
+
+def test_the_rule_grid_varies_direction_and_weighting(spark, panel):
+    # By relative gain the 2nd splits 3:2, the 3rd 8:5, the 7th 1:5 and the 8th 1:2.
+    later, earlier = 102 + (800 + 450) / 13 + 105 / 6, (816 + 475) / 13 + (99 + 450) / 6 + 102 / 3
+    result = variants.backtest_rule_grid(panel, scenarios(spark, whole=(100, 5))).where("close_basis = 'adj_close'")
+    assert_rows(
+        result.select("trade_on", "weighting", "gross_value"),
+        [("next", "absolute", 251), ("next", "relative", later)]
+        + [("previous", "absolute", 246.1), ("previous", "relative", earlier)],
+    )
+
+
+def test_a_random_basket_of_one_returns_what_its_symbol_does_alone(spark, panel):
+    alone = {"AAA": (200, 203), "BBB": (200, 208), "CCC": (200, 90)}
+    picks = [min(alone, key=lambda symbol: plain_draw(42, trial, symbol)) for trial in range(6)]
+    result = variants.random_basket_backtests(panel, 100, 1000, trials=6, basket_size=1)
+    expected = [(trial, pick, *alone[pick]) for trial, pick in enumerate(picks)]
+    assert_rows(result.selectExpr("trial", "basket[0]", "invested", "gross_value"), expected)
+
+
+def test_block_trials_chain_the_runs_that_their_draws_pick(spark):
+    # Six growths make two runs of five: the first doubles and the second triples.
+    outcomes = [math.prod(2 + plain_draw(42, trial, block) % 2 for block in range(2)) for trial in range(30)]
+    result = resampling.block_bootstrap_horizon(closes(spark, AAA=[1, 2, 2, 2, 2, 2, 6]), [10], trials=30)
+    assert_rows(result, [(10, np.mean(outcomes), *np.percentile(outcomes, [99, 75, 50, 25, 1]))])
+
+
+def test_replicates_without_a_draw_do_not_count(spark):
+    weights = [[plain_weight(42, replicate, day(number)) for number in range(2)] for replicate in range(100)]
+    quartiles = np.array([np.percentile(np.repeat([2, 4], drawn), 25) for drawn in weights if any(drawn)])
+    inputs = closes(spark, AAA=[2, 4]), scenarios(spark, both=(10, 2))
+    result = resampling.bootstrap_intervals(*inputs, replicates=100).where("percent_level = 25")
+    assert_rows(result, [("both", 25, len(quartiles), 10 * quartiles.mean(), 20, 40)])
+    error = quartiles.std(ddof=1) / math.sqrt(len(quartiles))
+    result = resampling.bootstrap_to_precision(*inputs, target_error=1)
+    assert_rows(result, [("both", 100, True, quartiles.mean(), error)])
+
+
+def test_opens_are_restated_for_later_splits_and_dividends(spark):
+    events = [dict(dividend_amount=9), dict(split_coefficient=2), dict(dividend_amount=2.5, split_coefficient=0)]
+    rows = [row | event for row, event in zip(bar_rows([(day(number), "AAA", 20, 10) for number in range(3)]), events)]
+    result = quality.restate_adjusted_prices(frame(spark, "daily_bars", rows)).drop("symbol")
+    assert_rows(result, [(day(0), 0.4, 8, 2.5), (day(1), 0.8, 16, 1.25), (day(2), 1, 20, 1)])
+
+
+def test_coverage_names_the_first_state_that_applies(spark, panel):
+    result = quality.universe_coverage(listings(spark, "AAA", "CCC", "DDD"), panel).drop("first_date", "last_date")
+    assert_rows(result, [("AAA", 5, "current"), ("BBB", 4, "unlisted"), ("CCC", 4, "stale"), ("DDD", 0, "missing")])
+
+
+def test_unrelated_symbols_are_grouped_through_one_that_follows_both(spark):
+    fast, slow = np.tile([0.05, -0.05], 30), np.tile([0.05, 0.05, -0.05, -0.05], 15)
+    bars = closes(spark, AAA=1 + fast, BBB=1 + slow, SUM=1 + fast + slow, FLAT=np.ones(60))
+    peers = frame(spark, "listings", [dict(symbol=symbol, industry="x") for symbol in ("AAA", "BBB", "SUM", "FLAT")])
+    pairs = correlation.industry_correlations(bars, peers).drop("industry", "common_dates")
+    assert_rows(pairs, [("AAA", "BBB", 0), ("AAA", "SUM", 0.5**0.5), ("BBB", "SUM", 0.5**0.5)])
+    groups = correlation.comovement_groups(bars, peers)
+    assert_rows(groups, [("AAA", "AAA", 3, 1), ("BBB", "AAA", 3, 1), ("SUM", "AAA", 3, 2), ("FLAT", "FLAT", 1, 0)])
