@@ -8,6 +8,7 @@ the mix therefore holds the sources in nearly the target proportions.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.documents import KEY, SPACED_WORD, keyed, restored, with_findings
 from marketframe.llm.shuffles import saved, with_preceding_total
-from marketframe.operators.partitioning import broadcast_if_small
+from marketframe.operators.partitioning import broadcast_if_small, lookup_join
+from marketframe.operators.ranking import running_totals
 
 
 @dataclass(frozen=True)
@@ -41,9 +43,8 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def cycled_weights(sizes: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     """Give the sources, in code point order with null last, the weights of ``cycle`` in turn."""
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[rank % len(cycle)]
-    return sizes.select("source").distinct().withColumn("weight", weight)
+    weight = F.lit([float(weight) for weight in cycle])[(F.col("running_count") - 1) % len(cycle)]
+    return _in_name_order(sizes.select("source").distinct()).select("source", weight.alias("weight"))
 
 
 def mix_sources(
@@ -60,15 +61,14 @@ def mix_sources(
     The sources share ``budget`` times all words by weight. A target stops at ``max_epochs`` times its
     source's size, and the excess goes to the others. Each source gives its target, rounded down to a word.
 
-    A null source is a source of its own. Sources without words or without a positive weight give
+    A null source is a source of its own. Sources without words or without a finite, positive weight give
     nothing, nor do null and empty texts. Repeated rows count as separate documents. The result depends
     on the rows and the ``seed`` alone, not on their order or partitioning.
     """
     if budget < 0 or max_epochs <= 0 or block_words < 1:
         raise ValueError("budget must not be negative, and max_epochs and block_words must be positive")
     sources = saved(_with_blocks(_targets(sizes, weights, budget, max_epochs), block_words))
-    lookup = broadcast_if_small(sources)
-    documents = saved(_shuffled(sizes, lookup, seed))
+    documents = saved(_shuffled(sizes, sources, seed))
     pieces = _blocks(documents, block_words).join(_schedule(sources).hint("merge"), ["source_no", "block"])
     return Mix(sources.select("source", "source_size", "target"), documents, pieces)
 
@@ -111,40 +111,57 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Fill the sources like vessels. Only these rows, one per source, are ever sorted together.
-
-    If the sources that fill first are full, the others share the rest at some level per unit of
-    weight. The true level is the highest of these candidates.
-    """
+    """Fill the sources like vessels: each gets its weight times a common level, or is full before that."""
+    weight = F.col("weight").cast("double")
     counted = sizes.selectExpr("source", "size", "1 AS n_rows", "0D AS weight")
-    weighted = weights.selectExpr("string(source)", "0", "0", "greatest(double(weight), 0D)")
+    weighted = weights.where((weight > 0) & (weight < math.inf)).selectExpr("string(source)", "0", "0", "double(weight)")
     totals = ["sum(size) AS source_size", "sum(n_rows) AS n_rows", "max(weight) AS weight"]
-    sources = counted.union(weighted).groupBy("source").agg(*map(F.expr, totals))
-    room = F.when(F.col("weight") > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
-    filling = Window.orderBy(F.try_divide(room, "weight"), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = F.sum("source_size").over(everything) * float(budget) - F.coalesce(F.sum(room).over(earlier), F.lit(0))
-    weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0))
-    levels = sources.withColumn("level", F.try_divide(words_left, weight_left))
-    target = F.least(room, F.col("weight") * F.max("level").over(everything))
-    return levels.select("source", "source_size", "n_rows", target.alias("target"))
+    sources = saved(counted.union(weighted).groupBy("source").agg(*map(F.expr, totals)))
+    target = F.least(F.col("source_size") * float(max_epochs), F.col("weight") * _level(sources, budget, max_epochs))
+    return sources.select("source", "source_size", "n_rows", target.alias("target"))
+
+
+def _level(sources: DataFrame, budget: float, max_epochs: float) -> float:
+    """The words per unit of weight at which the sources take the whole budget, or are all full.
+
+    Each pass shares what the full sources leave among the others, until no further one fills up.
+    """
+    words, heaviest = sources.agg(F.sum("source_size"), F.max("weight")).first()
+    if not heaviest:
+        return 0.0
+    # Unlike doubles, decimals add up alike in any order. Scaling by a power of two makes any weights fit.
+    scale = 2.0 ** math.floor(math.log2(heaviest))
+    share = (F.col("weight") / scale).cast("decimal(28, 26)")
+    level = 0.0
+    while True:
+        full = F.col("source_size") * float(max_epochs) <= F.col("weight") * level
+        full_words, open_shares = sources.agg(
+            F.sum(F.when(full, F.col("source_size")).otherwise(0)), F.sum(F.when(~full, share))
+        ).first()
+        words_left, weight_left = words * budget - full_words * max_epochs, float(open_shares or 0) * scale
+        if not weight_left or words_left / weight_left <= level:
+            return level
+        level = words_left / weight_left
+
+
+def _in_name_order(sources: DataFrame, value: str = "1") -> DataFrame:
+    """The ``running_totals`` of all sources by name, null last. There may be as many sources as documents."""
+    return running_totals(saved(sources.withColumn("whole", F.lit(0))), "whole", [F.asc_nulls_last("source")], value)
 
 
 def _with_blocks(sources: DataFrame, block_words: int) -> DataFrame:
     """Number the sources, and give each an interval of the cumulative weights that is as long as it has blocks."""
-    by_name = Window.orderBy(F.asc_nulls_last("source"))
-    return (
-        sources.withColumn("quota", F.floor("target"))
-        .withColumn("n_blocks", F.expr(f"(quota + {block_words - 1}) div {block_words}"))
-        .withColumn("first_point", F.sum("n_blocks").over(by_name) - F.col("n_blocks"))
-        .withColumn("source_no", F.row_number().over(by_name))
+    sources = sources.withColumn("quota", F.floor("target"))
+    sources = sources.withColumn("n_blocks", F.expr(f"(quota + {block_words - 1}) div {block_words}"))
+    return _in_name_order(sources, "n_blocks").selectExpr(
+        *sources.columns, "running_sum - n_blocks AS first_point", "bigint(running_count) AS source_no"
     )
 
 
 def _shuffled(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    described = sources.withColumnRenamed("source", "name")
-    drawn = sizes.join(described, F.col("source").eqNullSafe(F.col("name")))
+    # Inside a struct, the null source equals itself.
+    name = F.struct("source")
+    drawn = lookup_join(sizes.withColumn("name", name), sources.withColumn("name", name).drop("source"), ["name"])
     drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
     section = F.pmod("draw", F.ceil(F.sqrt("n_rows")))
     order = ["draw", *KEY]

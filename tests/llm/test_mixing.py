@@ -6,6 +6,7 @@ import pytest
 
 from marketframe.llm.mixing import document_sizes, mix_sources, mixed_documents, words_taken
 from marketframe.llm.queries import source_mix, training_mix
+from marketframe.operators import partitioning
 from tests.llm.corpora import assert_agrees_with_sql, documents, odd_documents, prose
 
 
@@ -57,6 +58,23 @@ def test_every_stretch_of_the_mix_has_equal_blocks_in_the_target_proportions(spa
         assert all(abs(order[start : start + 100].count(source) - 100 * share) <= 4 for source, share in shares.items())
 
 
+def test_sources_too_many_for_one_task_or_a_broadcast_give_the_same_mix(spark, request, monkeypatch):
+    sources = [None if number % 3 == 0 else f"host{number % 70}" for number in range(200)]
+    docs = documents(spark, [prose(seed, 1 + seed**2 % 97) for seed in range(200)], sources=sources)
+    check_mix(rows := words_taken(training_mix(docs)).collect())
+    request.getfixturevalue("everything_hot")
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)
+    assert sorted(words_taken(training_mix(docs)).collect()) == sorted(rows)
+
+
+def test_unusable_weights_give_nothing_and_a_budget_beyond_reach_fills_the_rest(spark):
+    shares = {"a": 1e30, "b": 3e25, "c": None, "d": -1.0, "e": float("nan"), "f": float("inf"), "unknown": 1e30}
+    docs = documents(spark, [prose(seed, 10) for seed in range(7)], sources=list("abcdefg"))
+    weights = spark.createDataFrame(list(shares.items()), "source string, weight double")
+    rows = sorted(words_taken(mix_sources(document_sizes(docs), weights)).collect())
+    assert [(row.target, row.taken) for row in rows] == [(20, 20)] * 2 + [(0, 0)] * 5
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     mix = training_mix(docs)
