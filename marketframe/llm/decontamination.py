@@ -1,8 +1,8 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
-Texts are reduced to templates, in which such words are typed placeholders: "Ann runs 5 km" and "Bo runs
-12 miles" are both ``<name> runs <number> <unit>``. Hashed windows of the templates are joined, and the
-words behind the placeholders must then correspond consistently. Windows of the plain lower-cased words
+Texts are reduced to templates, in which such values are typed placeholders: "Ann runs 5 km" and "Bo Li runs
+twenty-one miles" are both ``<name> runs <number> <unit>``. Hashed windows of the templates are joined, and
+the values behind the placeholders must then correspond consistently. Windows of the plain lower-cased words
 are joined along with them, so that a copy in other letter case is found as well.
 """
 
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.documents import KEY, keyed, restored, with_findings
 from marketframe.llm.shuffles import saved
-from marketframe.operators.partitioning import lookup_join
+from marketframe.operators.partitioning import lookup_join, tiled_join
+
+LETTER, DIGITS = r"[\p{L}\p{M}]", "[0-9](?:[0-9.,]*[0-9])?"
 
 # A number with its separators, a run of letters, or a sign that serves as a unit.
-TOKEN = r"[\p{L}\p{M}]+|[0-9](?:[0-9.,]*[0-9])?|[%$€£¥°]"
+TOKEN = f"{LETTER}+|{DIGITS}|[%$€£¥°]"
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -41,6 +43,13 @@ SENTENCE_OPENERS = """a after all an and are as at before but by calculate can c
     from given he her his how i if in is it its let of on she so solve suppose that the their then there these they
     this to was we what when where which while who why with you""".split()
 
+# A name or a number of several tokens fills one slot, so that it can stand in for a shorter one.
+_NAME_PART = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(SENTENCE_OPENERS)})(?!{LETTER})){LETTER}++"
+_NUMBER_WORD = rf"(?:{'|'.join(NUMBER_WORDS)})(?!{LETTER})"
+_NUMBER_INITIALS = "".join(sorted({word[0] for word in NUMBER_WORDS}))
+_LONG_NUMBER = rf"(?:{DIGITS}|(?i:(?=[{_NUMBER_INITIALS}]){_NUMBER_WORD}))(?: {_NUMBER_WORD}){{1,12}}"
+VALUE = rf"{_LONG_NUMBER}|{_NAME_PART}(?: {_NAME_PART}){{0,3}}|{TOKEN}"
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -87,20 +96,23 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per document and distinct text of ``benchmark`` (``item_id``, ``text``) that it holds enough of.
 
-    Columns: the document's key and ``doc_id``, the ``item_ids`` with that text, ``first_word`` (the
-    first matching token of the document, from 0), ``coverage`` and ``reparameterised``.
+    Columns: the document's key and ``doc_id``, the ``item_ids`` with that text, ``coverage``, ``reparameterised``
+    and ``first_word``: the first matching token of the document, from 0. If only the template matches, a name or
+    number counts as one token however long it is.
     """
     items = saved(_distinct_items(benchmark, overlap))
-    sizes = [row.window_words for row in items.select("window_words").distinct().collect()] or [overlap.window_words]
-    asked = saved(_item_windows(items, sizes))
+    lengths = items.selectExpr("explode(array(size(words), size(template))) AS length")
+    sizes = lengths.where(F.col("length") >= overlap.min_item_words).select(_window_size(F.col("length"), overlap))
+    sizes = [size for (size,) in sizes.distinct().collect()] or [overlap.window_words]
+    asked = saved(_item_windows(items, sizes, overlap))
     # The bare hashes can be broadcast for a far larger benchmark than their details, which only the hits need.
     windows = _windows(with_template(keyed(docs)), sizes)
-    windows = windows.selectExpr(*KEY, "doc_id", "form", "place", "window", "slice(words, place + 1, size) AS found")
-    hits = saved(lookup_join(windows, asked.select("window"), ["window"], "left_semi"))
+    windows = windows.selectExpr(*KEY, "doc_id", "form", "place", "window", "slice(values, place + 1, size) AS found")
+    hits = saved(lookup_join(windows, asked.select("window").distinct(), ["window"], "left_semi"))
     matches = (
-        _alignments(lookup_join(hits, asked, ["window"]).selectExpr("*", "inline(item_places)"))
+        _alignments(tiled_join(hits, asked, ["window"]))
         .where(_is_consistent(F.col("bindings")))
-        .groupBy(*KEY, "doc_id", "item", "item_words")
+        .groupBy(*KEY, "doc_id", "item", "item_words", "form")
         .agg(
             F.min("first_word").cast("long").alias("first_word"),
             F.size(_union("covered")).alias("matched_words"),
@@ -109,39 +121,42 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
         .withColumn("coverage", F.col("matched_words") / F.col("item_words"))
     )
     enough = (F.col("matched_words") >= overlap.min_words) | (F.col("coverage") >= overlap.min_share)
-    named = lookup_join(matches.where(enough), items.select("item", "item_ids"), ["item"])
+    # Of the two forms, the one that covers more speaks for the match, and the plain words if both cover alike.
+    best = F.expr("max(struct(coverage, form = 'words' AS is_plain, first_word, reparameterised)) AS best")
+    found = matches.where(enough).groupBy(*KEY, "doc_id", "item").agg(best).select(*KEY, "doc_id", "item", "best.*")
+    named = lookup_join(found, items.select("item", "item_ids"), ["item"])
     return named.select(*KEY, "doc_id", "item_ids", "first_word", "coverage", "reparameterised")
 
 
 def with_template(texts: DataFrame) -> DataFrame:
-    """Add each ``text``'s lower-cased tokens as ``words``, and as ``template`` with placeholders put in."""
+    """Add each ``text``'s tokens as ``words``, its ``template``, and the ``values`` behind that, all in lower case."""
 
-    def placeholder(token: Column, word: Column) -> Column:
+    def placeholder(written: Column, value: Column) -> Column:
         return (
-            F.when(((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(UNITS), UNIT)
-            .when((token != word) & (F.ascii(token) != F.ascii(word)) & ~word.isin(SENTENCE_OPENERS), NAME)
-            .otherwise(word)
+            F.when(((value >= "0") & (value < ":")) | F.substring_index(value, " ", 1).isin(NUMBER_WORDS), NUMBER)
+            .when(value.isin(UNITS), UNIT)
+            .when((written != value) & (F.ascii(written) != F.ascii(value)) & ~value.isin(SENTENCE_OPENERS), NAME)
+            .otherwise(value)
         )
 
     return (
-        texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("tokens", "words", placeholder))
-        .drop("tokens")
+        texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0))
+        .withColumn("written", F.regexp_extract_all(F.replace("text", F.lit("-"), F.lit(" ")), F.lit(VALUE), 0))
+        .withColumn("values", F.transform("written", lambda written: F.lower(written)))
+        .withColumn("template", F.zip_with("written", "values", placeholder))
+        .drop("written")
     )
 
 
 def _distinct_items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     texts = benchmark.groupBy(F.col("text").cast("string").alias("text"))
     items = with_template(texts.agg(F.collect_set(F.col("item_id").cast("long")).alias("item_ids")))
-    return items.select(
-        F.xxhash64("text").alias("item"),
-        "item_ids",
-        "words",
-        "template",
-        F.least(F.size("words"), F.lit(overlap.window_words)).alias("window_words"),
-    ).where(F.size("words") >= overlap.min_item_words)
+    items = items.select(F.xxhash64("text").alias("item"), "item_ids", "words", "template", "values")
+    return items.where(F.size("words") >= overlap.min_item_words)
+
+
+def _window_size(length: Column, overlap: Overlap) -> Column:
+    return F.least(length, F.lit(overlap.window_words))
 
 
 def _windows(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -155,21 +170,20 @@ def _windows(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return places.select("*", F.stack(F.lit(len(kinds)), *columns).alias("size", "form", "window"))
 
 
-def _item_windows(items: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    windows = _windows(items, sizes).where("size = window_words AND place + size <= size(words)")
-    windows = windows.selectExpr(
+def _item_windows(items: DataFrame, sizes: Sequence[int], overlap: Overlap) -> DataFrame:
+    """One row per window and place in an item. Many items may share a window, such as their instruction."""
+    windows = _windows(items, sizes).withColumn("tokens", F.expr("if(form = 'words', words, template)"))
+    windows = windows.where(F.col("size") == _window_size(F.size("tokens"), overlap))
+    windows = windows.where("place + size <= size(tokens)").selectExpr(
         "window",
-        "form",
         "item",
-        "size(words) AS item_words",
+        "size(tokens) AS item_words",
         "place AS item_place",
-        "slice(template, place + 1, size) AS kind",
-        "slice(words, place + 1, size) AS asked",
+        "slice(tokens, place + 1, size) AS kind",
+        "slice(values, place + 1, size) AS asked",
     )
     # Hardly more than placeholders would match any table of figures or list of names.
-    slots = F.size(F.filter("kind", _is_placeholder))
-    telling = windows.where((F.col("form") == "words") | (3 * slots <= 2 * F.size("kind"))).groupBy("window")
-    return telling.agg(F.expr("collect_list(struct(item, item_words, item_place, kind, asked)) AS item_places"))
+    return windows.where(3 * F.size(F.filter("kind", _is_placeholder)) <= 2 * F.size("kind"))
 
 
 def _alignments(hits: DataFrame) -> DataFrame:

@@ -42,6 +42,23 @@ def test_a_question_is_found_with_other_values_but_only_consistent_ones(spark):
     ]
 
 
+def test_names_and_numbers_of_several_words_fill_one_slot(spark):
+    longer = QUESTION.format("Mary Jane", "Jean-Luc", "twenty-five", "2.5 million", "miles")
+    confused = longer.replace("If Mary Jane", "If Mary Ann")
+    rows = flags(spark, [longer, confused, f"Question {ASKED}", "Aa " * 9000 + "one " * 9000], (8, ASKED))
+    assert [row[1:] for row in rows[:3]] == [(True, [8], 1.0, True), (False, [], 0.0, False), (True, [8], 1.0, False)]
+    assert not rows[3].contaminated
+    rows = flags(spark, [ASKED, longer.lower()], (9, longer))
+    assert [row[1:] for row in rows] == [(True, [9], 1.0, True), (True, [9], 1.0, False)]
+
+
+def test_an_instruction_that_all_items_and_documents_share(spark, everything_hot):
+    instruction = prose(70, 10)
+    items = [(number, f"{instruction} {prose(100 + number, 20)}") for number in range(12)]
+    rows = flags(spark, [instruction] * 10 + [items[3][1], items[7][1]], *items)
+    assert [row.item_ids for row in rows] == [[]] * 10 + [[3], [7]]
+
+
 def test_how_much_of_an_item_is_enough(spark, monkeypatch):
     # Also takes the plan for a benchmark that is too large to broadcast.
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)
