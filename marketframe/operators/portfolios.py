@@ -176,18 +176,23 @@ def portfolio_buy_and_hold(portfolios: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def with_levelling_off(prices: DataFrame, patience: int) -> DataFrame:
+    """Add ``levels_off``: whether none of the symbol's next ``patience`` prices exceeds this one.
+
+    The first such price after an entry is always the high since that entry, so one mark serves all holders.
+    """
+    ahead = f"({SYMBOL_HISTORY} ROWS BETWEEN 1 FOLLOWING AND {patience} FOLLOWING)"
+    return prices.selectExpr("*", f"adj_close >= max(adj_close) OVER {ahead} AS levels_off")
+
+
 def stop_loss_plateau_exits(
     portfolios: DataFrame, bars: DataFrame, stop_ratio: float = 0.9, patience: int = 20
 ) -> DataFrame:
     """When and why each holding is sold.
 
     It goes at ``stop_ratio`` of its entry price, after ``patience`` prices without a new high, or else at its last.
-
-    A price *levels off* if none of the next ``patience`` exceeds it. The first such price after an
-    entry is always the high since that entry, so the mark is set once per symbol for all its holders.
     """
-    ahead = f"({SYMBOL_HISTORY} ROWS BETWEEN 1 FOLLOWING AND {patience} FOLLOWING)"
-    prices = closing_prices(bars).selectExpr("*", f"adj_close >= max(adj_close) OVER {ahead} AS levels_off")
+    prices = with_levelling_off(closing_prices(bars), patience)
     until_plateau = "slice(history.adj_close, 1, int(least(plateau_at, day_count)))"
     stopped = f"transform({until_plateau}, price -> price <= {float(stop_ratio)}D * paid)"
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.operators import correlation, portfolios, series
+from marketframe.operators import correlation, portfolios, reinvestment, series
 from marketframe.plans.defaults import DAILY_LIMIT, LOOKBACK_AS_OF
 from marketframe.sources.tables import read_table
 
@@ -71,5 +71,10 @@ def stop_loss_plateau_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.stop_loss_plateau_exits(*_portfolios_and_bars(spark, data_dir))
 
 
+def reinvestment_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of each fund's final value over 100 trials that reinvest every sale in a random stock."""
+    return reinvestment.reinvestment_trials(*_portfolios_and_bars(spark, data_dir), trials=100)
+
+
 def _portfolios_and_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "portfolios"), read_table(spark, data_dir, "daily_bars")

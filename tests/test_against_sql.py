@@ -38,6 +38,7 @@ EMPTINESS_SENSITIVE = [
     "bootstrap_to_precision",
     "block_bootstrap_horizon",
     "comovement_groups",
+    "reinvestment_trials",
     "stream_ingest_quotes",
     "stream_running_backtest",
 ]
