@@ -139,6 +139,12 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
     return tiled(left, "_band", "_column").join(tiled(right, "_column", "_band"), [*key, *tile]).drop(*tile)
 
 
+def broadcast_or_tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like ``tiled_join``, but ``right`` is measured first, and if it is small, nothing is shuffled."""
+    right, is_small = _measured(right)
+    return left.join(F.broadcast(right), list(key)) if is_small else tiled_join(left, right, key)
+
+
 def salted_join(many: DataFrame, few: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner join on ``key``, where ``many`` has any number of small rows per key and ``few`` a bounded number.
 
