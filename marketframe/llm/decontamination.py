@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.documents import KEY, keyed, restored, with_findings
 from marketframe.llm.shuffles import saved
-from marketframe.operators.partitioning import lookup_join, tiled_join
+from marketframe.operators.partitioning import broadcast_or_tiled_join, lookup_join
 
 LETTER, DIGITS = r"[\p{L}\p{M}]", "[0-9](?:[0-9.,]*[0-9])?"
 
@@ -45,10 +45,11 @@ SENTENCE_OPENERS = """a after all an and are as at before but by calculate can c
 
 # A name or a number of several tokens fills one slot, so that it can stand in for a shorter one.
 _NAME_PART = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(SENTENCE_OPENERS)})(?!{LETTER})){LETTER}++"
-_NUMBER_WORD = rf"(?:{'|'.join(NUMBER_WORDS)})(?!{LETTER})"
-_NUMBER_INITIALS = "".join(sorted({word[0] for word in NUMBER_WORDS}))
-_LONG_NUMBER = rf"(?:{DIGITS}|(?i:(?=[{_NUMBER_INITIALS}]){_NUMBER_WORD}))(?: {_NUMBER_WORD}){{1,12}}"
-VALUE = rf"{_LONG_NUMBER}|{_NAME_PART}(?: {_NAME_PART}){{0,3}}|{TOKEN}"
+_NUMBER_START = "".join(f"[{''.join(sorted({word[at] for word in NUMBER_WORDS}))}]" for at in range(3))
+_NUMBER_WORD = rf"(?={_NUMBER_START})(?:{'|'.join(NUMBER_WORDS)})(?!{LETTER})"
+_LONG_NUMBER = rf"(?:{DIGITS}|(?i:{_NUMBER_WORD}))(?: {_NUMBER_WORD}){{1,12}}"
+_PLAIN_WORD = rf"[a-z]++{LETTER}*+(?! {_NUMBER_WORD})"
+VALUE = rf"{_PLAIN_WORD}|{_LONG_NUMBER}|{_NAME_PART}(?: {_NAME_PART}){{0,3}}|{TOKEN}"
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     windows = windows.selectExpr(*KEY, "doc_id", "form", "place", "window", "slice(values, place + 1, size) AS found")
     hits = saved(lookup_join(windows, asked.select("window").distinct(), ["window"], "left_semi"))
     matches = (
-        _alignments(tiled_join(hits, asked, ["window"]))
+        _alignments(broadcast_or_tiled_join(hits, asked, ["window"]))
         .where(_is_consistent(F.col("bindings")))
         .groupBy(*KEY, "doc_id", "item", "item_words", "form")
         .agg(
@@ -140,9 +141,9 @@ def with_template(texts: DataFrame) -> DataFrame:
         )
 
     return (
-        texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0))
-        .withColumn("written", F.regexp_extract_all(F.replace("text", F.lit("-"), F.lit(" ")), F.lit(VALUE), 0))
-        .withColumn("values", F.transform("written", lambda written: F.lower(written)))
+        texts.withColumn("written", F.regexp_extract_all(F.replace("text", F.lit("-"), F.lit(" ")), F.lit(VALUE), 0))
+        .withColumn("values", F.split(F.lower(F.array_join("written", "\n")), "\n"))
+        .withColumn("words", F.split(F.array_join("values", " "), " "))
         .withColumn("template", F.zip_with("written", "values", placeholder))
         .drop("written")
     )

@@ -52,7 +52,8 @@ def test_names_and_numbers_of_several_words_fill_one_slot(spark):
     assert [row[1:] for row in rows] == [(True, [9], 1.0, True), (True, [9], 1.0, False)]
 
 
-def test_an_instruction_that_all_items_and_documents_share(spark, everything_hot):
+def test_an_instruction_that_all_items_and_documents_share(spark, everything_hot, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)
     instruction = prose(70, 10)
     items = [(number, f"{instruction} {prose(100 + number, 20)}") for number in range(12)]
     rows = flags(spark, [instruction] * 10 + [items[3][1], items[7][1]], *items)
