@@ -114,7 +114,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: fl
     """Fill the sources like vessels: each gets its weight times a common level, or is full before that."""
     weight = F.col("weight").cast("double")
     counted = sizes.selectExpr("source", "size", "1 AS n_rows", "0D AS weight")
-    weighted = weights.where((weight > 0) & (weight < math.inf)).selectExpr("string(source)", "0", "0", "double(weight)")
+    usable = weights.where((weight > 0) & (weight < math.inf))
+    weighted = usable.selectExpr("string(source)", "0", "0", "double(weight)")
     totals = ["sum(size) AS source_size", "sum(n_rows) AS n_rows", "max(weight) AS weight"]
     sources = saved(counted.union(weighted).groupBy("source").agg(*map(F.expr, totals)))
     target = F.least(F.col("source_size") * float(max_epochs), F.col("weight") * _level(sources, budget, max_epochs))
