@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable
+from hashlib import md5
 from itertools import accumulate
 
 import numpy as np
@@ -49,6 +50,13 @@ def draw_number(seed: int, *parts: Column | str) -> Column:
     return F.conv(F.substring(draw_digest(seed, *parts), 1, 8), 16, 10).cast("long")
 
 
+def draw_numbers(seed: int, trial: int, steps: Iterable[str]) -> np.ndarray:
+    """The ``draw_number`` of a trial with each of its ``steps``, for a task that only learns them as it goes."""
+    prefix = f"{seed}|{trial}|"
+    digests = b"".join([md5((prefix + step).encode(), usedforsecurity=False).digest() for step in steps])
+    return np.frombuffer(digests, dtype=">u4")[::4].astype(np.int64)
+
+
 def packed_draws(seed: int, trial: Column | str, steps: Iterable[object]) -> Column:
     """The ``draw_digest`` of a trial with each of its ``steps``, as one binary value for a task that runs it whole."""
     names = F.from_json(F.lit(json.dumps([str(step) for step in steps])), "array<string>")

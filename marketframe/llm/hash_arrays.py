@@ -25,8 +25,9 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from marketframe.llm.arrays import grouped
-from marketframe.llm.shuffles import passing_folder, saved
+from marketframe.llm.shuffles import saved
 from marketframe.sources.filesystem import make_folder, make_task_folder
+from marketframe.sources.scratch import passing_folder
 
 MOUNTED_SCHEME = "file:"
 SHARDS_PER_VOLUME = 256

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.partitioning import task_count
 from marketframe.session import changed_settings
-from marketframe.sources.scratch import materialize, scratch_folder
+from marketframe.sources.scratch import materialize, passing_folder
 
 STEP_SETTINGS = {
     # Once a step is written, nothing reads its shuffle files again, so Spark may free them at once.
@@ -34,17 +34,6 @@ def saved_for_now(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-@contextmanager
-def passing_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder in the shared checkpoint folder, which is removed after the ``with`` block."""
-    folder = scratch_folder(spark, "step")
-    try:
-        yield folder
-    finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def by_number(frame: DataFrame, name: str, count: int) -> GroupedData:
     """Group by a column that numbers ``count`` groups of like size. The tasks get them in turn, not by hash."""
     numbered = frame.withColumn(name, F.col(name).cast("int"))

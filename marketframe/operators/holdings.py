@@ -57,15 +57,20 @@ def member_histories(portfolios: DataFrame, daily: DataFrame) -> DataFrame:
         .select("symbol", F.struct(*(F.col("rows")[name].alias(name) for name in names)).alias("whole"))
     )
     members = portfolio_members(portfolios)
-    bounds = f"struct({_dates_before('start_date + 1')} AS skipped, {_dates_before('end_date')} AS reached)"
     cut = (f"slice(whole.{name}, skipped + 1, day_count) AS {name}" for name in names)
-    return (
-        salted_join(members, packed, "symbol", "portfolio_id")
-        # The generator keeps a later filter on the day count from searching the dates again.
-        .selectExpr("*", f"inline(array({bounds}))")
-        .selectExpr("*", "greatest(reached - skipped, 0) AS day_count")
-        .selectExpr(*members.columns, "day_count", f"struct({', '.join(cut)}) AS history")
-    )
+    bounded = with_period_bounds(salted_join(members, packed, "symbol", "portfolio_id"))
+    return bounded.selectExpr(*members.columns, "day_count", f"struct({', '.join(cut)}) AS history")
+
+
+def with_period_bounds(rows: DataFrame) -> DataFrame:
+    """Add where the dates strictly between ``start_date`` and ``end_date`` lie in the sorted ``whole.trade_date``.
+
+    They are the ``day_count`` entries after the first ``skipped``.
+    """
+    bounds = f"struct({_dates_before('start_date + 1')} AS skipped, {_dates_before('end_date')} AS reached)"
+    # The generator keeps a later filter on the day count from searching the dates again.
+    searched = rows.selectExpr("*", f"inline(array({bounds}))")
+    return searched.selectExpr("*", "greatest(reached - skipped, 0) AS day_count")
 
 
 def member_days(portfolios: DataFrame, daily: DataFrame) -> DataFrame:

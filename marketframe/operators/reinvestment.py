@@ -1,28 +1,64 @@
 """Trials of a fund that sells on losses and plateaus and reinvests in randomly drawn stocks.
 
-When a purchase is sold depends only on its symbol and date, and what is bought next only on that sale and
-the trial. The sales of a trial therefore form chains that all portfolios share. Pointer doubling gives
-each sale its jumps over 1, 2, 4, ... further sales, so that a stake reaches the end of its period in
-logarithmically many joins, and no task needs more than one symbol's prices.
-
-A price is named by its ``price_no``: its day number times ``PRICES_PER_DAY`` plus its symbol's rank on that day.
+When a purchase is sold depends only on its symbol and date, so that is worked out once per price. The
+calendar is then swept in stretches whose prices fit a task. For each stretch the open stakes of all trials
+are dealt to the tasks in blocks, beside a copy of these prices, and traded up to its end. Only the stakes
+that are still open pass on to the next stretch; nothing is stored per sale and trial.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from marketframe.functions.draws import DEFAULT_SEED, draw_number
+from marketframe.functions.draws import DEFAULT_SEED, draw_numbers
 from marketframe.functions.percentiles import percentile_columns
 from marketframe.operators.bars import SYMBOL_HISTORY, closing_prices
-from marketframe.operators.holdings import funded, member_histories
-from marketframe.operators.partitioning import salted_join, task_count
+from marketframe.operators.holdings import MEMBERS_PER_TASK, funded, portfolio_members, with_period_bounds
+from marketframe.operators.partitioning import lookup_join, salted_join
 from marketframe.operators.portfolios import with_levelling_off
 from marketframe.operators.ranking import running_totals
-from marketframe.sources.scratch import materialize
+from marketframe.session import changed_settings
+from marketframe.sources.scratch import passing_folder, scratch_folder
+
+# A stretch is cut shorter if its dates times all symbols would exceed the second bound.
+DATES_PER_STRETCH = 128
+PRICES_PER_STRETCH = 16_000_000
+
+STAKES_PER_BLOCK = 200_000
+STAKES_PER_TASK = 32_000_000
+
+# The day number of a sale that never comes.
+NEVER = 2**31 - 1
+
+SWEEP_SETTINGS = {
+    # Every step is written out, so Spark may free its shuffle files at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+    # A row holds a whole history or block, so Parquet must not buffer many of them.
+    "spark.sql.parquet.columnarReaderBatchSize": "16",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+    "parquet.block.size": str(16 * 2**20),
+}
 
-PRICES_PER_DAY = 2**32
+
+class _Stretch(NamedTuple):
+    """Consecutive trading dates, as day numbers and as text, and the day number of the next one."""
+
+    days: list[int]
+    dates: list[str]
+    until: int
 
 
 def reinvestment_trials(
@@ -40,21 +76,24 @@ def reinvestment_trials(
     """
     if trials < 1 or patience < 1:
         raise ValueError("trials and patience must be at least 1")
-    entries = materialize(_entries(bars, stop_ratio, patience))
-    stakes = materialize(_stakes(portfolios, entries))
-    purchases = materialize(_purchases(entries, trials, seed))
-
-    # Stakes with the same first sale and end take the same route, so a popular symbol is followed only once.
-    sold = stakes.where("route IS NOT NULL")
-    outcomes = _followed(sold.select("route").distinct(), purchases, entries, trials)
-    reinvested = salted_join(sold, outcomes, "route", "portfolio_id").selectExpr(
-        "portfolio_id", "trial", "value * growth AS value", "reinvestments"
-    )
-    held = stakes.where("route IS NULL").selectExpr("portfolio_id", _each_trial(trials), "value", "0L")
+    spark = bars.sparkSession
+    outcomes = scratch_folder(spark, "rows")
+    with changed_settings(spark, SWEEP_SETTINGS), ExitStack() as folders:
+        histories = _stored(_histories(bars, stop_ratio, patience), folders)
+        stakes = _stored(_stakes(portfolios, histories), folders)
+        held = (
+            stakes.where("sale_day >= end_day")
+            .groupBy("portfolio_id")
+            .agg(F.expr("sum(held_value) AS value"), F.expr("count(*) AS stake_count"))
+            .selectExpr("*", "0L AS reinvestments", _each_trial(trials))
+        )
+        held.write.parquet(outcomes)
+        _sweep(stakes.where("sale_day < end_day").drop("held_value"), histories, trials, seed, outcomes)
     return (
-        reinvested.union(held)
+        spark.read.schema(held.schema)
+        .parquet(outcomes)
         .groupBy("portfolio_id", "trial")
-        .agg(F.expr("avg(value) AS value"), F.expr("sum(reinvestments) AS reinvestments"))
+        .agg(F.expr("sum(value) / sum(stake_count) AS value"), F.expr("sum(reinvestments) AS reinvestments"))
         .groupBy("portfolio_id")
         .agg(
             F.expr("sum(reinvestments) AS reinvestments"),
@@ -65,98 +104,214 @@ def reinvestment_trials(
     )
 
 
-def _entries(bars: DataFrame, stop_ratio: float, patience: int) -> DataFrame:
-    """Every price with the ``sale`` that ends a purchase at it, as a price number, and its ``growth``; else nulls."""
-    ranked = running_totals(materialize(closing_prices(bars)), "trade_date", ["symbol"])
+def _histories(bars: DataFrame, stop_ratio: float, patience: int) -> DataFrame:
+    """Each symbol's ``whole`` history as parallel arrays: its prices, and the ``sale_day`` of a purchase at each."""
     from_newest = "(PARTITION BY symbol ORDER BY trade_date DESC)"
     marked = (
-        with_levelling_off(ranked, patience)
-        .withColumn("price_no", F.unix_date("trade_date") * PRICES_PER_DAY + F.col("running_count") - 1)
+        with_levelling_off(closing_prices(bars), patience)
         .withColumn("place", F.expr(f"row_number() OVER ({SYMBOL_HISTORY}) - 1"))
         .withColumn("plateau", F.expr(f"min(if(levels_off, place, NULL)) OVER {from_newest} + {patience}"))
     )
     packed = marked.groupBy("symbol").agg(
-        F.expr("sort_array(collect_list(struct(place, trade_date, adj_close, price_no, plateau))) AS history")
+        F.expr("sort_array(collect_list(struct(place, trade_date, adj_close, plateau))) AS history")
     )
     watched = "sequence(bought.place, least(bought.plateau, size(history) - 1))"
     stops = f"history[later].adj_close <= {float(stop_ratio)}D * bought.adj_close"
     exits = f"filter({watched}, later -> later > bought.place AND (later = bought.plateau OR {stops}))"
-    trades = f"transform(history, bought -> struct(bought AS bought, get(history, get({exits}, 0)) AS sold))"
-    return packed.selectExpr("symbol", f"inline({trades})").selectExpr(
-        "symbol",
-        "bought.trade_date",
-        "bought.adj_close",
-        "bought.price_no",
-        "sold.price_no AS sale",
-        "sold.adj_close / bought.adj_close AS growth",
-    )
+    sales = f"transform(history, bought -> coalesce(unix_date(get(history, get({exits}, 0)).trade_date), {NEVER}))"
+    return packed.selectExpr("symbol", f"struct(history.trade_date, history.adj_close, {sales} AS sale_day) AS whole")
+
 
+def _stakes(portfolios: DataFrame, histories: DataFrame) -> DataFrame:
+    """Per priced member: the ``shares`` that the whole fund buys, their ``sale_day``, and their value if never sold.
 
-def _stakes(portfolios: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per priced member: the whole fund's ``value`` after holding it, and the ``route`` on, if it is sold in time."""
-    is_sold = _is_before("history.sale[0]", "end_date")
-    members = member_histories(funded(portfolios), entries.drop("price_no")).where("day_count > 0")
-    return members.selectExpr(
+    ``symbol_no`` is the symbol's place in the order of all symbols. Stakes of one ``team`` travel together.
+    """
+    ranked = running_totals(histories.selectExpr("symbol", "0 AS market"), "market", ["symbol"])
+    members = salted_join(portfolio_members(funded(portfolios)), histories, "symbol", "portfolio_id")
+    priced = with_period_bounds(members).where("day_count > 0")
+    stakes = priced.selectExpr(
+        "symbol",
         "portfolio_id",
-        f"fund * if({is_sold}, history.growth[0], element_at(history.adj_close, -1) / history.adj_close[0]) AS value",
-        f"if({is_sold}, struct(history.sale[0] AS sale, end_date), NULL) AS route",
+        f"xxhash64(portfolio_id, member_no div {MEMBERS_PER_TASK}) AS team",
+        "unix_date(end_date) AS end_day",
+        "whole.sale_day[skipped] AS sale_day",
+        "fund / whole.adj_close[skipped] AS shares",
+        "0 AS reinvestments",
+        "fund * (whole.adj_close[skipped + day_count - 1] / whole.adj_close[skipped]) AS held_value",
     )
+    numbers = ranked.selectExpr("symbol", "int(running_count - 1) AS symbol_no")
+    return lookup_join(stakes, numbers, ["symbol"]).drop("symbol")
 
 
-def _purchases(entries: DataFrame, trials: int, seed: int) -> DataFrame:
-    """For each ``trial`` and ``sale``: the ``symbol`` bought, the price ``paid``, its ``next_sale`` and ``growth``."""
-    choices = F.broadcast(entries.groupBy("trade_date").count())
-    prices = entries.selectExpr("price_no AS sale", "symbol", "trade_date").join(choices, "trade_date")
-    sales = prices.join(entries.select("sale").distinct().hint("merge"), "sale")
-    rank = draw_number(seed, "trial", "symbol", "trade_date") % F.col("count")
-    drawn = (
-        sales.repartition(task_count(entries))
-        .selectExpr("*", _each_trial(trials))
-        .select("trial", "sale", (F.unix_date("trade_date") * PRICES_PER_DAY + rank).alias("price_no"))
-    )
-    bought = entries.selectExpr("price_no", "symbol", "adj_close AS paid", "sale AS next_sale", "growth")
-    return drawn.join(bought.hint("merge"), "price_no").drop("price_no")
-
-
-def _jump_tables(purchases: DataFrame) -> list[DataFrame]:
-    """For n = 0, 1, ...: the sale ``reached`` 2**n sales after each, and the ``gained`` factor, while there is one."""
-    jumps = purchases.where("next_sale IS NOT NULL")
-    jumps = jumps.selectExpr("trial", "sale", "next_sale AS reached", "growth AS gained")
-    tables = []
-    while not jumps.isEmpty():
-        tables.append(jumps)
-        halfway = jumps.selectExpr("trial", "sale AS start", "reached AS sale", "gained AS growth")
-        doubled = halfway.join(jumps.hint("merge"), ["sale", "trial"])
-        jumps = materialize(doubled.selectExpr("trial", "start AS sale", "reached", "growth * gained AS gained"))
-    return tables
-
-
-def _followed(routes: DataFrame, purchases: DataFrame, entries: DataFrame, trials: int) -> DataFrame:
-    """The ``growth`` and ``reinvestments`` of each ``route`` and ``trial``, from its first sale to its end."""
-    stakes = routes.selectExpr("route", _each_trial(trials), "route.sale", "1D AS growth", "1L AS reinvestments")
-    fits = _is_before("reached", "route.end_date")
-    for power, jumps in reversed(list(enumerate(_jump_tables(purchases)))):
-        stakes = stakes.join(jumps.hint("merge"), ["sale", "trial"], "left").selectExpr(
-            "route",
-            "trial",
-            f"if({fits}, reached, sale) AS sale",
-            f"growth * if({fits}, gained, 1) AS growth",
-            f"reinvestments + if({fits}, {2**power}, 0) AS reinvestments",
-        )
-    last_bought = stakes.join(purchases.select("sale", "trial", "symbol", "paid").hint("merge"), ["sale", "trial"])
+def _sweep(stakes: DataFrame, histories: DataFrame, trials: int, seed: int, outcomes: str) -> None:
+    """Follow every stake in every trial from its first sale to its end, and append to the folder ``outcomes``."""
+    if not (stake_count := stakes.count()):
+        return
+    symbol_count = histories.count()
+    stretches = _stretches(histories, symbol_count)
+    blocks = math.ceil(stake_count / STAKES_PER_BLOCK)
+
+    # Each task costs a copy of the prices, so there are no more of them than cores or the stakes call for.
+    cores = stakes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, trials * blocks), math.ceil(stake_count * trials / STAKES_PER_TASK))
+    # A trial's blocks share their draws, so they stay together unless there are more tasks than trials.
+    task = F.expr(f"(trial + {trials} * (block % {math.ceil(tasks / trials)})) % {tasks}")
+    every_task = F.expr(f"explode(sequence(0, {tasks - 1}))")
+
+    with ExitStack() as folders, ExitStack() as earlier:
+        prices = _stored(_stretch_prices(histories, stretches), folders, "stretch")
+        carried = None
+        for number, stretch in enumerate(stretches):
+            entering = (
+                stakes.where(f"sale_day >= {stretch.days[0]} AND sale_day < {stretch.until}")
+                .selectExpr("* EXCEPT (team)", f"int(pmod(team, {blocks})) AS block")
+                .groupBy("block")
+                .applyInArrow(_as_block, "block INT, stakes BINARY")
+                .selectExpr("*", _each_trial(trials))
+            )
+            open_stakes = (entering if carried is None else entering.union(carried)).withColumn("task", task)
+            copies = prices.where(f"stretch = {number}").withColumn("task", every_task)
+            dealt = copies.unionByName(open_stakes, allowMissingColumns=True).repartitionById(tasks, "task")
+            with ExitStack() as current:
+                traded = _stored(_traded(dealt, stakes, stretch, symbol_count, seed), current)
+                earlier.close()
+                earlier.enter_context(current.pop_all())
+            traded.where("block IS NULL").drop("block", "stakes").write.mode("append").parquet(outcomes)
+            carried = traded.where("block IS NOT NULL").select(*entering.columns)
+
+
+def _stretches(histories: DataFrame, symbol_count: int) -> list[_Stretch]:
+    calendar = histories.selectExpr("explode(whole.trade_date) AS day").dropna().distinct()
+    days, dates = map(list, zip(*sorted(calendar.selectExpr("unix_date(day)", "string(day)").collect())))
+    length = max(1, min(DATES_PER_STRETCH, PRICES_PER_STRETCH // symbol_count))
+    return [
+        _Stretch(days[start : start + length], dates[start : start + length], until)
+        for start, until in zip(range(0, len(days), length), [*days[length::length], NEVER])
+    ]
+
 
-    # Sorted in among its symbol's prices, a stake stands right after the last one of its period.
-    timeline = last_bought.withColumn("trade_date", F.col("route.end_date")).unionByName(
-        entries.select("symbol", "trade_date", "adj_close"), allowMissingColumns=True
+def _stretch_prices(histories: DataFrame, stretches: list[_Stretch]) -> DataFrame:
+    """A row for every ``stretch`` and ``symbol``: its history there, possibly empty, and its last price before."""
+    bounds = [dict(stretch=number, low=part.days[0], high=part.days[-1]) for number, part in enumerate(stretches)]
+    periods = histories.sparkSession.createDataFrame(pa.Table.from_pylist(bounds)).selectExpr(
+        "stretch", "date_from_unix_date(low - 1) AS start_date", "date_from_unix_date(high + 1) AS end_date"
+    )
+    return with_period_bounds(histories.crossJoin(F.broadcast(periods))).selectExpr(
+        "symbol",
+        "get(whole.adj_close, skipped - 1) AS earlier_price",
+        "transform(slice(whole.trade_date, skipped + 1, day_count), day -> unix_date(day)) AS days",
+        "slice(whole.adj_close, skipped + 1, day_count) AS prices",
+        "slice(whole.sale_day, skipped + 1, day_count) AS sale_days",
+        "stretch",
     )
-    last_price = f"last(adj_close, true) OVER ({SYMBOL_HISTORY}, adj_close NULLS FIRST ROWS UNBOUNDED PRECEDING)"
-    valued = timeline.selectExpr("route", "trial", f"growth * ({last_price} / paid) AS growth", "reinvestments")
-    return valued.where("route IS NOT NULL")
 
 
-def _each_trial(trials: int) -> str:
-    return f"explode(sequence(0, {trials - 1})) AS trial"
+def _traded(dealt: DataFrame, stakes: DataFrame, stretch: _Stretch, symbol_count: int, seed: int) -> DataFrame:
+    """Per ``trial``, the blocks still open after a stretch, and without a ``block`` the sums of the ended stakes."""
+    sums = stakes.selectExpr("portfolio_id", "0D AS value", "0L AS stake_count", "0L AS reinvestments")
+    schema = sums.unionByName(dealt.select("block", "stakes", "trial"), allowMissingColumns=True).schema
+    layout = to_arrow_schema(schema)
+
+    def padded(rows: pa.Table, trial: int) -> list[pa.RecordBatch]:
+        given = dict(zip(rows.column_names, rows.columns), trial=pa.repeat(trial, len(rows)))
+        columns = {field.name: given.get(field.name, pa.nulls(len(rows))) for field in layout}
+        return pa.table(columns).cast(layout).to_batches()
+
+    def trade(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        market = _Market(stretch, symbol_count, seed)
+        for batch in batches:
+            market.add_symbols(batch.filter(batch["trial"].is_null()))
+            for row in batch.select(["trial", "block", "stakes"]).drop_null().to_pylist():
+                still_open, ended = market.trade(pa.ipc.open_stream(row["stakes"]).read_all(), row["trial"])
+                yield from padded(ended, row["trial"])
+                if len(still_open):
+                    yield from padded(_as_block((row["block"],), still_open), row["trial"])
+
+    # The prices have no trial and so come first, in the order of the symbols' numbers.
+    return dealt.sortWithinPartitions("trial", "symbol").mapInArrow(trade, schema)
+
+
+class _Market:
+    """One stretch's prices inside a task, as matrices with a row per symbol and a column per date."""
+
+    def __init__(self, stretch: _Stretch, symbol_count: int, seed: int) -> None:
+        self.stretch, self.seed = stretch, seed
+        self.days = np.array(stretch.days, np.int32)
+        self.labels: list[str] = []
+        shape = symbol_count, len(self.days)
+        self.priced = np.zeros(shape, bool)
+        self.last_price = np.zeros(shape)
+        self.sale_day = np.zeros(shape, np.int32)
+        self.drawn, self.drawn_trial = np.zeros(shape, np.int32), None
+
+    def add_symbols(self, rows: pa.RecordBatch) -> None:
+        """Take in the next rows of ``_stretch_prices``."""
+        added = slice(len(self.labels), len(self.labels) + len(rows))
+        self.labels += ["" if symbol is None else f"{symbol}|" for symbol in rows["symbol"].to_pylist()]
+        cells = pc.list_parent_indices(rows["days"]).to_numpy(), np.searchsorted(self.days, rows["days"].flatten())
+        priced, prices = self.priced[added], self.last_price[added]
+        prices[:, 0] = rows["earlier_price"]
+        priced[cells], prices[cells] = True, rows["prices"].flatten()
+        prices[:] = np.take_along_axis(prices, np.maximum.accumulate(priced * np.arange(len(self.days)), axis=1), 1)
+        self.sale_day[added][cells] = rows["sale_days"].flatten()
 
+    def trade(self, stakes: pa.Table, trial: int) -> tuple[pa.Table, pa.Table]:
+        """Make all sales of the stretch. Returns the stakes that stay open, and each portfolio's sums of the others."""
+        names = "symbol_no", "sale_day", "shares", "reinvestments", "end_day"
+        held = {name: stakes[name].to_numpy().copy() for name in names}
+        symbol, sale_day, shares, reinvestments, end_day = held.values()
+        deadline = np.minimum(end_day, self.stretch.until)
+        due = np.flatnonzero(sale_day < deadline)
+        while due.size:
+            sold, day = symbol[due], np.searchsorted(self.days, sale_day[due])
+            bought = self._bought(trial, sold, day)
+            shares[due] = shares[due] * self.last_price[sold, day] / self.last_price[bought, day]
+            symbol[due], sale_day[due] = bought, self.sale_day[bought, day]
+            reinvestments[due] += 1
+            due = due[sale_day[due] < deadline[due]]
 
-def _is_before(price_no: str, day: str) -> str:
-    return f"{price_no} < unix_date({day}) * {PRICES_PER_DAY}"
+        stakes, ends = pa.table({"portfolio_id": stakes["portfolio_id"], **held}), end_day <= self.stretch.until
+        values = shares[ends] * self.last_price[symbol[ends], np.searchsorted(self.days, end_day[ends]) - 1]
+        ended = stakes.filter(ends).append_column("value", [values]).group_by("portfolio_id", use_threads=False)
+        sums = ended.aggregate([("value", "sum"), ("value", "count"), ("reinvestments", "sum")])
+        return stakes.filter(~ends), sums.rename_columns(["portfolio_id", "value", "stake_count", "reinvestments"])
+
+    @cached_property
+    def _choices(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The priced symbols of one date after the other, where each date's begin, and how many it has."""
+        counts = self.priced.sum(axis=0)
+        symbols = np.concatenate([np.flatnonzero(column).astype(np.int32) for column in self.priced.T])
+        return symbols, np.cumsum(counts) - counts, counts
+
+    def _bought(self, trial: int, sold: np.ndarray, day: np.ndarray) -> np.ndarray:
+        """The symbol that each sale is reinvested in. A sale that many stakes of a trial reach is drawn for once."""
+        if trial != self.drawn_trial:
+            self.drawn[:], self.drawn_trial = -1, trial
+        cells = np.ravel_multi_index((sold, day), self.drawn.shape)
+        rows, columns = np.divmod(np.unique_counts(cells[self.drawn.take(cells) < 0]).values, len(self.days))
+        labels, dates = self.labels, self.stretch.dates
+        sales = [labels[row] + dates[column] for row, column in zip(rows.tolist(), columns.tolist())]
+        symbols, starts, counts = self._choices
+        self.drawn[rows, columns] = symbols[starts[columns] + draw_numbers(self.seed, trial, sales) % counts[columns]]
+        return self.drawn.take(cells)
+
+
+def _as_block(key: tuple, stakes: pa.Table) -> pa.Table:
+    """One row with the number of the ``block`` and its compressed ``stakes``."""
+    packed = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, stakes.schema, options=options) as writer:
+        writer.write_table(stakes)
+    return pa.table({"block": pa.array(key, pa.int32()), "stakes": [packed.getvalue().to_pybytes()]})
+
+
+def _stored(frame: DataFrame, folders: ExitStack, *partition_by: str) -> DataFrame:
+    """Compute ``frame`` into a new scratch folder, which is removed when ``folders`` closes."""
+    folder = folders.enter_context(passing_folder(frame.sparkSession))
+    frame.write.parquet(folder, partitionBy=list(partition_by))
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def _each_trial(trials: int) -> str:
+    return f"explode(sequence(0, {trials - 1})) AS trial"

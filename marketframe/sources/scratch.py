@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/marketframe-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared checkpoint folder, which is removed after the ``with`` block."""
+    folder = scratch_folder(spark, "step")
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage, for results that are read several times."""
     context = frame.sparkSession.sparkContext

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import timedelta
 
 import numpy as np
 from pytest import approx
 
+from marketframe.operators import reinvestment
 from marketframe.operators.reinvestment import reinvestment_trials
+from marketframe.sources import scratch
 from tests.building import bar_rows, frame, january, plain_draw
 
 TRIALS, SEED, PATIENCE = 5, 7, 3
@@ -56,3 +59,24 @@ def test_every_stake_ends_where_a_daily_loop_takes_it(spark, everything_hot):
     portfolios = frame(spark, "portfolios", [*rows, rows[0] | dict(portfolio_id=-1, fund=0.0)])
     result = reinvestment_trials(portfolios, frame(spark, "daily_bars", bars), TRIALS, SEED, patience=PATIENCE)
     assert {row[0]: row[1:] for row in result.collect()} == expected
+
+
+def test_short_stretches_and_small_blocks_end_at_the_same_values(spark, everything_hot, monkeypatch):
+    monkeypatch.setattr(reinvestment, "PRICES_PER_STRETCH", 5 * 17)
+    monkeypatch.setattr(reinvestment, "STAKES_PER_BLOCK", 10)
+    monkeypatch.setattr(reinvestment, "STAKES_PER_TASK", 25)
+    test_every_stake_ends_where_a_daily_loop_takes_it(spark, everything_hot)
+
+
+def test_nothing_is_written_for_sales_that_no_stake_reaches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    # Passing folders stay, so that all that was ever written is counted.
+    monkeypatch.setattr(
+        reinvestment, "passing_folder", lambda spark: nullcontext(scratch.scratch_folder(spark, "step")), raising=False
+    )
+    closes = np.random.default_rng(2).uniform(17, 22, (100, 40))
+    bars = bar_rows([(day(today), f"S{symbol}", 1, close) for (symbol, today), close in np.ndenumerate(closes)])
+    portfolio = dict(portfolio_id=1, symbols=["S0"], fund=600.0, start_date=day(-1), end_date=day(40))
+    result = reinvestment_trials(frame(spark, "portfolios", [portfolio]), frame(spark, "daily_bars", bars), trials=100)
+    assert result.first().reinvestments >= 100
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 10 * closes.nbytes
