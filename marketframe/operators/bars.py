@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.prices import FACTOR, TRADED_FACTOR, is_valid_bar, positive
 from marketframe.operators.calendar import join_calendar, trading_calendar
-from marketframe.operators.partitioning import has_hot_key, latest_per_step
+from marketframe.operators.partitioning import in_bounded_tasks, key_load, latest_per_step
 
 # The window over one symbol's history.
 SYMBOL_HISTORY = "PARTITION BY symbol ORDER BY trade_date"
@@ -51,7 +51,9 @@ def latest_bars(bars: DataFrame, prices: Sequence[str], carry: Sequence[str] = (
     symbol is hot, one shuffle serves this step and all per-symbol work after it.
     """
     usable = bars.where(positive(*prices)).select("symbol", "trade_date", "bar_id", *prices, *carry)
-    return latest_per_step(usable, ["symbol"], "trade_date", ["bar_id"], hot=has_hot_key(bars, "symbol"))
+    load = key_load(bars, "symbol")
+    latest = latest_per_step(usable, ["symbol"], "trade_date", ["bar_id"], load)
+    return in_bounded_tasks(latest, load.rows, "symbol") if load.hot else latest
 
 
 def latest_on_calendar(bars: DataFrame, prices: Sequence[str], *columns: str) -> DataFrame:

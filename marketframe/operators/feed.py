@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.prices import finite
 from marketframe.functions.text import first_field
-from marketframe.operators.partitioning import has_hot_key, latest_per_step, lookup_join, range_slices
+from marketframe.operators.partitioning import key_load, latest_per_step, lookup_join, range_slices
 from marketframe.operators.quotes import has_vendor_layout, is_quote, parse_lines, vendor_quotes
 
 QUOTE_KEY = ("symbol", "trade_date")
@@ -87,9 +87,9 @@ def quote_revisions(feed: DataFrame) -> DataFrame:
     A version starts wherever a price differs from that in the previous response with the date.
     """
     quotes = vendor_quotes(feed).select(*QUOTE_KEY, "fetch_id", "line_no", "open_price", "adj_close")
-    hot = has_hot_key(feed, "symbol", first_field("line"))
-    sightings = latest_per_step(quotes, QUOTE_KEY, "fetch_id", ["line_no"], hot=hot)
-    if not hot:
+    load = key_load(feed, "symbol", first_field("line"))
+    sightings = latest_per_step(quotes, QUOTE_KEY, "fetch_id", ["line_no"], load)
+    if not load.hot:
         return _versions(sightings, QUOTE_KEY)
     return _join_slices(_versions(range_slices(sightings, *QUOTE_KEY, "fetch_id"), [*QUOTE_KEY, "_slice"]))
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import statistics
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,6 +26,16 @@ ROWS_PER_SALT = 100
 # Cutting a key into more parts than this per task would copy more rows and balance no better.
 MAX_PARTS_PER_TASK = 8
 
+# Sorts and aggregations hold many times the compressed bytes by which Spark sizes a task, so rows are counted instead.
+ROWS_PER_TASK = 250_000
+
+
+class KeyLoad(NamedTuple):
+    """How many ``rows`` a frame has, and whether one of its keys is ``hot``."""
+
+    rows: int
+    hot: bool
+
 
 def task_count(frame: DataFrame) -> int:
     """The partition count to ask for where Spark cannot size partitions by their bytes.
@@ -41,7 +53,12 @@ def is_hot(frame: DataFrame, key_rows: float, all_rows: int) -> bool:
 
 
 def has_hot_key(frame: DataFrame, *key: Column | str) -> bool:
-    """Whether shuffling by ``key`` would overload a task.
+    """Whether shuffling by ``key`` would overload a task."""
+    return key_load(frame, *key).hot
+
+
+def key_load(frame: DataFrame, *key: Column | str) -> KeyLoad:
+    """Measure what a shuffle by ``key`` would have to carry.
 
     Rows are counted per hash bucket and not per key, so the check reads only the key's columns and
     shuffles a fixed number of counters per task. A hot key lifts its bucket above the median.
@@ -49,7 +66,18 @@ def has_hot_key(frame: DataFrame, *key: Column | str) -> bool:
     buckets = frame.groupBy(F.pmod(F.xxhash64(*key), F.lit(LOAD_BUCKETS))).count()
     loads = [row["count"] for row in buckets.collect()]
     loads += [0] * (LOAD_BUCKETS - len(loads))
-    return is_hot(frame, max(loads) - statistics.median(loads), sum(loads))
+    return KeyLoad(sum(loads), is_hot(frame, max(loads) - statistics.median(loads), sum(loads)))
+
+
+def in_bounded_tasks(frame: DataFrame, rows: int, *key: str) -> DataFrame:
+    """Partition a frame of at most ``rows`` rows by ``key``, so that a task gets about ``ROWS_PER_TASK`` of them.
+
+    A frame that is small enough to meet that bound with one task per core is left to Spark.
+    """
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    if tasks <= min(task_count(frame), frame.sparkSession.sparkContext.defaultParallelism):
+        return frame
+    return frame.repartition(tasks, *key)
 
 
 def cluster_unless_hot(frame: DataFrame, key: str) -> DataFrame:
@@ -69,16 +97,17 @@ def latest_per_key(frame: DataFrame, key: Sequence[str], sequence: Sequence[str]
 
 
 def latest_per_step(
-    frame: DataFrame, series: Sequence[str], step: str, sequence: Sequence[str], *, hot: bool
+    frame: DataFrame, series: Sequence[str], step: str, sequence: Sequence[str], load: KeyLoad
 ) -> DataFrame:
     """The row with the greatest ``sequence`` for each ``step`` of each ``series``, ahead of windows over the series.
 
     Normally the result is left partitioned by series and sorted by step, so that these windows need
-    neither a shuffle nor a sort. If a series is ``hot``, its repeats are aggregated away before they
-    can meet in one task.
+    neither a shuffle nor a sort. If the ``load`` shows a hot series, its repeats are aggregated away
+    before they can meet in one task.
     """
-    if hot:
+    if load.hot:
         return latest_per_key(frame, [*series, step], sequence)
+    frame = in_bounded_tasks(frame, load.rows, *series)
     following = f"lead({step}) OVER (PARTITION BY {', '.join(series)} ORDER BY {', '.join([step, *sequence])})"
     marked = frame.selectExpr("*", f"{following} IS DISTINCT FROM {step} AS _latest")
     return marked.where("_latest").drop("_latest")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.prices import is_valid_bar, is_withdrawal
 from marketframe.operators.bars import valid_bars
-from marketframe.operators.partitioning import has_hot_key, latest_per_key, latest_per_step
+from marketframe.operators.partitioning import key_load, latest_per_key, latest_per_step
 from marketframe.operators.quotes import archived_bars, vendor_quotes
 
 BAR_KEY = ["symbol", "trade_date"]
@@ -60,9 +60,7 @@ def apply_updates(bars: DataFrame, updates: DataFrame | None = None) -> DataFram
         versions = versions.unionByName(
             winning_updates(updates).selectExpr(*prices, "true AS is_update", "update_id AS sequence")
         )
-    newest = latest_per_step(
-        versions, ["symbol"], "trade_date", ["is_update", "sequence"], hot=has_hot_key(bars, "symbol")
-    )
+    newest = latest_per_step(versions, ["symbol"], "trade_date", ["is_update", "sequence"], key_load(bars, "symbol"))
     return standing_bars(newest).select(*prices)
 
 

@@ -13,6 +13,7 @@ from marketframe.operators import correlation, holdings, partitioning
 from marketframe.operators.components import connected_components
 from marketframe.operators.cross_section import daily_cross_section
 from marketframe.operators.feed import quote_revisions
+from marketframe.operators.periods import period_bars
 from marketframe.operators.ranking import running_totals
 from marketframe.operators.series import rolling_volatility
 from marketframe.operators.updates import newest_feed_bars
@@ -40,6 +41,17 @@ def nothing_is_small(spark):
         yield
 
 
+def ten_bars_each(spark, symbols):
+    prices = (f"1D AS {name}" for name in ("open_price", "high_price", "low_price", "split_coefficient"))
+    return spark.range(10 * symbols).selectExpr(
+        "id AS bar_id",
+        "string(id div 10) AS symbol",
+        "date'2020-01-01' + int(id % 10) AS trade_date",
+        *prices,
+        *(f"2D AS {name}" for name in ("close_price", "adj_close", "volume", "dividend_amount")),
+    )
+
+
 def test_a_key_with_a_third_of_the_rows_is_hot(spark):
     rows = spark.range(3_000_000)
     assert partitioning.has_hot_key(rows, F.expr("if(id % 3 = 0, -1, id % 5000)"))
@@ -140,6 +152,16 @@ def test_the_bars_are_shuffled_once(spark, small_dir, plan_of, name):
     assert plan_of(QUERIES[name](spark, small_dir)).count("hashpartitioning(symbol") == 1
 
 
+@pytest.mark.parametrize("hot", [False, True])
+def test_period_bars_get_more_tasks_as_the_bars_grow(spark, monkeypatch, hot):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 500, raising=False)
+    monkeypatch.setattr(partitioning, "is_hot", lambda *counts: hot)
+    years = period_bars(ten_bars_each(spark, 1000), ["year"]).withColumn("task", F.spark_partition_id())
+    loads = years.toArrow().to_pandas().groupby("task").bar_count.sum()
+    assert loads.sum() == 10_000
+    assert loads.max() < 1000
+
+
 def test_bars_bucketed_by_symbol_are_not_shuffled(spark, small_dir, plan_of, tmp_path):
     writer = read_table(spark, small_dir, "daily_bars").write.bucketBy(4, "symbol")
     writer.saveAsTable("bucketed_bars", path=str(tmp_path / "bars"))
