@@ -80,13 +80,17 @@ def in_bounded_tasks(frame: DataFrame, rows: int, *key: str) -> DataFrame:
     return frame.repartition(tasks, *key)
 
 
-def cluster_unless_hot(frame: DataFrame, key: str) -> DataFrame:
-    """Prepare for an aggregation on ``key`` and further columns that is followed by work per ``key``.
+def aggregate_per_step(frame: DataFrame, series: str, step: str, *aggregates: str) -> DataFrame:
+    """The ``aggregates`` for each ``step`` of each ``series``, ahead of further work per series.
 
-    One shuffle by ``key`` serves both. With a hot key the rows are left where they are, so that
-    the aggregation thins them out first, at the price of a second shuffle.
+    One shuffle by series, into tasks of bounded size, serves both. With a hot series the
+    aggregation thins the rows out first, at the price of a second shuffle.
     """
-    return frame if has_hot_key(frame, key) else frame.repartition(key)
+    load = key_load(frame, series)
+    if not load.hot:
+        frame = in_bounded_tasks(frame.repartition(series), load.rows, series)
+    steps = frame.groupBy(series, step).agg(*map(F.expr, aggregates))
+    return in_bounded_tasks(steps, load.rows, series) if load.hot else steps
 
 
 def latest_per_key(frame: DataFrame, key: Sequence[str], sequence: Sequence[str]) -> DataFrame:

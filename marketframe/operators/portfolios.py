@@ -15,7 +15,7 @@ from marketframe.operators.bars import SYMBOL_HISTORY, closing_prices, daily_gro
 from marketframe.operators.benchmark import with_draws
 from marketframe.operators.calendar import join_calendar
 from marketframe.operators.holdings import funded, member_days, member_histories, portfolio_means
-from marketframe.operators.partitioning import cluster_unless_hot
+from marketframe.operators.partitioning import aggregate_per_step
 
 # A value is only below a threshold if it is so by more than the noise of floating-point sums.
 NOISE = 1e-12
@@ -232,15 +232,8 @@ def losing_days(portfolios: DataFrame, bars: DataFrame, below: float) -> DataFra
 
 def _symbol_days(bars: DataFrame) -> DataFrame:
     """The valid bars of each symbol and date added up, which is all that a rule linear in the bars needs."""
-    return (
-        valid_bars(cluster_unless_hot(bars, "symbol"))
-        .groupBy("symbol", "trade_date")
-        .agg(
-            F.expr("count(*) AS bar_count"),
-            F.expr(f"sum({FACTOR}) AS factor_sum"),
-            F.expr(f"sum({GAIN}) AS gain"),
-        )
-    )
+    sums = "count(*) AS bar_count", f"sum({FACTOR}) AS factor_sum", f"sum({GAIN}) AS gain"
+    return aggregate_per_step(valid_bars(bars), "symbol", "trade_date", *sums)
 
 
 def _trailing_percentiles(values: np.ndarray, window: int, level: float) -> np.ndarray:

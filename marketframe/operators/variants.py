@@ -28,7 +28,7 @@ from marketframe.operators.calendar import (
     trading_calendar,
     widest_window,
 )
-from marketframe.operators.partitioning import cluster_unless_hot, task_count
+from marketframe.operators.partitioning import aggregate_per_step, task_count
 from marketframe.sources.scratch import checkpoint
 
 CLOSE_BASES = ("adj_close", "close_price")
@@ -53,11 +53,7 @@ def backtest_rule_grid(bars: DataFrame, scenarios: DataFrame) -> DataFrame:
         for close, kind in product(CLOSE_BASES, WEIGHTINGS)
     ]
     factors = [f"sum({close} / open_price) AS {close}_factor" for close in CLOSE_BASES]
-    cells = (
-        cluster_unless_hot(restrict_to_window(usable, days), "symbol")
-        .groupBy("symbol", "trade_date")
-        .agg(*map(F.expr, weights), *map(F.expr, factors))
-    )
+    cells = aggregate_per_step(restrict_to_window(usable, days), "symbol", "trade_date", *weights, *factors)
 
     def factor_when_traded(trade_on: str, close: str) -> str:
         neighbour, step = DIRECTIONS[trade_on]

@@ -17,10 +17,11 @@ from marketframe.operators.periods import period_bars
 from marketframe.operators.ranking import running_totals
 from marketframe.operators.series import rolling_volatility
 from marketframe.operators.updates import newest_feed_bars
+from marketframe.operators.variants import backtest_rule_grid
 from marketframe.plans.catalog import all_queries, duckdb_sql
 from marketframe.session import changed_settings
 from marketframe.sources.tables import read_table
-from tests.building import bar_rows, frame, january, vendor_line
+from tests.building import bar_rows, frame, january, scenarios, vendor_line
 from tests.comparing import assert_same_table, run_duckdb
 
 QUERIES = all_queries()
@@ -162,6 +163,15 @@ def test_period_bars_get_more_tasks_as_the_bars_grow(spark, monkeypatch, hot):
     assert loads.max() < 1000
 
 
+@pytest.mark.parametrize("hot", [False, True])
+def test_the_rule_grid_gets_more_tasks_as_the_bars_grow(spark, plan_of, monkeypatch, hot):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 500, raising=False)
+    monkeypatch.setattr(partitioning, "is_hot", lambda *counts: hot)
+    grid = backtest_rule_grid(ten_bars_each(spark, 1000), scenarios(spark, whole=(100, 10)))
+    assert re.findall(r"hashpartitioning\(symbol#\d+, (\d+)\)", plan_of(grid)) == ["20"]
+    assert [(row.invested, row.gross_value) for row in grid.collect()] == [pytest.approx((900, 1800))] * 8
+
+
 def test_bars_bucketed_by_symbol_are_not_shuffled(spark, small_dir, plan_of, tmp_path):
     writer = read_table(spark, small_dir, "daily_bars").write.bucketBy(4, "symbol")
     writer.saveAsTable("bucketed_bars", path=str(tmp_path / "bars"))
