@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketframe.functions.text import percent_decode
+from marketframe.session import changed_settings
 from marketframe.sources.filesystem import make_task_folder
 from marketframe.sources.scratch import checkpoint
 
 FILE_KEY = ("subfolder", "file_name")
 LINES_PER_BLOCK = 1000
 
+# A row is a whole block, so Spark's usual batch of 10,000 rows would hand a writer most of its task's text at once.
+WRITER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
+
 # A name too long for a file system is cut into nested folders. The plus signs, which encoded names never
 # hold, show where.
 MAX_NAME_BYTES = 240
@@ -104,7 +108,8 @@ def write_text_files(
     blocks = blocks.selectExpr("* EXCEPT (rows)", text, "size(rows) AS line_count")
     gathered = blocks if bounded else blocks.repartition(*FILE_KEY)
     content = gathered.sortWithinPartitions(*FILE_KEY, "section", "block").select(*FILE_KEY, "text", *counters)
-    return checkpoint(content.mapInArrow(write_partition, from_arrow_schema(manifest)))
+    with changed_settings(lines.sparkSession, WRITER_SETTINGS):
+        return checkpoint(content.mapInArrow(write_partition, from_arrow_schema(manifest)))
 
 
 def require_written(files: DataFrame) -> DataFrame:

@@ -18,6 +18,25 @@ from marketframe.sources.versioned_table import VersionedTable
 from tests.building import frame
 
 
+@pytest.fixture
+def batch_sizes(spark, tmp_path, monkeypatch):
+    """Tells the bytes of every Arrow batch that tasks have ``received`` or ``returned``."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def noted(batches, direction):
+        for batch in batches:
+            with open(tmp_path / direction, "a") as file:
+                print(batch.nbytes, file=file)
+            yield batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: noted(function(noted(batches, "received")), "returned"), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    return lambda direction: [int(size) for size in (tmp_path / direction).read_text().split()]
+
+
 def pairs(spark, **values):
     return frame(
         spark, "listings", [dict(symbol=key, sector=value) for key, value in values.items()]
@@ -149,3 +168,11 @@ def test_scenarios_are_read_from_hand_written_files(spark, tmp_path):
     assert read_scenarios(spark, str(example)).collect() == [("1", 35, 1000), ("2", 10, 400)]
     (tmp_path / "own.json").write_text('[\n{"scenario_id": "x", "daily_limit": 5, "trading_window": 20}\n]')
     assert read_scenarios(spark, str(tmp_path / "own.json")).collect() == [("x", 5, 20)]
+
+
+def test_a_long_response_reaches_its_writer_in_small_batches(spark, tmp_path, batch_sizes):
+    lines = spark.range(20_000).selectExpr("'AAA' AS symbol", "id AS line_no", "lpad(id, 499, '0') AS line")
+    assert land_responses(lines, str(tmp_path / "landing")).isEmpty()
+    [landed] = (tmp_path / "landing").rglob("AAA.csv")
+    assert list(map(int, landed.read_text().split())) == list(range(20_000))
+    assert max(batch_sizes("received")) < 2 * 2**20
