@@ -28,6 +28,7 @@ from marketframe.sources.scratch import checkpoint
 
 FILE_KEY = ("subfolder", "file_name")
 LINES_PER_BLOCK = 1000
+FILES_PER_REPORT = 1000
 
 # A row is a whole block, so Spark's usual batch of 10,000 rows would hand a writer most of its task's text at once.
 WRITER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
@@ -97,6 +98,9 @@ def write_text_files(
                     written.append(file | _publish(system, target, opening, rows, counters))
             except OSError as error:
                 written.append(file | {"failure": str(error)})
+            if len(written) == FILES_PER_REPORT:
+                yield pa.RecordBatch.from_pylist(written, manifest)
+                written = []
         yield pa.RecordBatch.from_pylist(written, manifest)
 
     lines = lines.repartition(*FILE_KEY) if bounded else lines

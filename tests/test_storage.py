@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.session import changed_settings
-from marketframe.sources import versioned_table, versions
-from marketframe.sources.quote_files import land_responses, read_raw_quotes, restore_files
+from marketframe.sources import text_files, versioned_table, versions
+from marketframe.sources.quote_files import land_responses, read_raw_quotes, restore_files, write_quotes
 from marketframe.sources.scratch import shared_folder
 from marketframe.sources.tables import read_scenarios
 from marketframe.sources.versioned_table import VersionedTable
@@ -176,3 +176,11 @@ def test_a_long_response_reaches_its_writer_in_small_batches(spark, tmp_path, ba
     [landed] = (tmp_path / "landing").rglob("AAA.csv")
     assert list(map(int, landed.read_text().split())) == list(range(20_000))
     assert max(batch_sizes("received")) < 2 * 2**20
+
+
+def test_a_writer_reports_its_files_as_it_goes(spark, tmp_path, batch_sizes, monkeypatch):
+    monkeypatch.setattr(text_files, "FILES_PER_REPORT", 5, raising=False)
+    columns = "string(id) AS stock", "0 AS section", "0 AS position", "'line' AS quote_line", "1F AS price_change"
+    report = write_quotes(spark.range(400).selectExpr(*columns), str(tmp_path / "store")).collect()
+    assert sorted((int(row.stock), row.quotes_written) for row in report) == [(number, 1) for number in range(400)]
+    assert max(batch_sizes("returned")) < 500
